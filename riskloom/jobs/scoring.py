@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from riskloom.functions.numbers import all_finite
 from riskloom.jobs.ingest import publish_exports
 from riskloom.models.bundle import ModelBundle
-from riskloom.models.logistic import LogisticModel
 from riskloom.operators.accounts import attach_profiles, profiles_from_totals
 from riskloom.operators.cleaning import with_first_fault
 from riskloom.operators.reports import alerts_by_step, as_predictions
@@ -13,24 +13,25 @@ from riskloom.sources.tables import KeyedTable
 from riskloom.sources.topics import FolderTopic, Topic
 from riskloom.streaming.runner import StreamJob
 from riskloom.streaming.scoring import ALERTS, PREDICTIONS, REJECTS, output_table, run_scorer, table_routes
-from riskloom.workspace import store
 
 
-def score_history(history: DataFrame, bundle: ModelBundle, rejects_path: str) -> DataFrame:
-    """The scored payments. Those that cannot be scored go to a new table, with the reason."""
+def score_history(history: DataFrame, bundle: ModelBundle, folder: str) -> DataFrame:
+    """The scored payments. The ids of those that cannot be scored go to a table in ``folder``, with the reason."""
     checked = with_first_fault(history, bundle.model.required_fields)
-    store(checked.where("reason IS NOT NULL"), rejects_path)
-    payments = checked.where("reason IS NULL").select(*history.columns)
+    rejects = KeyedTable(history.sparkSession, f"{folder}/{REJECTS}", HISTORY_KEY)
+    rejects.upsert(checked.where("reason IS NOT NULL").select(*HISTORY_KEY, "reason", "bad_field"))
+
+    payments = history.where(all_finite(*bundle.model.required_fields))
     if bundle.account_totals is not None:
         payments = attach_profiles(payments, profiles_from_totals(bundle.account_totals), HISTORY_KEY)
     return bundle.model.transform(payments)
 
 
-def upsert_scores(payments: DataFrame, model: LogisticModel, path: str) -> KeyedTable:
-    """Score payments and write them over any earlier prediction for the same ``txn_id``."""
-    table = KeyedTable(payments.sparkSession, path, HISTORY_KEY)
-    table.upsert(as_predictions(model.transform(payments), HISTORY_KEY, "model_id"))
-    return table
+def upsert_scores(history: DataFrame, bundle: ModelBundle, folder: str) -> KeyedTable:
+    """Score payments and write them over any earlier prediction in ``folder`` for the same ``txn_id``."""
+    predictions = KeyedTable(history.sparkSession, f"{folder}/{PREDICTIONS}", HISTORY_KEY)
+    predictions.upsert(as_predictions(score_history(history, bundle, folder), HISTORY_KEY, "model_id"))
+    return predictions
 
 
 def exports_to_alert_report(

@@ -6,10 +6,13 @@ from riskloom.functions.labels import is_fraud
 from riskloom.jobs.training import full_features
 from riskloom.operators import profiling
 from riskloom.operators.accounts import rank_accounts, with_account_features
-from riskloom.operators.cleaning import trainable
+from riskloom.operators.audits import measure_drift
+from riskloom.operators.cleaning import scorable, trainable
+from riskloom.operators.features import with_balance_changes
+from riskloom.operators.messages import well_formed_payments
 from riskloom.operators.sampling import in_balanced_sample
-from riskloom.schema import FULL_FEATURES, HISTORY_KEY, LABEL, MONEY_FIELDS, RECEIVER, SENDER
-from riskloom.sources.datasets import HISTORY, read_history
+from riskloom.schema import FULL_FEATURES, HISTORY_KEY, LABEL, MONEY_FIELDS, RECEIVER, SENDER, SERVING_FEATURES
+from riskloom.sources.datasets import HISTORY, read_history, read_records
 
 PREVIEW_ROWS = 2
 
@@ -86,3 +89,10 @@ def fraud_rate_by_type_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often balances disagree with the amount or the sender is emptied, per type and label."""
     return profiling.balance_mismatches(read_history(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the serving features of live messages are still distributed as in the history."""
+    history = with_balance_changes(scorable(read_history(spark, data_dir)))
+    live = with_balance_changes(scorable(well_formed_payments(read_records(spark, data_dir))))
+    return measure_drift(history, live, SERVING_FEATURES)

@@ -38,16 +38,16 @@ def _for_every_model(results: DataFrame, data_dir: str, counts: list[str]) -> Da
 def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole history with the current model, setting aside what cannot be scored."""
     bundle = ModelBundle(current_model(read_registry(spark, data_dir)))
-    scored = score_history(read_history(spark, data_dir), bundle, run_folder(spark, "unscorable"))
+    scored = score_history(read_history(spark, data_dir), bundle, run_folder(spark, "scores"))
     return reports.as_predictions(scored, HISTORY_KEY, "balance_change_orig", "balance_change_dest")
 
 
 def prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first model's scores of the older history, then upsert the current model's for the recent."""
     history, models = read_history(spark, data_dir), all_models(read_registry(spark, data_dir))
-    path = run_folder(spark, "predictions")
-    upsert_scores(history.where(F.col("arrived_at") < FIRST_LOAD_UNTIL), models[0], path)
-    return upsert_scores(history.where(F.col("arrived_at") >= RESCORE_FROM), models[-1], path).read()
+    folder = run_folder(spark, "scores")
+    upsert_scores(history.where(F.col("arrived_at") < FIRST_LOAD_UNTIL), ModelBundle(models[0]), folder)
+    return upsert_scores(history.where(F.col("arrived_at") >= RESCORE_FROM), ModelBundle(models[-1]), folder).read()
 
 
 def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
