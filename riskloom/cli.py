@@ -71,10 +71,11 @@ def score(spark: SparkSession, args: Arguments) -> None:
     """Score a topic into tables, going on where the last run stopped."""
     topic, job = open_topic(spark, args.topic), StreamJob(spark, args.output, args.every)
     routes = scoring.table_routes(job, args.tables, args.threshold)
+    scored = scoring.selection(scoring.PREDICTIONS)
     if args.cassandra:
-        routes.append(scoring.Route(scoring.prediction_rows, CassandraTable(spark, *args.cassandra)))
+        routes.append(scoring.Route(scored, CassandraTable(spark, *args.cassandra)))
     if args.console:
-        routes.append(scoring.Route(scoring.prediction_rows, ConsoleSink()))
+        routes.append(scoring.Route(scored, ConsoleSink()))
     scoring.run_scorer(topic.stream(), _bundle(spark, args), job, routes, topic.name)
 
 

@@ -12,7 +12,7 @@ from riskloom.functions.numbers import all_finite
 from riskloom.operators.encoding import FeatureSet
 from riskloom.operators.features import with_balance_changes
 from riskloom.operators.frames import small_table
-from riskloom.schema import MONEY_FIELDS, SERVING_FEATURES
+from riskloom.schema import MONEY_FIELDS, OWN_FEATURES, SERVING_FEATURES
 from riskloom.sources.files import StoragePath
 
 SERVING = FeatureSet(SERVING_FEATURES)
@@ -53,7 +53,7 @@ class LogisticModel:
     @property
     def required_fields(self) -> tuple[str, ...]:
         """The fields that must be finite for a payment to be scored."""
-        return ("step", *MONEY_FIELDS) if "step" in self.features.numeric else MONEY_FIELDS
+        return OWN_FEATURES if "step" in self.features.numeric else MONEY_FIELDS
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """One ``term`` and ``weight`` per feature, and one for the intercept."""

@@ -22,12 +22,12 @@ def by_role(payments: DataFrame) -> DataFrame:
     return payments.selectExpr(f"inline(array({sides}))", "*").where("account IS NOT NULL")
 
 
-def account_totals(payments: DataFrame, *more: Column) -> DataFrame:
+def account_totals(payments: DataFrame, *more: Column, by: Sequence[str] = ()) -> DataFrame:
     """Per role and account, the counts and sum behind its profile. Unlike means, these can be merged."""
     amount = finite_or_null("amount")
     return (
         by_role(payments)
-        .groupBy(*ACCOUNT_KEY)
+        .groupBy(*ACCOUNT_KEY, *by)
         .agg(
             F.count("*").alias("freq"),
             F.count(amount).alias("amount_count"),
@@ -87,6 +87,27 @@ def with_account_features(payments: DataFrame, population: DataFrame, row_id: Se
     return attach_profiles(payments, {role: role_profile(population, role) for role in ROLES}, row_id)
 
 
+def account_feature_sums(payments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of a few, the sum of each account feature over its payments, without joining any payment.
+
+    An account adds its feature once for each payment that it has in the group.
+    """
+    account = f"OVER (PARTITION BY {', '.join(ACCOUNT_KEY)})"
+    shares = account_totals(payments, by=by).selectExpr(
+        "role",
+        *by,
+        f"double(freq) * sum(freq) {account} AS freq",
+        f"freq * try_divide(sum(amount_sum) {account}, sum(amount_count) {account}) AS mean",
+    )
+    return shares.groupBy(*by).agg(
+        *(
+            F.expr(f"coalesce(sum({share}) FILTER (WHERE role = '{role.name}'), 0) AS {name}")
+            for role in ROLES
+            for share, name in (("freq", role.freq), ("mean", role.mean))
+        )
+    )
+
+
 def rank_accounts(payments: DataFrame) -> DataFrame:
     """Every account of each role with its ``freq_rank``: busiest first, ties by name."""
     counts = by_role(payments).groupBy(*ACCOUNT_KEY).agg(F.count("*").alias("freq"))

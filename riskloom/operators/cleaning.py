@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.labels import is_labelled
 from riskloom.functions.numbers import all_finite, finite_sql
-from riskloom.schema import LABEL, MONEY_FIELDS
+from riskloom.schema import LABEL, MONEY_FIELDS, OWN_FEATURES
 
 
 def with_first_fault(payments: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -21,7 +21,7 @@ def with_first_fault(payments: DataFrame, fields: Sequence[str]) -> DataFrame:
 def with_training_verdict(payments: DataFrame) -> DataFrame:
     """Add why a payment is unfit for training, as ``reason`` and ``bad_field``. Both are null if it is fit."""
     stray_label = ~is_labelled()
-    return with_first_fault(payments, ("step", *MONEY_FIELDS, LABEL)).withColumns(
+    return with_first_fault(payments, (*OWN_FEATURES, LABEL)).withColumns(
         {
             "reason": F.coalesce("reason", F.when(stray_label, "bad_label")),
             "bad_field": F.coalesce("bad_field", F.when(stray_label, LABEL)),
@@ -39,6 +39,11 @@ def labelled_scorable(payments: DataFrame) -> DataFrame:
     return scorable(payments).where(is_labelled())
 
 
+def is_trainable() -> Column:
+    """True for a payment that every feature set can be trained on: labelled, scorable, and with a step."""
+    return all_finite(*OWN_FEATURES) & is_labelled()
+
+
 def trainable(payments: DataFrame) -> DataFrame:
-    """Payments that every feature set can be trained on: labelled, scorable, and with a step."""
-    return labelled_scorable(payments).where("step IS NOT NULL")
+    """The payments for which ``is_trainable`` holds."""
+    return payments.where(is_trainable())

@@ -62,17 +62,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     typed = compute_once(
         cells, **{name: (double_cell if name in MONEY_FIELDS else int_cell)(f"{name}_cell") for name in NUMBER_FIELDS}
     )
-    first_failure = " ".join(f"WHEN ({finite_sql(name)}) IS NOT TRUE THEN '{name}'" for name in NUMBER_FIELDS)
-    failed_cell = " ".join(f"WHEN '{name}' THEN {name}_cell" for name in NUMBER_FIELDS)
-    return typed.selectExpr("*", f"CASE WHEN NOT has_header THEN NULL {first_failure} END AS bad_field").selectExpr(
+    first_failure = " ".join(
+        f"WHEN ({finite_sql(name)}) IS NOT TRUE THEN ('{name}' AS field, {name}_cell = '' AS empty)"
+        for name in NUMBER_FIELDS
+    )
+    return compute_once(typed, fault=F.expr(f"CASE {first_failure} END")).selectExpr(
         *LINE_KEY,
         *PAYMENT_FIELDS,
-        f"""CASE WHEN NOT has_header THEN 'bad_header'
-                 WHEN bad_field IS NULL THEN NULL
-                 WHEN CASE bad_field {failed_cell} END = '' THEN 'empty'
-                 ELSE 'bad_number' END AS reason""",
-        "bad_field",
-        "if(has_header AND bad_field IS NULL, NULL, line_text) AS line_text",
+        """CASE WHEN fault IS NULL THEN NULL WHEN NOT has_header THEN 'bad_header'
+                WHEN fault.empty THEN 'empty' ELSE 'bad_number' END AS reason""",
+        "if(has_header, fault.field, NULL) AS bad_field",
+        "if(fault IS NULL, NULL, line_text) AS line_text",
     )
 
 

@@ -55,7 +55,7 @@ def _parse_sql(text: str, non_finite: bool) -> str:
     either breaks the syntax or displaces the marker.
     """
     return f"""from_json(
-        concat('{{"items":[', {text}, ',{{"step":', hash(_text), '}}]}}'),
+        concat('{{"items":[', {text}, ',{{"step":', hash(msg_value), '}}]}}'),
         '{_ENVELOPE_SCHEMA}',
         map('columnNameOfCorruptRecord', 'unparsed', 'allowSingleQuotes', 'false',
             'allowNonNumericNumbers', '{non_finite}'))"""
@@ -67,22 +67,21 @@ def decode_messages(records: DataFrame) -> DataFrame:
     A message is well formed if it is exactly one UTF-8 JSON object whose numeric fields are absent, null or
     numbers of their type. Bare ``NaN`` and ``Infinity`` are numbers, but nothing in quotes is.
     """
-    parsed = compute_once(
-        records.withColumn("_text", message_text()), _parsed=F.expr(_parse_sql("_text", non_finite=True))
-    ).selectExpr("*", "get(_parsed.items, 0) AS _payment")
+    text = "string(msg_value)"
+    parsed = compute_once(records, _parsed=F.expr(_parse_sql(text, non_finite=True))).selectExpr(
+        "* EXCEPT (_parsed)",
+        f"""CASE WHEN _parsed.unparsed IS NULL AND size(_parsed.items) = 2
+                 AND get(_parsed.items, 1).step = hash(msg_value) AND is_valid_utf8({text})
+            THEN get(_parsed.items, 0) END AS _payment""",
+    )
 
     # Spark reads the string "NaN" as a number too. The rare message with a non-finite value is parsed again
     # with those words turned into 0, which leaves a number where they were bare and a string where not.
     has_non_finite = " OR ".join(f"abs(_payment.{name}) >= double('Infinity')" for name in MONEY_FIELDS)
-    with_zeros = _parse_sql(f"regexp_replace(_text, '{_NOT_A_NUMBER}', '0')", non_finite=False)
-    well_formed = f"""
-        _parsed.unparsed IS NULL AND _payment IS NOT NULL
-        AND size(_parsed.items) = 2 AND get(_parsed.items, 1).step = hash(_text)
-        AND if({has_non_finite}, {with_zeros}.unparsed IS NULL, true)"""
-
-    return compute_once(parsed, malformed=F.expr(f"({well_formed}) IS NOT TRUE")).selectExpr(
-        "* EXCEPT (_text, _parsed, _payment)",
-        *(f"if(malformed, NULL, _payment.{name}) AS {name}" for name in PAYMENT_FIELDS),
+    with_zeros = _parse_sql(f"regexp_replace({text}, '{_NOT_A_NUMBER}', '0')", non_finite=False)
+    malformed = F.expr(f"_payment IS NULL OR if({has_non_finite}, {with_zeros}.unparsed IS NOT NULL, false)")
+    return compute_once(parsed, malformed=malformed).selectExpr(
+        "* EXCEPT (_payment)", *(f"if(malformed, NULL, _payment.{name}) AS {name}" for name in PAYMENT_FIELDS)
     )
 
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import hour_of_day
 from riskloom.functions.labels import is_fraud, is_labelled
 from riskloom.functions.numbers import all_finite, finite_or_null, sum_if
+from riskloom.operators.accounts import account_feature_sums
 from riskloom.operators.cleaning import scorable
-from riskloom.operators.encoding import FeatureSet
+from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.features import with_balance_changes
 from riskloom.operators.frames import small_table
 from riskloom.operators.selection import order_statistics
-from riskloom.schema import LABEL
+from riskloom.schema import ACCOUNT_FEATURES, LABEL
 
 QUARTILES = {"p25": Fraction(1, 4), "p50": Fraction(1, 2), "p75": Fraction(3, 4)}
 HALF_A_CENT = 0.005
@@ -108,43 +109,66 @@ def summarize_amounts(payments: DataFrame) -> DataFrame:
     )
 
 
-def means_by_label(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per non-null label, the mean of each column over its own finite values."""
+def means_by_label(payments: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per non-null label, the mean of each column over its own finite values, and of the account features."""
     means = (F.avg(finite_or_null(name)).alias(name) for name in columns)
-    return rows.where(f"{LABEL} IS NOT NULL").groupBy(LABEL).agg(*means)
+    return (
+        payments.groupBy(LABEL)
+        .agg(F.count("*").alias("payments"), *means)
+        .join(account_feature_sums(payments, [LABEL]), LABEL)
+        .selectExpr(LABEL, *columns, *(f"{name} / payments AS {name}" for name in ACCOUNT_FEATURES))
+    )
 
 
-def compare_sample_means(rows: DataFrame, features: FeatureSet, sampled: Column) -> DataFrame:
-    """Per label and feature, the mean over all rows beside the mean over the sampled ones, in one pass."""
-    means = ", ".join(
-        f"struct(avg(features[{index}]) AS population_mean, "
-        f"avg(if(sampled, features[{index}], NULL)) AS sample_mean)"
-        for index in range(len(features.names))
-    )
-    return (
-        rows.select(LABEL, sampled.alias("sampled"), features.values().alias("features"))
-        .groupBy(LABEL)
-        .agg(F.count_if("sampled").alias("sample_rows"), F.expr(f"array({means}) AS means"))
-        .selectExpr(LABEL, "sample_rows", "posexplode(means) AS (position, mean)")
-        .select(
-            LABEL,
-            F.get(F.lit(list(features.names)), "position").alias("feature"),
-            "mean.population_mean",
-            "sample_rows",
-            "mean.sample_mean",
+def compare_sample_means(payments: DataFrame, columns: Sequence[str], types: Vocabulary, sampled: Column) -> DataFrame:
+    """Per label and feature, its mean over a population beside its mean over a sample of that.
+
+    ``sampled`` is null for payments outside the population, which count only towards the account features.
+    The features are the columns, those account features, and the indicators of the types.
+    """
+    marked = payments.withColumn("sampled", sampled)
+    group = [LABEL, "sampled"]
+    indicators = [f"count_if(level = {index})" for index in range(len(types.levels))]
+    sums = (
+        marked.where("sampled IS NOT NULL")
+        .withColumn("level", types.index())
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("payments"),
+            F.array(*(F.sum(name) for name in columns), *map(F.expr, indicators)).alias("sums"),
         )
+        .join(account_feature_sums(marked, group), group)
+        .select(*group, "payments", F.posexplode(F.concat("sums", F.array(*ACCOUNT_FEATURES))))
+    )
+    names = F.lit([*columns, *types.names, *ACCOUNT_FEATURES])
+    return sums.groupBy(LABEL, F.get(names, "pos").alias("feature")).agg(
+        F.expr("sum(col) / sum(payments) AS population_mean"),
+        F.expr("sum(if(sampled, payments, 0)) AS sample_rows"),
+        F.expr("max(col / payments) FILTER (WHERE sampled) AS sample_mean"),
     )
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of each pair of finite columns, null where one is constant."""
-    spread = {name: f"if(min({name}) < max({name}), stddev_pop({name}), NULL)" for name in columns}
+    """Pearson correlation of each pair of finite columns, null where one is constant.
+
+    Plain sums of products are shared among the pairs. A ``corr`` per pair is ten times slower, since so many
+    running values no longer fit into generated code.
+    """
+
+    def scatter(a: str, b: str) -> str:
+        return f"(sum({a} * {b}) - sum({a}) * sum({b}) / count(*))"
+
+    spread = {name: f"if(min({name}) < max({name}), sqrt({scatter(name, name)}), NULL)" for name in columns}
     pairs = ", ".join(
         f"struct('{a}' AS feature_a, '{b}' AS feature_b, "
-        f"try_divide(covar_pop({a}, {b}), {spread[a]} * {spread[b]}) AS correlation)"
+        f"try_divide({scatter(a, b)}, {spread[a]} * {spread[b]}) AS correlation)"
         for a, b in itertools.combinations(columns, 2)
     )
-    return rows.selectExpr(f"array({pairs}) AS pairs", "count(*) AS txn_count").selectExpr("inline(pairs)", "txn_count")
+    return (
+        rows.selectExpr(*(f"double({name}) AS {name}" for name in columns))
+        .selectExpr(f"array({pairs}) AS pairs", "count(*) AS txn_count")
+        .selectExpr("inline(pairs)", "txn_count")
+    )
 
 
 def fraud_by_type_and_hour(payments: DataFrame) -> DataFrame:

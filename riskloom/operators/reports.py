@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import hour_start, utc_date
@@ -14,11 +14,14 @@ STORED_LABEL = "is_fraud"
 REVIEW_QUEUE_SIZE = 20
 
 
+def prediction_columns(key: Sequence[str], *more: str) -> list[Column | str]:
+    """The columns of a predictions table, as taken from scored payments."""
+    return [*key, "step", "amount", F.expr(f"{LABEL} AS {STORED_LABEL}"), *more, "probability", "prediction"]
+
+
 def as_predictions(scored: DataFrame, key: Sequence[str], *more: str) -> DataFrame:
-    """The scored payments in the shape of a predictions table."""
-    return scored.where("prediction IS NOT NULL").selectExpr(
-        *key, "step", "amount", f"{LABEL} AS {STORED_LABEL}", *more, "probability", "prediction"
-    )
+    """The payments that got a score, in the shape of a predictions table."""
+    return scored.where("prediction IS NOT NULL").select(*prediction_columns(key, *more))
 
 
 def summarize_predictions(predictions: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -178,7 +178,11 @@ def _by_slots(instants: DataFrame, span: int | None) -> DataFrame:
         marks = marks.unionByName(instants.withColumns({"instant": F.col("instant") + span, "leaving": F.lit(True)}))
     earlier = f"OVER (PARTITION BY account, slot {_EARLIER})"
     from_now_on = f"OVER (PARTITION BY account, slot {_FROM_NOW_ON})"
-    parts = ("head", "middle") if span is None else ("head", "middle", "tail")
+    both = "coalesce(head.{0}, 0) + coalesce(middle.{0}, 0)"
+    if span is None:
+        found = _measures(both, latest="greatest(latest, middle.latest)")
+    else:
+        found = _measures(both + " + coalesce(tail.{0}, 0)")
     return (
         marks.select("*", slot)
         .selectExpr(
@@ -189,13 +193,7 @@ def _by_slots(instants: DataFrame, span: int | None) -> DataFrame:
         )
         .where("NOT leaving")
         .join(whole_slots, ["account", "slot"])
-        .selectExpr(
-            "account",
-            "instant",
-            _measures(
-                " + ".join(f"coalesce({part}.{{0}}, 0)" for part in parts), latest="greatest(latest, middle.latest)"
-            ),
-        )
+        .selectExpr("account", "instant", found)
     )
 
 

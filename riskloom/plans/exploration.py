@@ -1,17 +1,18 @@
 """Queries for getting to know the history before building a model on it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.labels import is_fraud
-from riskloom.jobs.training import full_features
 from riskloom.operators import profiling
 from riskloom.operators.accounts import rank_accounts, with_account_features
 from riskloom.operators.audits import measure_drift
-from riskloom.operators.cleaning import scorable, trainable
+from riskloom.operators.cleaning import is_trainable, scorable, trainable
+from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.features import with_balance_changes
 from riskloom.operators.messages import well_formed_payments
 from riskloom.operators.sampling import in_balanced_sample
-from riskloom.schema import FULL_FEATURES, HISTORY_KEY, LABEL, MONEY_FIELDS, RECEIVER, SENDER, SERVING_FEATURES
+from riskloom.schema import FULL_FEATURES, HISTORY_KEY, LABEL, OWN_FEATURES, RECEIVER, SENDER, SERVING_FEATURES
 from riskloom.sources.datasets import HISTORY, read_history, read_records
 
 PREVIEW_ROWS = 2
@@ -55,18 +56,16 @@ def amount_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_feature_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean step, amount, balances and account frequencies per label."""
-    history = read_history(spark, data_dir)
-    enriched = with_account_features(history, history, HISTORY_KEY)
-    return profiling.means_by_label(enriched, ("step", *MONEY_FIELDS, SENDER.freq, RECEIVER.freq))
+    means = profiling.means_by_label(read_history(spark, data_dir), OWN_FEATURES)
+    return means.drop(SENDER.mean, RECEIVER.mean)
 
 
 def sample_vs_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature means per label before and after balancing, to see that the sample is like the whole."""
     history = read_history(spark, data_dir)
     population = trainable(history)
-    sampled = in_balanced_sample(population, HISTORY_KEY, require_fraud=False)
-    enriched = with_account_features(population, history, HISTORY_KEY)
-    return profiling.compare_sample_means(enriched, full_features(population), sampled)
+    sampled = F.when(is_trainable(), in_balanced_sample(population, HISTORY_KEY, require_fraud=False))
+    return profiling.compare_sample_means(history, OWN_FEATURES, Vocabulary.learn(population), sampled)
 
 
 def account_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

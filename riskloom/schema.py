@@ -95,6 +95,7 @@ SENDER = Role("sender", "nameOrig", "orig_freq", "mean_orig", "orig_idle_seconds
 RECEIVER = Role("receiver", "nameDest", "dest_freq", "mean_dest", "dest_idle_seconds")
 ROLES = (SENDER, RECEIVER)
 
+OWN_FEATURES = ("step", *MONEY_FIELDS)
 ACCOUNT_FEATURES = (SENDER.freq, RECEIVER.freq, SENDER.mean, RECEIVER.mean)
-FULL_FEATURES = ("step", *MONEY_FIELDS, *ACCOUNT_FEATURES)
+FULL_FEATURES = (*OWN_FEATURES, *ACCOUNT_FEATURES)
 SERVING_FEATURES = ("amount", "balance_change_orig", "balance_change_dest")

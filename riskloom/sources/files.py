@@ -24,6 +24,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_mounted(self) -> bool:
+        """True on a local or network-mounted file system, as opposed to HDFS or an object store."""
+        return self._system.getUri().getScheme() == "file"
+
     def names(self) -> list[str]:
         """The sorted names in a folder, none if there is no such folder."""
         if not self.exists():

@@ -20,6 +20,23 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _ROWS_PER_TASK = 50_000
 
+_STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
+# State is kept off the heap and saved as changes. A cached batch is read too few times to repay compression.
+_STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+# On a mounted file system, renames are atomic and Hadoop keeps checksums already. Spark's own precautions
+# would start several processes per checkpoint file and double the time of a small batch.
+_MOUNTED_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -78,22 +95,18 @@ class StreamJob:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(compute_then_write).outputMode(output_mode).trigger(**trigger)
-        with _settings(self.spark, {**self._state_defaults(), _EMPTY_BATCHES: str(closes_windows).lower()}):
+        with _settings(self.spark, {**self._unset_defaults(), _EMPTY_BATCHES: str(closes_windows).lower()}):
             query = writer.option("checkpointLocation", self.checkpoint).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def _state_defaults(self) -> dict[str, str]:
-        """Unless the session says otherwise: state off the heap, saved as changes, in one store per core."""
-        defaults = {
-            "spark.sql.streaming.stateStore.providerClass": (
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            ),
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
-        }
+    def _unset_defaults(self) -> dict[str, str]:
+        """The settings that suit these streams, as far as the session has not made its own choice."""
+        defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        if StoragePath(self.spark, self.checkpoint).is_mounted():
+            defaults.update(_MOUNTED_CHECKPOINT_DEFAULTS)
         return {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
 
 

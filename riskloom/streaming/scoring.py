@@ -1,18 +1,18 @@
 """The live scorer: one stream of broker records, decoded and scored once, feeding any number of tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.clock import step_start, utc_date
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.registry import Term
 from riskloom.operators.accounts import attach_profiles_to_batch, profiles_from_totals
-from riskloom.operators.features import with_event_date
 from riskloom.operators.messages import triage_messages
-from riskloom.operators.reports import as_predictions
+from riskloom.operators.reports import prediction_columns
 from riskloom.schema import MESSAGE_KEY, PAYMENT_FIELDS, PAYMENTS_TOPIC
 from riskloom.sources.sinks import Sink
 from riskloom.sources.tables import BatchTable
@@ -30,38 +30,31 @@ REJECTS = "rejects"
 OUTPUTS = (RAW, HISTORY, PREDICTIONS, ALERTS, REJECTS)
 
 
-class Route(NamedTuple):
-    """Which part of every batch goes where."""
-
-    select: Callable[[DataFrame], DataFrame]
-    sink: Sink
-
-
-def raw_rows(messages: DataFrame) -> DataFrame:
-    """Every message with its bytes unchanged."""
-    return messages.select(*MESSAGE_KEY, "msg_time", "msg_value")
-
+class Selection(NamedTuple):
+    """A part of the scorer's messages: a SQL condition for its rows, and its columns."""
 
-def history_rows(messages: DataFrame) -> DataFrame:
-    """Every well-formed message, scorable or not, with the date of its step."""
-    dated = with_event_date(messages.where("NOT malformed"))
-    return dated.select(*MESSAGE_KEY, "msg_time", "event_date", *PAYMENT_FIELDS)
+    condition: str
+    columns: Sequence[Column | str]
 
 
-def prediction_rows(messages: DataFrame) -> DataFrame:
-    """Every scored message."""
-    return as_predictions(messages, MESSAGE_KEY, "model_id")
-
+class Route(NamedTuple):
+    """Where a part of every batch goes."""
 
-def alert_rows(messages: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """The messages whose probability of fraud is above the threshold, with what is needed to act on them."""
-    likely = messages.where(F.col("probability") > threshold)
-    return as_predictions(likely, MESSAGE_KEY, "msg_time", "type", "nameOrig", "nameDest")
+    selection: Selection
+    sink: Sink
 
 
-def reject_rows(messages: DataFrame) -> DataFrame:
-    """The messages that cannot be scored, with the reason and their original bytes."""
-    return messages.where("reason IS NOT NULL").select(*MESSAGE_KEY, "msg_time", "reason", "bad_field", "msg_value")
+def selection(output: str, threshold: float = ALERT_THRESHOLD) -> Selection:
+    """What one of the ``OUTPUTS`` holds. Only predictions and alerts need a model."""
+    received = (*MESSAGE_KEY, "msg_time")
+    to_act_on = ("msg_time", "type", "nameOrig", "nameDest")
+    return {
+        RAW: Selection("true", (*received, "msg_value")),
+        HISTORY: Selection("NOT malformed", (*received, utc_date(step_start()).alias("event_date"), *PAYMENT_FIELDS)),
+        PREDICTIONS: Selection("prediction IS NOT NULL", prediction_columns(MESSAGE_KEY, "model_id")),
+        ALERTS: Selection(f"probability > {threshold!r}D", prediction_columns(MESSAGE_KEY, *to_act_on)),
+        REJECTS: Selection("reason IS NOT NULL", (*received, "reason", "bad_field", "msg_value")),
+    }[output]
 
 
 def output_table(job: StreamJob, output: str) -> BatchTable:
@@ -71,24 +64,27 @@ def output_table(job: StreamJob, output: str) -> BatchTable:
 
 def table_routes(job: StreamJob, outputs: Sequence[str], threshold: float = ALERT_THRESHOLD) -> list[Route]:
     """Routes of the named ``OUTPUTS`` to their tables in a job's folder."""
-    selections = {
-        RAW: raw_rows,
-        HISTORY: history_rows,
-        PREDICTIONS: prediction_rows,
-        ALERTS: partial(alert_rows, threshold=threshold),
-        REJECTS: reject_rows,
-    }
-    return [Route(selections[output], output_table(job, output)) for output in outputs]
+    return [Route(selection(output, threshold), output_table(job, output)) for output in outputs]
+
+
+def _address(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    """Per message one column for each route, null if it is not for that route. Only this much is cached."""
+    return messages.select(
+        *(
+            F.when(F.expr(condition), F.struct(*columns)).alias(f"route{number}")
+            for number, ((condition, columns), _) in enumerate(routes)
+        )
+    )
 
 
-def _fan_out(routes: Sequence[Route], batch: DataFrame, batch_id: int) -> None:
-    for select, sink in routes:
-        sink.write(select(batch), batch_id)
+def _deliver(routes: Sequence[Route], addressed: DataFrame, batch_id: int) -> None:
+    for number, route in enumerate(routes):
+        route.sink.write(addressed.where(f"route{number} IS NOT NULL").select(f"route{number}.*"), batch_id)
 
 
 def run_archiver(records: DataFrame, job: StreamJob, routes: Sequence[Route], topic: str = PAYMENTS_TOPIC) -> None:
     """Feed the outputs that need no model: raw messages, history and rejects."""
-    job.run(triage_messages(records, topic), partial(_fan_out, routes))
+    job.run(_address(triage_messages(records, topic), routes), partial(_deliver, routes))
 
 
 def run_scorer(
@@ -98,14 +94,15 @@ def run_scorer(
     model = bundle.model
     messages = triage_messages(records, topic, model.required_fields)
     if bundle.account_totals is None:
-        job.run(model.transform(messages), partial(_fan_out, routes))
+        job.run(_address(model.transform(messages), routes), partial(_deliver, routes))
         return
 
     profiles = profiles_from_totals(bundle.account_totals)
 
     def enrich_and_score(batch: DataFrame, batch_id: int) -> None:
-        with cached(model.transform(attach_profiles_to_batch(batch, profiles, MESSAGE_KEY))) as scored:
-            _fan_out(routes, scored, batch_id)
+        scored = model.transform(attach_profiles_to_batch(batch, profiles, MESSAGE_KEY))
+        with cached(_address(scored, routes)) as addressed:
+            _deliver(routes, addressed, batch_id)
 
     job.run(messages, enrich_and_score)
 
