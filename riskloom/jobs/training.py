@@ -122,8 +122,7 @@ def train_from_exports(lines: DataFrame, path: str, fraction: float = 1.0, seed:
     ``fraction`` below 1 trains on a sample of the good lines, for a quick look.
     """
     spark = lines.sparkSession
-    if StoragePath(spark, path).exists():
-        raise FileExistsError(f"{path} already exists; a model is saved to a new path.")
+    StoragePath(spark, path).require_free()
     with cached(parse_lines(lines)) as parsed:
         payments = sample_fraction(empty_text_as_null(good_lines(parsed)), fraction, LINE_KEY, seed)
         given = StageSummary(*payments.agg(F.count("*"), F.count_if(is_fraud()), F.count_if(is_legitimate())).first())

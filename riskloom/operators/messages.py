@@ -49,13 +49,13 @@ def message_text() -> Column:
 
 
 def _parse_sql(text: str, non_finite: bool) -> str:
-    """Parse a message, followed by a marker that the message cannot forge: its own hash.
+    """Parse a message as the middle item of an array, between two markers that it cannot forge: its own hash.
 
-    ``from_json`` stops after the first value and overlooks what trails it. Inside an array, trailing text
-    either breaks the syntax or displaces the marker.
+    ``from_json`` stops after the first value and overlooks what trails it. Here, trailing text either breaks
+    the syntax or displaces a marker.
     """
     return f"""from_json(
-        concat('{{"items":[', {text}, ',{{"step":', hash(msg_value), '}}]}}'),
+        concat('{{"items":[{{"step":', hash(msg_value), '}},', {text}, ',{{"step":', hash(msg_value), '}}]}}'),
         '{_ENVELOPE_SCHEMA}',
         map('columnNameOfCorruptRecord', 'unparsed', 'allowSingleQuotes', 'false',
             'allowNonNumericNumbers', '{non_finite}'))"""
@@ -70,9 +70,9 @@ def decode_messages(records: DataFrame) -> DataFrame:
     text = "string(msg_value)"
     parsed = compute_once(records, _parsed=F.expr(_parse_sql(text, non_finite=True))).selectExpr(
         "* EXCEPT (_parsed)",
-        f"""CASE WHEN _parsed.unparsed IS NULL AND size(_parsed.items) = 2
-                 AND get(_parsed.items, 1).step = hash(msg_value) AND is_valid_utf8({text})
-            THEN get(_parsed.items, 0) END AS _payment""",
+        f"""CASE WHEN _parsed.unparsed IS NULL AND size(_parsed.items) = 3 AND is_valid_utf8({text})
+                 AND get(_parsed.items, 0).step = hash(msg_value) AND get(_parsed.items, 2).step = hash(msg_value)
+            THEN get(_parsed.items, 1) END AS _payment""",
     )
 
     # Spark reads the string "NaN" as a number too. The rare message with a non-finite value is parsed again

@@ -113,9 +113,11 @@ def means_by_label(payments: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per non-null label, the mean of each column over its own finite values, and of the account features."""
     means = (F.avg(finite_or_null(name)).alias(name) for name in columns)
     return (
-        payments.groupBy(LABEL)
+        payments.where(f"{LABEL} IS NOT NULL")
+        .groupBy(LABEL)
         .agg(F.count("*").alias("payments"), *means)
-        .join(account_feature_sums(payments, [LABEL]), LABEL)
+        .join(account_feature_sums(payments, [LABEL]), LABEL, "left")
+        .fillna(0, ACCOUNT_FEATURES)
         .selectExpr(LABEL, *columns, *(f"{name} / payments AS {name}" for name in ACCOUNT_FEATURES))
     )
 
@@ -137,7 +139,8 @@ def compare_sample_means(payments: DataFrame, columns: Sequence[str], types: Voc
             F.count("*").alias("payments"),
             F.array(*(F.sum(name) for name in columns), *map(F.expr, indicators)).alias("sums"),
         )
-        .join(account_feature_sums(marked, group), group)
+        .join(account_feature_sums(marked, group), group, "left")
+        .fillna(0, ACCOUNT_FEATURES)
         .select(*group, "payments", F.posexplode(F.concat("sums", F.array(*ACCOUNT_FEATURES))))
     )
     names = F.lit([*columns, *types.names, *ACCOUNT_FEATURES])

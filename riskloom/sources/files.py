@@ -24,6 +24,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def require_free(self) -> None:
+        if self.exists():
+            raise FileExistsError(f"{self} already exists and is not overwritten.")
+
     def is_mounted(self) -> bool:
         """True on a local or network-mounted file system, as opposed to HDFS or an object store."""
         return self._system.getUri().getScheme() == "file"
@@ -36,8 +40,7 @@ class StoragePath:
 
     def move_to(self, target: Self) -> None:
         """Rename to a path that must still be free."""
-        if target.exists():
-            raise FileExistsError(f"{target} already exists.")
+        target.require_free()
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}.")
 
@@ -52,6 +55,7 @@ class StoragePath:
 
     def write_json(self, content: Any) -> None:
         """Write a new small file. Fails if it exists."""
+        self.require_free()
         stream = self._system.create(self._path, False)
         try:
             stream.write(json.dumps(content, indent=2).encode())

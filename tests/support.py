@@ -2,8 +2,11 @@
 
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskloom.schema import HISTORY_SCHEMA, LINE_SCHEMA, PAYMENT_FIELDS, RECORD_SCHEMA, REGISTRY_SCHEMA
+from riskloom.sources.files import StoragePath
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 HEADER = ",".join(PAYMENT_FIELDS)
@@ -130,3 +134,21 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it was run."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+class Stop(Exception):
+    """A made-up crash."""
+
+
+@contextmanager
+def stop_after_writing(table: str, batch_id: int | None = None) -> Iterator[None]:
+    """Crash right after a batch has become visible in the table of that name, before anything notes it."""
+    move_to = StoragePath.move_to
+
+    def move_then_stop(self: StoragePath, target: StoragePath) -> None:
+        move_to(self, target)
+        if f"/{table}/batch_id={'' if batch_id is None else batch_id}" in str(target):
+            raise Stop(f"stopped after writing {target}")
+
+    with mock.patch.object(StoragePath, "move_to", move_then_stop):
+        yield
