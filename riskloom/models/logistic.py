@@ -8,6 +8,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.constants import constant_array
 from riskloom.functions.numbers import all_finite
 from riskloom.operators.encoding import FeatureSet
 from riskloom.operators.features import with_balance_changes
@@ -66,15 +67,15 @@ class LogisticModel:
     def margin(self) -> Column:
         """The log odds of a row that has all the feature columns. An unseen category level adds nothing."""
         margin = F.expr(" + ".join([f"{self.intercept!r}D", *self._products_sql()]))
-        if level_weights := list(self.weights[len(self.features.numeric) :]):
-            margin += F.zeroifnull(F.get(F.lit(level_weights), self.features.category.index()))
+        if level_weights := self.weights[len(self.features.numeric) :]:
+            margin += F.zeroifnull(F.get(constant_array(map(float, level_weights)), self.features.category.index()))
         return margin
 
     def top_feature(self) -> Column:
         """The numeric feature that adds most to the margin, the earlier one on a tie."""
         products = f"array({', '.join(self._products_sql())})"
         position = F.expr(f"int(array_position({products}, array_max({products}))) - 1")
-        return F.get(F.lit(list(self.features.numeric)), position)
+        return F.get(constant_array(self.features.numeric), position)
 
     def transform(self, payments: DataFrame) -> DataFrame:
         """Add the balance changes, ``model_id``, ``margin``, ``probability`` and ``prediction``.

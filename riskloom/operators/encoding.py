@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions.constants import constant_array
 from riskloom.operators.frames import collect_bounded
 from riskloom.sources.files import StoragePath
 
@@ -48,15 +49,15 @@ class Vocabulary:
         """The position of the row's level, from 0, or null."""
         if not self.levels:
             return F.lit(None).cast("int")
-        return (F.nullifzero(F.array_position(F.lit(list(self.levels)), F.col(self.column))) - 1).cast("int")
+        return (F.nullifzero(F.array_position(constant_array(self.levels), F.col(self.column))) - 1).cast("int")
 
     def flags(self) -> Column:
         """One 0/1 indicator per level, as an array.
 
         Separate columns would not do: Spark takes ``type_DEBIT`` and ``type_debit`` for the same name.
         """
-        value = F.col(self.column)
-        return F.array(*(value.eqNullSafe(level) for level in self.levels)).cast("array<int>")
+        width = len(self.levels)
+        return F.coalesce(F.array_insert(F.array_repeat(F.lit(0), width - 1), self.index() + 1, 1), F.array_repeat(F.lit(0), width))
 
 
 @dataclass(frozen=True)

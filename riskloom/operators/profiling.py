@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import hour_of_day
+from riskloom.functions.constants import constant_array
 from riskloom.functions.labels import is_fraud, is_labelled
 from riskloom.functions.numbers import all_finite, finite_or_null, sum_if
 from riskloom.operators.accounts import account_feature_sums
@@ -143,7 +144,7 @@ def compare_sample_means(payments: DataFrame, columns: Sequence[str], types: Voc
         .fillna(0, ACCOUNT_FEATURES)
         .select(*group, "payments", F.posexplode(F.concat("sums", F.array(*ACCOUNT_FEATURES))))
     )
-    names = F.lit([*columns, *types.names, *ACCOUNT_FEATURES])
+    names = constant_array([*columns, *types.names, *ACCOUNT_FEATURES])
     return sums.groupBy(LABEL, F.get(names, "pos").alias("feature")).agg(
         F.expr("sum(col) / sum(payments) AS population_mean"),
         F.expr("sum(if(sampled, payments, 0)) AS sample_rows"),

@@ -1,11 +1,9 @@
 """What an account had done before each of its payments.
 
-A sliding window frame would add up its rows again for every payment, and would put an account with a third
-of all rows into one task. Both are avoided here. Every frame only grows, which costs one addition per row,
-and no sum is ever subtracted from another, so one huge amount cannot spoil the means after it.
-
-Ordinary accounts take a single shuffle. Hot accounts are first reduced to one row per instant and cut into
-short slots of time that different tasks work on.
+A sliding window frame would add up its rows again for every payment, and would put an account with a third of
+all rows into one task. Here a window is the difference of two running totals, which costs the same for every
+payment. Ordinary accounts take one shuffle and one sort. Hot accounts are first reduced to a row per instant
+and cut into short slots of time that different tasks work on.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,14 +21,19 @@ SPIKE_MIN_PAYMENTS = 5
 SPIKE_FACTOR = 10
 
 _MICROS = 1_000_000
-# Divides any whole number of seconds once that is in microseconds.
-_SLOTS_PER_SPAN = 40
-_SLOT_WITHOUT_SPAN = HOUR_SECONDS * _MICROS
+_SLOT_MICROS = 300 * _MICROS
+
+# Subtracting running totals of doubles would let one huge amount blur every mean after it. So an amount is
+# cut at powers of two into three parts, each with so few bits that its totals stay exact up to about 1e20.
+_AMOUNT_PARTS = {
+    "high": "rint(amount / 65536) * 65536",
+    "middle": "rint((amount - high) * 1024) / 1024",
+    "low": "amount - high - middle",
+}
+_MEASURES = {"payments": "1L", "amounts": "bigint(amount IS NOT NULL)", **_AMOUNT_PARTS}
 
-# What is added up over a look-back: payments, those with a finite amount, and those amounts.
-_MEASURES = ("payments", "amounts", "total")
-_EARLIER = "ORDER BY instant RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_FROM_NOW_ON = "ORDER BY instant DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+# Per suffix of the feature names, how many microseconds to look back. None is all the way.
+Spans = Mapping[str, int | None]
 
 
 def point_in_time_features(
@@ -62,139 +65,110 @@ def trailing_features(
 
 
 def _look_back(
-    payments: DataFrame,
-    row_id: Sequence[str],
-    time: str,
-    roles: Sequence[Role],
-    spans: Mapping[str, int | None],
-    hot_rows: int,
+    payments: DataFrame, row_id: Sequence[str], time: str, roles: Sequence[Role], spans: Spans, hot_rows: int
 ) -> DataFrame:
-    timed = payments.withColumns({"instant": F.unix_micros(time), "total": finite_or_null("amount")})
+    timed = payments.withColumns({"instant": F.unix_micros(time), "amount": finite_or_null("amount")})
     keys = [key for role in roles for key in ([role.account], [role.account, "instant"])]
     hot = HotKeys.find(timed, *keys, min_rows=hot_rows)
-    per_role = (_role_features(timed, row_id, role, spans, hot) for role in roles)
-    return reduce(lambda left, right: left.join(right, list(row_id)), per_role)
-
 
-def _role_features(
-    timed: DataFrame, row_id: Sequence[str], role: Role, spans: Mapping[str, int | None], hot: HotKeys
-) -> DataFrame:
-    events = timed.selectExpr(
-        *row_id,
-        f"if(instant IS NULL, NULL, {role.account}) AS account",
-        "instant",
-        "1L AS payments",
-        "if(total IS NULL, 0L, 1L) AS amounts",
-        "total",
-    )
-    if hot:
+    def of_role(role: Role) -> DataFrame:
+        events = timed.selectExpr(*row_id, f"if(instant IS NULL, NULL, {role.account}) AS account", "instant", "amount")
+        if not hot:
+            return _of_ordinary_accounts(events, row_id, role, spans)
         is_hot = hot.holds(["account"]) & F.col("account").isNotNull()
-        seen = _of_ordinary_accounts(events.where(~is_hot), row_id, spans).unionByName(
-            _of_hot_accounts(events.where(is_hot), row_id, spans, hot)
-        )
-    else:
-        seen = _of_ordinary_accounts(events, row_id, spans)
+        ordinary = _of_ordinary_accounts(events.where(~is_hot), row_id, role, spans)
+        per_instant = _of_hot_instants(events.where(is_hot), role, spans)
+        busy = salted_lookup(events.where(is_hot), per_instant, ["account", "instant"], hot, row_id)
+        return ordinary.unionByName(busy.select(ordinary.columns))
 
-    features = []
-    for suffix, span in spans.items():
-        features.append(f"coalesce(seen{suffix}.payments, 0) AS {role.freq}{suffix}")
-        features.append(f"coalesce(try_divide(seen{suffix}.total, seen{suffix}.amounts), 0) AS {role.mean}{suffix}")
-        if span is None:
-            features.append(f"(instant - seen{suffix}.latest) div {_MICROS} AS {role.idle}")
-    return seen.selectExpr(*row_id, *features)
+    return reduce(lambda left, right: left.join(right, list(row_id)), map(of_role, roles))
 
 
-def _measures(template: str, **more: str) -> str:
-    """SQL for a struct with one field per measure, each ``template`` with ``{0}`` standing for the measure."""
-    fields = {**{name: template.format(name) for name in _MEASURES}, **more}
-    return f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})"
+def _with_measures(events: DataFrame) -> DataFrame:
+    return events.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _MEASURES.items()))
 
 
-def _of_ordinary_accounts(events: DataFrame, row_id: Sequence[str], spans: Mapping[str, int | None]) -> DataFrame:
-    # Rows without an account or a time see nothing; their id scatters them over the tasks.
-    scatter = f"if(account IS NULL, hash({', '.join(row_id)}), 0) AS scatter"
-    rows = events.selectExpr("*", scatter).repartition("account", "scatter")
-    for suffix, span in spans.items():
-        rows = _ever_before(rows) if span is None else _within_span(rows, span)
-        rows = rows.selectExpr("* EXCEPT (found)", f"if(account IS NULL, NULL, found) AS seen{suffix}")
-    return rows.drop("scatter")
+def _before(partition: str, order: str, by_more_than: int = 0) -> str:
+    frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {by_more_than + 1} PRECEDING"
+    return f"OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
 
 
-def _ever_before(rows: DataFrame) -> DataFrame:
-    earlier = f"OVER (PARTITION BY account, scatter {_EARLIER})"
-    return rows.selectExpr("*", _measures("sum({0}) " + earlier, latest=f"max(instant) {earlier}") + " AS found")
+def _as_features(totals: DataFrame, key: Sequence[str], role: Role, spans: Spans) -> DataFrame:
+    """Turn the total of each measure per span, and the ``latest`` earlier instant, into a role's features."""
+    features = []
+    for suffix, span in spans.items():
+        mean = f"try_divide({' + '.join(part + suffix for part in _AMOUNT_PARTS)}, amounts{suffix})"
+        features.append(f"coalesce(if(account IS NULL, 0, payments{suffix}), 0) AS {role.freq}{suffix}")
+        features.append(f"coalesce(if(account IS NULL, 0, {mean}), 0) AS {role.mean}{suffix}")
+        if span is None:
+            features.append(f"if(account IS NULL, NULL, (instant - latest) div {_MICROS}) AS {role.idle}")
+    return totals.selectExpr(*key, *features)
 
 
-def _within_span(rows: DataFrame, span: int) -> DataFrame:
-    """With time cut into blocks of one span, a window is the end of one block plus the start of the next."""
-    block = "PARTITION BY account, scatter, block"
-    back_to_start = f"ORDER BY instant DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {span} FOLLOWING"
-    return (
-        rows.selectExpr("*", f"instant - pmod(instant, {span}) AS block")
-        .selectExpr(
-            "*",
-            _measures(f"sum({{0}}) OVER ({block} {_EARLIER})") + " AS head",
-            _measures(f"sum({{0}}) OVER ({block} {_FROM_NOW_ON})", block="block") + " AS rest",
-        )
-        .selectExpr("*", f"last(rest) OVER (PARTITION BY account, scatter {back_to_start}) AS tail")
-        .selectExpr(
-            *rows.columns,
-            _measures("coalesce(head.{0}, 0) + if(tail.block < block, coalesce(tail.{0}, 0), 0)") + " AS found",
-        )
-    )
+def _of_ordinary_accounts(events: DataFrame, row_id: Sequence[str], role: Role, spans: Spans) -> DataFrame:
+    # Rows without an account or a time see nothing; their id scatters them over the tasks.
+    scattered = events.selectExpr("*", f"if(account IS NULL, hash({', '.join(row_id)}), 0) AS scatter")
+    in_order = scattered.repartition("account", "scatter").sortWithinPartitions("account", "scatter", "instant")
 
+    def total(measure: str, span: int | None) -> str:
+        ever = f"sum({measure}) {_before('account, scatter', 'instant')}"
+        if span is None:
+            return ever
+        return f"{ever} - coalesce(sum({measure}) {_before('account, scatter', 'instant', span)}, 0)"
 
-def _of_hot_accounts(
-    events: DataFrame, row_id: Sequence[str], spans: Mapping[str, int | None], hot: HotKeys
-) -> DataFrame:
-    key = ["account", "instant"]
-    instants = events.groupBy(*key).agg(*(F.sum(name).alias(name) for name in _MEASURES))
-    per_span = (_by_slots(instants, span).toDF(*key, f"seen{suffix}") for suffix, span in spans.items())
-    return salted_lookup(events, reduce(lambda left, right: left.join(right, key), per_span), key, hot, row_id)
+    totals = _with_measures(in_order).selectExpr(
+        *row_id,
+        "account",
+        "instant",
+        f"max(instant) {_before('account, scatter', 'instant')} AS latest",
+        *(f"{total(measure, span)} AS {measure}{suffix}" for suffix, span in spans.items() for measure in _MEASURES),
+    )
+    return _as_features(totals, row_id, role, spans)
 
 
-def _by_slots(instants: DataFrame, span: int | None) -> DataFrame:
-    """A window is the start of its own slot, the whole slots before it, and the end of the slot it begins in.
+def _of_hot_instants(events: DataFrame, role: Role, spans: Spans) -> DataFrame:
+    """The features per account and instant.
 
-    That last part is brought along by a copy of each instant, placed where it leaves the window.
+    An instant adds its measures when it happens and takes them away again one span later. A running total of
+    these changes is that of the earlier slots plus that within the slot.
     """
-    length = _SLOT_WITHOUT_SPAN if span is None else span // _SLOTS_PER_SPAN
-    slot = F.expr(f"instant - pmod(instant, {length}) AS slot")
-
-    reach = "UNBOUNDED" if span is None else span - length
-    slots_before = f"OVER (PARTITION BY account ORDER BY slot RANGE BETWEEN {reach} PRECEDING AND 1 PRECEDING)"
-    whole_slots = (
-        instants.groupBy("account", slot)
-        .agg(*(F.sum(name).alias(name) for name in _MEASURES), F.max("instant").alias("instant"))
+    delays = sorted({0, *filter(None, spans.values())})
+    changed = {
+        f"{measure}{suffix}": f"CASE delay WHEN 0 THEN {measure} WHEN {span or 'NULL'} THEN -{measure} END"
+        for suffix, span in spans.items()
+        for measure in _MEASURES
+    }
+    changes = (
+        _with_measures(events)
+        .groupBy("account", "instant")
+        .agg(*(F.expr(f"sum({measure}) AS {measure}") for measure in _MEASURES))
+        .selectExpr("*", f"explode(array({', '.join(map(str, delays))})) AS delay")
         .selectExpr(
             "account",
-            "slot",
-            _measures("sum({0}) " + slots_before, latest=f"max(instant) {slots_before}") + " AS middle",
+            "instant + delay AS moment",
+            f"(instant + delay) div {_SLOT_MICROS} AS slot",
+            "if(delay = 0, instant, NULL) AS instant",
+            *(f"{sql} AS {name}" for name, sql in changed.items()),
         )
     )
-
-    marks = instants.withColumn("leaving", F.lit(False))
-    if span is not None:
-        marks = marks.unionByName(instants.withColumns({"instant": F.col("instant") + span, "leaving": F.lit(True)}))
-    earlier = f"OVER (PARTITION BY account, slot {_EARLIER})"
-    from_now_on = f"OVER (PARTITION BY account, slot {_FROM_NOW_ON})"
-    both = "coalesce(head.{0}, 0) + coalesce(middle.{0}, 0)"
-    if span is None:
-        found = _measures(both, latest="greatest(latest, middle.latest)")
-    else:
-        found = _measures(both + " + coalesce(tail.{0}, 0)")
-    return (
-        marks.select("*", slot)
+    earlier_slots = (
+        changes.groupBy("account", "slot")
+        .agg(F.max("instant").alias("latest"), *(F.expr(f"sum({name}) AS {name}") for name in changed))
         .selectExpr(
-            "*",
-            _measures("sum(if(leaving, NULL, {0})) " + earlier) + " AS head",
-            _measures("sum(if(leaving, {0}, NULL)) " + from_now_on) + " AS tail",
-            f"max(if(leaving, NULL, instant)) {earlier} AS latest",
+            "account",
+            "slot",
+            f"max(latest) {_before('account', 'slot')} AS carried_latest",
+            *(f"sum({name}) {_before('account', 'slot')} AS carried_{name}" for name in changed),
         )
-        .where("NOT leaving")
-        .join(whole_slots, ["account", "slot"])
-        .selectExpr("account", "instant", found)
     )
+    in_slot = _before("account, slot", "moment")
+    totals = changes.join(earlier_slots, ["account", "slot"]).selectExpr(
+        "account",
+        "instant",
+        f"greatest(carried_latest, max(instant) {in_slot}) AS latest",
+        *(f"coalesce(carried_{name}, 0) + coalesce(sum({name}) {in_slot}, 0) AS {name}" for name in changed),
+    )
+    return _as_features(totals.where("instant IS NOT NULL"), ["account", "instant"], role, spans)
 
 
 def frequency_spikes(

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.sources.files import StoragePath
 from riskloom.sources.tables import BatchTable, CarryOverTable, KeyedTable
@@ -84,8 +85,8 @@ class StreamJob:
         """
         adaptive = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}
 
-        def compute_then_write(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
+        def compute_then_write(packed: DataFrame, batch_id: int) -> None:
+            with cached(packed.select("row.*")) as batch:
                 # Counting runs the whole batch, so its state is saved even if every table has it already.
                 rows = batch.count()
                 log.info("Batch %d of %s has %d rows.", batch_id, self.folder, rows)
@@ -94,7 +95,10 @@ class StreamJob:
                     write_batch(batch.coalesce(math.ceil(max(rows, 1) / _ROWS_PER_TASK)), batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(compute_then_write).outputMode(output_mode).trigger(**trigger)
+        # Packing hides how state partitioned the rows. If Spark knows that, it does not find the cached batch
+        # on the second side of a self-join, and runs the stateful operators again.
+        packed = stream.select(F.struct("*").alias("row"))
+        writer = packed.writeStream.foreachBatch(compute_then_write).outputMode(output_mode).trigger(**trigger)
         with _settings(self.spark, {**self._unset_defaults(), _EMPTY_BATCHES: str(closes_windows).lower()}):
             query = writer.option("checkpointLocation", self.checkpoint).start()
         try:

@@ -29,6 +29,7 @@ from tests.support import (
     csv_line,
     duck,
     export,
+    final_plan,
     frame,
     payment,
     record,
@@ -232,6 +233,16 @@ def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_stateful_batch_is_computed_once_even_if_joined_with_itself(job, topic):
+    plans = []
+
+    def write_batch(batch, batch_id):
+        plans.append(final_plan(batch.join(batch.select("msg_time").distinct(), "msg_time")))
+
+    job.run(each_message_once(topic.deliver([record(1)])), write_batch)
+    assert plans[0].count("InMemoryTableScan") == 2
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, job):
     job.table("predictions").write(spark.range(1), 0)
     with pytest.raises(FileNotFoundError, match="checkpoint"):
