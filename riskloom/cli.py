@@ -12,8 +12,10 @@ from riskloom.jobs import ingest, profiles, training
 from riskloom.jobs.scoring import exports_to_alert_report, upsert_scores
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.registry import current_model
+from riskloom.operators.csv_lines import infer_schemas
 from riskloom.operators.sampling import SAMPLE_SEED
-from riskloom.schema import LINE_SCHEMA, REGISTRY_SCHEMA
+from riskloom.plans.catalog import QUERIES
+from riskloom.schema import LINE_SCHEMA, MESSAGE_KEY, PREDICTION_SCHEMA, REGISTRY_SCHEMA
 from riskloom.session import build_session
 from riskloom.sources.csv_files import list_csv_files, read_csv_files
 from riskloom.sources.sinks import CassandraTable, ConsoleSink
@@ -25,6 +27,12 @@ from riskloom.streaming.runner import StreamJob
 Arguments = argparse.Namespace
 
 
+def inspect(spark: SparkSession, args: Arguments) -> None:
+    """Show the columns of CSV exports with the types that their lines suggest."""
+    schemas = _with_file_paths(infer_schemas(_exports(spark, args)), args)
+    schemas.orderBy("file_id", "column_no").show(args.rows, truncate=False)
+
+
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the good lines of new CSV exports as JSON messages."""
     ingest.publish_exports(_exports(spark, args), open_topic(spark, args.topic), args.output)
@@ -37,9 +45,7 @@ def load(spark: SparkSession, args: Arguments) -> None:
 
 def load_strictly(spark: SparkSession, args: Arguments) -> None:
     """Load only the CSV exports without a bad line, and show where the others fail."""
-    report = ingest.load_strictly(_exports(spark, args), args.output)
-    if args.csv:
-        report = report.join(list_csv_files(spark, args.csv), "file_id", "left")
+    report = _with_file_paths(ingest.load_strictly(_exports(spark, args), args.output), args)
     report.orderBy("status", "file_id").show(args.rows, truncate=False)
 
 
@@ -106,6 +112,24 @@ def latency(spark: SparkSession, args: Arguments) -> None:
     report.orderBy("msg_partition").show(args.rows)
 
 
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query over a folder of tables, and show or store its result."""
+    result = QUERIES[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows)
+
+
+def cassandra_table(spark: SparkSession, args: Arguments) -> None:
+    """Print the CQL that creates a Cassandra table for the scorer's predictions."""
+    print(CassandraTable(spark, *args.cassandra).create_statement(PREDICTION_SCHEMA, MESSAGE_KEY))
+
+
+def _with_file_paths(files: DataFrame, args: Arguments) -> DataFrame:
+    return files.join(list_csv_files(files.sparkSession, args.csv), "file_id", "left") if args.csv else files
+
+
 def _exports(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_csv_files(spark, args.csv) if args.csv else spark.read.schema(LINE_SCHEMA).parquet(args.lines)
 
@@ -138,6 +162,8 @@ _OPTIONS = {
     "kind": {"choices": ("serving", "full", "weighted"), "default": "serving", "help": "default: %(default)s"},
     "fraction": {"type": float, "default": 1.0, "help": "share of the good lines to train on"},
     "seed": {"type": int, "default": SAMPLE_SEED, "help": "seed of the samples"},
+    "name": {"choices": QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "data": {"help": "folder with txn_history, txn_csv_lines, txn_messages and scoring_models as Parquet"},
     "rows": {"type": int, "default": 50, "help": "rows to show"},
 }
 
@@ -161,6 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", **_OPTIONS[option])
 
     exports, model = ("csv", "lines"), ("model", "registry")
+    add(inspect, [exports], ["rows"])
     add(publish, [exports, "topic", "output"])
     add(load, [exports, "output"])
     add(load_strictly, [exports, "output"], ["rows"])
@@ -172,6 +199,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(alert_report, [exports, model, "output"], ["topic", "rows"])
     add(predictions, [("scorer", "cassandra")], ["rows"])
     add(latency, ["topic", "scorer"], ["rows"])
+    add(query, ["name", "data"], ["output", "rows"])
+    add(cassandra_table, ["cassandra"])
     return parser
 
 

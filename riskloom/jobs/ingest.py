@@ -62,7 +62,8 @@ def load_strictly(lines: DataFrame, folder: str) -> DataFrame:
         payments.write(empty_text_as_null(lines_of_files(good_lines(parsed), flawless)), load_id)
 
     files = load_new_files(lines, folder, load)
-    stored = payments.read().groupBy("file_id").agg(F.count("*").alias("loaded_rows"), F.sum("amount").alias("loaded_amount"))
+    loaded = F.count("*").alias("loaded_rows"), F.sum("amount").alias("loaded_amount")
+    stored = payments.read().groupBy("file_id").agg(*loaded)
     return (
         files.join(checks.read(), "file_id", "left")
         .join(stored, "file_id", "left")
@@ -73,7 +74,7 @@ def load_strictly(lines: DataFrame, folder: str) -> DataFrame:
 
 def separate_unfit(payments: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Store the payments that are fit for training, and the others with their reason. Returns both tables."""
-    judged = with_training_verdict(payments)
-    valid = store(judged.where("reason IS NULL").select(*payments.columns), f"{folder}/valid")
-    rejected = store(judged.where("reason IS NOT NULL"), f"{folder}/rejected")
+    checked = with_training_verdict(payments)
+    valid = store(checked.where("reason IS NULL").select(*payments.columns), f"{folder}/valid")
+    rejected = store(checked.where("reason IS NOT NULL"), f"{folder}/rejected")
     return valid, rejected

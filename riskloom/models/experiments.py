@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -33,6 +34,35 @@ def compare_feature_sets(split: DataFrame, feature_sets: Mapping[str, FeatureSet
     return accuracy_by_split(score_with_each(split, margins, "feature_set"), ["feature_set"])
 
 
+def leave_features_out(split: DataFrame, features: FeatureSet) -> DataFrame:
+    """Per feature, how much the test log loss rises when the model is fitted without it.
+
+    The category is left out as a whole. The row with a null ``left_out`` is the model with every feature.
+    """
+    variants = {None: features}
+    for name in features.numeric:
+        variants[name] = replace(features, numeric=tuple(other for other in features.numeric if other != name))
+    if features.category:
+        variants[features.category.column] = replace(features, category=None)
+
+    models = fit_many(split.where("split = 'train'"), [Objective(variant) for variant in variants.values()])
+    margins = {name: model.margin() for name, model in zip(variants, models)}
+    losses = log_loss(score_with_each(split.where("split = 'test'"), margins, "left_out"), ["left_out"])
+    return losses.selectExpr("*", "log_loss - max(if(left_out IS NULL, log_loss, NULL)) OVER () AS loss_increase")
+
+
+def recalibrate(model: LogisticModel, payments: DataFrame) -> LogisticModel:
+    """Stretch and shift a model's margin until its probabilities fit payments at their real label ratio.
+
+    This is Platt scaling. It repairs the overstated risk of a model that was fitted on balanced rows, and
+    leaves the order of the payments as it is.
+    """
+    scaling = fit_logistic(model.transform(payments), FeatureSet(("margin",)))
+    (slope,) = scaling.weights
+    weights = tuple(slope * weight for weight in model.weights)
+    return LogisticModel(model.features, scaling.intercept + slope * model.intercept, weights)
+
+
 def choose_penalty(
     rows: DataFrame,
     features: FeatureSet,

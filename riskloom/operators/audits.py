@@ -9,6 +9,7 @@ from riskloom.functions.labels import is_fraud
 from riskloom.operators.frames import complete, small_table
 from riskloom.operators.ordering import maxima_before
 from riskloom.operators.selection import order_statistics
+from riskloom.schema import PAYMENT_FIELDS
 
 WATERMARK_CANDIDATES_MINUTES = (1, 10, 60, 120, 360, 1440)
 
@@ -142,3 +143,22 @@ def measure_drift(history: DataFrame, live: DataFrame, features: Sequence[str],
         "message_rows",
         ((now - was) * F.log(now / was)).alias("drift"),
     )
+
+
+def repeated_payments(history: DataFrame) -> DataFrame:
+    """The payments that were stored more than once: equal in all eleven fields and in ``event_time``.
+
+    Each is listed once, with its ``copies``, their lowest id, and when the first and the last arrived.
+    Rows without a time, an amount or one of the accounts say too little to be called the same payment.
+    """
+    return (
+        history.dropna(subset=["event_time", "amount", "nameOrig", "nameDest"])
+        .groupBy(*PAYMENT_FIELDS, "event_time")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("txn_id").alias("lowest_txn_id"),
+            F.min("arrived_at").alias("first_arrival"),
+            F.max("arrived_at").alias("last_arrival"),
+        )
+        .where("copies > 1")
+    )

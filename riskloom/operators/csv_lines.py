@@ -25,8 +25,9 @@ def lines_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    headers = lines.where("line_no = 1 AND line_text != ''").selectExpr("file_id", "line_text AS header")
-    return compute_once(headers, names=split_cells("header"))
+    return lines.where("line_no = 1").select(
+        "file_id", F.col("line_text").alias("header"), split_cells("line_text").alias("names")
+    )
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:
@@ -34,14 +35,13 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _field_positions(lines: DataFrame) -> DataFrame:
-    """Per file whose header names all fields, where each stands. Of two equal names the last counts."""
+    """Per file, where each field stands, or all null if its header lacks one. Of two equal names the last counts."""
+    complete = " AND ".join(f"array_contains(names, '{name}')" for name in PAYMENT_FIELDS)
+    positions = (f"int(size(backwards) - array_position(backwards, '{name}')) AS {name}_at" for name in PAYMENT_FIELDS)
     return (
         _headers(lines)
-        .where(" AND ".join(f"array_contains(names, '{name}')" for name in PAYMENT_FIELDS))
-        .selectExpr(
-            "file_id",
-            *(f"int(size(names) - array_position(reverse(names), '{name}')) AS {name}_at" for name in PAYMENT_FIELDS),
-        )
+        .selectExpr("file_id", f"if({complete}, reverse(names), NULL) AS backwards")
+        .selectExpr("file_id", *positions)
     )
 
 
@@ -105,7 +105,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
 
     Repeats of the header, as left by concatenating exports, are not data.
     """
-    headers = _headers(lines)
+    headers = _headers(lines).where("header != ''")
     seen = (
         join_files(_data_lines(lines), headers.selectExpr("file_id", "header", "size(names) AS width"))
         .where("line_text != header")

@@ -57,7 +57,8 @@ class Vocabulary:
         Separate columns would not do: Spark takes ``type_DEBIT`` and ``type_debit`` for the same name.
         """
         width = len(self.levels)
-        return F.coalesce(F.array_insert(F.array_repeat(F.lit(0), width - 1), self.index() + 1, 1), F.array_repeat(F.lit(0), width))
+        one_set = F.array_insert(F.array_repeat(F.lit(0), width - 1), self.index() + 1, 1)
+        return F.coalesce(one_set, F.array_repeat(F.lit(0), width))
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.labels import confusion_counts, is_alert, is_fraud, is_legitimate
@@ -122,4 +122,15 @@ def against_upstream_flag(scored: DataFrame) -> DataFrame:
         sum_if(is_fraud(), "amount").alias("fraud_amount"),
     )
     combinations = ((flag, alert) for flag in (False, True) for alert in (False, True))
-    return complete(small_table(scored.sparkSession, combinations, "upstream_flag boolean, model_alert boolean"), counts)
+    grid = small_table(scored.sparkSession, combinations, "upstream_flag boolean, model_alert boolean")
+    return complete(grid, counts)
+
+
+def against_current_alerts(scored: DataFrame, by: Sequence[str], alerted_now: Column) -> DataFrame:
+    """Per group: the false alarms and the fraud that its alerts add to today's, and those that they lose."""
+    changes = {"added": is_alert() & ~alerted_now, "lost": ~is_alert() & alerted_now}
+    return scored.groupBy(*by).agg(
+        *(F.count_if(change & is_legitimate()).alias(f"false_alarms_{name}") for name, change in changes.items()),
+        *(F.count_if(change & is_fraud()).alias(f"frauds_{name}") for name, change in changes.items()),
+        *(sum_if(change & is_fraud(), "amount").alias(f"fraud_amount_{name}") for name, change in changes.items()),
+    )

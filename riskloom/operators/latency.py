@@ -44,10 +44,11 @@ def latency_by_partition(messages: DataFrame, stored: DataFrame, not_before: dat
 
 def _waits(cohorts: DataFrame) -> DataFrame:
     partition = Window.partitionBy("msg_partition")
+    sums = (F.sum(name).alias(name) for name in ("messages", "rejected", "waited"))
     done = F.expr("if(bucket IS NULL, 0, messages)")
     return (
         cohorts.groupBy("msg_partition", "bucket")
-        .agg(*(F.sum(name).alias(name) for name in ("messages", "rejected", "waited")), F.max("longest").alias("longest"))
+        .agg(*sums, F.max("longest").alias("longest"))
         .withColumn("share", F.try_divide(F.sum(done).over(partition.orderBy("bucket")), F.sum(done).over(partition)))
         .groupBy("msg_partition")
         .agg(

@@ -52,14 +52,14 @@ def alerts_by_step(predictions: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def hourly_dashboard(messages: DataFrame) -> DataFrame:
     """Per UTC hour of ``msg_time``: traffic, rejects, alerts and accuracy. Rejects have no prediction."""
-    judged = F.col("prediction").isNotNull() & is_labelled()
+    verifiable = F.col("prediction").isNotNull() & is_labelled()
     return messages.groupBy(hour_start("msg_time").alias("hour_start")).agg(
         F.count("*").alias("messages"),
         F.expr("count_if(prediction IS NULL) AS rejected"),
         F.count_if(is_alert()).alias("alerts"),
         sum_if(is_alert(), "amount").alias("alert_amount"),
-        F.count_if(judged).alias("labelled"),
-        F.avg(F.when(judged, F.expr(f"int(prediction = {LABEL})"))).alias("accuracy"),
+        F.count_if(verifiable).alias("labelled"),
+        F.avg(F.when(verifiable, F.expr(f"int(prediction = {LABEL})"))).alias("accuracy"),
     )
 
 

@@ -28,7 +28,9 @@ ENRICHED_HISTORY = f"""(
         USING (nameDest)
 )"""
 
-TRAINABLE_HISTORY = f"(SELECT * FROM {ENRICHED_HISTORY} WHERE isFraud IN (0, 1) AND step IS NOT NULL AND {FINITE_MONEY})"
+TRAINABLE_HISTORY = f"""(
+    SELECT * FROM {ENRICHED_HISTORY} WHERE isFraud IN (0, 1) AND step IS NOT NULL AND {FINITE_MONEY}
+)"""
 
 CSV_CELLS = """(
     SELECT *, [

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs.ingest import load_history, load_strictly, publish_exports, separate_unfit
-from riskloom.operators.audits import audit_lateness, audit_offsets
+from riskloom.operators.audits import audit_lateness, audit_offsets, repeated_payments
 from riskloom.operators.csv_lines import bad_lines, good_lines, infer_schemas, parse_lines
 from riskloom.operators.messages import decode_messages, encode_payments, message_text
 from riskloom.schema import HISTORY_KEY, MESSAGE_KEY, PAYMENT_FIELDS
@@ -76,3 +76,8 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payments, and how much fraud, each candidate watermark delay would leave out."""
     return audit_lateness(read_history(spark, data_dir))
+
+
+def repeated_payment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that were sent twice, which inflate account frequencies and may have been charged twice."""
+    return repeated_payments(read_history(spark, data_dir))

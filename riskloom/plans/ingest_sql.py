@@ -91,3 +91,12 @@ FROM (VALUES (1), (10), (60), (120), (360), (1440)) delays(delay_minutes)
 LEFT JOIN lateness ON micros > delay_minutes * 60000000::BIGINT
 GROUP BY delay_minutes
 """
+
+REPEATED_PAYMENTS = f"""
+SELECT {FIELDS}, event_time, count(*) AS copies, min(txn_id) AS lowest_txn_id,
+       min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+FROM txn_history
+WHERE event_time IS NOT NULL AND NOT isnan(amount) AND nameOrig IS NOT NULL AND nameDest IS NOT NULL
+GROUP BY {FIELDS}, event_time
+HAVING copies > 1
+"""

@@ -1,4 +1,4 @@
-"""Queries that score the history with the registered models and judge the scores."""
+"""Queries that score the history with the registered models and evaluate the scores."""
 
 from datetime import UTC, datetime
 
@@ -26,11 +26,12 @@ def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled_scores_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
     margins = {model.model_id: model.margin() for model in all_models(read_registry(spark, data_dir))}
-    return score_with_each(labelled_scorable(read_history(spark, data_dir)), margins, "model_id")
+    scored = score_with_each(labelled_scorable(read_history(spark, data_dir)), margins, "model_id")
+    return scored.withColumn("model_id", F.col("model_id").cast("bigint"))
 
 
 def _for_every_model(results: DataFrame, data_dir: str, counts: list[str]) -> DataFrame:
-    """Without payments to judge a model by, its counts are zero and its ratios null."""
+    """Without payments to evaluate a model on, its counts are zero and its ratios null."""
     models = read_registry(results.sparkSession, data_dir).select("model_id")
     return models.join(results, "model_id", "left").fillna(0, counts)
 
@@ -86,6 +87,12 @@ def flag_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.against_upstream_flag(_labelled_scores(spark, data_dir))
 
 
+def model_switch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would change if each registered model replaced the current one, as in a rollback."""
+    alerted_now = current_model(read_registry(spark, data_dir)).margin() > 0
+    return evaluation.against_current_alerts(_labelled_scores_per_model(spark, data_dir), ["model_id"], alerted_now)
+
+
 def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty riskiest payments for the fraud team, with the feature that drove each score."""
     model = current_model(read_registry(spark, data_dir))

@@ -5,7 +5,7 @@ from riskloom.plans.common_sql import FINITE_MONEY, SCORED_HISTORY, SCORES, in_u
 _LABELLED = f"(SELECT * FROM {SCORED_HISTORY} WHERE isFraud IN (0, 1))"
 
 _LABELLED_PER_MODEL = f"""(
-    SELECT model_id, isFraud, {SCORES} FROM txn_history, scoring_models WHERE isFraud IN (0, 1) AND {FINITE_MONEY}
+    SELECT *, {SCORES} FROM txn_history, scoring_models WHERE isFraud IN (0, 1) AND {FINITE_MONEY}
 )"""
 
 _CONFUSION = """count(*) FILTER (margin > 0 AND isFraud = 1) AS tp, count(*) FILTER (margin > 0 AND isFraud = 0) AS fp,
@@ -84,6 +84,21 @@ LEFT JOIN {_LABELLED} ON upstream_flag = (isFlaggedFraud IS NOT DISTINCT FROM 1)
 GROUP BY upstream_flag, model_alert
 """
 
+MODEL_SWITCH_IMPACT = f"""
+WITH compared AS (
+    SELECT other.model_id, other.isFraud, other.amount, other.prediction - today.prediction AS change
+    FROM {_LABELLED_PER_MODEL} other JOIN {_LABELLED} today USING (txn_id)
+)
+SELECT model_id, count(*) FILTER (change > 0 AND isFraud = 0) AS false_alarms_added,
+       count(*) FILTER (change < 0 AND isFraud = 0) AS false_alarms_lost,
+       count(*) FILTER (change > 0 AND isFraud = 1) AS frauds_added,
+       count(*) FILTER (change < 0 AND isFraud = 1) AS frauds_lost,
+       coalesce(sum(amount) FILTER (change > 0 AND isFraud = 1), 0) AS fraud_amount_added,
+       coalesce(sum(amount) FILTER (change < 0 AND isFraud = 1), 0) AS fraud_amount_lost
+FROM compared
+GROUP BY model_id
+"""
+
 REVIEW_QUEUE = f"""
 WITH candidates AS (
     SELECT *, {in_utc("event_time")}::DATE AS event_date, w_amount * amount AS by_amount,

@@ -8,13 +8,15 @@ from riskloom.jobs import training
 from riskloom.models import experiments
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.fitting import fit_logistic
-from riskloom.models.logistic import SERVING
-from riskloom.operators.cleaning import labelled_scorable, trainable
+from riskloom.models.logistic import SERVING, score_with_each
+from riskloom.models.registry import current_model
+from riskloom.operators.cleaning import labelled_scorable, scorable, trainable
 from riskloom.operators.encoding import FeatureSet
+from riskloom.operators.evaluation import log_loss
 from riskloom.operators.reports import STORED_LABEL
-from riskloom.operators.sampling import balance_labels
+from riskloom.operators.sampling import balance_labels, with_split
 from riskloom.schema import HISTORY_KEY, LABEL, LINE_KEY, MESSAGE_KEY, MONEY_FIELDS, RECEIVER, SENDER
-from riskloom.sources.datasets import read_csv_lines, read_history, stream_records
+from riskloom.sources.datasets import read_csv_lines, read_history, read_registry, stream_records
 from riskloom.streaming.runner import StreamJob
 from riskloom.streaming.scoring import PREDICTIONS, REJECTS, output_table, run_scorer, table_routes
 from riskloom.workspace import materialize, run_folder
@@ -70,6 +72,22 @@ def train_test_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.compare_feature_sets(split, feature_sets)
 
 
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features earn their place: the held-out loss of the full model with each one left out."""
+    split = training.balanced_split(read_history(spark, data_dir))
+    return experiments.leave_features_out(split, training.full_features(split))
+
+
+def recalibrate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rescale the current model to the real fraud rate and save it, with the held-out loss before and after."""
+    current = current_model(read_registry(spark, data_dir))
+    split = with_split(scorable(read_history(spark, data_dir)), HISTORY_KEY)
+    recalibrated = experiments.recalibrate(current, split.where("split = 'train'"))
+    recalibrated.save(spark, run_folder(spark, "model"))
+    margins = {"current": current.margin(), "recalibrated": recalibrated.margin()}
+    return log_loss(score_with_each(split.where("split = 'test'"), margins, "model"), ["model"])
+
+
 def cross_validate_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the strength of the weight penalty on a balanced sample, and save the best model."""
     balanced = balance_labels(trainable(read_history(spark, data_dir)), HISTORY_KEY)

@@ -69,6 +69,19 @@ RECORD_SCHEMA = StructType(
     ]
 )
 
+PREDICTION_SCHEMA = StructType(
+    [
+        StructField("msg_partition", LongType()),
+        StructField("msg_offset", LongType()),
+        StructField("step", IntegerType()),
+        StructField("amount", DoubleType()),
+        StructField("is_fraud", IntegerType()),
+        StructField("model_id", LongType()),
+        StructField("probability", DoubleType()),
+        StructField("prediction", DoubleType()),
+    ]
+)
+
 REGISTRY_SCHEMA = StructType(
     [
         StructField("model_id", LongType()),

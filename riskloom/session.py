@@ -20,3 +20,14 @@ def build_session(app_name: str = "riskloom", settings: Mapping[str, str] | None
     No result depends on these settings, so every job also runs on a session built elsewhere.
     """
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """True if all tasks run in this machine's JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def planned_parallelism(spark: SparkSession) -> int:
+    """How many tasks to plan for at a time. A cluster may not have all of its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskloom.schema import HISTORY_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA, REGISTRY_SCHEMA
+from riskloom.session import planned_parallelism
 
 HISTORY = "txn_history.parquet"
 CSV_LINES = "txn_csv_lines.parquet"
 RECORDS = "txn_messages.parquet"
 REGISTRY = "scoring_models.parquet"
 
-_BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
+_BATCH_BYTES_PER_TASK = 64 * 1024 * 1024
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -18,7 +19,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", True)
-        .option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+        .option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * planned_parallelism(spark))
         .parquet(path)
     )
 

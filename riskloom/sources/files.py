@@ -38,6 +38,10 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in a file, or in a folder and all below it."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def move_to(self, target: Self) -> None:
         """Rename to a path that must still be free."""
         target.require_free()

@@ -83,25 +83,34 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table in which a batch replaces the stored rows of the same key and adds the others.
 
-    A write stores only the changed rows, and reading picks the newest row of each key. So that reading stays
-    cheap, every ``snapshot_every``-th write stores the whole table, and batches before it are no longer read.
+    A write stores only the changed rows, and reading picks the newest row of each key. Once the changes
+    outweigh the last snapshot and span ``snapshot_after`` batches, a write stores the whole table as a new
+    snapshot, and earlier batches are no longer read. So neither reading nor writing costs more than a small
+    multiple of the rows concerned.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 50):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_after: int = 50):
         super().__init__(spark, path)
         self.key = tuple(key)
-        self.snapshot_every = snapshot_every
+        self.snapshot_after = snapshot_after
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Upsert a batch that has one row per key, unless it is stored already."""
         if self.folder(batch_id).exists():
             return
-        live = self._since_snapshot(self.batch_ids())
-        if len(live) >= self.snapshot_every:
-            changes = rows.withColumn("batch_id", F.lit(batch_id))
-            self._commit(self._newest(self._scan(live).unionByName(changes)), batch_id, snapshot=batch_id)
+        # A stream's batches follow one another, which saves listing a folder that keeps growing.
+        previous = batch_id - 1 if self.folder(batch_id - 1).exists() else max(self.batch_ids(), default=None)
+        if previous is None:
+            self._commit(rows, batch_id, snapshot=batch_id, earlier_bytes=0)
+            return
+
+        notes = self._manifest(previous)
+        snapshot, live_bytes = notes["snapshot"], notes["earlier_bytes"] + self.folder(previous).size()
+        if batch_id - snapshot > self.snapshot_after and live_bytes >= 2 * self.folder(snapshot).size():
+            versions = self._scan(self._live_ids()).unionByName(rows.withColumn("batch_id", F.lit(batch_id)))
+            self._commit(self._newest(versions), batch_id, snapshot=batch_id, earlier_bytes=0)
         else:
-            self._commit(rows, batch_id, snapshot=live[0] if live else batch_id)
+            self._commit(rows, batch_id, snapshot=snapshot, earlier_bytes=live_bytes)
 
     def upsert(self, rows: DataFrame) -> None:
         """Write rows as the next batch. Doing so twice leaves the same table as doing so once."""
@@ -109,12 +118,12 @@ class KeyedTable(BatchTable):
 
     def read(self) -> DataFrame:
         """The newest row of each key."""
-        live = self._since_snapshot(self._stored_ids())
+        live = self._live_ids()
         return self.read_batch(live[0]) if len(live) == 1 else self._newest(self._scan(live))
 
-    def _since_snapshot(self, batch_ids: list[int]) -> list[int]:
-        snapshot = self._manifest(batch_ids[-1])["snapshot"] if batch_ids else None
-        return [batch_id for batch_id in batch_ids if batch_id >= snapshot]
+    def _live_ids(self) -> list[int]:
+        stored = self._stored_ids()
+        return stored[stored.index(self._manifest(stored[-1])["snapshot"]) :]
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         columns = [name for name in versions.columns if name != "batch_id"]

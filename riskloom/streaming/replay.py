@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from riskloom.session import planned_parallelism
 from riskloom.sources.tables import BatchTable
 
 REPLAY_BATCHES = 3
@@ -30,7 +31,7 @@ def replay_in_order(rows: DataFrame, order: Sequence[str], folder: str, batches:
 
     return (
         spark.readStream.schema(rows.schema)
-        .option("maxFilesPerTrigger", min(files_per_batch, spark.sparkContext.defaultParallelism))
+        .option("maxFilesPerTrigger", min(files_per_batch, planned_parallelism(spark)))
         .option("maxFileAge", "36500d")
         .parquet(str(laid_out))
     )

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.session import planned_parallelism
 from riskloom.sources.files import StoragePath
 from riskloom.sources.tables import BatchTable, CarryOverTable, KeyedTable
 from riskloom.workspace import cached
@@ -108,7 +109,7 @@ class StreamJob:
 
     def _unset_defaults(self) -> dict[str, str]:
         """The settings that suit these streams, as far as the session has not made its own choice."""
-        defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(planned_parallelism(self.spark))}
         if StoragePath(self.spark, self.checkpoint).is_mounted():
             defaults.update(_MOUNTED_CHECKPOINT_DEFAULTS)
         return {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}

@@ -10,11 +10,20 @@ LATE_DATA_WAIT = "2 hours"
 
 
 def keep_windows_current(
-    payments: DataFrame, account: str, job: StreamJob, size: str = "1 hour", slide: str | None = None
+    payments: DataFrame,
+    account: str,
+    job: StreamJob,
+    size: str = "1 hour",
+    slide: str | None = None,
+    wait: str | None = None,
 ) -> KeyedTable:
-    """Upsert every window that a batch touches. No payment is too late to count."""
+    """Upsert every window that a batch touches.
+
+    By default no payment is too late to count, so state keeps a small row per window on the executors' disks.
+    With a ``wait``, windows are forgotten that long after their end.
+    """
     table = job.keyed_table("windows", [account, "window_start"])
-    job.run(windowed_activity(payments, account, size, slide), table.write, "update")
+    job.run(windowed_activity(payments, account, size, slide, wait), table.write, "update")
     return table
 
 

@@ -49,7 +49,7 @@ def _history(chance: random.Random) -> list[dict]:
 def _lines() -> list[dict]:
     numbers = ["", " ", " 7 ", "+7", "007", "-0", "7.0", "7.", ".5", "1e3", "1e999", "NaN", "Infinity", "0x10", "7d"]
     numbers += ['"12,50"', '"7"', "\t7", "٧", "2147483648", "-24", "9223372036854775808", "1_000", "n/a"]
-    quoted = ",".join(f'"{cell}"' for cell in csv_line(type="", nameOrig='say ""hi"", ok').replace(", ", ";").split(","))
+    quoted = ",".join(f'"{cell}"' for cell in payment(type="", nameOrig='say ""hi"", ok').values())
     return [
         *export(1, HEADER, csv_line(), csv_line(), "", csv_line(type="", nameOrig="", nameDest=" M1 ", amount=150.0)),
         *export(2, HEADER, *(csv_line(step=n) for n in numbers), *(csv_line(newbalanceDest=n) for n in numbers)),
@@ -66,7 +66,8 @@ def _lines() -> list[dict]:
 
 def _records(chance: random.Random) -> list[dict]:
     whole = json.dumps(payment()).encode()
-    values = [None, b"", b" ", b"null", b"42", b"[]", b"{}", whole[:-1], whole + b" x", whole + whole, b"[" + whole + b"]"]
+    values = [None, b"", b" ", b"null", b"42", b"[]", b"{}"]
+    values += [whole[:-1], whole + b" x", whole + whole, b"[" + whole + b"]"]
     values += [b"\xff" + whole, whole.replace(b"C1", b"C\xff"), b" \n" + whole + b"\n"]
     values += [payment(step=odd) for odd in ("7", 7.5, 7.0, True, 2**31, [1], {"step": 1})]
     values += [payment(amount=odd) for odd in ("1.5", "NaN", "", False, 7, 10**30, 100.0)]
@@ -92,8 +93,9 @@ def write_awkward_tables(folder: Path) -> str:
         registered(4, at(hours=20), w_amount=0.0),
         registered(5, at(hours=10)),
     ]
+    history, records = _history(chance), _records(chance)
     return write_tables(
-        folder, txn_history=_history(chance), txn_csv_lines=_lines(), txn_messages=_records(chance), scoring_models=models
+        folder, txn_history=history, txn_csv_lines=_lines(), txn_messages=records, scoring_models=models
     )
 
 

@@ -56,7 +56,8 @@ def stored(txn_id: int, **changes) -> dict:
 
 def record(offset: int, value: dict | bytes | None = None, **changes) -> dict:
     body = json.dumps(value).encode() if isinstance(value, dict) else value
-    return {"topic": "transactions", "msg_partition": 0, "msg_offset": offset, "msg_time": START, "msg_value": body} | changes
+    position = {"topic": "transactions", "msg_partition": 0, "msg_offset": offset}
+    return {**position, "msg_time": START, "msg_value": body, **changes}
 
 
 def registered(model_id: int, deployed_at: datetime = START, **changes) -> dict:

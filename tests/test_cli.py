@@ -1,15 +1,14 @@
 """The command line, from CSV files on disk to stored predictions."""
 
-import itertools
 import json
 
-import pyarrow.parquet as pq
 import pytest
 
 from riskloom.cli import build_parser
 from riskloom.plans.common_sql import GOOD_LINES, SCORED_HISTORY, SCORED_MESSAGES
+from riskloom.schema import PREDICTION_SCHEMA
 from riskloom.sources.tables import KeyedTable
-from tests.support import duck
+from tests.support import duck, rows_of
 
 
 @pytest.fixture
@@ -25,9 +24,9 @@ def riskloom(spark, capsys):
 @pytest.fixture(scope="module")
 def csv_folder(small_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("exports")
-    lines = pq.read_table(f"{small_data}/txn_csv_lines.parquet").sort_by([("file_id", "ascending"), ("line_no", "ascending")])
-    for file_id, its_lines in itertools.groupby(lines.to_pylist(), key=lambda line: line["file_id"]):
-        (folder / f"{file_id}.csv").write_text("".join(f"{line['line_text']}\n" for line in its_lines), encoding="utf-8")
+    sql = "SELECT file_id, string_agg(line_text || chr(10), '' ORDER BY line_no) FROM txn_csv_lines GROUP BY file_id"
+    for file_id, text in rows_of(duck(sql, small_data)):
+        (folder / f"{file_id}.csv").write_text(text, encoding="utf-8")
     return folder
 
 
@@ -43,7 +42,9 @@ def test_train_publish_score_and_watch(spark, riskloom, csv_folder, small_data,
     riskloom(f"publish --csv {csv_folder} --topic {tmp_path}/topic --output {tmp_path}/publisher")
     shown = riskloom(f"score --topic {tmp_path}/topic --model {tmp_path}/model --output {tmp_path}/scorer --console")
     assert "Batch 0" in shown and "prediction" in shown
-    assert spark.read.parquet(f"{tmp_path}/scorer/predictions").count() == good
+    predictions = spark.read.parquet(f"{tmp_path}/scorer/predictions").drop("batch_id")
+    assert (predictions.count(), predictions.schema) == (good, PREDICTION_SCHEMA)
+    assert '"is_fraud" int' in riskloom("cassandra-table --cassandra risk predictions")
     assert "is_fraud" in riskloom(f"predictions --scorer {tmp_path}/scorer")
     assert "peak_backlog" in riskloom(f"latency --topic {tmp_path}/topic --scorer {tmp_path}/scorer")
 
@@ -51,12 +52,14 @@ def test_train_publish_score_and_watch(spark, riskloom, csv_folder, small_data,
 def test_alerts_follow_the_threshold(spark, riskloom, small_data, tmp_path):
     sources = f"--topic {small_data}/txn_messages.parquet --registry {small_data}/scoring_models.parquet"
     riskloom(f"score {sources} --output {tmp_path} --tables alerts --threshold 0.1")
-    assert spark.read.parquet(f"{tmp_path}/alerts").count() == count(f"{SCORED_MESSAGES} WHERE probability > 0.1", small_data)
+    expected = count(f"{SCORED_MESSAGES} WHERE probability > 0.1", small_data)
+    assert spark.read.parquet(f"{tmp_path}/alerts").count() == expected
 
 
 def test_a_loaded_history_can_be_trained_on_and_rescored(spark, riskloom, csv_folder, small_data, tmp_path):
     riskloom(f"load --csv {csv_folder} --output {tmp_path}")
-    assert "type_TRANSFER" in riskloom(f"train-from-history --history {tmp_path}/history --kind full --output {tmp_path}/model")
+    weights = riskloom(f"train-from-history --history {tmp_path}/history --kind full --output {tmp_path}/model")
+    assert "type_TRANSFER" in weights
     riskloom(f"rescore --history {tmp_path}/history --model {tmp_path}/model --output {tmp_path}")
     assert KeyedTable(spark, f"{tmp_path}/predictions", ["txn_id"]).read().count() == count(GOOD_LINES, small_data)
 
@@ -65,7 +68,8 @@ def test_rescoring_twice_leaves_one_row_per_payment(spark, riskloom, small_data,
     sources = f"--history {small_data}/txn_history.parquet --registry {small_data}/scoring_models.parquet"
     for _ in range(2):
         riskloom(f"rescore {sources} --output {tmp_path}")
-    scored, rejected = (KeyedTable(spark, f"{tmp_path}/{name}", ["txn_id"]).read() for name in ("predictions", "rejects"))
+    scored = KeyedTable(spark, f"{tmp_path}/predictions", ["txn_id"]).read()
+    rejected = KeyedTable(spark, f"{tmp_path}/rejects", ["txn_id"]).read()
     assert scored.count() == count(SCORED_HISTORY, small_data)
     assert scored.count() + rejected.count() == count("txn_history", small_data)
 
@@ -75,6 +79,13 @@ def test_a_strict_load_names_the_files_that_fail(riskloom, csv_folder, tmp_path)
     assert any("failed" in line and ".csv" in line for line in shown.splitlines())
 
 
+def test_exports_can_be_inspected_and_queries_run_by_name(spark, riskloom, csv_folder, small_data, tmp_path):
+    assert "oldbalanceOrg" in riskloom(f"inspect --csv {csv_folder}")
+    assert "share_pct" in riskloom(f"query --name class_share --data {small_data}")
+    riskloom(f"query --name preview --data {small_data} --output {tmp_path}/preview")
+    assert spark.read.parquet(f"{tmp_path}/preview").count() == 2
+
+
 def test_a_command_takes_exactly_one_source_of_models():
     with pytest.raises(SystemExit):
         build_parser().parse_args("score --topic t --output o --model m --registry r".split())

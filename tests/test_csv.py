@@ -35,6 +35,7 @@ from tests.support import (
     stored,
 )
 
+CELLS_OF_A_LINE = st.lists(st.text('a,"é \\', max_size=6), min_size=1, max_size=6)
 FIRST = export(1, HEADER, csv_line(), csv_line(), "broken", csv_line(step=25, amount=40.0))
 SECOND = export(2, HEADER, csv_line(nameOrig="C2", amount=20.0))
 
@@ -44,7 +45,7 @@ def lines(spark, *exports):
 
 
 @settings(max_examples=10, deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.text('a,"é \\', max_size=6), min_size=1, max_size=6), min_size=20, max_size=60), st.booleans())
+@given(st.lists(CELLS_OF_A_LINE, min_size=20, max_size=60), st.booleans())
 def test_cells_survive_a_round_trip_through_the_standard_writer(spark, rows, quote_all):
     text = io.StringIO()
     csv.writer(text, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL).writerows(rows)

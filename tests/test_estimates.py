@@ -24,7 +24,8 @@ def assert_rank_within(values, estimate, quantile, error):
 
 
 def test_amount_quantiles(spark, data_dir):
-    sql = "SELECT isFraud, type, list(amount) FROM txn_history WHERE isFraud IN (0, 1) AND isfinite(amount) GROUP BY ALL"
+    sql = """SELECT isFraud, type, list(amount) FROM txn_history
+             WHERE isFraud IN (0, 1) AND isfinite(amount) GROUP BY isFraud, type"""
     groups = {(label, kind): amounts for label, kind, amounts in rows_of(duck(sql, data_dir))}
     found = estimates.approx_amount_quantiles(spark, data_dir).collect()
     assert len({row[:3] for row in found}) == len(found) == 4 * len(groups)

@@ -11,9 +11,10 @@ from pyspark.ml.classification import LogisticRegression
 
 from riskloom.jobs.training import train_from_exports, train_full_model
 from riskloom.models.bundle import ModelBundle
-from riskloom.models.experiments import choose_penalty
+from riskloom.models.experiments import choose_penalty, recalibrate
 from riskloom.models.fitting import fit_logistic
 from riskloom.models.logistic import SERVING, LogisticModel
+from riskloom.models.registry import current_model
 from riskloom.operators.cleaning import labelled_scorable
 from riskloom.operators.encoding import FeatureSet, Vocabulary
 from riskloom.operators.features import with_balance_changes
@@ -22,7 +23,7 @@ from riskloom.plans import training
 from riskloom.plans.common_sql import FINITE_MONEY, GOOD_LINES, TRAINABLE_HISTORY, WELL_FORMED_MESSAGES, look_back
 from riskloom.plans.streams_sql import ENRICHED_MESSAGES
 from riskloom.schema import FULL_FEATURES, HISTORY_KEY, HISTORY_SCHEMA, LINE_KEY, MESSAGE_KEY, ROLES
-from riskloom.sources.datasets import read_csv_lines, read_history, stream_records
+from riskloom.sources.datasets import read_csv_lines, read_history, read_registry, stream_records
 from riskloom.streaming.runner import StreamJob
 from riskloom.streaming.scoring import PREDICTIONS, output_table, run_scorer, table_routes
 from tests.support import HEADER, csv_line, duck, export, frame, stored, write_tables
@@ -93,7 +94,8 @@ def test_scores_at_the_extremes(spark):
     amounts = [100.0, 1e300, -1e300, math.nan, None]
     payments = frame(spark, [stored(n, amount=amount) for n, amount in enumerate(amounts)], HISTORY_SCHEMA)
     scored = LogisticModel(SERVING, -12.5, (0.125, 0.0, 0.0)).transform(payments).orderBy("txn_id")
-    assert scored.select("probability", "prediction").collect() == [(0.5, 0), (1, 1), (0, 0), (None, None), (None, None)]
+    scores = scored.select("probability", "prediction").collect()
+    assert scores == [(0.5, 0), (1, 1), (0, 0), (None, None), (None, None)]
 
 
 def test_a_saved_model_loads_unchanged_and_is_never_replaced(spark, tmp_path):
@@ -183,7 +185,8 @@ def test_the_backtest_only_learns_from_earlier_weeks(spark, data_dir):
         problem = Problem(serving_inputs(past), past.isFraud.values, balanced=True)
         alerts = present[serving_inputs(present) @ weights > 0]
         assert problem.loss(weights) == pytest.approx(problem.loss(problem.minimum()), rel=1e-8)
-        assert (result.train_rows, result.test_rows, result.test_frauds) == (len(past), len(present), present.isFraud.sum())
+        assert (result.train_rows, result.test_rows) == (len(past), len(present))
+        assert result.test_frauds == present.isFraud.sum()
         assert (result.alerts, result.caught) == (len(alerts), alerts.isFraud.sum())
 
 
@@ -221,6 +224,29 @@ def test_cross_validation_scores_each_fold_with_a_model_that_never_saw_it(spark,
     assert weights_of(model) == pytest.approx(Problem(inputs, labels, penalty=best).minimum(), rel=1e-5)
 
 
+def test_leaving_out_the_one_telling_feature_costs_most(spark, tmp_path):
+    chance = np.random.default_rng(3)
+    history = [
+        stored(n, isFraud=n % 2, amount=chance.uniform(1, 9), oldbalanceDest=chance.normal(4.0 * (n % 2)))
+        for n in range(400)
+    ]
+    history += [stored(400, isFraud=1, amount=math.nan), stored(401, isFraud=None)]
+    found = training.feature_ablation(spark, write_tables(tmp_path, txn_history=history)).collect()
+    increase = {row.left_out: row.loss_increase for row in found}
+    assert set(increase) == {None, "type", *FULL_FEATURES} and {row.scored_rows for row in found} == {80}
+    assert increase.pop("oldbalanceDest") > 0.5
+    assert increase[None] == 0 and max(map(abs, increase.values())) < 0.02
+
+
+def test_recalibration_restores_the_real_fraud_rate(spark, data):
+    payments = labelled_scorable(read_history(spark, data))
+    scored = recalibrate(current_model(read_registry(spark, data)), payments).transform(payments)
+    predicted, observed = scored.selectExpr("avg(probability)", "avg(isFraud)").first()
+    assert predicted == pytest.approx(observed)
+    held_out = {row.model: row.log_loss for row in training.recalibrate_model(spark, data).collect()}
+    assert held_out["recalibrated"] < held_out["current"] / 2
+
+
 def test_experiments_on_the_balanced_history_are_accurate_on_held_out_rows(spark, data):
     balanced = 2 * duck(f"SELECT txn_id FROM {TRAINABLE_HISTORY} WHERE isFraud = 1", data).num_rows
     sizes = (balanced - math.ceil(balanced / 5), math.ceil(balanced / 5))

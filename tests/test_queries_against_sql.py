@@ -28,6 +28,7 @@ STATED_IN_SQL = {
     ingest.clean_transactions: ingest_sql.TRAINING_VERDICTS,
     ingest.topic_offset_audit: ingest_sql.OFFSET_AUDIT,
     ingest.late_arrival_audit: ingest_sql.LATENESS_AUDIT,
+    ingest.repeated_payment_audit: ingest_sql.REPEATED_PAYMENTS,
     exploration.preview: exploration_sql.FIRST_PAYMENTS,
     exploration.table_shape: exploration_sql.HISTORY_SHAPE,
     exploration.column_profile: exploration_sql.COLUMN_PROFILE,
@@ -66,6 +67,7 @@ STATED_IN_SQL = {
     scoring.threshold_sweep: scoring_sql.THRESHOLD_SWEEP,
     scoring.score_calibration: scoring_sql.CALIBRATION,
     scoring.flag_vs_model: scoring_sql.FLAG_AGAINST_MODEL,
+    scoring.model_switch_impact: scoring_sql.MODEL_SWITCH_IMPACT,
     scoring.daily_review_queue: scoring_sql.REVIEW_QUEUE,
     scoring.alerted_receivers: scoring_sql.ALERTED_RECEIVERS,
     streams.topic_subscribe: streams_sql.RAW_MESSAGES,

@@ -77,7 +77,8 @@ def test_a_tenth_is_kept_of_every_large_group(spark, data):
 
 def test_legitimate_rows_are_drawn_evenly_over_their_ids(spark, data):
     legitimate, frauds = (ids(duck(f"SELECT txn_id FROM txn_history WHERE isFraud = {n}", data)) for n in (0, 1))
-    exact, balanced = ids(samples.exact_sample(spark, data).toArrow()), ids(samples.undersample_majority(spark, data).toArrow())
+    exact = ids(samples.exact_sample(spark, data).toArrow())
+    balanced = ids(samples.undersample_majority(spark, data).toArrow())
     assert len(exact) == 812
     assert len(balanced) == 2 * len(frauds) and set(frauds) <= set(balanced)
     for drawn, size in ((exact, 812), (balanced, len(frauds))):
@@ -143,6 +144,7 @@ def test_sample_means_stay_close_to_population_means(spark, request, tables):
 
 
 def test_without_fraud_the_sample_is_empty_and_has_no_means(spark, tmp_path):
-    compared = exploration.sample_vs_population(spark, write_tables(tmp_path, txn_history=[stored(1, nameOrig=None, nameDest=None)]))
+    data_dir = write_tables(tmp_path, txn_history=[stored(1, nameOrig=None, nameDest=None)])
+    compared = exploration.sample_vs_population(spark, data_dir)
     assert len(rows_of(compared)) == len(FULL_FEATURES) + 1
     assert set(compared.select("isFraud", "sample_rows", "sample_mean").collect()) == {(0, 0, None)}

@@ -111,7 +111,8 @@ def test_point_in_time_features_match_brute_force(spark, awkward_data, hot_rows)
 def test_a_huge_amount_leaves_no_trace_after_its_window(spark, hot_rows):
     amounts = {0: 1e30, 90: 0.25, 100: 1.0}
     rows = [stored(minute, amount=amount, event_time=at(minutes=minute)) for minute, amount in amounts.items()]
-    found = trailing_features(frame(spark, rows, HISTORY_SCHEMA), HISTORY_KEY, {"1h": 3600}, roles=[SENDER], hot_rows=hot_rows)
+    payments = frame(spark, rows, HISTORY_SCHEMA)
+    found = trailing_features(payments, HISTORY_KEY, {"1h": 3600}, roles=[SENDER], hot_rows=hot_rows)
     assert sorted(found.collect()) == [(0, 0, 0.0), (90, 0, 0.0), (100, 1, 0.25)]
 
 

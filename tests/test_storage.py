@@ -40,7 +40,7 @@ def test_a_failed_write_leaves_nothing_to_read(spark, tmp_path):
 
 
 def test_a_keyed_table_has_the_newest_rows_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_after=3)
     expected = {}
     for changes in ({"a": 1, "b": 1}, {"a": None}, {}, {"c": 4}, {"b": 5}, {"c": 6}):
         table.upsert(pairs(spark, *changes.items()))
@@ -49,6 +49,15 @@ def test_a_keyed_table_has_the_newest_rows_across_snapshots(spark, tmp_path):
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch_id=4", "batch_id=5"}
 
 
+def test_small_changes_do_not_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_after=1)
+    table.upsert(spark.range(50_000).selectExpr("string(id) AS key", "0 AS value"))
+    for value in (1, 2, 3):
+        table.upsert(pairs(spark, ("7", value)))
+    assert table.read_with_origin().count() == 50_003
+    assert rows_of(table.read().where("value > 0")) == [("7", 3)]
+
+
 def test_a_carry_over_table_removes_only_batches_that_it_wrote(spark, tmp_path):
     CarryOverTable(spark, str(tmp_path)).write(spark.range(1), 0)
     table = CarryOverTable(spark, str(tmp_path))

@@ -2,6 +2,7 @@
 
 import time
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -101,8 +102,11 @@ def test_a_stop_between_two_tables_loses_and_doubles_nothing(spark, awkward_data
 
 def test_the_dashboard_survives_a_stop(spark, awkward_data, job, topic):
     model = current_model(read_registry(spark, awkward_data))
-    records = all_rows(awkward_data, "txn_messages")
-    table = run_with_a_stop(lambda stream: monitoring.maintain_dashboard(stream, model, job), topic, records, "dashboard")
+
+    def run(records):
+        return monitoring.maintain_dashboard(records, model, job)
+
+    table = run_with_a_stop(run, topic, all_rows(awkward_data, "txn_messages"), "dashboard")
     assert_same_rows(table.read(), duck(streams_sql.HOURLY_DASHBOARD, awkward_data))
 
 
@@ -121,7 +125,8 @@ def test_enrichment_survives_a_stop(spark, awkward_data, job, topic):
         return accounts.enrich_with_profiles(well_formed_payments(records), profiles, job)
 
     enriched = run_with_a_stop(run, topic, all_rows(awkward_data, "txn_messages"), "enriched").read()
-    assert_same_rows(enriched.select(*MESSAGE_KEY, *ACCOUNT_FEATURES), duck(streams_sql.ENRICHED_MESSAGES, awkward_data))
+    expected = duck(streams_sql.ENRICHED_MESSAGES, awkward_data)
+    assert_same_rows(enriched.select(*MESSAGE_KEY, *ACCOUNT_FEATURES), expected)
 
 
 def test_a_spike_is_found_across_batches(spark, job, topic):
@@ -138,13 +143,14 @@ def test_a_spike_is_found_across_batches(spark, job, topic):
 
 def test_current_windows_survive_a_stop_and_count_late_payments(awkward_data, job, feed):
     history = all_rows(awkward_data, "txn_history")
-    table = run_with_a_stop(lambda stream: windows.keep_windows_current(stream, "nameOrig", job), feed, history, "windows")
+    run = partial(windows.keep_windows_current, account="nameOrig", job=job)
+    table = run_with_a_stop(run, feed, history, "windows")
     assert_same_rows(table.read().drop("mean_amount"), duck(streams_sql.HOURLY_SENDER_COUNTS, awkward_data))
 
 
 def test_trailing_windows_reach_across_a_stop_and_forget_the_rest(awkward_data, job, feed):
     history = sorted(all_rows(awkward_data, "txn_history"), key=lambda row: row["arrived_at"])
-    table = run_with_a_stop(lambda stream: accounts.append_trailing_features(stream, job), feed, history, "trailing_features")
+    table = run_with_a_stop(partial(accounts.append_trailing_features, job=job), feed, history, "trailing_features")
     assert_same_rows(table.read(), duck(streams_sql.TRAILING_HOUR_FEATURES, awkward_data))
 
     kept = job.table("recent_payments").read_batch(1).toArrow()["arrived_at"].to_pylist()
