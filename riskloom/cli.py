@@ -13,6 +13,7 @@ from riskloom.jobs.scoring import exports_to_alert_report, upsert_scores
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.registry import current_model
 from riskloom.operators.csv_lines import infer_schemas
+from riskloom.operators.messages import PAYMENTS, Subscription
 from riskloom.operators.sampling import SAMPLE_SEED
 from riskloom.plans.catalog import QUERIES
 from riskloom.schema import LINE_SCHEMA, MESSAGE_KEY, PREDICTION_SCHEMA, REGISTRY_SCHEMA
@@ -82,7 +83,7 @@ def score(spark: SparkSession, args: Arguments) -> None:
         routes.append(scoring.Route(scored, CassandraTable(spark, *args.cassandra)))
     if args.console:
         routes.append(scoring.Route(scored, ConsoleSink()))
-    scoring.run_scorer(topic.stream(), _bundle(spark, args), job, routes, topic.name)
+    scoring.run_scorer(topic.stream(), _bundle(spark, args), job, routes, Subscription(topic.name, args.horizon))
 
 
 def rescore(spark: SparkSession, args: Arguments) -> None:
@@ -108,7 +109,7 @@ def predictions(spark: SparkSession, args: Arguments) -> None:
 def latency(spark: SparkSession, args: Arguments) -> None:
     """Show how long messages wait for a scorer, and its backlog per partition."""
     topic = open_topic(spark, args.topic)
-    report = scorer_latency(topic.read(), StreamJob(spark, args.scorer), topic.name)
+    report = scorer_latency(topic.read(), StreamJob(spark, args.scorer), Subscription(topic.name))
     report.orderBy("msg_partition").show(args.rows)
 
 
@@ -158,6 +159,7 @@ _OPTIONS = {
     },
     "threshold": {"type": float, "default": scoring.ALERT_THRESHOLD, "help": "alert above this probability"},
     "every": {"metavar": "INTERVAL", "help": "keep running with a batch every, say, '10 seconds'"},
+    "horizon": {"default": PAYMENTS.horizon, "help": "how long redeliveries are recognised (default: %(default)s)"},
     "console": {"action": "store_true", "help": "show each batch of predictions too"},
     "kind": {"choices": ("serving", "full", "weighted"), "default": "serving", "help": "default: %(default)s"},
     "fraction": {"type": float, "default": 1.0, "help": "share of the good lines to train on"},
@@ -194,7 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(update_profiles, ["history", exports, "output"])
     add(train, [exports, "output"], ["fraction", "seed"])
     add(train_from_history, ["history", "output"], ["kind", "seed"])
-    add(score, ["topic", model, "output"], ["tables", "threshold", "cassandra", "console", "every"])
+    add(score, ["topic", model, "output"], ["tables", "threshold", "cassandra", "console", "every", "horizon"])
     add(rescore, ["history", model, "output"])
     add(alert_report, [exports, model, "output"], ["topic", "rows"])
     add(predictions, [("scorer", "cassandra")], ["rows"])

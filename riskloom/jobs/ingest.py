@@ -1,5 +1,7 @@
 """Bringing CSV exports in: to the topic, or to a history table. Every job loads each file once."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from riskloom.operators.features import with_event_date
 from riskloom.operators.messages import encode_payments
 from riskloom.operators.ordering import sums_before
 from riskloom.schema import LINE_KEY, PAYMENT_FIELDS
+from riskloom.sources.files import StoragePath
 from riskloom.sources.tables import BatchTable
 from riskloom.sources.topics import Topic
 from riskloom.workspace import store
@@ -17,13 +20,22 @@ from riskloom.workspace import store
 
 def publish_exports(lines: DataFrame, topic: Topic, folder: str) -> None:
     """Publish one JSON message per good line. Bad lines are quarantined in ``folder``."""
+    publisher = _identity(StoragePath(lines.sparkSession, folder))
 
     def publish(parsed: DataFrame, load_id: int) -> None:
-        topic.write(encode_payments(good_lines(parsed)), load_id)
+        topic.publish(encode_payments(good_lines(parsed)), delivery=f"load {load_id} of {publisher}")
 
     load_new_files(lines, folder, publish)
 
 
+def _identity(folder: StoragePath) -> str:
+    """A name that stays with a folder wherever it is moved, and that no other folder has."""
+    note = folder / "_identity.json"
+    if not note.exists():
+        note.write_json(uuid.uuid4().hex)
+    return note.read_json()
+
+
 def load_history(lines: DataFrame, folder: str) -> BatchTable:
     """Store the good lines by ``event_date``, each with a ``txn_id`` that it keeps for good.
 

@@ -7,6 +7,7 @@ from riskloom.jobs.ingest import publish_exports
 from riskloom.models.bundle import ModelBundle
 from riskloom.operators.accounts import attach_profiles, profiles_from_totals
 from riskloom.operators.cleaning import with_first_fault
+from riskloom.operators.messages import Subscription
 from riskloom.operators.reports import alerts_by_step, as_predictions
 from riskloom.schema import HISTORY_KEY
 from riskloom.sources.tables import KeyedTable
@@ -46,5 +47,6 @@ def exports_to_alert_report(
     publish_exports(lines, topic, f"{folder}/publisher")
 
     job = StreamJob(spark, f"{folder}/scorer")
-    run_scorer(topic.stream(), bundle, job, table_routes(job, [PREDICTIONS, ALERTS, REJECTS]), topic.name)
+    routes = table_routes(job, [PREDICTIONS, ALERTS, REJECTS])
+    run_scorer(topic.stream(), bundle, job, routes, Subscription(topic.name))
     return alerts_by_step(output_table(job, PREDICTIONS).read(), output_table(job, ALERTS).read())

@@ -1,5 +1,7 @@
 """Payments as JSON messages, and back."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,13 +10,23 @@ from riskloom.operators.cleaning import with_first_fault
 from riskloom.operators.frames import compute_once
 from riskloom.schema import MESSAGE_KEY, MONEY_FIELDS, PAYMENT_FIELDS, PAYMENT_SCHEMA, PAYMENTS_TOPIC
 
-# A broker cannot deliver again what it no longer holds. This is Kafka's default retention.
-REDELIVERY_HORIZON = "7 days"
-
 _ENVELOPE_SCHEMA = f"items array<{PAYMENT_SCHEMA.simpleString()}>, unparsed string"
 _NOT_A_NUMBER = "NaN|-?Infinity"
 
 
+class Subscription(NamedTuple):
+    """The topic to consume, and for how long after reading a message a stream still knows its redeliveries.
+
+    A broker cannot deliver again what it no longer holds, so the default horizon is Kafka's default retention.
+    """
+
+    topic: str = PAYMENTS_TOPIC
+    horizon: str = "7 days"
+
+
+PAYMENTS = Subscription()
+
+
 def encode_payments(payments: DataFrame, *keep: str) -> DataFrame:
     """One ``msg_value`` per payment: a UTF-8 JSON object with exactly the eleven fields, numbers unquoted."""
     text = F.to_json(F.struct(*PAYMENT_FIELDS), {"ignoreNullFields": "false"})
@@ -24,20 +36,18 @@ def encode_payments(payments: DataFrame, *keep: str) -> DataFrame:
     return payments.select(*keep, message.cast("binary").alias("msg_value"))
 
 
-def each_message_once(
-    records: DataFrame, topic: str = PAYMENTS_TOPIC, horizon: str = REDELIVERY_HORIZON
-) -> DataFrame:
+def each_message_once(records: DataFrame, subscription: Subscription = PAYMENTS) -> DataFrame:
     """The broker records of one topic, without redeliveries.
 
-    A stream remembers an offset for ``horizon`` from when it was first read. The watermark runs on that
-    reading time, not on ``msg_time``: state is bounded, yet no message is ever dropped for being old.
+    On a stream the watermark runs on the time of reading, not on ``msg_time``. State is thus bounded by the
+    horizon, yet no message is ever dropped for being old.
     """
-    ours = records.where(F.col("topic") == topic).drop("topic")
+    ours = records.where(F.col("topic") == subscription.topic).drop("topic")
     if not ours.isStreaming:
         return ours.distinct()
     return (
         ours.withColumn("_read_at", F.current_timestamp())
-        .withWatermark("_read_at", horizon)
+        .withWatermark("_read_at", subscription.horizon)
         .dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
         .drop("_read_at")
     )
@@ -85,20 +95,20 @@ def decode_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def well_formed_payments(records: DataFrame, topic: str = PAYMENTS_TOPIC) -> DataFrame:
+def well_formed_payments(records: DataFrame, subscription: Subscription = PAYMENTS) -> DataFrame:
     """The decoded payments of a topic, each once, with their partition, offset and ``msg_time``."""
-    decoded = decode_messages(each_message_once(records, topic))
+    decoded = decode_messages(each_message_once(records, subscription))
     return decoded.where("NOT malformed").select(*MESSAGE_KEY, "msg_time", *PAYMENT_FIELDS)
 
 
 def triage_messages(
-    records: DataFrame, topic: str = PAYMENTS_TOPIC, required: tuple[str, ...] = MONEY_FIELDS
+    records: DataFrame, subscription: Subscription = PAYMENTS, required: tuple[str, ...] = MONEY_FIELDS
 ) -> DataFrame:
     """Every message of a topic once, decoded, with the ``reason`` why it cannot be scored, if there is one.
 
     Reasons are 'no_value', 'malformed', and 'missing' or 'not_finite' for the first such ``bad_field``.
     """
-    checked = with_first_fault(decode_messages(each_message_once(records, topic)), required)
+    checked = with_first_fault(decode_messages(each_message_once(records, subscription)), required)
     return checked.withColumns(
         {
             "reason": F.expr(

@@ -2,7 +2,7 @@
 
 A window over a whole table, or over a handful of groups, runs in as few tasks. Here the rows are cut into
 consecutive ranges of their order. Each range is worked on by itself and then offset by the totals of the
-ranges before it, of which there is one row per range and group.
+ranges before it. Those totals are broadcast: they have no more rows than shuffle partitions plus groups.
 """
 
 from collections.abc import Callable, Sequence
@@ -27,7 +27,7 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         .withColumn("_id", F.monotonically_increasing_id())
         .selectExpr(
             "* EXCEPT (_id)",
-            f"shiftright(_id, {_POSITION_BITS}) AS _range",
+            f"int(shiftright(_id, {_POSITION_BITS})) AS _range",
             f"_id & {2**_POSITION_BITS - 1} AS _position",
         )
     )
@@ -81,7 +81,10 @@ def _running(
         .select(*range_key, *(aggregate(name).over(_earlier(by, "_range")).alias(f"_{name}") for name in columns))
     )
     within_range = _earlier(range_key, "_position")
-    return ranged.join(F.broadcast(carried), range_key).select(
+    # Each range gets a task of its own. Hashing would give some tasks three ranges and others none.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = ranged.repartitionById(tasks, "_range")
+    return spread.join(F.broadcast(carried), range_key).select(
         *rows.columns,
         *(
             combine(F.col(f"_{name}"), aggregate(name).over(within_range)).alias(f"{name}_before")

@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach, for the little that DataFrames cannot do."""
 
 import json
+import uuid
 from typing import Any, Self
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,10 @@ class StoragePath:
         """The bytes in a file, or in a folder and all below it."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def attempt(self) -> Self:
+        """A free path in this folder to write to before renaming. Spark's readers pass over it."""
+        return self / f"_attempt-{uuid.uuid4().hex}"
+
     def move_to(self, target: Self) -> None:
         """Rename to a path that must still be free."""
         target.require_free()
@@ -58,13 +63,15 @@ class StoragePath:
         self._system.delete(self._path, True)
 
     def write_json(self, content: Any) -> None:
-        """Write a new small file. Fails if it exists."""
+        """Write a new small file, which appears whole or not at all. Fails if it exists."""
         self.require_free()
-        stream = self._system.create(self._path, False)
+        draft = type(self)(self.spark, self._path.getParent().toString() or ".").attempt()
+        stream = self._system.create(draft._path, False)
         try:
             stream.write(json.dumps(content, indent=2).encode())
         finally:
             stream.close()
+        draft.move_to(self)
 
     def read_json(self) -> Any:
         stream = self._system.open(self._path)

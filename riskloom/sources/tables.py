@@ -6,7 +6,6 @@ is an ordinary partitioned Parquet folder. Like a streaming checkpoint, it needs
 file system with atomic renames. Stored rows are never overwritten.
 """
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +39,14 @@ class BatchTable:
         if not self.folder(batch_id).exists():
             self._commit(rows, batch_id)
 
+    def has_delivery(self, delivery: str) -> bool:
+        """True if a batch was written under that delivery name."""
+        return any(self._manifest(batch_id).get("delivery") == delivery for batch_id in reversed(self.batch_ids()))
+
+    def write_delivery(self, rows: DataFrame, batch_id: int, delivery: str) -> None:
+        """Store a new batch under a name, for writers that take turns and so cannot count batches themselves."""
+        self._commit(rows, batch_id, delivery=delivery)
+
     def read(self) -> DataFrame:
         """All stored rows."""
         return self._scan(self._stored_ids()).drop("batch_id")
@@ -68,7 +75,7 @@ class BatchTable:
         if self.partition_by:
             # One file per value instead of one per value and task; Spark splits a value that is too large.
             rows = rows.hint("rebalance", *self.partition_by)
-        attempt = self.path / f"_attempt-{uuid.uuid4().hex}"
+        attempt = self.path.attempt()
         rows.write.partitionBy(*self.partition_by).parquet(str(attempt))
         (attempt / _MANIFEST).write_json({"schema": rows.schema.jsonValue(), **notes})
         attempt.move_to(self.folder(batch_id))

@@ -30,7 +30,7 @@ class KafkaTopic:
     name: str = PAYMENTS_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, messages: DataFrame, batch_id: int) -> None:
+    def publish(self, messages: DataFrame, delivery: str) -> None:
         """Publish messages without a key, so that the broker spreads them over its partitions."""
         writer = messages.selectExpr("msg_value AS value").write.format("kafka")
         writer.options(**self._options(topic=self.name)).mode("append").save()
@@ -59,14 +59,18 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet records in place of a broker. Publishing a batch twice stores it once."""
+    """A folder of Parquet records in place of a broker. Publishing a delivery twice stores it once."""
 
     spark: SparkSession
     path: str
     name: str = PAYMENTS_TOPIC
 
-    def write(self, messages: DataFrame, batch_id: int) -> None:
-        """Publish messages. Each task fills one partition, and each batch its own range of offsets."""
+    def publish(self, messages: DataFrame, delivery: str) -> None:
+        """Publish messages. Each task fills one partition, and each delivery its own range of offsets."""
+        table = BatchTable(self.spark, self.path)
+        if table.has_delivery(delivery):
+            return
+        batch_id = table.next_batch_id()
         position = F.monotonically_increasing_id().bitwiseAND(_OFFSETS_PER_BATCH - 1)
         records = messages.select(
             F.lit(self.name).alias("topic"),
@@ -75,7 +79,7 @@ class FolderTopic:
             F.current_timestamp().alias("msg_time"),
             "msg_value",
         )
-        BatchTable(self.spark, self.path).write(records, batch_id)
+        table.write_delivery(records, batch_id, delivery)
 
     def read(self) -> DataFrame:
         """All records in the folder."""

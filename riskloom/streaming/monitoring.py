@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 
 from riskloom.models.logistic import LogisticModel
 from riskloom.operators.latency import latency_by_partition
-from riskloom.operators.messages import each_message_once, triage_messages
+from riskloom.operators.messages import PAYMENTS, Subscription, each_message_once, triage_messages
 from riskloom.operators.reports import hourly_dashboard
-from riskloom.schema import MESSAGE_KEY, PAYMENTS_TOPIC
+from riskloom.schema import MESSAGE_KEY
 from riskloom.sources.tables import KeyedTable
 from riskloom.streaming.runner import StreamJob
 from riskloom.streaming.scoring import ALERTS, PREDICTIONS, RAW, REJECTS, output_table
 
 
 def maintain_dashboard(
-    records: DataFrame, model: LogisticModel, job: StreamJob, topic: str = PAYMENTS_TOPIC
+    records: DataFrame, model: LogisticModel, job: StreamJob, subscription: Subscription = PAYMENTS
 ) -> KeyedTable:
     """Keep the hourly dashboard current. Its state is one row per hour."""
     table = job.keyed_table("dashboard", ["hour_start"])
-    job.run(hourly_dashboard(model.transform(triage_messages(records, topic))), table.write, "update")
+    job.run(hourly_dashboard(model.transform(triage_messages(records, subscription))), table.write, "update")
     return table
 
 
@@ -48,8 +48,8 @@ def reconcile_outputs(job: StreamJob) -> DataFrame:
 
 
 def scorer_latency(
-    records: DataFrame, job: StreamJob, topic: str = PAYMENTS_TOPIC, not_before: datetime | None = None
+    records: DataFrame, job: StreamJob, subscription: Subscription = PAYMENTS, not_before: datetime | None = None
 ) -> DataFrame:
     """Per partition, how long messages waited to be stored and how many still do. The scorer may be running."""
     stored = _stored_messages(job, PREDICTIONS, REJECTS).withColumn("rejected", F.col("output") == REJECTS)
-    return latency_by_partition(each_message_once(records.drop("msg_value"), topic), stored, not_before)
+    return latency_by_partition(each_message_once(records.drop("msg_value"), subscription), stored, not_before)

@@ -2,6 +2,7 @@
 
 import logging
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ BatchWriter = Callable[[DataFrame, int], None]
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 _ROWS_PER_TASK = 50_000
+# Streams that start from several threads must not see each other's settings.
+_STARTING = threading.Lock()
 
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 # State is kept off the heap and saved as changes. A cached batch is read too few times to repay compression.
@@ -100,7 +103,7 @@ class StreamJob:
         # on the second side of a self-join, and runs the stateful operators again.
         packed = stream.select(F.struct("*").alias("row"))
         writer = packed.writeStream.foreachBatch(compute_then_write).outputMode(output_mode).trigger(**trigger)
-        with _settings(self.spark, {**self._unset_defaults(), _EMPTY_BATCHES: str(closes_windows).lower()}):
+        with _STARTING, _settings(self.spark, {**self._unset_defaults(), _EMPTY_BATCHES: str(closes_windows).lower()}):
             query = writer.option("checkpointLocation", self.checkpoint).start()
         try:
             query.awaitTermination()

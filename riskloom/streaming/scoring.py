@@ -11,9 +11,9 @@ from riskloom.functions.clock import step_start, utc_date
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.registry import Term
 from riskloom.operators.accounts import attach_profiles_to_batch, profiles_from_totals
-from riskloom.operators.messages import triage_messages
+from riskloom.operators.messages import PAYMENTS, Subscription, triage_messages
 from riskloom.operators.reports import prediction_columns
-from riskloom.schema import MESSAGE_KEY, PAYMENT_FIELDS, PAYMENTS_TOPIC
+from riskloom.schema import MESSAGE_KEY, PAYMENT_FIELDS
 from riskloom.sources.sinks import Sink
 from riskloom.sources.tables import BatchTable
 from riskloom.sources.topics import FolderTopic
@@ -82,17 +82,23 @@ def _deliver(routes: Sequence[Route], addressed: DataFrame, batch_id: int) -> No
         route.sink.write(addressed.where(f"route{number} IS NOT NULL").select(f"route{number}.*"), batch_id)
 
 
-def run_archiver(records: DataFrame, job: StreamJob, routes: Sequence[Route], topic: str = PAYMENTS_TOPIC) -> None:
+def run_archiver(
+    records: DataFrame, job: StreamJob, routes: Sequence[Route], subscription: Subscription = PAYMENTS
+) -> None:
     """Feed the outputs that need no model: raw messages, history and rejects."""
-    job.run(_address(triage_messages(records, topic), routes), partial(_deliver, routes))
+    job.run(_address(triage_messages(records, subscription), routes), partial(_deliver, routes))
 
 
 def run_scorer(
-    records: DataFrame, bundle: ModelBundle, job: StreamJob, routes: Sequence[Route], topic: str = PAYMENTS_TOPIC
+    records: DataFrame,
+    bundle: ModelBundle,
+    job: StreamJob,
+    routes: Sequence[Route],
+    subscription: Subscription = PAYMENTS,
 ) -> None:
     """Score each message of a topic once and feed all routes from that."""
     model = bundle.model
-    messages = triage_messages(records, topic, model.required_fields)
+    messages = triage_messages(records, subscription, model.required_fields)
     if bundle.account_totals is None:
         job.run(_address(model.transform(messages), routes), partial(_deliver, routes))
         return
@@ -108,14 +114,18 @@ def run_scorer(
 
 
 def run_through_deployments(
-    records: DataFrame, terms: Sequence[Term], job: StreamJob, routes: Sequence[Route], topic: str = PAYMENTS_TOPIC
+    records: DataFrame,
+    terms: Sequence[Term],
+    job: StreamJob,
+    routes: Sequence[Route],
+    subscription: Subscription = PAYMENTS,
 ) -> None:
     """Score stored records as they were scored live: each by the model in force at its ``msg_time``.
 
     The scorer loads a model only when it starts. So the records of one term are delivered, the scorer works
     them off and stops, and it is started again on the same checkpoint with the next model.
     """
-    ours = records.where(F.col("topic") == topic)
+    ours = records.where(F.col("topic") == subscription.topic)
     instant = F.unix_micros("msg_time")
     first, last = ours.agg(F.zeroifnull(F.min(instant)), F.zeroifnull(F.max(instant))).first()
     inbox = BatchTable(job.spark, f"{job.folder}/inbox")
@@ -125,4 +135,4 @@ def run_through_deployments(
         if number >= resume_at and term.start <= last and first < term.end:
             inbox.write(ours.where((instant >= term.start) & (instant < term.end)), number)
             delivered = FolderTopic(job.spark, str(inbox.path)).stream()
-            run_scorer(delivered, ModelBundle(term.model), job, routes, topic)
+            run_scorer(delivered, ModelBundle(term.model), job, routes, subscription)

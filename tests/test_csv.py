@@ -79,7 +79,8 @@ def test_bad_lines_name_the_first_field_at_fault(spark):
 def test_parsing_splits_each_line_once_and_shuffles_none(spark, small_data):
     plan = final_plan(ingest.csv_scan_typed(spark, small_data))
     assert "Exchange hashpartitioning" not in plan
-    assert plan.count("split(line_text") == 1
+    data_side, _, header_side = plan.partition("BroadcastExchange")
+    assert data_side.count("split(line_text") == header_side.count("split(line_text") == 1
 
 
 def test_lines_of_real_files_keep_their_numbers_across_blocks(spark, tmp_path):
@@ -129,6 +130,13 @@ def test_a_stopped_load_is_finished_with_its_own_files(spark, tmp_path):
     assert topic.read().count() == topic.read().select("msg_partition", "msg_offset").distinct().count() == 4
 
 
+def test_two_publishers_can_take_turns_on_one_topic(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    publish_exports(lines(spark, FIRST), topic, str(tmp_path / "one"))
+    publish_exports(lines(spark, SECOND), topic, str(tmp_path / "other"))
+    assert topic.read().select("msg_partition", "msg_offset").distinct().count() == 4
+
+
 def test_strict_load_reports_on_the_files_of_earlier_runs_too(spark, tmp_path):
     load_strictly(lines(spark, FIRST), str(tmp_path))
     assert rows_of(load_strictly(lines(spark, SECOND), str(tmp_path))) == [

@@ -1,5 +1,7 @@
 """Every query with an exact result gives the same columns, types and rows as its DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow as pa
 import pytest
 
@@ -92,10 +94,20 @@ def columns(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries, run side by side. On tables this small, one alone leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    runs = [(case["query"], request.getfixturevalue(case["tables"])) for case in cases]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {run: pool.submit(lambda query, data_dir: query(spark, data_dir).toArrow(), *run) for run in runs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("tables", ["data", "awkward_data", "empty_data"])
-def test_query_matches_its_sql(spark, request, tables, query):
+def test_query_matches_its_sql(results, request, tables, query):
     data_dir = request.getfixturevalue(tables)
-    actual, expected = query(spark, data_dir).toArrow(), duck(STATED_IN_SQL[query], data_dir)
+    actual, expected = results[query, data_dir].result(), duck(STATED_IN_SQL[query], data_dir)
     assert columns(actual) == columns(expected)
     assert_same_rows(actual, expected)

@@ -112,7 +112,7 @@ def test_kafka_is_read_as_the_same_records_as_a_folder(spark, connector):
 
 
 def test_kafka_is_given_unkeyed_bytes(spark, connector):
-    open_topic(spark, "kafka://one.invalid:9092").write(spark.sql("SELECT binary('{}') AS msg_value"), 0)
+    open_topic(spark, "kafka://one.invalid:9092").publish(spark.sql("SELECT binary('{}') AS msg_value"), "first")
     assert (connector["topic"], connector["columns"]) == ("transactions", [("value", "binary")])
     assert open_topic(spark, "hdfs://storage.invalid/topic") == FolderTopic(spark, "hdfs://storage.invalid/topic")
 

@@ -15,7 +15,7 @@ from riskloom.models.registry import current_model, terms_in_force
 from riskloom.operators.accounts import account_totals, profiles_from_totals, totals_to_means
 from riskloom.operators.frames import small_table
 from riskloom.operators.latency import latency_by_partition
-from riskloom.operators.messages import each_message_once, well_formed_payments
+from riskloom.operators.messages import Subscription, each_message_once, well_formed_payments
 from riskloom.plans import streams, streams_sql
 from riskloom.plans.common_sql import MEAN_FINITE_AMOUNT, in_utc
 from riskloom.schema import ACCOUNT_FEATURES, HISTORY_SCHEMA, LINE_SCHEMA, MESSAGE_KEY, RECORD_SCHEMA
@@ -38,6 +38,7 @@ from tests.support import (
     stop_after_writing,
     stored,
     write_parquet,
+    write_tables,
 )
 
 ABOVE_100 = ModelBundle(LogisticModel(SERVING, -12.5, (0.125, 0.0, 0.0)))
@@ -219,7 +220,7 @@ def test_offsets_are_forgotten_after_the_horizon_but_old_messages_are_not_droppe
     table = job.table("seen")
     for offset, age in ((1, 0), (2, 400), (3, 800), (1, 0)):
         delivered = topic.deliver([record(offset, msg_time=at(days=-age))])
-        job.run(each_message_once(delivered, horizon="1 millisecond"), table.write)
+        job.run(each_message_once(delivered, Subscription(horizon="1 millisecond")), table.write)
     assert sorted(row.msg_offset for row in table.read().collect()) == [1, 1, 2, 3]
 
 
@@ -255,12 +256,25 @@ def test_tables_without_their_checkpoint_are_refused(spark, job):
         job.table("predictions")
 
 
-def test_a_replay_comes_in_several_ordered_batches(spark, job):
-    batches = []
-    replayed = replay_in_order(spark.range(900).repartition(7), ["id"], f"{job.folder}/replay")
-    job.run(replayed, lambda batch, _: batches.append(sorted(row.id for row in batch.collect())))
-    assert len(batches) >= 3
-    assert [number for batch in batches for number in batch] == list(range(900))
+def test_a_replay_comes_in_several_ordered_batches_and_resumes(spark, job):
+    table = job.table("numbers")
+
+    def run():
+        job.run(replay_in_order(spark.range(900).repartition(7), ["id"], f"{job.folder}/replay"), table.write)
+
+    with stop_after_writing("numbers", batch_id=1), pytest.raises(StreamingQueryException):
+        run()
+    run()
+    assert len(table.batch_ids()) >= 3
+    assert [row.id for row in table.read_with_origin().orderBy("batch_id", "id").collect()] == list(range(900))
+
+
+def test_the_history_takes_any_step_and_one_date_can_be_read_alone(spark, tmp_path):
+    steps = [None, -(2**31), -17_800_000, 0, 1, 2**31 - 1]
+    data_dir = write_tables(tmp_path, txn_messages=[record(n, payment(step=step)) for n, step in enumerate(steps)])
+    history = streams.raw_history_sink(spark, data_dir)
+    assert_same_rows(history, duck(streams_sql.MESSAGE_HISTORY, data_dir))
+    assert "PartitionFilters: [isnotnull(event_date" in final_plan(history.where("event_date = DATE '2023-12-31'"))
 
 
 def test_waits_and_backlog_by_hand(spark):
