@@ -32,7 +32,12 @@ log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 600
 
-_GRADIENT_TOLERANCE = 1e-5
+_LOSS_TOLERANCE = 1e-12
+_GRADIENT_TOLERANCE = 1e-4
+# A step is taken only if it gains at least this share of what its slope promised.
+_REQUIRED_GAIN = 1e-4
+# After this many steps that gain nothing, the loss is as low as floating point can tell.
+_MAX_IDLE_STEPS = 20
 _ROWS_PER_TASK = 100_000
 _RESULTS_PER_MERGE = 128
 
@@ -100,11 +105,12 @@ class _NewtonSearch:
         self._ridge = np.append(0.0, np.full(len(start) - 1, penalty))
         self._best_loss = math.inf
         self._promised = 0.0
+        self._idle_steps = 0
 
     def report(self, found: Derivatives) -> None:
         shrinkage = self._ridge * self.trial
         loss = found.loss + shrinkage @ self.trial / 2
-        if not loss <= self._best_loss * (1 + 1e-12) - 1e-4 * self._promised:
+        if not loss <= self._best_loss * (1 + _LOSS_TOLERANCE) - _REQUIRED_GAIN * self._promised:
             self._shorten_step(loss)
             return
         if not np.isfinite(found.hessian).all():
@@ -112,11 +118,14 @@ class _NewtonSearch:
 
         gradient = found.gradient + shrinkage
         step = _solve(found.hessian + np.diag(self._ridge), -gradient)
+        self._idle_steps += loss >= self._best_loss
         self.best, self._best_loss, self._promised = self.trial, loss, -gradient @ step
         self.trial = self.best + step
-        # Judged against the size of its own terms, the gradient says the same whatever a feature's unit is.
-        if np.all(np.abs(gradient) <= _GRADIENT_TOLERANCE * np.maximum(found.gradient_scale, _GRADIENT_TOLERANCE)):
-            self.best, self.converged = self.trial, True
+
+        # A huge amount can fool either test alone: it inflates the curvature, or the scale of the gradient.
+        little_to_gain = self._promised <= _LOSS_TOLERANCE * loss
+        gradient_cancels = np.all(np.abs(gradient) <= _GRADIENT_TOLERANCE * (found.gradient_scale + 1e-6))
+        self.converged = (little_to_gain and gradient_cancels) or self._idle_steps > _MAX_IDLE_STEPS
 
     def _shorten_step(self, loss: float) -> None:
         """Fall back to the minimum of the parabola through what is known, but to a tenth at most."""
@@ -127,9 +136,9 @@ class _NewtonSearch:
 
 
 def _solve(hessian: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Solve with the diagonal scaled to 1, since features differ by many orders of magnitude."""
+    """Solve with the diagonal scaled to 1, and raised a hair so that collinear features leave it solvable."""
     scale = np.sqrt(np.maximum(np.diag(hessian), np.finfo(float).tiny))
-    return np.linalg.lstsq(hessian / np.outer(scale, scale), target / scale, rcond=None)[0] / scale
+    return np.linalg.solve(hessian / np.outer(scale, scale) + 1e-14 * np.eye(len(scale)), target / scale) / scale
 
 
 def _start(objective: Objective, inputs: Sequence[str | Vocabulary], counts: Counter) -> _NewtonSearch:

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -74,6 +75,17 @@ def export(file_id: int, *texts: str) -> list[dict]:
     return [{"file_id": file_id, "line_no": number, "line_text": text} for number, text in enumerate(texts, start=1)]
 
 
+def damaged[Text: (str, bytes)](whole: Text, pieces: list[Text], count: int) -> list[Text]:
+    """Copies of a text in which one or two random places are overwritten with, or extended by, a piece."""
+    chance = random.Random(11)
+
+    def damage(text: Text) -> Text:
+        place = chance.randrange(len(text) + 1)
+        return text[:place] + chance.choice(pieces) + text[place + chance.choice([0, 0, 1, 3]) :]
+
+    return [damage(damage(whole) if chance.random() < 0.5 else whole) for _ in range(count)]
+
+
 def frame(spark, rows: list[dict], schema) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 

@@ -1,8 +1,10 @@
 """Reading and loading CSV exports. The broken lines here are made up for the tests."""
 
+import contextlib
 import csv
 import gzip
 import io
+import math
 
 import pytest
 from hypothesis import given, settings
@@ -16,7 +18,7 @@ from riskloom.operators.accounts import totals_to_means
 from riskloom.operators.csv_lines import bad_lines, good_lines, parse_lines
 from riskloom.plans import ingest
 from riskloom.plans.common_sql import GOOD_LINES, STEP_START
-from riskloom.schema import HISTORY_SCHEMA, LINE_SCHEMA, PAYMENT_FIELDS, TEXT_FIELDS
+from riskloom.schema import HISTORY_SCHEMA, LINE_SCHEMA, MONEY_FIELDS, PAYMENT_FIELDS, TEXT_FIELDS
 from riskloom.sources.csv_files import list_csv_files, read_csv_files
 from riskloom.sources.tables import BatchTable
 from riskloom.sources.topics import FolderTopic
@@ -25,6 +27,7 @@ from tests.support import (
     Stop,
     assert_same_rows,
     csv_line,
+    damaged,
     duck,
     export,
     final_plan,
@@ -76,6 +79,23 @@ def test_bad_lines_name_the_first_field_at_fault(spark):
     assert found == {**faults, "1,DEBIT": ("bad_header", None)}
 
 
+def test_randomly_damaged_lines_are_typed_as_python_types_them(spark):
+    def number(name, cell):
+        value = float(cell) if name in MONEY_FIELDS else int(cell)
+        in_range = math.isfinite(value) if name in MONEY_FIELDS else -(2**31) <= value < 2**31
+        if not in_range or set(cell) - set("0123456789+-.eE "):
+            raise ValueError(cell)
+        return value
+
+    texts = damaged(csv_line(), [*",.-+eEdfx_019 \t٧", "NaN", "inf", "9" * 10, "e400", ""], 20_000)
+    expected = {}
+    for line_no, cells in enumerate(csv.DictReader(texts, PAYMENT_FIELDS, restval=""), start=2):
+        with contextlib.suppress(ValueError):
+            expected[line_no] = tuple(cells[n] if n in TEXT_FIELDS else number(n, cells[n]) for n in PAYMENT_FIELDS)
+    found = good_lines(parse_lines(lines(spark, export(1, HEADER, *texts)))).collect()
+    assert {row.line_no: row[2:] for row in found} == expected
+
+
 def test_parsing_splits_each_line_once_and_shuffles_none(spark, small_data):
     plan = final_plan(ingest.csv_scan_typed(spark, small_data))
     assert "Exchange hashpartitioning" not in plan

@@ -7,9 +7,9 @@ import pytest
 
 from riskloom.operators.messages import decode_messages, triage_messages
 from riskloom.plans import ingest
-from riskloom.schema import PAYMENT_FIELDS, RECORD_SCHEMA
+from riskloom.schema import MONEY_FIELDS, NUMBER_FIELDS, PAYMENT_FIELDS, RECORD_SCHEMA
 from riskloom.sources.datasets import read_history, read_records
-from tests.support import assert_same_rows, final_plan, frame, payment, record
+from tests.support import assert_same_rows, damaged, final_plan, frame, payment, record
 
 MALFORMED = [
     b"{'step': 1}",
@@ -47,6 +47,33 @@ def test_anything_but_one_strict_json_object_is_malformed(spark):
     assert {row[name] for row in rows for name in PAYMENT_FIELDS} == {None}
 
 
+def by_the_standard_parser(value: bytes) -> dict | None:
+    """The numeric fields of a well-formed message, or None."""
+    try:
+        message = json.loads(value.decode())
+    except ValueError:
+        return None
+    if not isinstance(message, dict):
+        return None
+    numbers = {name: message.get(name) for name in NUMBER_FIELDS}
+    for name, number in numbers.items():
+        is_int32 = type(number) is int and -(2**31) <= number < 2**31
+        if not (number is None or is_int32 or (name in MONEY_FIELDS and type(number) in (int, float))):
+            return None
+    return numbers | {name: float(numbers[name]) for name in MONEY_FIELDS if numbers[name] is not None}
+
+
+def test_randomly_damaged_messages_are_read_as_the_standard_parser_reads_them(spark):
+    whole = json.dumps(payment(nameOrig="é", oldbalanceDest=math.inf, fee={"amount": [1, None]})).encode()
+    pieces = [bytes([byte]) for byte in b'{}[]",:.-+eE019 \t\n\\\x00\xc3/\'']
+    pieces += [b"NaN", b"null", b"true", b"9" * 11, b""]
+    for row in decoded(spark, damaged(whole, pieces, 20_000)):
+        expected = by_the_standard_parser(bytes(row.msg_value))
+        assert row.malformed == (expected is None), row.msg_value
+        if expected is not None:
+            assert repr({name: row[name] for name in NUMBER_FIELDS}) == repr(expected)
+
+
 def test_bare_non_finite_numbers_and_unknown_fields_are_accepted(spark):
     first, second = decoded(
         spark,

@@ -137,6 +137,20 @@ def test_the_minimum_is_reached_on_hard_inputs(spark, rows):
     assert problem.loss(weights_of(model)) == pytest.approx(problem.loss(problem.minimum()), rel=1e-7)
 
 
+def test_huge_drains_of_both_labels_do_not_end_the_fit_early(spark):
+    chance = np.random.default_rng(5)
+    history = [
+        stored(n, isFraud=n % 2, amount=chance.lognormal(n % 2), oldbalanceOrg=chance.lognormal(), newbalanceOrig=0.0)
+        for n in range(40)
+    ]
+    for label, amount in ((0, 3e7), (1, 8e7)):
+        history.append(stored(50 + label, isFraud=label, amount=amount, oldbalanceOrg=amount, newbalanceOrig=0.0))
+    rows = pd.DataFrame(history)
+    problem = Problem(serving_inputs(rows), rows.isFraud.values)
+    model = fit_logistic(frame(spark, history, HISTORY_SCHEMA), SERVING)
+    assert problem.loss(weights_of(model)) == pytest.approx(problem.loss(problem.minimum()), rel=1e-6)
+
+
 def test_plain_fit_has_the_weights_of_the_minimum(spark, data_dir):
     rows = duck(LABELLED, data_dir).to_pandas()
     expected = dict(zip(("intercept", *SERVING.names), Problem(serving_inputs(rows), rows.isFraud.values).minimum()))
