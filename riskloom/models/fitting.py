@@ -32,7 +32,8 @@ log = logging.getLogger(__name__)
 
 MAX_ITERATIONS = 600
 
-_LOSS_TOLERANCE = 1e-12
+_LOSS_NOISE = 1e-12
+_LOSS_TOLERANCE = 1e-9
 _GRADIENT_TOLERANCE = 1e-4
 # A step is taken only if it gains at least this share of what its slope promised.
 _REQUIRED_GAIN = 1e-4
@@ -106,17 +107,22 @@ class _NewtonSearch:
         self._best_loss = math.inf
         self._promised = 0.0
         self._idle_steps = 0
+        self._is_last_step = False
 
     def report(self, found: Derivatives) -> None:
         shrinkage = self._ridge * self.trial
         loss = found.loss + shrinkage @ self.trial / 2
-        if not loss <= self._best_loss * (1 + _LOSS_TOLERANCE) - _REQUIRED_GAIN * self._promised:
+        is_better = loss <= self._best_loss * (1 + _LOSS_NOISE) - _REQUIRED_GAIN * self._promised
+        if self._is_last_step:
+            self.best, self.converged = self.trial if is_better else self.best, True
+        elif is_better:
+            self._step_on(found, loss, found.gradient + shrinkage)
+        else:
             self._shorten_step(loss)
-            return
+
+    def _step_on(self, found: Derivatives, loss: float, gradient: np.ndarray) -> None:
         if not np.isfinite(found.hessian).all():
             raise ValueError("The features are too large to fit a model to.")
-
-        gradient = found.gradient + shrinkage
         step = _solve(found.hessian + np.diag(self._ridge), -gradient)
         self._idle_steps += loss >= self._best_loss
         self.best, self._best_loss, self._promised = self.trial, loss, -gradient @ step
@@ -125,7 +131,7 @@ class _NewtonSearch:
         # A huge amount can fool either test alone: it inflates the curvature, or the scale of the gradient.
         little_to_gain = self._promised <= _LOSS_TOLERANCE * loss
         gradient_cancels = np.all(np.abs(gradient) <= _GRADIENT_TOLERANCE * (found.gradient_scale + 1e-6))
-        self.converged = (little_to_gain and gradient_cancels) or self._idle_steps > _MAX_IDLE_STEPS
+        self._is_last_step = (little_to_gain and gradient_cancels) or self._idle_steps > _MAX_IDLE_STEPS
 
     def _shorten_step(self, loss: float) -> None:
         """Fall back to the minimum of the parabola through what is known, but to a tenth at most."""

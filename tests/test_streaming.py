@@ -250,6 +250,20 @@ def test_a_stateful_batch_is_computed_once_even_if_joined_with_itself(job, topic
     assert plans[0].count("InMemoryTableScan") == 2
 
 
+def test_losing_the_cached_batch_between_two_writes_changes_nothing(spark, job, topic):
+    before, after = job.table("before"), job.table("after")
+
+    def write_batch(batch, batch_id):
+        before.write(batch, batch_id)
+        spark.catalog.clearCache()
+        after.write(batch, batch_id)
+
+    for offsets in ([1, 2, 2], [2, 3], [1, 3, 4]):
+        job.run(each_message_once(topic.deliver([record(offset) for offset in offsets])), write_batch)
+    assert_same_rows(after.read(), before.read())
+    assert rows_of(after.read().select("msg_offset")) == [(1,), (2,), (3,), (4,)]
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, job):
     job.table("predictions").write(spark.range(1), 0)
     with pytest.raises(FileNotFoundError, match="checkpoint"):
