@@ -4,13 +4,17 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 aggregate on the join key does not, and that is the usual case here, so hot keys are salted explicitly.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.session import shuffle_partitions
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key is hot from about this many rows on.
@@ -18,6 +22,7 @@ HOT_KEY_ROWS = 50_000
 # Only the busiest keys are salted. Any other holds under 1/2000 of the rows and is joined as usual.
 MAX_HOT_KEYS = 2_000
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+_ROWS_PER_SALT = 1_000
 _SALTS_PER_PARTITION = 8
 
 
@@ -28,7 +33,7 @@ class HotKeys:
     Keys are held as 64-bit hashes, so the set stays small however long they are. Null is a key too.
     """
 
-    hashes: tuple[int, ...] = ()
+    estimated_rows: Mapping[int, float]
 
     @classmethod
     def find(cls, rows: DataFrame, *keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> Self:
@@ -43,14 +48,27 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .limit(MAX_HOT_KEYS)
         )
-        return cls(tuple(row["hash"] for row in busiest.collect()))
+        return cls({key_hash: sampled / fraction for key_hash, sampled in busiest.collect()})
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.estimated_rows)
 
     def holds(self, key: Sequence[str]) -> Column:
         """True for the rows whose key is hot."""
-        return F.xxhash64(*key).isin(*self.hashes)
+        return F.expr(_hash_among(key, self.estimated_rows))
+
+    def salts(self, key: Sequence[str], most: int) -> Column:
+        """Into how many parts to split a row's key: 1 unless it is hot, and more the hotter it is."""
+        by_salts = defaultdict(list)
+        for key_hash, rows in self.estimated_rows.items():
+            # Powers of four keep the cases few.
+            by_salts[min(most, 4 ** max(1, math.ceil(math.log(rows / _ROWS_PER_SALT, 4))))].append(key_hash)
+        cases = " ".join(f"WHEN {_hash_among(key, hashes)} THEN {salts}" for salts, hashes in by_salts.items())
+        return F.when(self.holds(key), F.expr(f"CASE {cases} END")).otherwise(1)
+
+
+def _hash_among(key: Sequence[str], hashes: Iterable[int]) -> str:
+    return f"xxhash64({', '.join(f'`{name}`' for name in key)}) IN ({', '.join(f'{each}L' for each in hashes)})"
 
 
 def salted_lookup(
@@ -59,10 +77,9 @@ def salted_lookup(
     """Left join to a table with one row per key. Rows of a hot key are spread over all tasks by their id."""
     if not hot:
         return rows.join(table, list(key), "left")
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(hot.holds(key), salts).otherwise(1)
-    spread = rows.withColumn("_salt", F.pmod(F.hash(*row_id), copies))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    salts = hot.salts(key, most=_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    spread = rows.withColumn("_salt", F.pmod(F.hash(*row_id), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*key, "_salt"], "left").drop("_salt")
 
 

@@ -7,9 +7,10 @@ ranges before it. Those totals are broadcast: they have no more rows than shuffl
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from riskloom.session import shuffle_partitions
 from riskloom.workspace import materialize
 
 # monotonically_increasing_id() keeps the partition above bit 33 and the position within it below.
@@ -34,7 +35,7 @@ def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(numbered, "ranges")
 
 
-def _earlier(partition: Sequence[str], order: str):
+def _earlier(partition: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -82,8 +83,7 @@ def _running(
     )
     within_range = _earlier(range_key, "_position")
     # Each range gets a task of its own. Hashing would give some tasks three ranges and others none.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = ranged.repartitionById(tasks, "_range")
+    spread = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
     return spread.join(F.broadcast(carried), range_key).select(
         *rows.columns,
         *(

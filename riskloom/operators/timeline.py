@@ -89,6 +89,7 @@ def _with_measures(events: DataFrame) -> DataFrame:
 
 
 def _before(partition: str, order: str, by_more_than: int = 0) -> str:
+    """A window of all rows that lie before the current one. It only ever grows, so Spark adds each row once."""
     frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {by_more_than + 1} PRECEDING"
     return f"OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
 

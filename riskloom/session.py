@@ -27,7 +27,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def planned_parallelism(spark: SparkSession) -> int:
     """How many tasks to plan for at a time. A cluster may not have all of its executors yet."""
     cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))

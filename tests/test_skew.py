@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.frames import collect_bounded, small_table
-from riskloom.operators.joins import HotKeys, fits_broadcast, lookup, narrowed_to, salted_lookup
+from riskloom.operators.joins import MAX_HOT_KEYS, HotKeys, fits_broadcast, lookup, narrowed_to, salted_lookup
 from riskloom.operators.ordering import maxima_before, rank_rows, sums_before
 from riskloom.operators.selection import order_statistics
 from riskloom.operators.timeline import point_in_time_features, trailing_features
@@ -38,7 +38,7 @@ def doubles(spark):
 
 def test_hot_and_null_keys_are_spread_over_all_tasks(lopsided, doubles):
     hot = HotKeys.find(lopsided, ["key"])
-    assert len(hot.hashes) == 2
+    assert len(hot.estimated_rows) == 2
     joined = salted_lookup(lopsided, doubles, ["key"], hot, ["id"])
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 300_000
@@ -46,6 +46,15 @@ def test_hot_and_null_keys_are_spread_over_all_tasks(lopsided, doubles):
     assert joined.where("NOT doubled <=> if(key < 4000, key * 2, NULL)").isEmpty()
 
 
+def test_salting_stays_bounded_and_exact_with_more_hot_keys_than_are_tracked(spark, doubles):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS key")
+    hot = HotKeys.find(rows, ["key"], min_rows=5)
+    assert len(hot.estimated_rows) == MAX_HOT_KEYS
+    salts = Counter(count for (count,) in rows.select("key").distinct().select(hot.salts(["key"], 10**6)).collect())
+    assert salts == {64: 1, 4: MAX_HOT_KEYS - 1, 1: 5000 - MAX_HOT_KEYS}
+    assert_same_rows(salted_lookup(rows, doubles, ["key"], hot, ["id"]), rows.join(doubles, "key", "left"))
+
+
 def test_a_table_is_broadcast_only_if_it_measures_small(spark, lopsided, doubles):
     assert not fits_broadcast(spark.range(2).selectExpr("repeat('x', 600) AS text"), limit=1000)
     small, large = (lookup(lopsided, doubles, ["key"], ["id"], limit).agg(F.sum("doubled")) for limit in (10**6, 1000))
