@@ -12,6 +12,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from riskloom.session import shuffle_partitions
 
@@ -83,13 +84,30 @@ def salted_lookup(
     return spread.join(repeated, [*key, "_salt"], "left").drop("_salt")
 
 
+def _width(value: str, kind: DataType) -> str:
+    """SQL for about how many bytes a value takes in memory."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["8", *(_width(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 16L, (size, item) -> size + {_width('item', kind.elementType)}), 8)"
+    return "8"
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how many bytes each row takes in memory."""
+    return F.expr(" + ".join(["0L", *(_width(f"`{field.name}`", field.dataType) for field in rows.schema)]))
+
+
+def measure_bytes(rows: DataFrame) -> int:
+    """About how many bytes all rows take in memory. This computes them."""
+    return rows.agg(F.zeroifnull(F.sum(row_bytes(rows)))).collect()[0][0]
+
+
 def fits_broadcast(table: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
-    """Measure whether a table of flat columns is small enough to send to every executor."""
-    widths = [
-        f"8 + coalesce(octet_length(`{name}`), 0)" if kind in ("string", "binary") else "8"
-        for name, kind in table.dtypes
-    ]
-    return table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()[0][0] <= limit
+    """Measure whether a table is small enough to send to every executor."""
+    return measure_bytes(table) <= limit
 
 
 def lookup(

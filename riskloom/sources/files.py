@@ -22,6 +22,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> Self:
         return type(self)(self.spark, f"{self.location}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the scheme and host that Spark's settings imply."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
