@@ -47,7 +47,8 @@ class _Sharing:
         return old, self.number[token]
 
 
-def _apply_merges(tokens: int, merges: Sequence[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _apply_merges(tokens: int, merges: Sequence[tuple[int, int, int]]) -> tuple[tuple[np.ndarray, ...], set[int]]:
+    """The transition table, and the tokens without any arc: earlier merges leave no path for theirs to join."""
     states, columns, gadgets = _Sharing(tokens), _Sharing(tokens), []
     for left, right, merged in merges:
         states.follow(merged, right)
@@ -56,8 +57,11 @@ def _apply_merges(tokens: int, merges: Sequence[tuple[int, int, int]]) -> tuple[
         barred = (right, merged) if left == right else (right,)
         gadgets.append((states.detach(left), [columns.detach(token) for token in barred]))
 
-    arcs = np.full((len(columns.users) // 8 + 1, len(states.users)), 255, np.uint8)
-    for (old_state, state), barred in gadgets:
+    arcs, unused = np.full((len(columns.users) // 8 + 1, len(states.users)), 255, np.uint8), set()
+    for (left, right, merged), ((old_state, state), barred) in zip(merges, gadgets, strict=True):
+        byte, bit = divmod(barred[0][0], 8)
+        if left in unused or right in unused or not arcs[byte, old_state] >> bit & 1:
+            unused.add(merged)
         if state != old_state:
             arcs[:, state] = arcs[:, old_state]
         for old_column, column in barred:
@@ -66,7 +70,7 @@ def _apply_merges(tokens: int, merges: Sequence[tuple[int, int, int]]) -> tuple[
                 copied = (arcs[old_column // 8] >> old_column % 8 & 1) << column % 8
                 arcs[column // 8] = arcs[column // 8] & others | copied
             arcs[column // 8, state] &= others
-    return np.array(states.number, np.int32), np.array(columns.number, np.int32), arcs
+    return (np.array(states.number, np.int32), np.array(columns.number, np.int32), arcs), unused
 
 
 def _build_trie(tokens: int, spellings: Mapping[int, Sequence[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,8 +123,9 @@ class TokenAutomaton:
         tokens = max(spellings) + 2
         length = np.zeros(tokens, np.int32)
         length[list(spellings)] = [len(symbols) for symbols in spellings.values()]
-        reachable = {token: spellings[token] for token in known}
-        return cls(*_apply_merges(tokens, merges), *_build_trie(tokens, reachable), length, marks_word_ends)
+        table, unused = _apply_merges(tokens, merges)
+        labels = {token: spellings[token] for token in known - unused}
+        return cls(*table, *_build_trie(tokens, labels), length, marks_word_ends)
 
     def allows(self, previous: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Whether the state behind each previous token has an arc for the next."""
