@@ -13,7 +13,6 @@ from typing import NamedTuple
 import numpy as np
 
 _LEAF_POINTS = 64
-_FAN_OUT = 4
 # With fewer groups, the counts of unrelated sets are too much alike to tell them from similar ones.
 _TOKENS_PER_GROUP = 8
 _MIN_GROUPS, _MAX_GROUPS = 32, 1024
@@ -41,15 +40,21 @@ def count_vectors(sets: Sequence[np.ndarray]) -> np.ndarray:
     return np.array([np.bincount(group_of(tokens, groups), minlength=groups) for tokens in sets], np.int32)
 
 
+def _halves(points: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
+    """More points than fit a leaf, cut along the coordinate that varies most, or along their size if that does."""
+    if len(members) <= _LEAF_POINTS:
+        return [members]
+    axes = np.column_stack([points[members], points[members].sum(axis=1)])
+    # Counts tie often, so the next most varied axes decide among equals.
+    return np.array_split(members[np.lexsort(axes.T[np.argsort(axes.var(axis=0))[-3:]])], 2)
+
+
 def build_tree(points: np.ndarray, members: np.ndarray) -> Box:
-    """Bulk-load some of the points from the top down, cutting along their widest coordinate or their size."""
+    """Bulk-load some of the points from the top down, with up to four children to a node."""
     own = points[members]
-    sizes, children = own.sum(axis=1), ()
-    if len(members) > _LEAF_POINTS:
-        axes = np.column_stack([own, sizes])
-        ordered = members[np.argsort(axes[:, np.ptp(axes, axis=0).argmax()])]
-        parts = np.array_split(ordered, min(_FAN_OUT, math.ceil(len(members) / _LEAF_POINTS)))
-        children = tuple(build_tree(points, part) for part in parts)
+    sizes = own.sum(axis=1)
+    parts = [quarter for half in _halves(points, members) for quarter in _halves(points, half)]
+    children = tuple(build_tree(points, part) for part in parts) if len(parts) > 1 else ()
     return Box(members, own.min(axis=0), own.max(axis=0), int(sizes.min()), int(sizes.max()), children)
 
 
