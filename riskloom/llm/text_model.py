@@ -83,13 +83,18 @@ def _minimise_log_loss(features: np.ndarray, faulty: np.ndarray, penalties: np.n
 
 @dataclass(frozen=True)
 class TextModel:
-    """The weights for one fault, with the number of labelled ``rows`` behind them and the ``rate`` of the fault."""
+    """The weights for one fault, with the number of labelled ``rows`` behind them and the ``rate`` of the fault.
+
+    Measures are held to the ``form_range`` of those rows, so that a slight trend cannot condemn a text for being
+    far longer, say, than any that was labelled.
+    """
 
     rows: int
     rate: float
     intercept: float
     form_weights: np.ndarray
     cue_weights: Mapping[bytes, float]
+    form_range: tuple = (-math.inf, math.inf)
 
     @classmethod
     def fit(cls, forms: Sequence[Sequence[float]], cues: Sequence[Sequence[str]], faulty: Sequence[bool]) -> Self:
@@ -110,12 +115,13 @@ class TextModel:
         form_weights = weights[1 : 1 + measures] / scale
         cue_weights = {word.encode(): float(weights[column]) for word, column in columns.items()}
         intercept = float(weights[0] - form_weights @ centre)
-        return cls(len(faulty), sum(faulty) / len(faulty), intercept, form_weights, cue_weights)
+        form_range = forms.min(axis=0), forms.max(axis=0)
+        return cls(len(faulty), sum(faulty) / len(faulty), intercept, form_weights, cue_weights, form_range)
 
     def log_odds(self, form: Sequence[float], words: set[bytes]) -> float:
         """The log odds that a text has the fault, if faults are as common as among the labelled rows."""
         cues = sum(weight for word, weight in self.cue_weights.items() if word in words)
-        return self.intercept + float(self.form_weights @ form) + cues
+        return self.intercept + float(self.form_weights @ np.clip(form, *self.form_range)) + cues
 
 
 def _cue_words(examples: DataFrame) -> list[str]:
