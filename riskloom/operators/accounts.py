@@ -68,9 +68,9 @@ def role_profile(payments: DataFrame, role: Role) -> DataFrame:
 
 def attach_profiles(payments: DataFrame, profiles: Profiles, row_id: Sequence[str]) -> DataFrame:
     """Add the profile columns to every payment, as 0 for a null or unknown account and for a missing mean."""
-    hot = HotKeys.find(payments, *([role.account] for role in profiles))
+    found = HotKeys.find_each(payments, *([role.account] for role in profiles))
     enriched = payments
-    for role, profile in profiles.items():
+    for (role, profile), hot in zip(profiles.items(), found, strict=True):
         enriched = salted_lookup(enriched, profile, [role.account], hot, row_id)
     added = [name for name in enriched.columns if name not in payments.columns]
     return enriched.select(*payments.columns, *(F.zeroifnull(name).alias(name) for name in added))

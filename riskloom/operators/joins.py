@@ -8,23 +8,32 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from riskloom.session import shuffle_partitions
+from riskloom.workspace import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key is hot from about this many rows on.
 HOT_KEY_ROWS = 50_000
-# Only the busiest keys are salted. Any other holds under 1/2000 of the rows and is joined as usual.
-MAX_HOT_KEYS = 2_000
+# So many of the busiest values are salted that any other holds under this share of a shuffle partition's rows.
+_UNSALTED_SHARE = 1 / 8
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _ROWS_PER_SALT = 1_000
 _SALTS_PER_PARTITION = 8
+# Up to this many keys are handed to the Parquet reader, which then skips the parts of a sorted table without them.
+_PUSHED_KEYS = 500
+
+
+def hot_keys_tracked(spark: SparkSession) -> int:
+    """How many values of one key can each hold enough of the rows to overload a task."""
+    return math.ceil(shuffle_partitions(spark) / _UNSALTED_SHARE)
 
 
 @dataclass(frozen=True)
@@ -37,19 +46,27 @@ class HotKeys:
     estimated_rows: Mapping[int, float]
 
     @classmethod
-    def find(cls, rows: DataFrame, *keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> Self:
-        """Estimate the hot values of one or more (composite) keys from a thin sample, in one scan."""
+    def find_each(cls, rows: DataFrame, *keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> list[Self]:
+        """Estimate the hot values of each of some (composite) keys from a thin sample, in one scan."""
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
         busiest = (
             rows.sample(fraction=fraction, seed=0)
-            .select(F.explode(F.array(*(F.xxhash64(*key) for key in keys))).alias("hash"))
-            .groupBy("hash")
+            .select(F.posexplode(F.array(*(F.xxhash64(*key) for key in keys))).alias("key", "hash"))
+            .groupBy("key", "hash")
             .count()
             .where(f"count >= {min_rows * fraction}")
             .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
+            .limit(len(keys) * hot_keys_tracked(rows.sparkSession))
         )
-        return cls({key_hash: sampled / fraction for key_hash, sampled in busiest.collect()})
+        estimates = [{} for _ in keys]
+        for key, key_hash, sampled in busiest.collect():
+            estimates[key][key_hash] = sampled / fraction
+        return list(map(cls, estimates))
+
+    @classmethod
+    def find(cls, rows: DataFrame, key: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> Self:
+        """Estimate the hot values of one key."""
+        return cls.find_each(rows, key, min_rows=min_rows)[0]
 
     def __bool__(self) -> bool:
         return bool(self.estimated_rows)
@@ -120,11 +137,23 @@ def lookup(
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str], limit: int = BROADCAST_BYTES) -> DataFrame:
-    """The part of a large table that a batch can match, so that joining them does not shuffle the table.
+    """The part of a large table that a batch can match, so that joining them never shuffles the table.
 
-    The hashes of the batch's keys are broadcast if they measure small. Otherwise the table is left whole.
+    A few keys become a filter of the scan. More are broadcast as hashes, in as many parts of ``limit`` bytes as
+    it takes, with one scan for each part.
     """
-    wanted = batch.select(F.xxhash64(*key).alias("_wanted"))
-    if not fits_broadcast(wanted, limit):
-        return table
-    return table.join(F.broadcast(wanted), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+    keys = batch.select(*key).dropna()
+    # Counted roughly, which takes no shuffle of the keys. The count decides only how they travel.
+    count = keys.agg(F.approx_count_distinct(F.xxhash64(*key))).first()[0]
+    if count <= _PUSHED_KEYS and len(key) == 1:
+        return table.where(F.col(*key).isin([value for (value,) in keys.distinct().collect()]))
+
+    wanted, parts = keys.select(F.xxhash64(*key).alias("_wanted")).distinct(), math.ceil(8 * count / limit)
+
+    def matching(hashes: DataFrame) -> DataFrame:
+        return table.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_wanted"), "left_semi")
+
+    if parts <= 1:
+        return matching(wanted)
+    found = (matching(wanted.where(f"pmod(_wanted, {parts}) = {part}")) for part in range(parts))
+    return reduce(DataFrame.union, (materialize(part, "narrowed") for part in found))

@@ -81,10 +81,12 @@ def _running(
         .agg(*(aggregate(name).alias(name) for name in columns))
         .select(*range_key, *(aggregate(name).over(_earlier(by, "_range")).alias(f"_{name}") for name in columns))
     )
+    # Only a group that began in an earlier range carries anything, and each range has one such group at most.
+    carried = carried.dropna("all", subset=[f"_{name}" for name in columns])
     within_range = _earlier(range_key, "_position")
     # Each range gets a task of its own. Hashing would give some tasks three ranges and others none.
     spread = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
-    return spread.join(F.broadcast(carried), range_key).select(
+    return spread.join(F.broadcast(carried), range_key, "left").select(
         *rows.columns,
         *(
             combine(F.col(f"_{name}"), aggregate(name).over(within_range)).alias(f"{name}_before")

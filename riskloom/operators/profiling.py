@@ -9,16 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import hour_of_day
-from riskloom.functions.constants import constant_array
 from riskloom.functions.labels import is_fraud, is_labelled
 from riskloom.functions.numbers import all_finite, finite_or_null, sum_if
 from riskloom.operators.accounts import account_feature_sums
 from riskloom.operators.cleaning import scorable
-from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.features import with_balance_changes
 from riskloom.operators.frames import small_table
 from riskloom.operators.selection import order_statistics
-from riskloom.schema import ACCOUNT_FEATURES, LABEL
+from riskloom.schema import ACCOUNT_FEATURES, FRAUD, LABEL, LEGITIMATE
+from riskloom.workspace import materialize
 
 QUARTILES = {"p25": Fraction(1, 4), "p50": Fraction(1, 2), "p75": Fraction(3, 4)}
 HALF_A_CENT = 0.005
@@ -123,32 +122,41 @@ def means_by_label(payments: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def compare_sample_means(payments: DataFrame, columns: Sequence[str], types: Vocabulary, sampled: Column) -> DataFrame:
+def compare_sample_means(payments: DataFrame, columns: Sequence[str], sampled: Column) -> DataFrame:
     """Per label and feature, its mean over a population beside its mean over a sample of that.
 
     ``sampled`` is null for payments outside the population, which count only towards the account features.
-    The features are the columns, those account features, and the indicators of the types.
+    The features are the columns, those account features, and an indicator for each type in the population.
     """
     marked = payments.withColumn("sampled", sampled)
     group = [LABEL, "sampled"]
-    indicators = [f"count_if(level = {index})" for index in range(len(types.levels))]
+    by_type = marked.where("sampled IS NOT NULL").groupBy(*group, "type")
+    by_type = by_type.agg(F.count("*").alias("payments"), *(F.sum(name).alias(name) for name in columns))
+    by_type = materialize(by_type, "type-totals")
     sums = (
-        marked.where("sampled IS NOT NULL")
-        .withColumn("level", types.index())
-        .groupBy(*group)
-        .agg(
-            F.count("*").alias("payments"),
-            F.array(*(F.sum(name) for name in columns), *map(F.expr, indicators)).alias("sums"),
-        )
+        by_type.groupBy(*group)
+        .agg(*(F.sum(name).cast("double").alias(name) for name in columns))
         .join(account_feature_sums(marked, group), group, "left")
-        .fillna(0, ACCOUNT_FEATURES)
-        .select(*group, "payments", F.posexplode(F.concat("sums", F.array(*ACCOUNT_FEATURES))))
+        .unpivot(group, [*columns, *ACCOUNT_FEATURES], "feature", "total")
+    )
+    # A type of one label is a feature of the other too, with a total of zero.
+    indicators = by_type.where("type IS NOT NULL").withColumn("label", F.explode(F.lit([LEGITIMATE, FRAUD])))
+    indicators = indicators.selectExpr("label", "sampled", "'type_' || type", f"if(label = {LABEL}, payments, 0)")
+    sizes = by_type.groupBy(LABEL).agg(
+        F.sum("payments").alias("population_rows"), F.expr("sum(if(sampled, payments, 0)) AS sample_rows")
     )
-    names = constant_array([*columns, *types.names, *ACCOUNT_FEATURES])
-    return sums.groupBy(LABEL, F.get(names, "pos").alias("feature")).agg(
-        F.expr("sum(col) / sum(payments) AS population_mean"),
-        F.expr("sum(if(sampled, payments, 0)) AS sample_rows"),
-        F.expr("max(col / payments) FILTER (WHERE sampled) AS sample_mean"),
+    return (
+        sums.union(indicators)
+        .groupBy(LABEL, "feature")
+        .agg(F.zeroifnull(F.sum("total")).alias("population_total"), sum_if(F.col("sampled"), "total").alias("total"))
+        .join(F.broadcast(sizes), LABEL)
+        .selectExpr(
+            LABEL,
+            "feature",
+            "population_total / population_rows AS population_mean",
+            "sample_rows",
+            "try_divide(total, sample_rows) AS sample_mean",
+        )
     )
 
 
@@ -156,8 +164,11 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of each pair of finite columns, null where one is constant.
 
     Plain sums of products are shared among the pairs. A ``corr`` per pair is ten times slower, since so many
-    running values no longer fit into generated code.
+    running values no longer fit into generated code. Each column's mean is taken off first, or the sums would
+    cancel for a column that is large and varies little.
     """
+    doubles = materialize(rows.selectExpr(*(f"double({name}) AS {name}" for name in columns)), "correlated")
+    means = doubles.agg(*(F.zeroifnull(F.avg(name)) for name in columns)).first()
 
     def scatter(a: str, b: str) -> str:
         return f"(sum({a} * {b}) - sum({a}) * sum({b}) / count(*))"
@@ -169,7 +180,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         for a, b in itertools.combinations(columns, 2)
     )
     return (
-        rows.selectExpr(*(f"double({name}) AS {name}" for name in columns))
+        doubles.withColumns({name: F.col(name) - mean for name, mean in zip(columns, means, strict=True)})
         .selectExpr(f"array({pairs}) AS pairs", "count(*) AS txn_count")
         .selectExpr("inline(pairs)", "txn_count")
     )

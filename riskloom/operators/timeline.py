@@ -1,9 +1,10 @@
 """What an account had done before each of its payments.
 
 A sliding window frame would add up its rows again for every payment, and would put an account with a third of
-all rows into one task. Here a window is the difference of two running totals, which costs the same for every
-payment. Ordinary accounts take one shuffle and one sort. Hot accounts are first reduced to a row per instant
-and cut into short slots of time that different tasks work on.
+all rows into one task. Here time is cut into blocks as long as the window, so a window is the end of one block and
+the beginning of the next. Both are running totals, which cost the same for every payment, and as nothing is ever
+subtracted, a huge amount leaves no trace once its window has passed. Ordinary accounts take one shuffle. Hot
+accounts are first reduced to a row per instant and cut into ranges of equal size that different tasks work on.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,22 +16,15 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import HOUR_SECONDS, epoch_hour
 from riskloom.functions.numbers import finite_or_null
 from riskloom.operators.joins import HOT_KEY_ROWS, HotKeys, salted_lookup
+from riskloom.operators.ordering import maxima_before, sums_before
 from riskloom.schema import ROLES, SENDER, Role
+from riskloom.workspace import materialize
 
 SPIKE_MIN_PAYMENTS = 5
 SPIKE_FACTOR = 10
 
 _MICROS = 1_000_000
-_SLOT_MICROS = 300 * _MICROS
-
-# Subtracting running totals of doubles would let one huge amount blur every mean after it. So an amount is
-# cut at powers of two into three parts, each with so few bits that its totals stay exact up to about 1e20.
-_AMOUNT_PARTS = {
-    "high": "rint(amount / 65536) * 65536",
-    "middle": "rint((amount - high) * 1024) / 1024",
-    "low": "amount - high - middle",
-}
-_MEASURES = {"payments": "1L", "amounts": "bigint(amount IS NOT NULL)", **_AMOUNT_PARTS}
+_MEASURES = {"payments": "1L", "amounts": "bigint(amount IS NOT NULL)", "money": "amount"}
 
 # Per suffix of the feature names, how many microseconds to look back. None is all the way.
 Spans = Mapping[str, int | None]
@@ -69,107 +63,93 @@ def _look_back(
 ) -> DataFrame:
     timed = payments.withColumns({"instant": F.unix_micros(time), "amount": finite_or_null("amount")})
     keys = [key for role in roles for key in ([role.account], [role.account, "instant"])]
-    hot = HotKeys.find(timed, *keys, min_rows=hot_rows)
+    found = HotKeys.find_each(timed, *keys, min_rows=hot_rows)
 
-    def of_role(role: Role) -> DataFrame:
+    def of_role(role: Role, hot_accounts: HotKeys, hot_instants: HotKeys) -> DataFrame:
         events = timed.selectExpr(*row_id, f"if(instant IS NULL, NULL, {role.account}) AS account", "instant", "amount")
-        if not hot:
+        if not hot_accounts:
             return _of_ordinary_accounts(events, row_id, role, spans)
-        is_hot = hot.holds(["account"]) & F.col("account").isNotNull()
+        is_hot = hot_accounts.holds(["account"]) & F.col("account").isNotNull()
         ordinary = _of_ordinary_accounts(events.where(~is_hot), row_id, role, spans)
-        per_instant = _of_hot_instants(events.where(is_hot), role, spans)
-        busy = salted_lookup(events.where(is_hot), per_instant, ["account", "instant"], hot, row_id)
+        hot_events = materialize(events.where(is_hot), "hot-payments")
+        per_instant = _of_hot_instants(hot_events, role, spans)
+        busy = salted_lookup(hot_events, per_instant, ["account", "instant"], hot_instants, row_id)
         return ordinary.unionByName(busy.select(ordinary.columns))
 
-    return reduce(lambda left, right: left.join(right, list(row_id)), map(of_role, roles))
+    return reduce(lambda left, right: left.join(right, list(row_id)), map(of_role, roles, found[::2], found[1::2]))
 
 
 def _with_measures(events: DataFrame) -> DataFrame:
     return events.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _MEASURES.items()))
 
 
-def _before(partition: str, order: str, by_more_than: int = 0) -> str:
-    """A window of all rows that lie before the current one. It only ever grows, so Spark adds each row once."""
-    frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {by_more_than + 1} PRECEDING"
-    return f"OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
+def _in_blocks(rows: DataFrame, span: int) -> DataFrame:
+    """Each row in its own block and again, ``carried``, in the next, with its ``phase`` within the block.
+
+    A row's window holds the own rows of its block at an earlier phase, and the carried ones at no earlier phase.
+    """
+    return rows.selectExpr("*", "explode(array(false, true)) AS carried").selectExpr(
+        "*",
+        f"pmod(instant, {span}) AS phase",
+        f"instant - pmod(instant, {span}) + if(carried, {span}, 0) AS block",
+        *(f"if(carried, NULL, {name}) AS own_{name}" for name in _MEASURES),
+        *(f"if(carried, {name}, NULL) AS carried_{name}" for name in _MEASURES),
+    )
+
+
+def _both_blocks(summed: DataFrame, columns: Sequence[str], suffix: str) -> DataFrame:
+    total = "zeroifnull(own_{0}_before) + zeroifnull(carried_{0}_before) AS {0}" + suffix
+    return summed.where("NOT carried").selectExpr(*columns, *map(total.format, _MEASURES))
 
 
 def _as_features(totals: DataFrame, key: Sequence[str], role: Role, spans: Spans) -> DataFrame:
-    """Turn the total of each measure per span, and the ``latest`` earlier instant, into a role's features."""
+    """Turn the total of each measure per span, and the latest earlier instant, into a role's features."""
     features = []
     for suffix, span in spans.items():
-        mean = f"try_divide({' + '.join(part + suffix for part in _AMOUNT_PARTS)}, amounts{suffix})"
-        features.append(f"coalesce(if(account IS NULL, 0, payments{suffix}), 0) AS {role.freq}{suffix}")
+        total = "_before" if span is None else suffix
+        features.append(f"coalesce(if(account IS NULL, 0, payments{total}), 0) AS {role.freq}{suffix}")
+        mean = f"try_divide(money{total}, amounts{total})"
         features.append(f"coalesce(if(account IS NULL, 0, {mean}), 0) AS {role.mean}{suffix}")
         if span is None:
-            features.append(f"if(account IS NULL, NULL, (instant - latest) div {_MICROS}) AS {role.idle}")
+            features.append(f"if(account IS NULL, NULL, (instant - instant_before) div {_MICROS}) AS {role.idle}")
     return totals.selectExpr(*key, *features)
 
 
 def _of_ordinary_accounts(events: DataFrame, row_id: Sequence[str], role: Role, spans: Spans) -> DataFrame:
     # Rows without an account or a time see nothing; their id scatters them over the tasks.
     scattered = events.selectExpr("*", f"if(account IS NULL, hash({', '.join(row_id)}), 0) AS scatter")
-    in_order = scattered.repartition("account", "scatter").sortWithinPartitions("account", "scatter", "instant")
+    rows = _with_measures(scattered.repartition("account", "scatter"))
 
-    def total(measure: str, span: int | None) -> str:
-        ever = f"sum({measure}) {_before('account, scatter', 'instant')}"
+    def sums(prefix: str, window: str) -> list[str]:
+        return [f"sum({prefix}{name}) OVER ({window}) AS {prefix}{name}_before" for name in _MEASURES]
+
+    # These frames only ever grow, so Spark adds each row once.
+    earlier = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    ever = f"PARTITION BY account, scatter ORDER BY instant {earlier}"
+    in_block = "PARTITION BY account, scatter, block ORDER BY phase"
+    for suffix, span in spans.items():
         if span is None:
-            return ever
-        return f"{ever} - coalesce(sum({measure}) {_before('account, scatter', 'instant', span)}, 0)"
-
-    totals = _with_measures(in_order).selectExpr(
-        *row_id,
-        "account",
-        "instant",
-        f"max(instant) {_before('account, scatter', 'instant')} AS latest",
-        *(f"{total(measure, span)} AS {measure}{suffix}" for suffix, span in spans.items() for measure in _MEASURES),
-    )
-    return _as_features(totals, row_id, role, spans)
+            rows = rows.selectExpr("*", *sums("", ever), f"max(instant) OVER ({ever}) AS instant_before")
+        else:
+            both = (*sums("own_", f"{in_block} {earlier}"), *sums("carried_", f"{in_block} DESC"))
+            rows = _both_blocks(_in_blocks(rows, span).selectExpr("*", *both), rows.columns, suffix)
+    return _as_features(rows, row_id, role, spans)
 
 
 def _of_hot_instants(events: DataFrame, role: Role, spans: Spans) -> DataFrame:
-    """The features per account and instant.
-
-    An instant adds its measures when it happens and takes them away again one span later. A running total of
-    these changes is that of the earlier slots plus that within the slot.
-    """
-    delays = sorted({0, *filter(None, spans.values())})
-    changed = {
-        f"{measure}{suffix}": f"CASE delay WHEN 0 THEN {measure} WHEN {span or 'NULL'} THEN -{measure} END"
-        for suffix, span in spans.items()
-        for measure in _MEASURES
-    }
-    changes = (
-        _with_measures(events)
-        .groupBy("account", "instant")
-        .agg(*(F.expr(f"sum({measure}) AS {measure}") for measure in _MEASURES))
-        .selectExpr("*", f"explode(array({', '.join(map(str, delays))})) AS delay")
-        .selectExpr(
-            "account",
-            "instant + delay AS moment",
-            f"(instant + delay) div {_SLOT_MICROS} AS slot",
-            "if(delay = 0, instant, NULL) AS instant",
-            *(f"{sql} AS {name}" for name, sql in changed.items()),
-        )
-    )
-    earlier_slots = (
-        changes.groupBy("account", "slot")
-        .agg(F.max("instant").alias("latest"), *(F.expr(f"sum({name}) AS {name}") for name in changed))
-        .selectExpr(
-            "account",
-            "slot",
-            f"max(latest) {_before('account', 'slot')} AS carried_latest",
-            *(f"sum({name}) {_before('account', 'slot')} AS carried_{name}" for name in changed),
-        )
-    )
-    in_slot = _before("account, slot", "moment")
-    totals = changes.join(earlier_slots, ["account", "slot"]).selectExpr(
-        "account",
-        "instant",
-        f"greatest(carried_latest, max(instant) {in_slot}) AS latest",
-        *(f"coalesce(carried_{name}, 0) + coalesce(sum({name}) {in_slot}, 0) AS {name}" for name in changed),
-    )
-    return _as_features(totals.where("instant IS NOT NULL"), ["account", "instant"], role, spans)
+    """The features per account and instant."""
+    key, block = ["account", "instant"], ["account", "block"]
+    rows = _with_measures(events).groupBy(*key).agg(*(F.sum(name).alias(name) for name in _MEASURES))
+    for suffix, span in spans.items():
+        if span is None:
+            rows = sums_before(rows, ["account"], ["instant"], list(_MEASURES))
+            rows = maxima_before(rows, ["account"], ["instant"], ["instant"])
+        else:
+            own, carried = ([f"{prefix}_{name}" for name in _MEASURES] for prefix in ("own", "carried"))
+            summed = sums_before(_in_blocks(rows, span), block, [F.desc("phase"), F.desc("carried")], carried)
+            summed = sums_before(summed.where("NOT carried"), block, ["phase"], own)
+            rows = _both_blocks(summed, rows.columns, suffix)
+    return _as_features(rows, key, role, spans)
 
 
 def frequency_spikes(

@@ -3,22 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.clock import DAY_SECONDS
 from riskloom.functions.numbers import finite_or_null
 
+# Spark's watermark starts at 1970 and takes all before that for late, so times are moved on by some 2,000 years.
+_WATERMARK_SHIFT_SECONDS = 2000 * 366 * DAY_SECONDS
+
 
 def windowed_activity(
-    payments: DataFrame, account: str, size: str = "1 hour", slide: str | None = None, wait: str | None = None
+    payments: DataFrame,
+    account: str,
+    size: str = "1 hour",
+    slide: str | None = None,
+    wait: str | None = None,
+    with_mean: bool = True,
 ) -> DataFrame:
-    """Per account and UTC window: its payments and the mean of their finite amounts.
+    """Per account and UTC window: its payments and, unless that is not wanted, the mean of their finite amounts.
 
     Windows tumble unless a ``slide`` is given. On a stream, ``wait`` closes a window once an event that long
     after its end has been seen; without it every payment counts, however late.
     """
-    placed = payments.where(f"{account} IS NOT NULL AND event_time IS NOT NULL")
+    placed, shift = payments.where(f"{account} IS NOT NULL AND event_time IS NOT NULL"), "0"
+
+    def moved(time: str, sign: str) -> str:
+        return f"timestamp_micros(unix_micros({time}) {sign} {shift})"
+
     if wait is not None:
-        placed = placed.withWatermark("event_time", wait)
+        step = f"bigint(cast(INTERVAL '{slide or size}' * 1000000 AS INTERVAL SECOND))"
+        shift = f"({_WATERMARK_SHIFT_SECONDS * 1_000_000} DIV {step} * {step})"
+        placed = placed.withColumn("event_time", F.expr(moved("event_time", "+"))).withWatermark("event_time", wait)
+    measures = {"txn_count": F.count("*")} | ({"mean_amount": F.avg(finite_or_null("amount"))} if with_mean else {})
+    bounds = (f"{moved(f'window.{bound}', '-')} AS window_{bound}" for bound in ("start", "end"))
     return (
         placed.groupBy(account, F.window("event_time", size, slide))
-        .agg(F.count("*").alias("txn_count"), F.avg(finite_or_null("amount")).alias("mean_amount"))
-        .selectExpr(account, "window.start AS window_start", "window.end AS window_end", "txn_count", "mean_amount")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .selectExpr(account, *bounds, *measures)
     )

@@ -8,7 +8,6 @@ from riskloom.operators import profiling
 from riskloom.operators.accounts import rank_accounts, with_account_features
 from riskloom.operators.audits import measure_drift
 from riskloom.operators.cleaning import is_trainable, scorable, trainable
-from riskloom.operators.encoding import Vocabulary
 from riskloom.operators.features import with_balance_changes
 from riskloom.operators.messages import well_formed_payments
 from riskloom.operators.sampling import in_balanced_sample
@@ -65,7 +64,7 @@ def sample_vs_population(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_history(spark, data_dir)
     population = trainable(history)
     sampled = F.when(is_trainable(), in_balanced_sample(population, HISTORY_KEY, require_fraud=False))
-    return profiling.compare_sample_means(history, OWN_FEATURES, Vocabulary.learn(population), sampled)
+    return profiling.compare_sample_means(history, OWN_FEATURES, sampled)
 
 
 def account_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ def keep_windows_current(
     size: str = "1 hour",
     slide: str | None = None,
     wait: str | None = None,
+    with_mean: bool = True,
 ) -> KeyedTable:
     """Upsert every window that a batch touches.
 
@@ -23,7 +24,7 @@ def keep_windows_current(
     With a ``wait``, windows are forgotten that long after their end.
     """
     table = job.keyed_table("windows", [account, "window_start"])
-    job.run(windowed_activity(payments, account, size, slide, wait), table.write, "update")
+    job.run(windowed_activity(payments, account, size, slide, wait, with_mean), table.write, "update")
     return table
 
 
