@@ -5,25 +5,39 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import ingest, profiles, training
+from riskloom.jobs import behaviour, ingest, profiles, promotion, training
+from riskloom.jobs.history import PaymentHistory
+from riskloom.jobs.recovery import recover_quoted_numbers
 from riskloom.jobs.scoring import exports_to_alert_report, upsert_scores
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.registry import current_model
 from riskloom.operators.csv_lines import infer_schemas
-from riskloom.operators.messages import PAYMENTS, Subscription
+from riskloom.operators.messages import well_formed_payments
 from riskloom.operators.sampling import SAMPLE_SEED
 from riskloom.plans.catalog import QUERIES
-from riskloom.schema import LINE_SCHEMA, MESSAGE_KEY, PREDICTION_SCHEMA, REGISTRY_SCHEMA
+from riskloom.schema import (
+    HISTORY_KEY,
+    LABEL_EVENT_SCHEMA,
+    LINE_SCHEMA,
+    MESSAGE_KEY,
+    PREDICTION_SCHEMA,
+    REGISTRY_SCHEMA,
+    SOURCED_HISTORY_SCHEMA,
+)
 from riskloom.session import build_session
 from riskloom.sources.csv_files import list_csv_files, read_csv_files
+from riskloom.sources.datasets import stream_parquet
 from riskloom.sources.sinks import CassandraTable, ConsoleSink
 from riskloom.sources.topics import open_topic
 from riskloom.streaming import scoring
-from riskloom.streaming.monitoring import scorer_latency
+from riskloom.streaming.monitoring import logged_latency, scorer_latency
+from riskloom.streaming.outcomes import track_accuracy
 from riskloom.streaming.runner import StreamJob
+from riskloom.workspace import store
 
 Arguments = argparse.Namespace
 
@@ -41,13 +55,19 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 def load(spark: SparkSession, args: Arguments) -> None:
     """Load new CSV exports into a history table by date."""
-    ingest.load_history(_exports(spark, args), args.output)
+    _history(spark, args).load_exports(_exports(spark, args))
+
+
+def archive(spark: SparkSession, args: Arguments) -> None:
+    """Add the messages of a topic to a history, which may be one that CSV exports are loaded into."""
+    topic = open_topic(spark, args.topic)
+    _history(spark, args).load_messages(topic.stream(), topic.name, args.every)
 
 
 def load_strictly(spark: SparkSession, args: Arguments) -> None:
     """Load only the CSV exports without a bad line, and show where the others fail."""
     report = _with_file_paths(ingest.load_strictly(_exports(spark, args), args.output), args)
-    report.orderBy("status", "file_id").show(args.rows, truncate=False)
+    _store_and_show(report, args, "status", "file_id")
 
 
 def update_profiles(spark: SparkSession, args: Arguments) -> None:
@@ -59,7 +79,8 @@ def update_profiles(spark: SparkSession, args: Arguments) -> None:
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train the full-feature model from CSV exports, and print row counts and accuracy."""
     run = training.train_from_exports(_exports(spark, args), args.output, args.fraction, args.seed)
-    print(json.dumps({stage: asdict(summary) for stage, summary in run.summary.items()}, indent=2))
+    stages = {stage: asdict(summary) for stage, summary in run.summary.items()}
+    print(json.dumps({**stages, "converged": run.model.converged}, indent=2))
 
 
 def train_from_history(spark: SparkSession, args: Arguments) -> None:
@@ -67,11 +88,41 @@ def train_from_history(spark: SparkSession, args: Arguments) -> None:
     history = spark.read.parquet(args.history)
     if args.kind == "weighted":
         model = training.train_weighted_model(history, args.output)
+    elif args.kind == "behaviour":
+        model = behaviour.train_behaviour(history, args.output)
     elif args.kind == "full":
         model = training.train_full_model(history, args.output, args.seed)
     else:
         model = training.train_serving_model(history, args.output, args.seed)
     model.terms(spark).show(len(model.weights) + 1, truncate=False)
+    print("The fit has converged." if model.converged else "The fit has NOT converged.")
+
+
+def retrain(spark: SparkSession, args: Arguments) -> None:
+    """Load new exports and messages into a history, fit a look-back model on all of it, and rescore it."""
+    history, topic = _history(spark, args), open_topic(spark, args.topic)
+    history.load_exports(_exports(spark, args))
+    history.load_messages(topic.stream(), topic.name)
+    _store_and_show(behaviour.retrain_and_rescore(history.read(), args.model), args, *HISTORY_KEY)
+
+
+def promote(spark: SparkSession, args: Arguments) -> None:
+    """Retrain with the verdicts on live payments, and write a registry that deploys the result if it is better."""
+    topic = open_topic(spark, args.topic)
+    comparison = promotion.retrain_and_promote(
+        spark.read.parquet(args.history),
+        well_formed_payments(topic.read(), topic.name),
+        spark.read.schema(LABEL_EVENT_SCHEMA).parquet(args.verdicts),
+        _registry(spark, args),
+        args.holdout if args.holdout.tzinfo else args.holdout.replace(tzinfo=UTC),
+        args.output,
+    )
+    comparison.show()
+
+
+def export(spark: SparkSession, args: Arguments) -> None:
+    """Save a model as a Spark ML pipeline, which scores without this library."""
+    _bundle(spark, args).model.export(spark, args.output)
 
 
 def score(spark: SparkSession, args: Arguments) -> None:
@@ -83,7 +134,24 @@ def score(spark: SparkSession, args: Arguments) -> None:
         routes.append(scoring.Route(scored, CassandraTable(spark, *args.cassandra)))
     if args.console:
         routes.append(scoring.Route(scored, ConsoleSink()))
-    scoring.run_scorer(topic.stream(), _bundle(spark, args), job, routes, Subscription(topic.name, args.horizon))
+    bundle = _bundle(spark, args)
+    if behaviour.looks_back(bundle.model):
+        behaviour.run_behaviour_scorer(topic.stream(), bundle.model, job, routes, topic.name)
+    else:
+        scoring.run_scorer(topic.stream(), bundle, job, routes, topic.name)
+
+
+def recover(spark: SparkSession, args: Arguments) -> None:
+    """Score the messages in a scorer's quarantine whose numbers came as text."""
+    recover_quoted_numbers(StreamJob(spark, args.scorer), _bundle(spark, args))
+
+
+def accuracy(spark: SparkSession, args: Arguments) -> None:
+    """Keep a model's accuracy per day current from a topic and the verdicts that follow it."""
+    topic, job = open_topic(spark, args.topic), StreamJob(spark, args.output, args.every)
+    verdicts = stream_parquet(spark, args.verdicts, LABEL_EVENT_SCHEMA)
+    table = track_accuracy(topic.stream(), verdicts, current_model(_registry(spark, args)), job, topic.name)
+    table.read().orderBy("msg_date").show(args.rows)
 
 
 def rescore(spark: SparkSession, args: Arguments) -> None:
@@ -95,7 +163,7 @@ def alert_report(spark: SparkSession, args: Arguments) -> None:
     """Take new CSV exports through messages, scoring and alerts, and show the report per hour."""
     topic = open_topic(spark, args.topic) if args.topic else None
     report = exports_to_alert_report(_exports(spark, args), _bundle(spark, args), args.output, topic)
-    report.orderBy("step").show(args.rows)
+    _store_and_show(report, args, "step")
 
 
 def predictions(spark: SparkSession, args: Arguments) -> None:
@@ -109,8 +177,11 @@ def predictions(spark: SparkSession, args: Arguments) -> None:
 def latency(spark: SparkSession, args: Arguments) -> None:
     """Show how long messages wait for a scorer, and its backlog per partition."""
     topic = open_topic(spark, args.topic)
-    report = scorer_latency(topic.read(), StreamJob(spark, args.scorer), Subscription(topic.name))
-    report.orderBy("msg_partition").show(args.rows)
+    if args.log:
+        report = logged_latency(topic.read(), spark.read.parquet(args.log), topic.name)
+    else:
+        report = scorer_latency(topic.read(), StreamJob(spark, args.scorer), topic.name)
+    _store_and_show(report, args, "msg_partition")
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -123,8 +194,22 @@ def query(spark: SparkSession, args: Arguments) -> None:
 
 
 def cassandra_table(spark: SparkSession, args: Arguments) -> None:
-    """Print the CQL that creates a Cassandra table for the scorer's predictions."""
-    print(CassandraTable(spark, *args.cassandra).create_statement(PREDICTION_SCHEMA, MESSAGE_KEY))
+    """Print the CQL that creates a Cassandra table for the scorer's predictions, or for a history."""
+    layout = (SOURCED_HISTORY_SCHEMA, HISTORY_KEY) if args.of == scoring.HISTORY else (PREDICTION_SCHEMA, MESSAGE_KEY)
+    print(CassandraTable(spark, *args.cassandra).create_statement(*layout))
+
+
+def _store_and_show(report: DataFrame, args: Arguments, *order: str) -> None:
+    whole = store(report, args.report) if args.report else report
+    whole.orderBy(*order).show(args.rows, truncate=False)
+
+
+def _history(spark: SparkSession, args: Arguments) -> PaymentHistory:
+    return PaymentHistory(spark, args.output, CassandraTable(spark, *args.cassandra) if args.cassandra else None)
+
+
+def _registry(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(REGISTRY_SCHEMA).parquet(args.registry).select(*REGISTRY_SCHEMA.names)
 
 
 def _with_file_paths(files: DataFrame, args: Arguments) -> DataFrame:
@@ -138,7 +223,7 @@ def _exports(spark: SparkSession, args: Arguments) -> DataFrame:
 def _bundle(spark: SparkSession, args: Arguments) -> ModelBundle:
     if args.model:
         return ModelBundle.load(spark, args.model)
-    return ModelBundle(current_model(spark.read.schema(REGISTRY_SCHEMA).parquet(args.registry)))
+    return ModelBundle(current_model(_registry(spark, args)))
 
 
 _OPTIONS = {
@@ -150,7 +235,12 @@ _OPTIONS = {
     "registry": {"help": "Parquet table of deployed models, of which the current one is used"},
     "output": {"help": "folder for what the job stores"},
     "scorer": {"help": "output folder of a score command"},
-    "cassandra": {"nargs": 2, "metavar": ("KEYSPACE", "TABLE"), "help": "Cassandra table of predictions"},
+    "cassandra": {"nargs": 2, "metavar": ("KEYSPACE", "TABLE"), "help": "Cassandra table of the rows concerned"},
+    "of": {"choices": (scoring.PREDICTIONS, scoring.HISTORY), "help": "what the table is for (default: predictions)"},
+    "verdicts": {"help": "Parquet table of verdicts on messages"},
+    "holdout": {"type": datetime.fromisoformat, "help": "test on the messages from this time on, by default in UTC"},
+    "log": {"help": "Parquet table of the attempts of a scorer that runs elsewhere"},
+    "report": {"help": "new path at which to store the whole report as Parquet"},
     "tables": {
         "nargs": "*",
         "choices": scoring.OUTPUTS,
@@ -159,13 +249,12 @@ _OPTIONS = {
     },
     "threshold": {"type": float, "default": scoring.ALERT_THRESHOLD, "help": "alert above this probability"},
     "every": {"metavar": "INTERVAL", "help": "keep running with a batch every, say, '10 seconds'"},
-    "horizon": {"default": PAYMENTS.horizon, "help": "how long redeliveries are recognised (default: %(default)s)"},
     "console": {"action": "store_true", "help": "show each batch of predictions too"},
-    "kind": {"choices": ("serving", "full", "weighted"), "default": "serving", "help": "default: %(default)s"},
-    "fraction": {"type": float, "default": 1.0, "help": "share of the good lines to train on"},
+    "kind": {"choices": ("serving", "full", "weighted", "behaviour"), "default": "serving", "help": "default: serving"},
+    "fraction": {"type": float, "default": 1.0, "help": "share of the labelled lines to fit on"},
     "seed": {"type": int, "default": SAMPLE_SEED, "help": "seed of the samples"},
     "name": {"choices": QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
-    "data": {"help": "folder with txn_history, txn_csv_lines, txn_messages and scoring_models as Parquet"},
+    "data": {"help": "folder of Parquet tables such as txn_history and txn_messages"},
     "rows": {"type": int, "default": 50, "help": "rows to show"},
 }
 
@@ -191,18 +280,24 @@ def build_parser() -> argparse.ArgumentParser:
     exports, model = ("csv", "lines"), ("model", "registry")
     add(inspect, [exports], ["rows"])
     add(publish, [exports, "topic", "output"])
-    add(load, [exports, "output"])
-    add(load_strictly, [exports, "output"], ["rows"])
+    add(load, [exports, "output"], ["cassandra"])
+    add(archive, ["topic", "output"], ["cassandra", "every"])
+    add(load_strictly, [exports, "output"], ["report", "rows"])
     add(update_profiles, ["history", exports, "output"])
     add(train, [exports, "output"], ["fraction", "seed"])
     add(train_from_history, ["history", "output"], ["kind", "seed"])
-    add(score, ["topic", model, "output"], ["tables", "threshold", "cassandra", "console", "every", "horizon"])
+    add(retrain, [exports, "topic", "model", "output"], ["cassandra", "report", "rows"])
+    add(promote, ["history", "topic", "verdicts", "registry", "holdout", "output"])
+    add(export, [model, "output"])
+    add(score, ["topic", model, "output"], ["tables", "threshold", "cassandra", "console", "every"])
+    add(recover, ["scorer", model])
+    add(accuracy, ["topic", "verdicts", "registry", "output"], ["every", "rows"])
     add(rescore, ["history", model, "output"])
-    add(alert_report, [exports, model, "output"], ["topic", "rows"])
+    add(alert_report, [exports, model, "output"], ["topic", "report", "rows"])
     add(predictions, [("scorer", "cassandra")], ["rows"])
-    add(latency, ["topic", "scorer"], ["rows"])
+    add(latency, ["topic", ("scorer", "log")], ["report", "rows"])
     add(query, ["name", "data"], ["output", "rows"])
-    add(cassandra_table, ["cassandra"])
+    add(cassandra_table, ["cassandra"], ["of"])
     return parser
 
 

@@ -6,10 +6,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ELEMENT_TYPES = {str: "string", int: "int", float: "double"}
+_ELEMENT_TYPES = {str: "string", int: "bigint", float: "double"}
 
 
-def constant_array(values: Iterable[str] | Iterable[int] | Iterable[float]) -> Column:
-    """A non-empty array, sent to the JVM in one piece and folded there. ``lit`` sends every element by itself."""
+def constant_array_sql(values: Iterable[str] | Iterable[int] | Iterable[float]) -> str:
+    """SQL for a non-empty array, which the JVM gets in one piece and folds. Hex digits need no quoting."""
     items = list(values)
-    return F.from_json(F.lit(json.dumps(items)), f"array<{_ELEMENT_TYPES[type(items[0])]}>")
+    return f"from_json(string(X'{json.dumps(items).encode().hex()}'), 'array<{_ELEMENT_TYPES[type(items[0])]}>')"
+
+
+def constant_array(values: Iterable[str] | Iterable[int] | Iterable[float]) -> Column:
+    """A non-empty array of any length. ``lit`` would send every element by itself."""
+    return F.expr(constant_array_sql(values))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from riskloom.jobs.loads import load_new_files
 from riskloom.operators.cleaning import with_training_verdict
 from riskloom.operators.csv_lines import empty_text_as_null, good_lines, join_files, line_counts, lines_of_files
-from riskloom.operators.features import with_event_date
+from riskloom.operators.features import history_columns
 from riskloom.operators.messages import encode_payments
 from riskloom.operators.ordering import sums_before
-from riskloom.schema import LINE_KEY, PAYMENT_FIELDS
+from riskloom.schema import LINE_KEY
 from riskloom.sources.files import StoragePath
+from riskloom.sources.sinks import Sink
 from riskloom.sources.tables import BatchTable
 from riskloom.sources.topics import Topic
 from riskloom.workspace import store
@@ -23,7 +24,7 @@ def publish_exports(lines: DataFrame, topic: Topic, folder: str) -> None:
     publisher = _identity(StoragePath(lines.sparkSession, folder))
 
     def publish(parsed: DataFrame, load_id: int) -> None:
-        topic.publish(encode_payments(good_lines(parsed)), delivery=f"load {load_id} of {publisher}")
+        topic.publish(encode_payments(good_lines(parsed), *LINE_KEY), delivery=f"load {load_id} of {publisher}")
 
     load_new_files(lines, folder, publish)
 
@@ -37,16 +38,22 @@ def _identity(folder: StoragePath) -> str:
 
 
 def load_history(lines: DataFrame, folder: str) -> BatchTable:
-    """Store the good lines by ``event_date``, each with a ``txn_id`` that it keeps for good.
+    """Store the good lines by ``event_date``, with their file and line and all columns of a history."""
+    history = BatchTable(lines.sparkSession, f"{folder}/history", partition_by=["event_date"])
+    load_identified(lines, folder, history)
+    return history
+
+
+def load_identified(lines: DataFrame, folder: str, history: Sink) -> None:
+    """Write the good lines of new files as history rows, each with a ``txn_id`` that it keeps for good.
 
     Every file is given its own range of ids, in which a line's id follows from its number. Unlike a hash this
     cannot collide, and unlike a generated id it does not change when a task is retried.
     """
-    history = BatchTable(lines.sparkSession, f"{folder}/history", partition_by=["event_date"])
     id_ranges = BatchTable(lines.sparkSession, f"{folder}/id_ranges")
 
     def load(parsed: DataFrame, load_id: int) -> None:
-        payments = with_event_date(empty_text_as_null(good_lines(parsed)))
+        payments = empty_text_as_null(good_lines(parsed))
         taken = id_ranges.read().agg(F.zeroifnull(F.sum("ids"))).first()[0] if id_ranges.batch_ids() else 0
         files = payments.groupBy("file_id").agg(
             F.min("line_no").alias("first_line"), F.expr("max(line_no) - min(line_no) + 1 AS ids")
@@ -54,13 +61,12 @@ def load_history(lines: DataFrame, folder: str) -> BatchTable:
         ranges = sums_before(files, [], ["file_id"], ["ids"])
         id_ranges.write(ranges.selectExpr("* EXCEPT (ids_before)", f"{taken} + ids_before + 1 AS first_id"), load_id)
 
-        identified = join_files(payments, id_ranges.read_batch(load_id)).selectExpr(
-            *LINE_KEY, "first_id + (line_no - first_line) AS txn_id", "event_date", *PAYMENT_FIELDS
+        identified = join_files(payments, id_ranges.read_batch(load_id)).select(
+            *LINE_KEY, F.expr("first_id + (line_no - first_line) AS txn_id"), *history_columns()
         )
-        history.write(identified, load_id)
+        history.write(identified.withColumn("arrived_at", F.current_timestamp()), load_id)
 
     load_new_files(lines, folder, load)
-    return history
 
 
 def load_strictly(lines: DataFrame, folder: str) -> DataFrame:

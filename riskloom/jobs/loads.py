@@ -4,52 +4,83 @@ import logging
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.operators.csv_lines import bad_lines, lines_of_files, parse_lines
+from riskloom.operators.ordering import sums_before
+from riskloom.session import planned_parallelism
 from riskloom.sources.tables import BatchTable
-from riskloom.workspace import cached
+from riskloom.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
 BAD_LINES = "bad_lines"
 _LEDGER = "loaded_files"
 _DONE = "_done.json"
+_LOAD_BYTES_PER_TASK = 256 * 1024 * 1024
 
 
-def load_new_files(lines: DataFrame, folder: str, load: Callable[[DataFrame, int], None]) -> DataFrame:
+def load_new_files(
+    lines: DataFrame, folder: str, load: Callable[[DataFrame, int], None], load_bytes: int | None = None
+) -> DataFrame:
     """Parse the files that the folder has not seen, quarantine their bad lines, and hand all to ``load``.
 
     A load first notes its files in a ledger and is marked done at the end. One that was cut short is run
     again with the same files and the same number, so ``load`` should write with that number as its batch id.
+    Files are taken in loads of about ``load_bytes``, by default what the cluster can cache, so a crash undoes
+    little. A file that has changed since it was loaded stops the job before anything is written.
     Returns the ``file_id`` of every file that the folder has seen by now.
     """
     ledger = BatchTable(lines.sparkSession, f"{folder}/{_LEDGER}")
     quarantine = BatchTable(lines.sparkSession, f"{folder}/{BAD_LINES}")
-    for load_id, its_lines in _pending_loads(lines, ledger):
+    load_bytes = load_bytes or _LOAD_BYTES_PER_TASK * planned_parallelism(lines.sparkSession)
+    for load_id, its_lines in _pending_loads(lines, ledger, load_bytes):
         with cached(parse_lines(its_lines)) as parsed:
             quarantine.write(bad_lines(parsed), load_id)
             load(parsed, load_id)
         (ledger.folder(load_id) / _DONE).write_json(True)
         log.info("Load %d into %s is done.", load_id, folder)
-    return ledger.read()
-
-
-def _pending_loads(lines: DataFrame, ledger: BatchTable) -> Iterator[tuple[int, DataFrame]]:
-    """The number and lines of the load that was cut short, if any, then those of a load of all new files."""
-    files = lines.select("file_id").distinct()
-    load_id = ledger.next_batch_id()
-    if load_id == 0:
-        ledger.write(files, load_id)
-        yield load_id, lines
-        return
-
-    if not (ledger.folder(load_id - 1) / _DONE).exists():
-        planned = ledger.read_batch(load_id - 1)
-        if not planned.join(files, "file_id", "left_anti").isEmpty():
-            raise ValueError(f"The last load in {ledger.path} was cut short, and some of its files are missing now.")
-        yield load_id - 1, lines_of_files(lines, planned)
-
-    new_files = files.join(ledger.read(), "file_id", "left_anti")
-    if not new_files.isEmpty():
-        ledger.write(new_files, load_id)
-        yield load_id, lines_of_files(lines, ledger.read_batch(load_id))
+    return ledger.read().select("file_id")
+
+
+class ChangedFileError(ValueError):
+    """A file no longer has the lines that were loaded under its id."""
+
+
+def _new_files(files: DataFrame, ledger: BatchTable) -> DataFrame:
+    compared = files.join(ledger.read().selectExpr("file_id", "fingerprint AS loaded"), "file_id", "left")
+    if changed := compared.where("fingerprint != loaded").first():
+        raise ChangedFileError(
+            f"The file with id {changed.file_id} has changed since it was noted in {ledger.path}. Loading it again "
+            "would double its payments. Restore it, and deliver new lines under a new name."
+        )
+    return compared.where("loaded IS NULL").drop("loaded")
+
+
+def _pending_loads(lines: DataFrame, ledger: BatchTable, load_bytes: int) -> Iterator[tuple[int, DataFrame]]:
+    """The number and lines of the load that was cut short, if any, then those of the loads of new files."""
+    described = lines.groupBy("file_id").agg(
+        F.sum(F.octet_length("line_text") + 1).alias("bytes"),
+        F.bit_xor(F.xxhash64("line_no", "line_text")).alias("fingerprint"),
+    )
+    files, first_id = materialize(described, "files"), ledger.next_batch_id()
+    if first_id > 0:
+        new_files = _new_files(files, ledger)
+        if not (ledger.folder(first_id - 1) / _DONE).exists():
+            planned = ledger.read_batch(first_id - 1)
+            if not planned.join(files, "file_id", "left_anti").isEmpty():
+                raise ValueError(f"The last load in {ledger.path} was cut short, and some of its files are missing.")
+            yield first_id - 1, lines_of_files(lines, planned)
+        files = materialize(new_files, "new-files")
+
+    new_bytes = files.agg(F.zeroifnull(F.sum("bytes"))).first()[0]
+    if first_id == 0 and new_bytes <= load_bytes:
+        ledger.write(files, first_id)
+        yield first_id, lines
+    elif new_bytes:
+        grouped = sums_before(files, [], ["file_id"], ["bytes"]).groupBy(F.expr(f"bytes_before DIV {load_bytes}"))
+        ranges = grouped.agg(F.min("file_id"), F.max("file_id")).collect()
+        for load_id, (_, *bounds) in enumerate(sorted(ranges), start=first_id):
+            in_range = F.col("file_id").between(*bounds)
+            ledger.write(files.where(in_range), load_id)
+            yield load_id, lines_of_files(lines.where(in_range), ledger.read_batch(load_id))

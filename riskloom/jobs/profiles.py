@@ -17,9 +17,9 @@ def profile_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def store_profiles(history: DataFrame, folder: str) -> KeyedTable:
-    """Profile the history into a folder, unless that has been done."""
+    """Profile the history into a folder, unless that has been done. Sorting lets small lookups skip most of it."""
     table = profile_table(history.sparkSession, folder)
-    table.write(account_totals(history), _HISTORY_BATCH)
+    table.write(account_totals(history).sortWithinPartitions(*ACCOUNT_KEY), _HISTORY_BATCH)
     return table
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 
 from riskloom.functions.numbers import all_finite
+from riskloom.jobs.behaviour import looks_back, with_behaviour
 from riskloom.jobs.ingest import publish_exports
 from riskloom.models.bundle import ModelBundle
 from riskloom.operators.accounts import attach_profiles, profiles_from_totals
 from riskloom.operators.cleaning import with_first_fault
-from riskloom.operators.messages import Subscription
 from riskloom.operators.reports import alerts_by_step, as_predictions
 from riskloom.schema import HISTORY_KEY
 from riskloom.sources.tables import KeyedTable
@@ -22,7 +22,8 @@ def score_history(history: DataFrame, bundle: ModelBundle, folder: str) -> DataF
     rejects = KeyedTable(history.sparkSession, f"{folder}/{REJECTS}", HISTORY_KEY)
     rejects.upsert(checked.where("reason IS NOT NULL").select(*HISTORY_KEY, "reason", "bad_field"))
 
-    payments = history.where(all_finite(*bundle.model.required_fields))
+    payments = with_behaviour(history) if looks_back(bundle.model) else history
+    payments = payments.where(all_finite(*bundle.model.required_fields))
     if bundle.account_totals is not None:
         payments = attach_profiles(payments, profiles_from_totals(bundle.account_totals), HISTORY_KEY)
     return bundle.model.transform(payments)
@@ -48,5 +49,5 @@ def exports_to_alert_report(
 
     job = StreamJob(spark, f"{folder}/scorer")
     routes = table_routes(job, [PREDICTIONS, ALERTS, REJECTS])
-    run_scorer(topic.stream(), bundle, job, routes, Subscription(topic.name))
+    run_scorer(topic.stream(), bundle, job, routes, topic.name)
     return alerts_by_step(output_table(job, PREDICTIONS).read(), output_table(job, ALERTS).read())

@@ -3,44 +3,28 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import DAY_SECONDS, HOUR_SECONDS, hour_of_day
 from riskloom.functions.labels import is_fraud, is_legitimate
 from riskloom.jobs.loads import BAD_LINES
-from riskloom.models.bundle import ModelBundle
+from riskloom.models.bundle import store_account_totals
 from riskloom.models.fitting import fit_logistic
 from riskloom.models.logistic import SERVING, LogisticModel
 from riskloom.operators.accounts import account_totals, attach_profiles, profiles_from_totals, with_account_features
 from riskloom.operators.cleaning import labelled_scorable, trainable
 from riskloom.operators.csv_lines import bad_lines, empty_text_as_null, good_lines, parse_lines
-from riskloom.operators.encoding import FeatureSet, Vocabulary
+from riskloom.operators.encoding import FeatureSet, LevelTable, Vocabulary
 from riskloom.operators.evaluation import confusion
+from riskloom.operators.frames import small_table
 from riskloom.operators.sampling import SAMPLE_SEED, balance_labels, require_both_labels, sample_fraction, with_split
-from riskloom.operators.timeline import trailing_features
-from riskloom.schema import (
-    FRAUD,
-    FULL_FEATURES,
-    HISTORY_KEY,
-    LABEL,
-    LEGITIMATE,
-    LINE_KEY,
-    MONEY_FIELDS,
-    SENDER,
-    SERVING_FEATURES,
-)
+from riskloom.schema import FRAUD, FULL_FEATURES, HISTORY_KEY, LABEL, LEGITIMATE, LINE_KEY
 from riskloom.sources.files import StoragePath
 from riskloom.workspace import cached, materialize, store
 
 log = logging.getLogger(__name__)
 
-BEHAVIOUR_SPANS = {"1h": HOUR_SECONDS, "24h": DAY_SECONDS}
-BEHAVIOUR_COUNTS = tuple(f"{SENDER.freq}_{span}" for span in BEHAVIOUR_SPANS)
-BEHAVIOUR = FeatureSet((*SERVING_FEATURES, *BEHAVIOUR_COUNTS), Vocabulary("hour_of_day", tuple(range(24))))
-
 
 @dataclass(frozen=True)
 class StageSummary:
@@ -67,14 +51,13 @@ def full_features(payments: DataFrame) -> FeatureSet:
 
 
 def store_feature_table(history: DataFrame, path: str) -> DataFrame:
-    """Write the model-ready table of the trainable payments, with its feature names in ``_features.json``."""
-    features = full_features(history)
-    rows = with_account_features(trainable(history), history, HISTORY_KEY).select(
-        *HISTORY_KEY, *features.numeric, features.category.flags().alias("type_flags"), LABEL
-    )
-    stored = store(rows, path)
-    (StoragePath(history.sparkSession, path) / "_features.json").write_json(features.names)
-    return stored
+    """Write the model-ready ``rows`` of the trainable payments, and their ``feature_names`` by position."""
+    types = LevelTable.learn(history, f"{path}/types")
+    numeric = small_table(history.sparkSession, enumerate(FULL_FEATURES), "position int, name string")
+    indicators = types.levels.selectExpr(f"type_index + {len(FULL_FEATURES)}", "'type_' || type")
+    numeric.coalesce(1).union(indicators).write.parquet(f"{path}/feature_names")
+    rows = types.encode(with_account_features(trainable(history), history, HISTORY_KEY), HISTORY_KEY)
+    return store(rows.select(*HISTORY_KEY, *FULL_FEATURES, "type_flags", LABEL), f"{path}/rows")
 
 
 def balanced_split(history: DataFrame, seed: int = SAMPLE_SEED) -> DataFrame:
@@ -90,48 +73,50 @@ def train_serving_model(history: DataFrame, path: str, seed: int = SAMPLE_SEED)
     return model
 
 
-def _balanced_with_profiles(payments: DataFrame, row_id: Sequence[str], seed: int) -> tuple[DataFrame, DataFrame]:
-    """Balancing comes before the joins, so that only the few rows that are kept pass through them."""
-    balanced = materialize(balance_labels(trainable(payments), row_id, seed), "balanced")
-    totals = materialize(account_totals(payments), "account-totals")
-    return attach_profiles(balanced, profiles_from_totals(totals), row_id), totals
+def _with_stored_profiles(payments: DataFrame, population: DataFrame, row_id: Sequence[str], path: str) -> DataFrame:
+    """Store the profiles of a population in a model's folder, and attach them to some payments."""
+    totals = store_account_totals(account_totals(population), path)
+    return attach_profiles(payments, profiles_from_totals(totals), row_id)
 
 
 def train_full_model(history: DataFrame, path: str, seed: int = SAMPLE_SEED) -> LogisticModel:
-    """Fit the full-feature model on a balanced sample and save it with the profiles of the whole history."""
-    balanced, totals = _balanced_with_profiles(history, HISTORY_KEY, seed)
-    model = fit_logistic(balanced, full_features(history))
-    ModelBundle(model, totals).save(history.sparkSession, path)
+    """Fit the full-feature model on a balanced sample and save it with the profiles of the whole history.
+
+    Balancing comes before the joins, so that only the few rows that are kept pass through them.
+    """
+    balanced = materialize(balance_labels(trainable(history), HISTORY_KEY, seed), "balanced")
+    model = fit_logistic(_with_stored_profiles(balanced, history, HISTORY_KEY, path), full_features(history))
+    model.save(history.sparkSession, path)
     return model
 
 
 def train_weighted_model(history: DataFrame, path: str) -> LogisticModel:
     """Fit and save the full-feature model on every trainable payment, with both labels weighing the same."""
     payments = trainable(history)
-    totals = materialize(account_totals(history), "account-totals")
-    enriched = attach_profiles(payments, profiles_from_totals(totals), HISTORY_KEY)
+    enriched = _with_stored_profiles(payments, history, HISTORY_KEY, path)
     model = fit_logistic(enriched, full_features(payments), balanced=True)
-    ModelBundle(model, totals).save(history.sparkSession, path)
+    model.save(history.sparkSession, path)
     return model
 
 
 def train_from_exports(lines: DataFrame, path: str, fraction: float = 1.0, seed: int = SAMPLE_SEED) -> TrainingRun:
     """Go from CSV lines to a full-feature model at a new path, evaluated on a held-out fifth.
 
-    Beside the model go its account profiles, the bad lines, and the summary as ``training.json``. A
-    ``fraction`` below 1 trains on a sample of the good lines, for a quick look.
+    Beside the model go its account profiles, the bad lines, and the summary as ``training.json``. A ``fraction``
+    below 1 fits on a sample of the labelled lines, for a quick look. Profiles and types still come from all.
     """
     spark = lines.sparkSession
     StoragePath(spark, path).require_free()
     with cached(parse_lines(lines)) as parsed:
-        payments = sample_fraction(empty_text_as_null(good_lines(parsed)), fraction, LINE_KEY, seed)
+        payments = empty_text_as_null(good_lines(parsed))
         given = StageSummary(*payments.agg(F.count("*"), F.count_if(is_fraud()), F.count_if(is_legitimate())).first())
         require_both_labels({FRAUD: given.frauds, LEGITIMATE: given.legitimate})
-        store(bad_lines(parsed), f"{path}/{BAD_LINES}")
+        bad_lines(parsed).write.parquet(f"{path}/{BAD_LINES}")
         features = full_features(payments)
-        balanced, totals = _balanced_with_profiles(payments, LINE_KEY, seed)
+        balanced = balance_labels(sample_fraction(trainable(payments), fraction, LINE_KEY, seed), LINE_KEY, seed)
+        balanced = materialize(_with_stored_profiles(balanced, payments, LINE_KEY, path), "training-set")
 
-    split = with_split(materialize(balanced, "training-set"), LINE_KEY)
+    split = with_split(balanced, LINE_KEY)
     model = fit_logistic(split.where("split = 'train'"), features)
     scored = model.transform(split)
     summary = {"input": given, **_summarize_splits(scored)}
@@ -139,7 +124,7 @@ def train_from_exports(lines: DataFrame, path: str, fraction: float = 1.0, seed:
         log.info("%s: %s", stage, figures)
 
     (StoragePath(spark, path) / "training.json").write_json({stage: asdict(each) for stage, each in summary.items()})
-    ModelBundle(model, totals).save(spark, path)
+    model.save(spark, path)
     return TrainingRun(model, scored, summary)
 
 
@@ -150,17 +135,3 @@ def _summarize_splits(scored: DataFrame) -> dict[str, StageSummary]:
         stage: StageSummary(each.tp + each.fn + each.fp + each.tn, each.tp + each.fn, each.fp + each.tn, each.accuracy)
         for stage, each in sorted(results.items())
     }
-
-
-def train_and_score_behaviour(history: DataFrame, train_until: datetime) -> DataFrame:
-    """Fit a model with time of day and recent sender activity on earlier payments, and score the later ones."""
-    activity = trailing_features(history, HISTORY_KEY, BEHAVIOUR_SPANS, roles=[SENDER])
-    rows = (
-        labelled_scorable(history)
-        .where("event_time IS NOT NULL")
-        .select(*HISTORY_KEY, *MONEY_FIELDS, LABEL, "event_time", hour_of_day("event_time").alias("hour_of_day"))
-        .join(activity.select(*HISTORY_KEY, *BEHAVIOUR_COUNTS), list(HISTORY_KEY))
-    )
-    rows = materialize(rows, "behaviour-features")
-    earlier = F.col("event_time") < F.lit(train_until)
-    return fit_logistic(rows.where(earlier), BEHAVIOUR, balanced=True).transform(rows.where(~earlier))

@@ -6,7 +6,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.models.logistic import LogisticModel
+from riskloom.operators.accounts import ACCOUNT_KEY
 from riskloom.schema import ACCOUNT_FEATURES
+from riskloom.workspace import store
 
 
 @dataclass(frozen=True)
@@ -25,11 +27,13 @@ class ModelBundle:
         model = LogisticModel.load(spark, path)
         return cls(model, spark.read.parquet(f"{path}/profiles") if _uses_profiles(model) else None)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Save to a new path. The weights go last, so a bundle that was cut short cannot be loaded."""
-        if self.account_totals is not None:
-            self.account_totals.sortWithinPartitions("role").write.parquet(f"{path}/profiles")
-        self.model.save(spark, path)
+
+def store_account_totals(totals: DataFrame, path: str) -> DataFrame:
+    """Begin a bundle with its profiles, and return them as stored. Saving a model at the same path completes it.
+
+    They are sorted, so that looking up a few accounts skips most of them.
+    """
+    return store(totals.sortWithinPartitions(*ACCOUNT_KEY), f"{path}/profiles")
 
 
 def _uses_profiles(model: LogisticModel) -> bool:

@@ -1,6 +1,6 @@
 """Experiments that decide which model to deploy. Models only ever see their own training rows."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import STEPS_PER_WEEK
 from riskloom.models.fitting import Objective, fit_logistic, fit_many
-from riskloom.models.logistic import SERVING, LogisticModel, score_with_each, with_verdict
+from riskloom.models.logistic import SERVING, LogisticModel, score_with_each, weighted_sum_sql, with_verdict
+from riskloom.models.registry import WEIGHTS
 from riskloom.operators.encoding import FeatureSet
 from riskloom.operators.evaluation import accuracy_by_split, confusion, log_loss
 from riskloom.operators.features import with_balance_changes
@@ -23,7 +24,6 @@ from riskloom.schema import FRAUD, LABEL, LEGITIMATE
 
 PENALTIES = (1, 100, 10_000, 1_000_000)
 FOLDS = 3
-MAX_BACKTEST_WEEKS = 5_000
 
 
 def compare_feature_sets(split: DataFrame, feature_sets: Mapping[str, FeatureSet]) -> DataFrame:
@@ -131,27 +131,24 @@ def backtest_by_week(payments: DataFrame) -> DataFrame:
     """
     weekly = payments.where("step >= 1").selectExpr("*", f"int((step - 1) div {STEPS_PER_WEEK} + 1) AS week_no")
     sizes = defaultdict(dict)
-    counts = weekly.groupBy("week_no", LABEL).count()
-    for week, label, size in collect_bounded(counts, 2 * MAX_BACKTEST_WEEKS, "pairs of week and label"):
+    for week, label, size in weekly.groupBy("week_no", LABEL).count().collect():
         sizes[week][label] = size
 
-    pasts = {week: tuple(earlier for earlier in sizes if earlier < week) for week in sizes}
-    pasts = {
-        week: past
-        for week, past in pasts.items()
-        if {label for earlier in past for label in sizes[earlier]} == {FRAUD, LEGITIMATE}
-    }
-    objectives = [Objective(SERVING, balanced=True, groups=past) for past in pasts.values()]
+    train_rows, so_far = {}, Counter()
+    for week in sorted(sizes):
+        if so_far[FRAUD] and so_far[LEGITIMATE]:
+            train_rows[week] = so_far.total()
+        so_far.update(sizes[week])
+    objectives = [Objective(SERVING, balanced=True, groups=range(1, week)) for week in train_rows]
+    models = fit_many(weekly, objectives, group="week_no")
     weights = small_table(
         payments.sparkSession,
-        (
-            (week, sum(sum(sizes[earlier].values()) for earlier in past), model.intercept, *model.weights)
-            for (week, past), model in zip(pasts.items(), fit_many(weekly, objectives, group="week_no"))
-        ),
+        ((*week, model.intercept, *model.weights) for week, model in zip(train_rows.items(), models)),
         "week_no int, train_rows bigint, intercept double, w_amount double, w_orig double, w_dest double",
     )
 
-    margin = "intercept + w_amount * amount + w_orig * balance_change_orig + w_dest * balance_change_dest"
+    largest_weight = max((abs(weight) for model in models for weight in model.weights), default=0)
+    margin = f"intercept + {weighted_sum_sql(SERVING.numeric, WEIGHTS, largest_weight)}"
     scored = with_balance_changes(weekly).join(F.broadcast(weights), "week_no").withColumn("margin", F.expr(margin))
     return confusion(with_verdict(scored), weights.columns).selectExpr(
         "week_no",

@@ -2,10 +2,11 @@
 
 Balances before and after a payment are nearly collinear and amounts have a long tail. On such features Spark
 ML's L-BFGS needs hundreds of passes over the data, where Newton's method needs about a dozen. Each pass here
-is one distributed sum of loss, gradient and Hessian, and it serves any number of models at once: all folds
+is one distributed sum of loss, gradient and Hessian, and it serves hundreds of models at once: all folds
 and penalties of a cross-validation, or all weeks of a backtest, share the same scans.
 """
 
+import itertools
 import logging
 import math
 from collections import Counter
@@ -41,6 +42,7 @@ _REQUIRED_GAIN = 1e-4
 _MAX_IDLE_STEPS = 20
 _ROWS_PER_TASK = 100_000
 _RESULTS_PER_MERGE = 128
+_MODELS_PER_PASS = 256
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class Objective:
     features: FeatureSet
     penalty: float = 1.0
     balanced: bool = False
-    groups: tuple[int, ...] | None = None
+    groups: tuple[int, ...] | range | None = None
 
 
 def fit_logistic(
@@ -75,12 +77,14 @@ def fit_many(
     try:
         counts = blocks.map(count_labels).fold(Counter(), Counter.__add__)
         searches = [_start(objective, inputs, counts) for objective in objectives]
-        _minimise(blocks.coalesce(math.ceil(counts.total() / _ROWS_PER_TASK)), searches, max_iterations)
+        merged = blocks.coalesce(math.ceil(counts.total() / _ROWS_PER_TASK))
+        for together in itertools.batched(searches, _MODELS_PER_PASS):
+            _minimise(merged, together, max_iterations)
     finally:
         blocks.unpersist()
     return [
-        LogisticModel(objective.features, float(search.best[0]), tuple(search.best[1:].tolist()))
-        for objective, search in zip(objectives, searches)
+        LogisticModel(each.features, float(search.best[0]), tuple(search.best[1:].tolist()), converged=search.converged)
+        for each, search in zip(objectives, searches)
     ]
 
 
@@ -102,7 +106,7 @@ class _NewtonSearch:
     def __init__(self, design: Design, penalty: float, start: np.ndarray):
         self.design = design
         self.trial = self.best = start
-        self.converged = False
+        self.finished = self.converged = False
         self._ridge = np.append(0.0, np.full(len(start) - 1, penalty))
         self._best_loss = math.inf
         self._promised = 0.0
@@ -114,7 +118,7 @@ class _NewtonSearch:
         loss = found.loss + shrinkage @ self.trial / 2
         is_better = loss <= self._best_loss * (1 + _LOSS_NOISE) - _REQUIRED_GAIN * self._promised
         if self._is_last_step:
-            self.best, self.converged = self.trial if is_better else self.best, True
+            self.best, self.finished = self.trial if is_better else self.best, True
         elif is_better:
             self._step_on(found, loss, found.gradient + shrinkage)
         else:
@@ -123,7 +127,7 @@ class _NewtonSearch:
     def _step_on(self, found: Derivatives, loss: float, gradient: np.ndarray) -> None:
         if not np.isfinite(found.hessian).all():
             raise ValueError("The features are too large to fit a model to.")
-        step = _solve(found.hessian + np.diag(self._ridge), -gradient)
+        step = _solve(found.hessian, self._ridge, -gradient)
         self._idle_steps += loss >= self._best_loss
         self.best, self._best_loss, self._promised = self.trial, loss, -gradient @ step
         self.trial = self.best + step
@@ -131,7 +135,8 @@ class _NewtonSearch:
         # A huge amount can fool either test alone: it inflates the curvature, or the scale of the gradient.
         little_to_gain = self._promised <= _LOSS_TOLERANCE * loss
         gradient_cancels = np.all(np.abs(gradient) <= _GRADIENT_TOLERANCE * (found.gradient_scale + 1e-6))
-        self._is_last_step = (little_to_gain and gradient_cancels) or self._idle_steps > _MAX_IDLE_STEPS
+        self.converged = bool(little_to_gain and gradient_cancels)
+        self._is_last_step = self.converged or self._idle_steps > _MAX_IDLE_STEPS
 
     def _shorten_step(self, loss: float) -> None:
         """Fall back to the minimum of the parabola through what is known, but to a tenth at most."""
@@ -141,10 +146,18 @@ class _NewtonSearch:
         self._promised *= share
 
 
-def _solve(hessian: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Solve with the diagonal scaled to 1, and raised a hair so that collinear features leave it solvable."""
-    scale = np.sqrt(np.maximum(np.diag(hessian), np.finfo(float).tiny))
-    return np.linalg.solve(hessian / np.outer(scale, scale) + 1e-14 * np.eye(len(scale)), target / scale) / scale
+def _solve(hessian: np.ndarray, ridge: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Eliminate the levels, whose part is diagonal, and solve the small system that is left.
+
+    Its diagonal is scaled to 1, and raised a hair so that collinear features leave it solvable.
+    """
+    dense, tiny = len(hessian), np.finfo(float).tiny
+    corner, mixed = hessian[:, :dense] + np.diag(ridge[:dense]), hessian[:, dense:]
+    levels = np.maximum(mixed[0] + ridge[dense:], tiny)
+    scale = np.sqrt(np.maximum(np.diag(corner), tiny))
+    reduced = (corner - (mixed / levels) @ mixed.T) / np.outer(scale, scale) + 1e-14 * np.eye(dense)
+    step = np.linalg.solve(reduced, (target[:dense] - mixed @ (target[dense:] / levels)) / scale) / scale
+    return np.append(step, (target[dense:] - step @ mixed) / levels)
 
 
 def _start(objective: Objective, inputs: Sequence[str | Vocabulary], counts: Counter) -> _NewtonSearch:
@@ -169,14 +182,14 @@ def _start(objective: Objective, inputs: Sequence[str | Vocabulary], counts: Cou
 
 
 def _minimise(blocks: RDD, searches: Sequence[_NewtonSearch], max_iterations: int) -> None:
-    for iteration in range(1, max_iterations + 1):
-        pending = [search for search in searches if not search.converged]
+    passes = 0
+    while passes < max_iterations and (pending := [search for search in searches if not search.finished]):
+        passes += 1
         for search, found in zip(pending, _sum_derivatives(blocks, pending)):
             search.report(found)
-        if all(search.converged for search in pending):
-            log.info("Fitted %d model(s) in %d passes.", len(searches), iteration)
-            return
-    log.warning("Not every model has converged after %d passes; keeping the best weights found.", max_iterations)
+    log.info("Fitted %d model(s) in %d passes.", len(searches), passes)
+    if unverified := sum(not search.converged for search in searches):
+        log.warning("%d model(s) did not converge. They keep the best weights found and are marked so.", unverified)
 
 
 def _sum_derivatives(blocks: RDD, searches: Sequence[_NewtonSearch]) -> list[Derivatives]:

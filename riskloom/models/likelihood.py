@@ -20,7 +20,7 @@ class Design(NamedTuple):
     category_line: int | None
     levels: int
     label_weights: tuple[float, float]
-    groups: tuple[int, ...] | None
+    groups: tuple[int, ...] | range | None
 
 
 class Derivatives(NamedTuple):
@@ -29,6 +29,8 @@ class Derivatives(NamedTuple):
     loss: float
     gradient: np.ndarray
     hessian: np.ndarray
+    """The rows of the intercept and the numeric features. Among the levels it is diagonal, and equal to the
+    intercept's row there."""
     gradient_scale: np.ndarray
     """The gradient with every row's part taken as positive: what it would be if nothing cancelled."""
 
@@ -48,7 +50,9 @@ def count_labels(block: np.ndarray) -> Counter:
 
 def differentiate(block: np.ndarray, design: Design, coefficients: np.ndarray) -> Derivatives:
     """Indicators are never spelled out: their sums are taken per level, which is all that they select."""
-    if design.groups is not None:
+    if isinstance(design.groups, range):
+        block = block[:, (design.groups.start <= block[GROUP_LINE]) & (block[GROUP_LINE] < design.groups.stop)]
+    elif design.groups is not None:
         block = block[:, np.isin(block[GROUP_LINE], design.groups)]
     is_fraud = block[LABEL_LINE] == 1
     inputs = np.vstack([np.ones(block.shape[1]), block[list(design.numeric_lines)]])
@@ -72,7 +76,7 @@ def differentiate(block: np.ndarray, design: Design, coefficients: np.ndarray) -
     return Derivatives(
         loss=float(weight @ losses),
         gradient=np.append(inputs @ residual, per_level(residual)),
-        hessian=np.block([[curved @ inputs.T, mixed], [mixed.T, np.diag(mixed[0])]]),
+        hessian=np.hstack([curved @ inputs.T, mixed]),
         gradient_scale=np.append(np.abs(inputs) @ pull, per_level(pull)),
     )
 

@@ -1,34 +1,61 @@
 """The logistic fraud model. Scoring is plain column arithmetic, the same for batches and streams."""
 
-from collections.abc import Hashable, Mapping
+import math
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Self
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.constants import constant_array
-from riskloom.functions.numbers import all_finite
+from riskloom.functions.constants import constant_array, constant_array_sql
+from riskloom.functions.numbers import finite_sql
 from riskloom.operators.encoding import FeatureSet
 from riskloom.operators.features import with_balance_changes
 from riskloom.operators.frames import small_table
-from riskloom.schema import MONEY_FIELDS, OWN_FEATURES, SERVING_FEATURES
+from riskloom.schema import BALANCE_CHANGES, MONEY_FIELDS, OWN_FEATURES, SERVING_FEATURES
 from riskloom.sources.files import StoragePath
 
 SERVING = FeatureSet(SERVING_FEATURES)
+SPARK_ML_FOLDER = "spark_ml"
 
 _MODEL_FILE = "model.json"
+_VERDICT = {"probability": "1 / (1 + exp(-margin))", "prediction": "double(margin > 0)"}
+
+
+def weighted_sum_sql(features: Sequence[str], weights: Sequence[str], largest_weight: float) -> str:
+    """SQL for the sum of weight times feature. It may be infinite, but for finite money it is never NaN.
+
+    Where a balance change or a product overflows, the sum is taken again from inputs scaled down so far that
+    none can.
+    """
+    scale = f"{math.ldexp(1, -8 - max(0, math.frexp(largest_weight)[1]))!r}D"
+
+    def scaled(name: str) -> str:
+        return f"({' - '.join(f'`{part}` * {scale}' for part in BALANCE_CHANGES.get(name, [name]))})"
+
+    def total(value: Callable[[str], str]) -> str:
+        return f"({' + '.join(['0D', *(f'{weight} * {value(name)}' for name, weight in zip(features, weights))])})"
+
+    plain = total("`{}`".format)
+    return f"if(abs({plain}) < double('Infinity'), {plain}, {total(scaled)} / {scale})"
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Log odds of fraud as an intercept plus one weight per feature, in the order of ``features.names``."""
+    """Log odds of fraud as an intercept plus one weight per feature, in the order of ``features.names``.
+
+    ``converged`` tells whether the fit verified its minimum. It is None for a model that was made elsewhere.
+    """
 
     features: FeatureSet
     intercept: float
     weights: tuple[float, ...]
     model_id: int | None = None
+    converged: bool | None = None
 
     def __post_init__(self) -> None:
         if len(self.weights) != len(self.features.names):
@@ -41,7 +68,7 @@ class LogisticModel:
         if (folder / _MODEL_FILE).exists():
             stored = (folder / _MODEL_FILE).read_json()
             features = FeatureSet.from_dict(stored["features"])
-            return cls(features, stored["intercept"], tuple(stored["weights"]), stored["model_id"])
+            return cls(**stored | {"features": features, "weights": tuple(stored["weights"])})
         if (folder / "metadata").exists():
             fitted = LogisticRegressionModel.load(path)
             return cls(SERVING, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
@@ -61,19 +88,27 @@ class LogisticModel:
         named = zip(("intercept", *self.features.names), (self.intercept, *self.weights))
         return small_table(spark, named, "term string, weight double")
 
-    def _products_sql(self) -> list[str]:
-        return [f"{weight!r}D * `{name}`" for name, weight in zip(self.features.numeric, self.weights)]
+    def _margin_sql(self) -> str:
+        numeric = self.features.numeric
+        weights, level_weights = self.weights[: len(numeric)], self.weights[len(numeric) :]
+        products = weighted_sum_sql(numeric, [f"{each!r}D" for each in weights], max(map(abs, weights), default=0))
+        margin = f"{self.intercept!r}D + {products}"
+        if not level_weights:
+            return margin
+        of_level = f"get({constant_array_sql(map(float, level_weights))}, {self.features.category.index_sql()})"
+        return f"{margin} + zeroifnull({of_level})"
+
+    def _margin_if_scorable_sql(self) -> str:
+        return f"CASE WHEN {' AND '.join(map(finite_sql, self.required_fields))} THEN {self._margin_sql()} END"
 
     def margin(self) -> Column:
-        """The log odds of a row that has all the feature columns. An unseen category level adds nothing."""
-        margin = F.expr(" + ".join([f"{self.intercept!r}D", *self._products_sql()]))
-        if level_weights := self.weights[len(self.features.numeric) :]:
-            margin += F.zeroifnull(F.get(constant_array(map(float, level_weights)), self.features.category.index()))
-        return margin
+        """The log odds of a payment that has all the feature columns. An unseen category level adds nothing."""
+        return F.expr(self._margin_sql())
 
     def top_feature(self) -> Column:
         """The numeric feature that adds most to the margin, the earlier one on a tie."""
-        products = f"array({', '.join(self._products_sql())})"
+        terms = (f"{weight!r}D * `{name}`" for name, weight in zip(self.features.numeric, self.weights))
+        products = f"array({', '.join(terms)})"
         position = F.expr(f"int(array_position({products}, array_max({products}))) - 1")
         return F.get(constant_array(self.features.numeric), position)
 
@@ -82,20 +117,26 @@ class LogisticModel:
 
         A payment that cannot be scored gets null scores. It is never passed as legitimate.
         """
-        margins = with_balance_changes(payments).withColumns(
-            {
-                "model_id": F.lit(self.model_id).cast("bigint"),
-                "margin": F.when(all_finite(*self.required_fields), self.margin()),
-            }
-        )
-        return with_verdict(margins)
+        added = {"model_id": F.lit(self.model_id).cast("bigint"), "margin": F.expr(self._margin_if_scorable_sql())}
+        return with_verdict(with_balance_changes(payments).withColumns(added))
+
+    def as_pipeline(self) -> PipelineModel:
+        """The model as a Spark ML pipeline of one SQL stage, which loads and scores without this library."""
+        changes = ", ".join(f"{new} - {old} AS {name}" for name, (new, old) in BALANCE_CHANGES.items())
+        margins = f"SELECT *, {self._margin_if_scorable_sql()} AS margin FROM (SELECT *, {changes} FROM __THIS__)"
+        verdict = ", ".join(f"{sql} AS {name}" for name, sql in _VERDICT.items())
+        return PipelineModel([SQLTransformer(statement=f"SELECT *, {verdict} FROM ({margins})")])
+
+    def export(self, spark: SparkSession, path: str) -> None:
+        """Save ``as_pipeline`` as ``spark_ml`` in a folder, whole or not at all. Fails if it is there already."""
+        folder = StoragePath(spark, path)
+        self.as_pipeline().save(str(attempt := folder.attempt()))
+        attempt.move_to(folder / SPARK_ML_FOLDER)
 
 
 def with_verdict(margins: DataFrame) -> DataFrame:
     """Add the ``probability`` of fraud and the 0/1 ``prediction`` that follow from ``margin``."""
-    return margins.withColumns(
-        {"probability": F.expr("1 / (1 + exp(-margin))"), "prediction": F.expr("double(margin > 0)")}
-    )
+    return margins.withColumns({name: F.expr(sql) for name, sql in _VERDICT.items()})
 
 
 def score_with_each(payments: DataFrame, margins: Mapping[Hashable, Column], name: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """The registry of deployed models: which one is current, and which was in force when."""
 
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.models.logistic import SERVING, LogisticModel
-from riskloom.operators.frames import collect_bounded
+from riskloom.functions.constants import constant_array
+from riskloom.models.logistic import SERVING, LogisticModel, weighted_sum_sql, with_verdict
+from riskloom.operators.features import with_balance_changes
 
-MAX_MODELS = 10_000
+WEIGHTS = ("w_amount", "w_orig", "w_dest")
 
 BEGINNING_OF_TIME = -(2**63)
 END_OF_TIME = 2**63 - 1
@@ -27,21 +27,33 @@ def _model(entry: Row) -> LogisticModel:
     return LogisticModel(SERVING, entry.intercept, (entry.w_amount, entry.w_orig, entry.w_dest), entry.model_id)
 
 
-def _entries(registry: DataFrame) -> list[Row]:
-    entries = collect_bounded(registry.withColumn("deployed_at", F.unix_micros("deployed_at")), MAX_MODELS, "models")
+def _require_some(entries: list[Row]) -> list[Row]:
     if not entries:
         raise ValueError("The model registry is empty.")
-    return sorted(entries, key=lambda entry: entry.model_id)
+    return entries
 
 
-def all_models(registry: DataFrame) -> list[LogisticModel]:
-    """Every registered model, by ascending id."""
-    return [_model(entry) for entry in _entries(registry)]
+def first_model(registry: DataFrame) -> LogisticModel:
+    """The model with the smallest id."""
+    return _model(*_require_some(registry.orderBy("model_id").take(1)))
 
 
 def current_model(registry: DataFrame) -> LogisticModel:
     """The model with the greatest id."""
-    return all_models(registry)[-1]
+    return _model(*_require_some(registry.orderBy(F.desc("model_id")).take(1)))
+
+
+def score_with_every_model(payments: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each scorable payment once per registered model, with that ``model_id`` and its scores.
+
+    The weights travel as constant arrays of 40 bytes a model, so the generated code is the same for any number.
+    """
+    entries = _require_some(registry.select("model_id", "intercept", *WEIGHTS).collect())
+    arrays = (constant_array(values).alias(name) for name, values in zip(entries[0].asDict(), zip(*entries)))
+    largest_weight = max(abs(entry[name]) for entry in entries for name in WEIGHTS)
+    products = weighted_sum_sql(SERVING.numeric, WEIGHTS, largest_weight)
+    paired = with_balance_changes(payments).select("*", F.inline(F.arrays_zip(*arrays)))
+    return with_verdict(paired.withColumn("margin", F.expr(f"intercept + {products}")).drop("intercept", *WEIGHTS))
 
 
 def terms_in_force(registry: DataFrame) -> list[Term]:
@@ -50,12 +62,10 @@ def terms_in_force(registry: DataFrame) -> list[Term]:
     The greatest id deployed so far is in force, and before any deployment the smallest. Deploying an older
     model after a newer one therefore changes nothing.
     """
-    entries = _entries(registry)
-    takeovers = [(BEGINNING_OF_TIME, entries[0])]
-    by_time = sorted(entries, key=lambda entry: entry.deployed_at)
-    for deployed_at, deployed in groupby(by_time, key=lambda entry: entry.deployed_at):
-        newest = max(deployed, key=lambda entry: entry.model_id)
-        if newest.model_id > takeovers[-1][1].model_id:
-            takeovers.append((deployed_at, newest))
+    takeovers = [(BEGINNING_OF_TIME, first_model(registry))]
+    deployments = registry.withColumn("deployed_at", F.unix_micros("deployed_at"))
+    for entry in deployments.orderBy("deployed_at", F.desc("model_id")).toLocalIterator():
+        if entry.model_id > takeovers[-1][1].model_id:
+            takeovers.append((entry.deployed_at, _model(entry)))
     ends = [start for start, _ in takeovers[1:]] + [END_OF_TIME]
-    return [Term(start, end, _model(entry)) for (start, entry), end in zip(takeovers, ends)]
+    return [Term(start, end, model) for (start, model), end in zip(takeovers, ends)]

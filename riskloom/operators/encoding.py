@@ -1,64 +1,96 @@
 """Turning payments into ordered lists of numbers for a model."""
 
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.constants import constant_array
-from riskloom.operators.frames import collect_bounded
-from riskloom.sources.files import StoragePath
+from riskloom.functions.constants import constant_array_sql
+from riskloom.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup
+from riskloom.operators.ordering import rank_rows
 
-# Every level becomes a model feature. More than this means that the column is no category.
-MAX_LEVELS = 4096
+# So few levels are fetched without being measured first.
+_FEW_LEVELS = 1000
+
+
+def _indicators(index: Column, width: int) -> Column:
+    """One 0/1 indicator per level, as an array.
+
+    Separate columns would not do: Spark takes ``type_DEBIT`` and ``type_debit`` for the same name.
+    """
+    one_set = F.array_insert(F.array_repeat(F.lit(0), width - 1), index + 1, 1)
+    return F.coalesce(one_set, F.array_repeat(F.lit(0), width))
+
+
+@dataclass(frozen=True)
+class LevelTable:
+    """The levels of a category as a stored table of each one's ``<column>_index``. There may be any number."""
+
+    column: str
+    levels: DataFrame
+
+    @classmethod
+    def learn(cls, rows: DataFrame, path: str, column: str = "type") -> Self:
+        """Store every distinct value of a column with its position in code point order, from 0."""
+        ranked = rank_rows(rows.select(column).dropna().distinct(), [], [column], "rank")
+        ranked.selectExpr(column, f"int(rank - 1) AS {column}_index").write.parquet(path)
+        return cls.load(rows.sparkSession, path, column)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, column: str = "type") -> Self:
+        return cls(column, spark.read.schema(f"{column} string, {column}_index int").parquet(path))
+
+    def encode(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+        """Add ``<column>_index`` and ``<column>_flags``: null and all zeros for a null or unseen value."""
+        flags = _indicators(F.col(f"{self.column}_index"), self.levels.count())
+        return lookup(rows, self.levels, [self.column], row_id).withColumn(f"{self.column}_flags", flags)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The levels of a category in a fixed order. Null and unseen values belong to no level."""
+    """The levels for which a model has weights, in a fixed order. Null and unseen values belong to no level."""
 
     column: str
     levels: tuple[str, ...] | tuple[int, ...]
 
     @classmethod
-    def learn(cls, rows: DataFrame, column: str = "type") -> Self:
-        """Every distinct value of a column, in code point order."""
+    def learn(cls, rows: DataFrame, column: str = "type", limit: int = BROADCAST_BYTES) -> Self:
+        """Every distinct value of a column, in code point order.
+
+        A model travels whole to every task, so its levels must measure no more than ``limit`` bytes.
+        """
         values = rows.select(column).dropna().distinct()
-        levels = collect_bounded(values, MAX_LEVELS, f"distinct values of {column}")
+        levels = values.limit(_FEW_LEVELS).collect()
+        if len(levels) == _FEW_LEVELS:
+            if not fits_broadcast(values, limit):
+                raise ValueError(f"The distinct values of {column} take more than the {limit:,} bytes of a model.")
+            levels = values.collect()
         return cls(column, tuple(sorted(level for (level,) in levels)))
 
     @classmethod
     def from_dict(cls, stored: dict) -> Self:
         return cls(stored["column"], tuple(stored["levels"]))
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls.from_dict(StoragePath(spark, path).read_json())
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        StoragePath(spark, path).write_json(asdict(self))
-
     @property
     def names(self) -> tuple[str, ...]:
         """The name of each level's indicator, such as ``type_TRANSFER``."""
         return tuple(f"{self.column}_{level}" for level in self.levels)
 
-    def index(self) -> Column:
-        """The position of the row's level, from 0, or null."""
+    def index_sql(self) -> str:
+        """SQL for the position of the row's level, from 0, or null."""
         if not self.levels:
-            return F.lit(None).cast("int")
-        return (F.nullifzero(F.array_position(constant_array(self.levels), F.col(self.column))) - 1).cast("int")
+            return "int(NULL)"
+        return f"int(nullifzero(array_position({constant_array_sql(self.levels)}, `{self.column}`)) - 1)"
 
-    def flags(self) -> Column:
-        """One 0/1 indicator per level, as an array.
+    def index(self) -> Column:
+        return F.expr(self.index_sql())
 
-        Separate columns would not do: Spark takes ``type_DEBIT`` and ``type_debit`` for the same name.
-        """
-        width = len(self.levels)
-        one_set = F.array_insert(F.array_repeat(F.lit(0), width - 1), self.index() + 1, 1)
-        return F.coalesce(one_set, F.array_repeat(F.lit(0), width))
+    def flags(self) -> Column:
+        """One 0/1 indicator per level, as an array."""
+        return _indicators(self.index(), len(self.levels))
 
 
 @dataclass(frozen=True)

@@ -2,27 +2,24 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.clock import DAY_SECONDS, STEP_ORIGIN, day_of_week, epoch_day, hour_of_day, step_start, utc_date
+from riskloom.schema import BALANCE_CHANGES, PAYMENT_FIELDS
 
 _SATURDAY = 6
 
 
 def with_balance_changes(payments: DataFrame) -> DataFrame:
     """Add how much each side's balance moved, new minus old."""
-    return payments.withColumns(
-        {
-            "balance_change_orig": F.expr("newbalanceOrig - oldbalanceOrg"),
-            "balance_change_dest": F.expr("newbalanceDest - oldbalanceDest"),
-        }
-    )
+    return payments.withColumns({name: F.col(new) - F.col(old) for name, (new, old) in BALANCE_CHANGES.items()})
 
 
-def with_event_date(payments: DataFrame, origin: datetime = STEP_ORIGIN) -> DataFrame:
-    """Add the UTC date on which the payment's step falls."""
-    return payments.withColumn("event_date", utc_date(step_start(origin=origin)))
+def history_columns(origin: datetime = STEP_ORIGIN) -> list[Column | str]:
+    """A payment as a history stores it: with the UTC date of its step, and the step's start as ``event_time``."""
+    start = step_start(origin=origin)
+    return [utc_date(start).alias("event_date"), *PAYMENT_FIELDS, start.alias("event_time")]
 
 
 def with_calendar_features(payments: DataFrame, origin: datetime = STEP_ORIGIN) -> DataFrame:

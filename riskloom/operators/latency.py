@@ -1,7 +1,5 @@
 """How far a consumer lags behind its topic."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,20 +11,19 @@ WAIT_PERCENTILES = (50, 95, 99)
 _BUCKET_GROWTH = 1.01
 
 
-def latency_by_partition(messages: DataFrame, stored: DataFrame, not_before: datetime | None = None) -> DataFrame:
+def latency_by_partition(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Per partition: messages scored, rejected and still waiting, the peak backlog, and the waits in seconds.
 
     ``messages`` has each message of the topic once with its ``msg_time``. ``stored`` has those that were dealt
-    with, with ``stored_at`` and whether they were ``rejected``. A message that is older than ``not_before``,
-    as in a replay, waits from then. Percentiles are exact to 1%, the peak backlog to the second.
+    with, with ``stored_at``. Either tells whether a message is ``rejected`` rather than scored. Percentiles are
+    exact to 1%, the peak backlog to the second.
     """
-    reached_at = F.greatest("msg_time", F.lit(not_before).cast("timestamp"))
     timed = messages.join(stored, list(MESSAGE_KEY), "left").select(
         "msg_partition",
-        "rejected",
-        F.unix_seconds(reached_at).alias("reached"),
+        F.expr("rejected AND stored_at IS NOT NULL AS rejected"),
+        F.unix_seconds("msg_time").alias("reached"),
         F.unix_seconds("stored_at").alias("left"),
-        ((F.unix_micros("stored_at") - F.unix_micros(reached_at)) / 1e6).alias("wait"),
+        ((F.unix_micros("stored_at") - F.unix_micros("msg_time")) / 1e6).alias("wait"),
     )
     # Clocks of broker and storage can disagree, so a wait below zero counts as none.
     cohorts = (

@@ -1,30 +1,26 @@
 """Payments as JSON messages, and back."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.cells import double_cell, int_cell
 from riskloom.functions.numbers import all_finite
 from riskloom.operators.cleaning import with_first_fault
 from riskloom.operators.frames import compute_once
-from riskloom.schema import MESSAGE_KEY, MONEY_FIELDS, PAYMENT_FIELDS, PAYMENT_SCHEMA, PAYMENTS_TOPIC
-
-_ENVELOPE_SCHEMA = f"items array<{PAYMENT_SCHEMA.simpleString()}>, unparsed string"
+from riskloom.schema import (
+    MESSAGE_KEY,
+    MONEY_FIELDS,
+    NUMBER_FIELDS,
+    ORIGIN_KEY,
+    PAYMENT_FIELDS,
+    PAYMENT_SCHEMA,
+    PAYMENTS_TOPIC,
+)
+
+_TYPED_FIELDS = PAYMENT_SCHEMA.simpleString()
+_FIELDS_AS_TEXT = f"struct<{', '.join(f'{name}: string' for name in PAYMENT_FIELDS)}>"
 _NOT_A_NUMBER = "NaN|-?Infinity"
-
-
-class Subscription(NamedTuple):
-    """The topic to consume, and for how long after reading a message a stream still knows its redeliveries.
-
-    A broker cannot deliver again what it no longer holds, so the default horizon is Kafka's default retention.
-    """
-
-    topic: str = PAYMENTS_TOPIC
-    horizon: str = "7 days"
-
-
-PAYMENTS = Subscription()
+_TEXT = "string(msg_value)"
 
 
 def encode_payments(payments: DataFrame, *keep: str) -> DataFrame:
@@ -36,21 +32,23 @@ def encode_payments(payments: DataFrame, *keep: str) -> DataFrame:
     return payments.select(*keep, message.cast("binary").alias("msg_value"))
 
 
-def each_message_once(records: DataFrame, subscription: Subscription = PAYMENTS) -> DataFrame:
-    """The broker records of one topic, without redeliveries.
+def of_topic(records: DataFrame, topic: str = PAYMENTS_TOPIC) -> DataFrame:
+    """The broker records of one topic, redeliveries included."""
+    return records.where(F.col("topic") == topic).drop("topic")
 
-    On a stream the watermark runs on the time of reading, not on ``msg_time``. State is thus bounded by the
-    horizon, yet no message is ever dropped for being old.
-    """
-    ours = records.where(F.col("topic") == subscription.topic).drop("topic")
-    if not ours.isStreaming:
-        return ours.distinct()
-    return (
-        ours.withColumn("_read_at", F.current_timestamp())
-        .withWatermark("_read_at", subscription.horizon)
-        .dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
-        .drop("_read_at")
-    )
+
+def message_identity(messages: DataFrame) -> list[Column]:
+    """Two numbers that all copies of a message share: the CSV line that it names, or else partition and offset."""
+    if not set(ORIGIN_KEY) <= set(messages.columns):
+        return [F.col(name) for name in MESSAGE_KEY]
+    named = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in ORIGIN_KEY))
+    return [F.when(named, F.col(line)).otherwise(F.col(place)) for line, place in zip(ORIGIN_KEY, MESSAGE_KEY)]
+
+
+def each_message_once(messages: DataFrame) -> DataFrame:
+    """Stored messages without their copies. Only the columns that are used afterwards are shuffled."""
+    identity = dict(zip(("_source", "_position"), message_identity(messages)))
+    return messages.withColumns(identity).dropDuplicates(list(identity)).drop(*identity)
 
 
 def message_text() -> Column:
@@ -58,7 +56,7 @@ def message_text() -> Column:
     return F.expr("try_validate_utf8(string(msg_value))")
 
 
-def _parse_sql(text: str, non_finite: bool) -> str:
+def _parse_sql(text: str, non_finite: bool, fields: str = _TYPED_FIELDS) -> str:
     """Parse a message as the middle item of an array, between two markers that it cannot forge: its own hash.
 
     ``from_json`` stops after the first value and overlooks what trails it. Here, trailing text either breaks
@@ -66,49 +64,70 @@ def _parse_sql(text: str, non_finite: bool) -> str:
     """
     return f"""from_json(
         concat('{{"items":[{{"step":', hash(msg_value), '}},', {text}, ',{{"step":', hash(msg_value), '}}]}}'),
-        '{_ENVELOPE_SCHEMA}',
+        'items array<{fields}>, unparsed string',
         map('columnNameOfCorruptRecord', 'unparsed', 'allowSingleQuotes', 'false',
             'allowNonNumericNumbers', '{non_finite}'))"""
 
 
+def _with_object(records: DataFrame, fields: str) -> DataFrame:
+    """Add the ``_payment`` that each message holds, null unless it is one JSON object that fits the fields."""
+    return compute_once(records, _parsed=F.expr(_parse_sql(_TEXT, True, fields))).selectExpr(
+        "* EXCEPT (_parsed)",
+        f"""CASE WHEN _parsed.unparsed IS NULL AND size(_parsed.items) = 3 AND is_valid_utf8({_TEXT})
+                 AND get(_parsed.items, 0).step = hash(msg_value) AND get(_parsed.items, 2).step = hash(msg_value)
+            THEN get(_parsed.items, 1) END AS _payment""",
+    )
+
+
 def decode_messages(records: DataFrame) -> DataFrame:
     """Add ``malformed`` and the eleven fields, all null for a malformed message. Nothing makes it fail.
 
     A message is well formed if it is exactly one UTF-8 JSON object whose numeric fields are absent, null or
     numbers of their type. Bare ``NaN`` and ``Infinity`` are numbers, but nothing in quotes is.
     """
-    text = "string(msg_value)"
-    parsed = compute_once(records, _parsed=F.expr(_parse_sql(text, non_finite=True))).selectExpr(
-        "* EXCEPT (_parsed)",
-        f"""CASE WHEN _parsed.unparsed IS NULL AND size(_parsed.items) = 3 AND is_valid_utf8({text})
-                 AND get(_parsed.items, 0).step = hash(msg_value) AND get(_parsed.items, 2).step = hash(msg_value)
-            THEN get(_parsed.items, 1) END AS _payment""",
-    )
+    parsed = _with_object(records, _TYPED_FIELDS)
 
     # Spark reads the string "NaN" as a number too. The rare message with a non-finite value is parsed again
     # with those words turned into 0, which leaves a number where they were bare and a string where not.
     has_non_finite = " OR ".join(f"abs(_payment.{name}) >= double('Infinity')" for name in MONEY_FIELDS)
-    with_zeros = _parse_sql(f"regexp_replace({text}, '{_NOT_A_NUMBER}', '0')", non_finite=False)
+    with_zeros = _parse_sql(f"regexp_replace({_TEXT}, '{_NOT_A_NUMBER}', '0')", non_finite=False)
     malformed = F.expr(f"_payment IS NULL OR if({has_non_finite}, {with_zeros}.unparsed IS NOT NULL, false)")
     return compute_once(parsed, malformed=malformed).selectExpr(
         "* EXCEPT (_payment)", *(f"if(malformed, NULL, _payment.{name}) AS {name}" for name in PAYMENT_FIELDS)
     )
 
 
-def well_formed_payments(records: DataFrame, subscription: Subscription = PAYMENTS) -> DataFrame:
-    """The decoded payments of a topic, each once, with their partition, offset and ``msg_time``."""
-    decoded = decode_messages(each_message_once(records, subscription))
-    return decoded.where("NOT malformed").select(*MESSAGE_KEY, "msg_time", *PAYMENT_FIELDS)
+def decode_with_quoted_numbers(records: DataFrame) -> DataFrame:
+    """The messages that are well formed if a number may also come as a string, with their eleven fields.
+
+    Such a string must be what a CSV export could hold for its field: '+7' is a step, but '7.0' is not.
+    """
+    objects = _with_object(records, _FIELDS_AS_TEXT).where("_payment IS NOT NULL")
+    cells = objects.selectExpr("* EXCEPT (_payment)", "_payment.*")
+    numbers = {name: (double_cell if name in MONEY_FIELDS else int_cell)(name) for name in NUMBER_FIELDS}
+    for name, number in numbers.items():
+        cells = cells.where(F.isnull(name) | number.isNotNull())
+    return cells.withColumns(numbers)
+
+
+def well_formed_deliveries(records: DataFrame, topic: str = PAYMENTS_TOPIC) -> DataFrame:
+    """The records of a topic that hold a payment, decoded, as often as they were delivered."""
+    return decode_messages(of_topic(records, topic)).where("NOT malformed").drop("malformed", "msg_value")
+
+
+def well_formed_payments(records: DataFrame, topic: str = PAYMENTS_TOPIC) -> DataFrame:
+    """The decoded payments among stored records, each once, with their partition, offset and ``msg_time``."""
+    return each_message_once(well_formed_deliveries(records, topic)).select(*MESSAGE_KEY, "msg_time", *PAYMENT_FIELDS)
 
 
 def triage_messages(
-    records: DataFrame, subscription: Subscription = PAYMENTS, required: tuple[str, ...] = MONEY_FIELDS
+    records: DataFrame, topic: str = PAYMENTS_TOPIC, required: tuple[str, ...] = MONEY_FIELDS
 ) -> DataFrame:
-    """Every message of a topic once, decoded, with the ``reason`` why it cannot be scored, if there is one.
+    """Every record of a topic, decoded, with the ``reason`` why it cannot be scored, if there is one.
 
     Reasons are 'no_value', 'malformed', and 'missing' or 'not_finite' for the first such ``bad_field``.
     """
-    checked = with_first_fault(decode_messages(each_message_once(records, subscription)), required)
+    checked = with_first_fault(decode_messages(of_topic(records, topic)), required)
     return checked.withColumns(
         {
             "reason": F.expr(

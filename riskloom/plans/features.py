@@ -10,7 +10,7 @@ from riskloom.models.logistic import SERVING
 from riskloom.operators import timeline
 from riskloom.operators.accounts import role_profile, totals_to_means, with_account_features
 from riskloom.operators.cleaning import scorable
-from riskloom.operators.encoding import Vocabulary
+from riskloom.operators.encoding import LevelTable
 from riskloom.operators.features import with_balance_changes, with_calendar_features
 from riskloom.operators.messages import well_formed_payments
 from riskloom.schema import ACCOUNT_FEATURES, HISTORY_KEY, LABEL, MESSAGE_KEY, RECEIVER, SENDER
@@ -82,12 +82,9 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the payment types of the history, and encode the type of each live message with them."""
-    path = f"{run_folder(spark, 'vocabulary')}/types.json"
-    Vocabulary.learn(read_history(spark, data_dir)).save(spark, path)
-    types = Vocabulary.load(spark, path)
-    return well_formed_payments(read_records(spark, data_dir)).select(
-        *MESSAGE_KEY, "type", types.index().alias("type_index"), types.flags().alias("type_flags")
-    )
+    types = LevelTable.learn(read_history(spark, data_dir), run_folder(spark, "types"))
+    messages = well_formed_payments(read_records(spark, data_dir))
+    return types.encode(messages, MESSAGE_KEY).select(*MESSAGE_KEY, "type", "type_index", "type_flags")
 
 
 def full_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

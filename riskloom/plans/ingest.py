@@ -29,7 +29,8 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the exports into a history table by date, giving each payment a lasting id."""
-    return load_history(read_csv_lines(spark, data_dir), run_folder(spark, "history-load")).read()
+    history = load_history(read_csv_lines(spark, data_dir), run_folder(spark, "history-load"))
+    return history.read().drop("event_time", "arrived_at")
 
 
 def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:

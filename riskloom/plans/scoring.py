@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.clock import utc_date
 from riskloom.jobs.scoring import score_history, upsert_scores
 from riskloom.models.bundle import ModelBundle
-from riskloom.models.logistic import score_with_each
-from riskloom.models.registry import all_models, current_model
+from riskloom.models.registry import current_model, first_model, score_with_every_model
 from riskloom.operators import evaluation, reports
 from riskloom.operators.cleaning import labelled_scorable, scorable
 from riskloom.schema import HISTORY_KEY
@@ -25,9 +24,7 @@ def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_scores_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    margins = {model.model_id: model.margin() for model in all_models(read_registry(spark, data_dir))}
-    scored = score_with_each(labelled_scorable(read_history(spark, data_dir)), margins, "model_id")
-    return scored.withColumn("model_id", F.col("model_id").cast("bigint"))
+    return score_with_every_model(labelled_scorable(read_history(spark, data_dir)), read_registry(spark, data_dir))
 
 
 def _for_every_model(results: DataFrame, data_dir: str, counts: list[str]) -> DataFrame:
@@ -45,10 +42,11 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first model's scores of the older history, then upsert the current model's for the recent."""
-    history, models = read_history(spark, data_dir), all_models(read_registry(spark, data_dir))
+    history, registry = read_history(spark, data_dir), read_registry(spark, data_dir)
+    first, current = ModelBundle(first_model(registry)), ModelBundle(current_model(registry))
     folder = run_folder(spark, "scores")
-    upsert_scores(history.where(F.col("arrived_at") < FIRST_LOAD_UNTIL), ModelBundle(models[0]), folder)
-    return upsert_scores(history.where(F.col("arrived_at") >= RESCORE_FROM), ModelBundle(models[-1]), folder).read()
+    upsert_scores(history.where(F.col("arrived_at") < FIRST_LOAD_UNTIL), first, folder)
+    return upsert_scores(history.where(F.col("arrived_at") >= RESCORE_FROM), current, folder).read()
 
 
 def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,31 @@
 """Queries that run a streaming job until its source is drained, and return the table it leaves."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import all_finite
 from riskloom.jobs.profiles import store_profiles
+from riskloom.jobs.recovery import recover_quoted_numbers
 from riskloom.jobs.scoring import exports_to_alert_report
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.registry import current_model, terms_in_force
 from riskloom.operators.accounts import profiles_from_totals, totals_to_means
-from riskloom.operators.messages import well_formed_payments
-from riskloom.schema import ACCOUNT_FEATURES, MESSAGE_KEY, RECEIVER, SENDER
+from riskloom.operators.messages import well_formed_deliveries
+from riskloom.schema import ACCOUNT_FEATURES, MESSAGE_KEY, PAYMENT_FIELDS, RECEIVER, SENDER
 from riskloom.sources.datasets import (
+    read_consumer_log,
     read_csv_lines,
     read_history,
     read_records,
     read_registry,
     stream_history,
+    stream_label_events,
     stream_records,
 )
-from riskloom.streaming import accounts, monitoring, windows
+from riskloom.sources.sinks import ConsoleSink
+from riskloom.streaming import accounts, monitoring, outcomes, windows
 from riskloom.streaming.replay import replay_in_order
 from riskloom.streaming.runner import StreamJob
 from riskloom.streaming.scoring import (
@@ -32,10 +35,12 @@ from riskloom.streaming.scoring import (
     PREDICTIONS,
     RAW,
     REJECTS,
+    Route,
     output_table,
     run_archiver,
     run_scorer,
     run_through_deployments,
+    selection,
     table_routes,
 )
 from riskloom.workspace import run_folder
@@ -55,16 +60,24 @@ def _archive(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     return output_table(job, output).read()
 
 
-def _score(spark: SparkSession, data_dir: str, outputs: Sequence[str], threshold: float = ALERT_THRESHOLD) -> StreamJob:
+def _score(
+    spark: SparkSession,
+    data_dir: str,
+    outputs: Sequence[str],
+    threshold: float = ALERT_THRESHOLD,
+    console: bool = False,
+) -> StreamJob:
     job = _new_job(spark, "scorer")
     routes = table_routes(job, outputs, threshold)
+    if console:
+        routes.append(Route(selection(PREDICTIONS), ConsoleSink()))
     run_scorer(stream_records(spark, data_dir), _current_bundle(spark, data_dir), job, routes)
     return job
 
 
-def _history_as_it_arrived(job: StreamJob, data_dir: str, *columns: str) -> DataFrame:
+def _history_as_it_arrived(job: StreamJob, data_dir: str, *columns: str) -> tuple[DataFrame, StreamJob]:
     order = ["arrived_at", "txn_id"]
-    return replay_in_order(read_history(job.spark, data_dir).select(*order, *columns), order, f"{job.folder}/replay")
+    return replay_in_order(read_history(job.spark, data_dir).select(*order, *columns), order, job)
 
 
 def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +87,7 @@ def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_history_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every well-formed message in a history table by date, whether or not it can be scored."""
-    return _archive(spark, data_dir, HISTORY)
+    return _archive(spark, data_dir, HISTORY).select(*MESSAGE_KEY, "msg_time", "event_date", *PAYMENT_FIELDS)
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +96,31 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.select(*MESSAGE_KEY, "reason", "bad_field", F.length("msg_value").alias("value_bytes"))
 
 
-def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the message stream with the current model, storing every prediction and every reject."""
-    return output_table(_score(spark, data_dir, [PREDICTIONS, REJECTS]), PREDICTIONS).read().drop("model_id")
+def score_message_stream(spark: SparkSession, data_dir: str, *, console: bool = False) -> DataFrame:
+    """Score the message stream with the current model, storing every prediction and every reject.
+
+    With ``console``, each batch of predictions is shown too.
+    """
+    job = _score(spark, data_dir, [PREDICTIONS, REJECTS], console=console)
+    return output_table(job, PREDICTIONS).read().drop("model_id", "stored_at")
+
+
+def recover_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the stream, then the quarantined messages whose numbers came as text. Lists all that were quarantined."""
+    job = _score(spark, data_dir, [PREDICTIONS, REJECTS])
+    recover_quoted_numbers(job, _current_bundle(spark, data_dir))
+    ever_quarantined = output_table(job, REJECTS).read_with_origin().select(*MESSAGE_KEY)
+    recovered = output_table(job, PREDICTIONS).read_with_origin().where("batch_id < 0")
+    return ever_quarantined.join(recovered, list(MESSAGE_KEY), "left").selectExpr(
+        *MESSAGE_KEY, "prediction IS NOT NULL AS recovered", "step", "amount", "is_fraud", "probability", "prediction"
+    )
+
+
+def delayed_label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the scorer's accuracy per day current while verdicts arrive days after their payments."""
+    records, verdicts = stream_records(spark, data_dir), stream_label_events(spark, data_dir)
+    model = current_model(read_registry(spark, data_dir))
+    return outcomes.track_accuracy(records, verdicts, model, _new_job(spark, "accuracy")).read().drop("delay_micros")
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str, *, threshold: float = ALERT_THRESHOLD) -> DataFrame:
@@ -114,15 +149,8 @@ def csv_to_alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoring_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the scorer catch up on the stored messages, and report waits and backlog per partition.
-
-    All messages count as reaching the topic when the scorer starts, so the waits are real, measured ones.
-    """
-    job, records = _new_job(spark, "scorer"), read_records(spark, data_dir)
-    replayed = replay_in_order(records, ["msg_time", *MESSAGE_KEY], f"{job.folder}/replay")
-    started = datetime.now(UTC)
-    run_scorer(replayed, _current_bundle(spark, data_dir), job, table_routes(job, [PREDICTIONS, REJECTS]))
-    return monitoring.scorer_latency(records, job, not_before=started)
+    """Per partition, how long messages waited on the topic until the live scorer stored them, and how many still do."""
+    return monitoring.logged_latency(read_records(spark, data_dir), read_consumer_log(spark, data_dir))
 
 
 def stream_prediction_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +161,8 @@ def stream_prediction_dashboard(spark: SparkSession, data_dir: str) -> DataFrame
 
 def windowed_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each sender's number of payments per clock hour current on the stream."""
-    table = windows.keep_windows_current(stream_history(spark, data_dir), SENDER.account, _new_job(spark, "windows"))
-    return table.read().drop("mean_amount")
+    payments, job = stream_history(spark, data_dir), _new_job(spark, "windows")
+    return windows.keep_windows_current(payments, SENDER.account, job, with_mean=False).read()
 
 
 def windowed_mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,14 +175,14 @@ def windowed_mean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each receiver's final hourly frequency and mean amount, after waiting two hours for late payments."""
     job = _new_job(spark, "closed-windows")
-    payments = _history_as_it_arrived(job, data_dir, RECEIVER.account, "event_time", "amount")
+    payments, job = _history_as_it_arrived(job, data_dir, RECEIVER.account, "event_time", "amount")
     return windows.append_closed_windows(payments, RECEIVER.account, job).read().drop("window_end")
 
 
 def stream_trailing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each arriving payment its sender's frequency and mean amount over the last hour."""
     job = _new_job(spark, "trailing-features")
-    payments = _history_as_it_arrived(job, data_dir, SENDER.account, "amount")
+    payments, job = _history_as_it_arrived(job, data_dir, SENDER.account, "amount")
     return accounts.append_trailing_features(payments, job).read()
 
 
@@ -162,13 +190,13 @@ def stream_profile_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the profiles of the history, then add those of sender and receiver to each arriving message."""
     job = _new_job(spark, "enrichment")
     profiles = profiles_from_totals(store_profiles(read_history(spark, data_dir), job.folder).read())
-    enriched = accounts.enrich_with_profiles(well_formed_payments(stream_records(spark, data_dir)), profiles, job)
+    enriched = accounts.enrich_with_profiles(well_formed_deliveries(stream_records(spark, data_dir)), profiles, job)
     return enriched.read().select(*MESSAGE_KEY, *ACCOUNT_FEATURES)
 
 
 def stream_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain running sender and receiver profiles from the message stream."""
-    payments = well_formed_payments(stream_records(spark, data_dir))
+    payments = well_formed_deliveries(stream_records(spark, data_dir))
     return totals_to_means(accounts.maintain_profiles(payments, _new_job(spark, "profiles")).read(), "last_seen")
 
 
@@ -177,5 +205,5 @@ def stream_frequency_spike(spark: SparkSession, data_dir: str) -> DataFrame:
     job = _new_job(spark, "spikes")
     path = f"{job.folder}/baseline"
     accounts.SenderBaseline.measure(read_history(spark, data_dir)).save(path)
-    payments = well_formed_payments(stream_records(spark, data_dir))
+    payments = well_formed_deliveries(stream_records(spark, data_dir))
     return accounts.watch_for_spikes(payments, accounts.SenderBaseline.load(spark, path), job).read()

@@ -138,3 +138,19 @@ SELECT nameOrig, step, txn_count, coalesce(past, 0) AS history_rows
 FROM live LEFT JOIN (SELECT nameOrig, count(*) AS past FROM txn_history GROUP BY nameOrig) USING (nameOrig)
 WHERE txn_count >= 5 AND txn_count * (SELECT count(DISTINCT step) FROM txn_history) >= 10 * history_rows
 """
+
+STANDING_VERDICTS = """(
+    SELECT DISTINCT ON (msg_partition, msg_offset) msg_partition, msg_offset, labelled_at, isFraud AS verdict
+    FROM label_events WHERE isFraud IN (0, 1) ORDER BY labelled_at DESC, label_id DESC
+)"""
+
+ACCURACY_BY_DAY = f"""
+SELECT {in_utc("msg_time")}::DATE AS msg_date, count(*) AS scored, count(*) - count(verdict) AS pending,
+       count(*) FILTER (margin > 0 AND verdict = 1) AS tp, count(*) FILTER (margin > 0 AND verdict = 0) AS fp,
+       count(*) FILTER (margin <= 0 AND verdict = 0) AS tn, count(*) FILTER (margin <= 0 AND verdict = 1) AS fn,
+       (tp + tn) / nullif(count(verdict), 0) AS accuracy,
+       tp / nullif(tp + fp, 0) AS fraud_precision, tp / nullif(tp + fn, 0) AS fraud_recall,
+       avg(epoch_us(labelled_at) - epoch_us(msg_time)) / 3600e6 AS mean_delay_hours
+FROM {SCORED_MESSAGES} LEFT JOIN {STANDING_VERDICTS} USING (msg_partition, msg_offset)
+GROUP BY msg_date
+"""

@@ -4,24 +4,35 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import training
+from riskloom.jobs import behaviour, promotion, training
+from riskloom.jobs.history import PaymentHistory
 from riskloom.models import experiments
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.fitting import fit_logistic
-from riskloom.models.logistic import SERVING, score_with_each
+from riskloom.models.logistic import SERVING, LogisticModel, score_with_each
 from riskloom.models.registry import current_model
 from riskloom.operators.cleaning import labelled_scorable, scorable, trainable
 from riskloom.operators.encoding import FeatureSet
 from riskloom.operators.evaluation import log_loss
-from riskloom.operators.reports import STORED_LABEL
+from riskloom.operators.messages import well_formed_payments
+from riskloom.operators.reports import STORED_LABEL, prediction_columns
 from riskloom.operators.sampling import balance_labels, with_split
-from riskloom.schema import HISTORY_KEY, LABEL, LINE_KEY, MESSAGE_KEY, MONEY_FIELDS, RECEIVER, SENDER
-from riskloom.sources.datasets import read_csv_lines, read_history, read_registry, stream_records
+from riskloom.schema import HISTORY_KEY, LABEL, LINE_KEY, MESSAGE_KEY, MONEY_FIELDS, RECEIVER, SENDER, SOURCE_KEY
+from riskloom.sources.datasets import (
+    read_csv_lines,
+    read_history,
+    read_label_events,
+    read_records,
+    read_registry,
+    stream_records,
+)
+from riskloom.streaming.replay import replay_in_order
 from riskloom.streaming.runner import StreamJob
-from riskloom.streaming.scoring import PREDICTIONS, REJECTS, output_table, run_scorer, table_routes
+from riskloom.streaming.scoring import PREDICTIONS, REJECTS, Route, output_table, run_scorer, selection, table_routes
 from riskloom.workspace import materialize, run_folder
 
 BEHAVIOUR_TRAIN_UNTIL = datetime(2024, 1, 25, tzinfo=UTC)
+HOLD_OUT_FROM = datetime(2024, 2, 5, tzinfo=UTC)
 
 
 def _serve(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
@@ -110,5 +121,38 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_behaviour_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with time of day and recent sender activity on the earlier days, and score the later ones."""
-    scored = training.train_and_score_behaviour(read_history(spark, data_dir), BEHAVIOUR_TRAIN_UNTIL)
+    scored = behaviour.train_and_score_behaviour(read_history(spark, data_dir), BEHAVIOUR_TRAIN_UNTIL)
     return scored.select(*HISTORY_KEY, LABEL, "probability", "prediction")
+
+
+def serve_behaviour_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the history with each sender's recent activity, and score the topic with the reloaded model."""
+    path = run_folder(spark, "model")
+    behaviour.train_behaviour(read_history(spark, data_dir), path)
+    job = StreamJob(spark, run_folder(spark, "scorer"))
+    records, job = replay_in_order(read_records(spark, data_dir), ["msg_time", *MESSAGE_KEY], job)
+    explained = selection(PREDICTIONS)._replace(columns=prediction_columns(MESSAGE_KEY, *behaviour.WINDOW_FEATURES))
+    routes = [Route(explained, predictions := output_table(job, PREDICTIONS)), *table_routes(job, [REJECTS])]
+    behaviour.run_behaviour_scorer(records, LogisticModel.load(spark, path), job, routes)
+    return predictions.read().select(*MESSAGE_KEY, *behaviour.WINDOW_FEATURES, "probability", "prediction")
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain with the verdicts on live payments, and deploy the result if it beats the current model on the newest."""
+    return promotion.retrain_and_promote(
+        read_history(spark, data_dir),
+        well_formed_payments(read_records(spark, data_dir)),
+        read_label_events(spark, data_dir),
+        read_registry(spark, data_dir),
+        HOLD_OUT_FROM,
+        run_folder(spark, "promotion"),
+    )
+
+
+def retrain_from_stored_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store CSV exports and live messages as one history, then retrain on it with look-back features and rescore it."""
+    history = PaymentHistory(spark, run_folder(spark, "history"))
+    history.load_exports(read_csv_lines(spark, data_dir))
+    history.load_messages(stream_records(spark, data_dir))
+    scored = behaviour.retrain_and_rescore(history.read(), run_folder(spark, "model"))
+    return scored.select(*SOURCE_KEY, *HISTORY_KEY, "event_time", "orig_freq_24h", "probability")

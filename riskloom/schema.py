@@ -48,6 +48,17 @@ HISTORY_SCHEMA = StructType(
     ]
 )
 
+# Where a payment of a stored history came from: 'csv' with file and line, or 'topic' with partition and offset.
+SOURCE_KEY = ("source", "source_id", "source_pos")
+SOURCED_HISTORY_SCHEMA = StructType(
+    [
+        StructField("source", StringType()),
+        StructField("source_id", LongType()),
+        StructField("source_pos", LongType()),
+        *HISTORY_SCHEMA,
+    ]
+)
+
 LINE_KEY = ("file_id", "line_no")
 LINE_SCHEMA = StructType(
     [
@@ -69,6 +80,29 @@ RECORD_SCHEMA = StructType(
     ]
 )
 
+# Record headers that name the CSV line behind a message, so that it is known again at another offset.
+ORIGIN_KEY = ("origin", "line_no")
+
+LABEL_EVENT_SCHEMA = StructType(
+    [
+        StructField("label_id", LongType()),
+        StructField("msg_partition", LongType()),
+        StructField("msg_offset", LongType()),
+        StructField("labelled_at", TimestampType()),
+        StructField("isFraud", IntegerType()),
+    ]
+)
+
+CONSUMER_LOG_SCHEMA = StructType(
+    [
+        StructField("topic", StringType()),
+        StructField("msg_partition", LongType()),
+        StructField("msg_offset", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("stored_at", TimestampType()),
+    ]
+)
+
 PREDICTION_SCHEMA = StructType(
     [
         StructField("msg_partition", LongType()),
@@ -79,6 +113,7 @@ PREDICTION_SCHEMA = StructType(
         StructField("model_id", LongType()),
         StructField("probability", DoubleType()),
         StructField("prediction", DoubleType()),
+        StructField("stored_at", TimestampType()),
     ]
 )
 
@@ -111,4 +146,9 @@ ROLES = (SENDER, RECEIVER)
 OWN_FEATURES = ("step", *MONEY_FIELDS)
 ACCOUNT_FEATURES = (SENDER.freq, RECEIVER.freq, SENDER.mean, RECEIVER.mean)
 FULL_FEATURES = (*OWN_FEATURES, *ACCOUNT_FEATURES)
-SERVING_FEATURES = ("amount", "balance_change_orig", "balance_change_dest")
+# Each change is the first balance minus the second.
+BALANCE_CHANGES = {
+    "balance_change_orig": ("newbalanceOrig", "oldbalanceOrg"),
+    "balance_change_dest": ("newbalanceDest", "oldbalanceDest"),
+}
+SERVING_FEATURES = ("amount", *BALANCE_CHANGES)

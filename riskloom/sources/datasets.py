@@ -1,25 +1,37 @@
-"""The four input tables of a data folder. Each is a Parquet file or a folder of them."""
+"""The payment tables of a data folder. Each is a Parquet file or a folder of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.schema import HISTORY_SCHEMA, LINE_SCHEMA, RECORD_SCHEMA, REGISTRY_SCHEMA
+from riskloom.schema import (
+    CONSUMER_LOG_SCHEMA,
+    HISTORY_SCHEMA,
+    LABEL_EVENT_SCHEMA,
+    LINE_SCHEMA,
+    RECORD_SCHEMA,
+    REGISTRY_SCHEMA,
+)
 from riskloom.session import planned_parallelism
 
 HISTORY = "txn_history.parquet"
 CSV_LINES = "txn_csv_lines.parquet"
 RECORDS = "txn_messages.parquet"
 REGISTRY = "scoring_models.parquet"
+LABEL_EVENTS = "label_events.parquet"
+CONSUMER_LOG = "consumer_log.parquet"
 
 _BATCH_BYTES_PER_TASK = 64 * 1024 * 1024
+# By default Spark passes over a new file that is a week older than the newest, as a moved-in backfill may be.
+_ANY_FILE_AGE = "36500000d"
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Follow a Parquet file or folder as a stream, in batches that the cluster can hold in memory."""
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, bounded: bool = True) -> DataFrame:
+    """Follow a Parquet file or folder as a stream. A ``bounded`` batch is one that the cluster can hold in memory."""
     return (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", True)
-        .option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * planned_parallelism(spark))
+        .option("maxFileAge", _ANY_FILE_AGE)
+        .option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * planned_parallelism(spark) if bounded else 2**62)
         .parquet(path)
     )
 
@@ -44,6 +56,16 @@ def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REGISTRY_SCHEMA).parquet(f"{data_dir}/{REGISTRY}")
 
 
+def read_label_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on messages, which come days later and may overturn one another."""
+    return spark.read.schema(LABEL_EVENT_SCHEMA).parquet(f"{data_dir}/{LABEL_EVENTS}")
+
+
+def read_consumer_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live scorer noted each time it got a record."""
+    return spark.read.schema(CONSUMER_LOG_SCHEMA).parquet(f"{data_dir}/{CONSUMER_LOG}")
+
+
 def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored payments as a stream, in no particular order."""
     return stream_parquet(spark, f"{data_dir}/{HISTORY}", HISTORY_SCHEMA)
@@ -52,3 +74,8 @@ def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broker records as a stream, in no particular order."""
     return stream_parquet(spark, f"{data_dir}/{RECORDS}", RECORD_SCHEMA)
+
+
+def stream_label_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdicts as a stream, in no particular order."""
+    return stream_parquet(spark, f"{data_dir}/{LABEL_EVENTS}", LABEL_EVENT_SCHEMA)

@@ -57,11 +57,8 @@ class StoragePath:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"Could not move {self} to {target}.")
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Set the modification time, and fail on a file system that quietly ignores that."""
-        self._system.setTimes(self._path, epoch_millis, -1)
-        if self._system.getFileStatus(self._path).getModificationTime() != epoch_millis:
-            raise OSError(f"The file system of {self} does not keep modification times.")
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
 
     def remove(self) -> None:
         self._system.delete(self._path, True)

@@ -6,7 +6,8 @@ is an ordinary partitioned Parquet folder. Like a streaming checkpoint, it needs
 file system with atomic renames. Stored rows are never overwritten.
 """
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,25 +40,29 @@ class BatchTable:
         if not self.folder(batch_id).exists():
             self._commit(rows, batch_id)
 
-    def has_delivery(self, delivery: str) -> bool:
-        """True if a batch was written under that delivery name."""
-        return any(self._manifest(batch_id).get("delivery") == delivery for batch_id in reversed(self.batch_ids()))
+    def write_delivery(self, rows: Callable[[int], DataFrame], delivery: str) -> None:
+        """Store the rows for the next batch id under a name, unless a batch has that name already.
 
-    def write_delivery(self, rows: DataFrame, batch_id: int, delivery: str) -> None:
-        """Store a new batch under a name, for writers that take turns and so cannot count batches themselves."""
-        self._commit(rows, batch_id, delivery=delivery)
+        This is for writers that take turns and so cannot count batches themselves.
+        """
+        first_try = self.path / "_deliveries" / f"{hashlib.sha256(delivery.encode()).hexdigest()}.json"
+        batch_id = self.next_batch_id()
+        if not first_try.exists():
+            first_try.write_json(batch_id)
+        if all(self._manifest(since).get("delivery") != delivery for since in range(first_try.read_json(), batch_id)):
+            self._commit(rows(batch_id), batch_id, delivery=delivery)
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._scan(self._stored_ids()).drop("batch_id")
+        return self.read_with_origin().drop("batch_id")
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one stored batch."""
-        return self._scan([batch_id]).drop("batch_id")
+    def read_batch(self, *batch_ids: int) -> DataFrame:
+        """The rows of one or more stored batches."""
+        return self._scan(batch_ids).drop("batch_id")
 
     def read_with_origin(self) -> DataFrame:
-        """Every row ever written, with its ``batch_id`` and the time it was ``stored_at``."""
-        return self._scan(self._stored_ids()).selectExpr("*", "_metadata.file_modification_time AS stored_at")
+        """Every row ever written, with its ``batch_id``."""
+        return self._read_folders([str(self.path)], self._stored_ids()[-1])
 
     def folder(self, batch_id: int) -> StoragePath:
         """Where the files of a batch are."""
@@ -81,8 +86,10 @@ class BatchTable:
         attempt.move_to(self.folder(batch_id))
 
     def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
-        schema = StructType.fromJson(self._manifest(batch_ids[-1])["schema"]).add("batch_id", LongType())
-        folders = (f"{self.path}/{_BATCH_PREFIX}{batch_id}" for batch_id in batch_ids)
+        return self._read_folders([f"{self.path}/{_BATCH_PREFIX}{batch_id}" for batch_id in batch_ids], batch_ids[-1])
+
+    def _read_folders(self, folders: Sequence[str], newest: int) -> DataFrame:
+        schema = StructType.fromJson(self._manifest(newest)["schema"]).add("batch_id", LongType())
         reader = self.spark.read.schema(schema).option("basePath", str(self.path))
         return reader.parquet(*folders).select(*schema.names)
 
@@ -128,8 +135,19 @@ class KeyedTable(BatchTable):
         live = self._live_ids()
         return self.read_batch(live[0]) if len(live) == 1 else self._newest(self._scan(live))
 
-    def _live_ids(self) -> list[int]:
-        stored = self._stored_ids()
+    def read_before(self, batch_id: int, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame | None:
+        """The table as a batch found it, even if that batch has been stored since. None before the first.
+
+        ``narrow`` picks the keys that are wanted, before any row is shuffled.
+        """
+        earlier = [each for each in self.batch_ids() if each < batch_id]
+        if not earlier:
+            return None
+        versions = self._scan(self._live_ids(earlier))
+        return self._newest(narrow(versions) if narrow else versions)
+
+    def _live_ids(self, stored: list[int] | None = None) -> list[int]:
+        stored = stored or self._stored_ids()
         return stored[stored.index(self._manifest(stored[-1])["snapshot"]) :]
 
     def _newest(self, versions: DataFrame) -> DataFrame:

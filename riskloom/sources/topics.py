@@ -1,6 +1,7 @@
 """Topics of payment messages: on Kafka, or in a folder where there is no broker.
 
-Both kinds take ``msg_value`` rows to publish and give back records of the same five columns.
+Both kinds take ``msg_value`` rows to publish and give back records of the same five columns. Kafka adds the
+``origin`` and ``line_no`` of messages that came from CSV lines.
 """
 
 from collections.abc import Mapping
@@ -10,7 +11,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.schema import PAYMENTS_TOPIC, RECORD_SCHEMA
+from riskloom.schema import ORIGIN_KEY, PAYMENTS_TOPIC, RECORD_SCHEMA
 from riskloom.sources.datasets import stream_parquet
 from riskloom.sources.tables import BatchTable
 
@@ -22,7 +23,8 @@ _OFFSETS_PER_BATCH = 2**33
 class KafkaTopic:
     """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package on the class path.
 
-    Spark's Kafka writer is at least once: a retried task publishes its messages again, at new offsets.
+    Spark's Kafka writer is at least once: a retried task or a resumed load publishes its messages again, at new
+    offsets. So each message names its line in two headers, by which consumers drop the repeats.
     """
 
     spark: SparkSession
@@ -31,8 +33,13 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
-        """Publish messages without a key, so that the broker spreads them over its partitions."""
-        writer = messages.selectExpr("msg_value AS value").write.format("kafka")
+        """Publish the messages of CSV lines without a key, so that the broker spreads them over its partitions."""
+        values = (F.xxhash64(F.lit(delivery), "file_id"), F.col("line_no"))
+        headers = (
+            F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+            for name, value in zip(ORIGIN_KEY, values, strict=True)
+        )
+        writer = messages.select("msg_value", F.array(*headers)).toDF("value", "headers").write.format("kafka")
         writer.options(**self._options(topic=self.name)).mode("append").save()
 
     def read(self) -> DataFrame:
@@ -47,13 +54,16 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
     def _records(self, reader) -> DataFrame:
-        source = reader.format("kafka").options(**self._options(subscribe=self.name, startingOffsets="earliest"))
+        options = self._options(subscribe=self.name, startingOffsets="earliest", includeHeaders="true")
+        header = "try_cast(string(get(filter(headers, header -> header.key = '{0}'), 0).value) AS bigint) AS {0}"
+        source = reader.format("kafka").options(**options)
         return source.load().selectExpr(
             "topic",
             "bigint(`partition`) AS msg_partition",
             "`offset` AS msg_offset",
             "`timestamp` AS msg_time",
             "value AS msg_value",
+            *map(header.format, ORIGIN_KEY),
         )
 
 
@@ -67,19 +77,18 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, delivery: str) -> None:
         """Publish messages. Each task fills one partition, and each delivery its own range of offsets."""
-        table = BatchTable(self.spark, self.path)
-        if table.has_delivery(delivery):
-            return
-        batch_id = table.next_batch_id()
         position = F.monotonically_increasing_id().bitwiseAND(_OFFSETS_PER_BATCH - 1)
-        records = messages.select(
-            F.lit(self.name).alias("topic"),
-            F.spark_partition_id().cast("bigint").alias("msg_partition"),
-            (position + batch_id * _OFFSETS_PER_BATCH).alias("msg_offset"),
-            F.current_timestamp().alias("msg_time"),
-            "msg_value",
-        )
-        table.write_delivery(records, batch_id, delivery)
+
+        def records(batch_id: int) -> DataFrame:
+            return messages.select(
+                F.lit(self.name).alias("topic"),
+                F.spark_partition_id().cast("bigint").alias("msg_partition"),
+                (position + batch_id * _OFFSETS_PER_BATCH).alias("msg_offset"),
+                F.current_timestamp().alias("msg_time"),
+                "msg_value",
+            )
+
+        BatchTable(self.spark, self.path).write_delivery(records, delivery)
 
     def read(self) -> DataFrame:
         """All records in the folder."""

@@ -1,5 +1,6 @@
 """Account features on streams: looked up from stored profiles, or kept current as payments arrive."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -10,9 +11,10 @@ from riskloom.functions.clock import HOUR_SECONDS
 from riskloom.operators.accounts import ACCOUNT_KEY, Profiles, account_totals, attach_profiles_to_batch, role_profile
 from riskloom.operators.joins import narrowed_to
 from riskloom.operators.timeline import SPIKE_FACTOR, SPIKE_MIN_PAYMENTS, trailing_features
-from riskloom.schema import MESSAGE_KEY, SENDER
+from riskloom.schema import HISTORY_KEY, MESSAGE_KEY, RECEIVER, SENDER
 from riskloom.sources.files import StoragePath
 from riskloom.sources.tables import BatchTable, KeyedTable
+from riskloom.streaming.consumer import consume, consume_into_aggregate
 from riskloom.streaming.runner import StreamJob
 
 
@@ -23,14 +25,15 @@ def enrich_with_profiles(payments: DataFrame, profiles: Profiles, job: StreamJob
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         table.write(attach_profiles_to_batch(batch, profiles, MESSAGE_KEY), batch_id)
 
-    job.run(payments, write_batch)
+    consume(job, payments, payments.columns, write_batch)
     return table
 
 
 def maintain_profiles(payments: DataFrame, job: StreamJob) -> KeyedTable:
     """Keep the totals and ``last_seen`` of every account current. A batch writes only the accounts it changes."""
     table = job.keyed_table("profiles", ACCOUNT_KEY)
-    job.run(account_totals(payments, F.max("msg_time").alias("last_seen")), table.write, "update")
+    columns, last_seen = [SENDER.account, RECEIVER.account, "amount", "msg_time"], F.max("msg_time").alias("last_seen")
+    consume_into_aggregate(job, payments, columns, lambda accepted: account_totals(accepted, last_seen), table.write)
     return table
 
 
@@ -51,7 +54,7 @@ class SenderBaseline:
         return cls(spark.read.parquet(path), (StoragePath(spark, path) / "_hours.json").read_json())
 
     def save(self, path: str) -> None:
-        self.senders.write.parquet(path)
+        self.senders.sortWithinPartitions(SENDER.account).write.parquet(path)
         (StoragePath(self.senders.sparkSession, path) / "_hours.json").write_json(self.hours)
 
 
@@ -68,42 +71,65 @@ def watch_for_spikes(
     """
     key = [SENDER.account, "step"]
     table = job.keyed_table("spikes", key)
-    counts = payments.dropna(subset=key).groupBy(*key).agg(F.count("*").alias("txn_count"))
+
+    def busy_steps(accepted: DataFrame) -> DataFrame:
+        return accepted.groupBy(*key).agg(F.count("*").alias("txn_count")).where(f"txn_count >= {min_payments}")
 
     def write_batch(busy: DataFrame, batch_id: int) -> None:
         known = narrowed_to(baseline.senders, busy, [SENDER.account])
         compared = busy.join(known, SENDER.account, "left").fillna(0, ["history_rows"])
         table.write(compared.where(f"txn_count * {baseline.hours} >= {factor} * history_rows"), batch_id)
 
-    job.run(counts.where(f"txn_count >= {min_payments}"), write_batch, "update")
+    consume_into_aggregate(job, payments.dropna(subset=key), key, busy_steps, write_batch)
     return table
 
 
-def append_trailing_features(
-    payments: DataFrame, job: StreamJob, span_name: str = "1h", span_seconds: int = HOUR_SECONDS
-) -> BatchTable:
-    """Append each payment's id with its sender's frequency and mean amount over the span before it arrived.
+class SenderWindows:
+    """Each sender's frequency and mean amount over some spans of seconds, for payments that come in time order.
 
-    Payments must come in ``arrived_at`` order. The state is a table of the last span's payments rather than
-    an entry per sender, so a sender with a third of the traffic is still shared among tasks.
+    The state is a table of the longest span's payments rather than an entry per sender, so a sender with a third
+    of the traffic is still shared among tasks.
     """
-    features, recent = job.table("trailing_features"), job.carry_over_table("recent_payments")
-    arrived = F.unix_micros("arrived_at")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("is_new", F.lit(True))
+    def __init__(self, job: StreamJob, row_id: Sequence[str], time: str, spans: Mapping[str, int]):
+        self._recent = job.carry_over_table("recent_payments")
+        self._row_id, self._time, self._spans = row_id, time, spans
+
+    def features(self, batch: DataFrame, batch_id: int, strict: bool = True) -> DataFrame:
+        """The features per id of the next batch. What later windows can still hold is stored for them.
+
+        A payment older than one of an earlier batch is an error if ``strict``. Otherwise it sees the earlier
+        payments that are still held, and only later batches see it.
+        """
+        instant = F.unix_micros(self._time)
+        rows = batch.select(*self._row_id, SENDER.account, "amount", self._time, F.lit(True).alias("is_new"))
         if batch_id > 0:
-            rows = rows.unionByName(recent.read_batch(batch_id - 1).withColumn("is_new", F.lit(False)))
+            rows = rows.unionByName(self._recent.read_batch(batch_id - 1).withColumn("is_new", F.lit(False)))
         newest, out_of_order = rows.agg(
-            F.zeroifnull(F.max(arrived)),
-            F.expr("min(arrived_at) FILTER (WHERE is_new) < max(arrived_at) FILTER (WHERE NOT is_new)"),
+            F.zeroifnull(F.max(instant)),
+            F.expr(f"min({self._time}) FILTER (WHERE is_new) < max({self._time}) FILTER (WHERE NOT is_new)"),
         ).first()
-        if out_of_order:
+        if out_of_order and strict:
             raise ValueError(f"Batch {batch_id} holds payments that arrived before those of an earlier batch.")
 
-        found = trailing_features(rows, ["txn_id", "is_new"], {span_name: span_seconds}, "arrived_at", [SENDER])
-        features.write(found.where("is_new").drop("is_new"), batch_id)
-        recent.write(rows.where(arrived >= newest - span_seconds * 1_000_000).drop("is_new"), batch_id)
+        oldest_needed = newest - max(self._spans.values()) * 1_000_000
+        self._recent.write(rows.where(instant >= oldest_needed).drop("is_new"), batch_id)
+        found = trailing_features(rows, [*self._row_id, "is_new"], self._spans, self._time, [SENDER])
+        return found.where("is_new").drop("is_new")
 
-    job.run(payments.select("txn_id", SENDER.account, "amount", "arrived_at"), write_batch)
-    return features
+
+def append_trailing_features(
+    payments: DataFrame, job: StreamJob, span_name: str = "1h", span_seconds: int = HOUR_SECONDS
+) -> BatchTable:
+    """Append each payment's id with its sender's frequency and mean amount over the span before it arrived.
+
+    Payments must come in ``arrived_at`` order.
+    """
+    table = job.table("trailing_features")
+    windows = SenderWindows(job, HISTORY_KEY, "arrived_at", {span_name: span_seconds})
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        table.write(windows.features(batch, batch_id), batch_id)
+
+    job.run(payments.select(*HISTORY_KEY, SENDER.account, "amount", "arrived_at"), write_batch)
+    return table

@@ -1,6 +1,6 @@
 """Watching the live scorer: what it finds, how far it lags, and whether its tables agree."""
 
-from datetime import datetime
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,27 +8,29 @@ from pyspark.sql import functions as F
 
 from riskloom.models.logistic import LogisticModel
 from riskloom.operators.latency import latency_by_partition
-from riskloom.operators.messages import PAYMENTS, Subscription, each_message_once, triage_messages
+from riskloom.operators.messages import each_message_once, of_topic, triage_messages
 from riskloom.operators.reports import hourly_dashboard
-from riskloom.schema import MESSAGE_KEY
+from riskloom.schema import LABEL, MESSAGE_KEY, PAYMENTS_TOPIC
 from riskloom.sources.tables import KeyedTable
+from riskloom.streaming.consumer import consume_into_aggregate
 from riskloom.streaming.runner import StreamJob
 from riskloom.streaming.scoring import ALERTS, PREDICTIONS, RAW, REJECTS, output_table
 
 
 def maintain_dashboard(
-    records: DataFrame, model: LogisticModel, job: StreamJob, subscription: Subscription = PAYMENTS
+    records: DataFrame, model: LogisticModel, job: StreamJob, topic: str = PAYMENTS_TOPIC
 ) -> KeyedTable:
     """Keep the hourly dashboard current. Its state is one row per hour."""
     table = job.keyed_table("dashboard", ["hour_start"])
-    job.run(hourly_dashboard(model.transform(triage_messages(records, subscription))), table.write, "update")
+    scored = model.transform(triage_messages(records, topic))
+    consume_into_aggregate(job, scored, ["msg_time", "amount", LABEL, "prediction"], hourly_dashboard, table.write)
     return table
 
 
-def _stored_messages(job: StreamJob, *outputs: str) -> DataFrame:
-    """The key of every row in some of a scorer's tables, with its ``output`` and when it was ``stored_at``."""
+def _stored_messages(job: StreamJob, outputs: Iterable[str], *columns: str) -> DataFrame:
+    """The key and some more columns of every row in some of a scorer's tables, with its ``output``."""
     tables = (
-        output_table(job, output).read_with_origin().select(*MESSAGE_KEY, "stored_at", F.lit(output).alias("output"))
+        output_table(job, output).read().select(*MESSAGE_KEY, *columns, F.lit(output).alias("output"))
         for output in outputs
     )
     return reduce(DataFrame.unionByName, tables)
@@ -38,7 +40,7 @@ def reconcile_outputs(job: StreamJob) -> DataFrame:
     """Per partition, the rows in each of a scorer's tables. Raw rows must equal predictions plus rejects."""
     counts = {RAW: "raw_rows", PREDICTIONS: "prediction_rows", ALERTS: "alert_rows", REJECTS: "reject_rows"}
     return (
-        _stored_messages(job, *counts)
+        _stored_messages(job, counts)
         .groupBy("msg_partition")
         .agg(
             *(F.expr(f"count_if(output = '{output}') AS {name}") for output, name in counts.items()),
@@ -47,9 +49,19 @@ def reconcile_outputs(job: StreamJob) -> DataFrame:
     )
 
 
-def scorer_latency(
-    records: DataFrame, job: StreamJob, subscription: Subscription = PAYMENTS, not_before: datetime | None = None
-) -> DataFrame:
+def scorer_latency(records: DataFrame, job: StreamJob, topic: str = PAYMENTS_TOPIC) -> DataFrame:
     """Per partition, how long messages waited to be stored and how many still do. The scorer may be running."""
-    stored = _stored_messages(job, PREDICTIONS, REJECTS).withColumn("rejected", F.col("output") == REJECTS)
-    return latency_by_partition(each_message_once(records.drop("msg_value"), subscription), stored, not_before)
+    stored = _stored_messages(job, [PREDICTIONS, REJECTS], "stored_at")
+    messages = each_message_once(of_topic(records, topic))
+    return latency_by_partition(messages, stored.withColumn("rejected", F.col("output") == REJECTS))
+
+
+def logged_latency(records: DataFrame, log: DataFrame, topic: str = PAYMENTS_TOPIC) -> DataFrame:
+    """The same report for a scorer that runs elsewhere, from its log of attempts.
+
+    A message waits until the first attempt that stored something. Entries for offsets that the topic lacks are
+    ignored. The log does not say what was stored, so a message counts as rejected if it cannot be scored.
+    """
+    stored = of_topic(log, topic).groupBy(*MESSAGE_KEY).agg(F.min("stored_at").alias("stored_at"))
+    messages = triage_messages(records, topic).withColumn("rejected", F.col("reason").isNotNull())
+    return latency_by_partition(each_message_once(messages), stored)

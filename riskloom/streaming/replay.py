@@ -1,37 +1,53 @@
 """Feeding stored rows to a streaming job in the order in which they first arrived, as for a backfill."""
 
 import math
-import time
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.session import planned_parallelism
-from riskloom.sources.tables import BatchTable
+from riskloom.sources.datasets import stream_parquet
+from riskloom.sources.files import StoragePath
+from riskloom.streaming.runner import StreamJob
 
 REPLAY_BATCHES = 3
+_SLICES = "_slices.json"
 
 
-def replay_in_order(rows: DataFrame, order: Sequence[str], folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stream of the rows in about that many batches, or more if they are large, each following the last.
+def _cut_into_slices(rows: DataFrame, order: Sequence[str], folder: StoragePath, batches: int) -> None:
+    """Write one folder per consecutive range of the rows, and the list of those folders in order."""
+    files = max(rows.rdd.getNumPartitions(), batches)
+    files_per_slice = min(files // batches, planned_parallelism(rows.sparkSession))
+    ranges = rows.repartitionByRange(files, *order)
+    ranges.withColumn("slice", F.expr(f"spark_partition_id() DIV {files_per_slice}")).write.parquet(
+        str(folder), partitionBy="slice"
+    )
+    numbers = sorted(int(name.removeprefix("slice=")) for name in folder.names() if name.startswith("slice="))
+    if not numbers:
+        rows.limit(0).write.parquet(str(folder / "slice=0"))
+    (folder / _SLICES).write_json([f"slice={number}" for number in numbers or [0]])
+
 
-    The rows are laid out as files of consecutive ranges, which Spark takes by modification time. A folder
-    that is laid out already is used as it is, so a stopped replay can be resumed.
+def replay_in_order(
+    rows: DataFrame, order: Sequence[str], job: StreamJob, batches: int = REPLAY_BATCHES
+) -> tuple[DataFrame, StreamJob]:
+    """A stream of the rows, and the job set up to take it in that many batches, or more if they would be large.
+
+    Before each batch, the next slice of the rows is moved into the folder that the stream follows: one rename per
+    batch, however many files it has. A stopped replay goes on with the slices that it has made.
     """
-    spark = rows.sparkSession
-    files_per_batch = math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
-    table = BatchTable(spark, folder)
-    table.write(rows.repartitionByRange(batches * files_per_batch, *order), batch_id=0)
-
-    laid_out = table.folder(0)
-    files = [name for name in laid_out.names() if name.startswith("part-")]
-    first_second = int(time.time()) - len(files)
-    for position, name in enumerate(sorted(files, key=lambda name: int(name.split("-")[1]))):
-        (laid_out / name).set_modified(1000 * (first_second + position))
-
-    return (
-        spark.readStream.schema(rows.schema)
-        .option("maxFilesPerTrigger", min(files_per_batch, planned_parallelism(spark)))
-        .option("maxFileAge", "36500d")
-        .parquet(str(laid_out))
-    )
+    home = StoragePath(job.spark, f"{job.folder}/replay")
+    waiting, delivered = home / "waiting", home / "delivered"
+    if not waiting.exists():
+        _cut_into_slices(rows, order, attempt := home.attempt(), batches)
+        delivered.make_folder()
+        attempt.move_to(waiting)
+    slices = (waiting / _SLICES).read_json()
+
+    def deliver(batch_id: int) -> None:
+        if batch_id < len(slices) and (waiting / slices[batch_id]).exists():
+            (waiting / slices[batch_id]).move_to(delivered / slices[batch_id])
+
+    return stream_parquet(job.spark, str(delivered), rows.schema, bounded=False), replace(job, feed=deliver)

@@ -9,7 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from riskloom.operators.joins import measure_bytes
 from riskloom.session import planned_parallelism
 from riskloom.sources.files import StoragePath
 from riskloom.sources.tables import BatchTable, CarryOverTable, KeyedTable
@@ -21,7 +23,7 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-_ROWS_PER_TASK = 50_000
+_BYTES_PER_TASK = 16 * 1024 * 1024
 # Streams that start from several threads must not see each other's settings.
 _STARTING = threading.Lock()
 
@@ -48,12 +50,14 @@ class StreamJob:
     """A folder that holds one stream's checkpoint and tables. Running it again goes on where it stopped.
 
     With an ``interval`` such as '10 seconds' the stream runs until it is stopped. Without one it works off
-    what its source holds and then ends.
+    what its source holds and then ends. A ``feed`` is told the number of each batch before that begins, and may
+    add to the source.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    feed: Callable[[int], None] | None = None
 
     @property
     def checkpoint(self) -> str:
@@ -81,24 +85,54 @@ class StreamJob:
         return path
 
     def run(
-        self, stream: DataFrame, write_batch: BatchWriter, output_mode: str = "append", closes_windows: bool = False
+        self,
+        stream: DataFrame,
+        write_batch: BatchWriter,
+        output_mode: str = "append",
+        beside: StreamingQuery | None = None,
+        **options,
     ) -> None:
-        """Hand each batch of the stream, computed once and cached, to ``write_batch``.
-
-        A stream that ``closes_windows`` also gets a batch when only its watermark has moved.
+        """Run a stream as ``started`` does, until it ends or the one that it runs ``beside`` fails."""
+        with self.started(stream, write_batch, output_mode, **options) as query:
+            if self.feed and not self.interval:
+                query.processAllAvailable()
+                return
+            while not query.awaitTermination(1):
+                if beside and (failure := beside.exception()):
+                    raise failure
+
+    @contextmanager
+    def started(
+        self,
+        stream: DataFrame,
+        write_batch: BatchWriter,
+        output_mode: str = "append",
+        closes_windows: bool = False,
+        refine: Callable[[DataFrame, int], DataFrame] | None = None,
+    ) -> Iterator[StreamingQuery]:
+        """For the length of a ``with`` block, hand each batch, computed once and cached, to ``write_batch``.
+
+        ``refine`` does to a batch, before it is cached, what only a batch query can. A stream that
+        ``closes_windows`` also gets a batch when only its watermark has moved.
         """
         adaptive = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}
 
         def compute_then_write(packed: DataFrame, batch_id: int) -> None:
-            with cached(packed.select("row.*")) as batch:
-                # Counting runs the whole batch, so its state is saved even if every table has it already.
-                rows = batch.count()
-                log.info("Batch %d of %s has %d rows.", batch_id, self.folder, rows)
+            rows = packed.select("row.*")
+            with cached(refine(rows, batch_id) if refine else rows) as batch:
+                # Measuring runs the whole batch, so its state is saved even if every table has it already.
+                size = measure_bytes(batch)
+                log.info("Batch %d of %s has %d bytes.", batch_id, self.folder, size)
                 # Spark turns adaptive execution off for a stateful stream; the writes are ordinary queries.
                 with _settings(batch.sparkSession, adaptive):
-                    write_batch(batch.coalesce(math.ceil(max(rows, 1) / _ROWS_PER_TASK)), batch_id)
-
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+                    write_batch(batch.coalesce(math.ceil(max(size, 1) / _BYTES_PER_TASK)), batch_id)
+            if self.feed:
+                self.feed(batch_id + 1)
+
+        if self.feed:
+            self.feed(0)
+        keeps_asking = self.interval or self.feed
+        trigger = {"processingTime": self.interval or "0 seconds"} if keeps_asking else {"availableNow": True}
         # Packing hides how state partitioned the rows. If Spark knows that, it does not find the cached batch
         # on the second side of a self-join, and runs the stateful operators again.
         packed = stream.select(F.struct("*").alias("row"))
@@ -106,7 +140,7 @@ class StreamJob:
         with _STARTING, _settings(self.spark, {**self._unset_defaults(), _EMPTY_BATCHES: str(closes_windows).lower()}):
             query = writer.option("checkpointLocation", self.checkpoint).start()
         try:
-            query.awaitTermination()
+            yield query
         finally:
             query.stop()
 

@@ -7,16 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.clock import step_start, utc_date
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.registry import Term
 from riskloom.operators.accounts import attach_profiles_to_batch, profiles_from_totals
-from riskloom.operators.messages import PAYMENTS, Subscription, triage_messages
+from riskloom.operators.features import history_columns
+from riskloom.operators.messages import triage_messages
+from riskloom.operators.ordering import rank_rows
 from riskloom.operators.reports import prediction_columns
-from riskloom.schema import MESSAGE_KEY, PAYMENT_FIELDS
+from riskloom.schema import MESSAGE_KEY, PAYMENT_FIELDS, PAYMENTS_TOPIC
 from riskloom.sources.sinks import Sink
 from riskloom.sources.tables import BatchTable
 from riskloom.sources.topics import FolderTopic
+from riskloom.streaming.consumer import consume
 from riskloom.streaming.runner import StreamJob
 from riskloom.workspace import cached
 
@@ -31,10 +33,11 @@ OUTPUTS = (RAW, HISTORY, PREDICTIONS, ALERTS, REJECTS)
 
 
 class Selection(NamedTuple):
-    """A part of the scorer's messages: a SQL condition for its rows, and its columns."""
+    """A part of the scorer's messages: a SQL condition for its rows, its columns, and one for when it is stored."""
 
     condition: str
     columns: Sequence[Column | str]
+    stamp: str | None = None
 
 
 class Route(NamedTuple):
@@ -50,43 +53,87 @@ def selection(output: str, threshold: float = ALERT_THRESHOLD) -> Selection:
     to_act_on = ("msg_time", "type", "nameOrig", "nameDest")
     return {
         RAW: Selection("true", (*received, "msg_value")),
-        HISTORY: Selection("NOT malformed", (*received, utc_date(step_start()).alias("event_date"), *PAYMENT_FIELDS)),
-        PREDICTIONS: Selection("prediction IS NOT NULL", prediction_columns(MESSAGE_KEY, "model_id")),
+        HISTORY: Selection("NOT malformed", (*received, *history_columns()), "arrived_at"),
+        PREDICTIONS: Selection("prediction IS NOT NULL", prediction_columns(MESSAGE_KEY, "model_id"), "stored_at"),
         ALERTS: Selection(f"probability > {threshold!r}D", prediction_columns(MESSAGE_KEY, *to_act_on)),
-        REJECTS: Selection("reason IS NOT NULL", (*received, "reason", "bad_field", "msg_value")),
+        REJECTS: Selection("reason IS NOT NULL", (*received, "reason", "bad_field", "msg_value"), "stored_at"),
     }[output]
 
 
+class Quarantine(BatchTable):
+    """The messages that could not be scored. One that has got a prediction since no longer counts among them.
+
+    Such predictions are stored under batch ids below zero, which the stream never uses.
+    """
+
+    def __init__(self, rejects: BatchTable, predictions: BatchTable):
+        super().__init__(rejects.spark, str(rejects.path))
+        self._predictions = predictions
+
+    def repairs(self) -> list[int]:
+        """The batches of the predictions table that hold recovered messages."""
+        return [batch_id for batch_id in self._predictions.batch_ids() if batch_id < 0]
+
+    def read(self) -> DataFrame:
+        """The messages that are still without a prediction."""
+        if not (repairs := self.repairs()):
+            return super().read()
+        return super().read().join(self._predictions.read_batch(*repairs), list(MESSAGE_KEY), "left_anti")
+
+
+class Numbered(NamedTuple):
+    """Gives each message a ``txn_id`` on its way to a sink: -1, -2 and so on, apart from the ids of CSV loads."""
+
+    job: StreamJob
+    sink: Sink
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        counter = self.job.table("ids_taken")
+        earlier = [each for each in counter.batch_ids() if each < batch_id]
+        taken = counter.read_batch(earlier[-1]).first()[0] if earlier else 0
+        ranked = rank_rows(rows, [], MESSAGE_KEY, "txn_id")
+        self.sink.write(ranked.withColumn("txn_id", -(F.col("txn_id") + taken)), batch_id)
+        counter.write(rows.agg((F.count("*") + taken).alias("taken")), batch_id)
+
+
 def output_table(job: StreamJob, output: str) -> BatchTable:
     """One of the ``OUTPUTS`` in a job's folder."""
-    return job.table(output, ["event_date"] if output == HISTORY else [])
+    table = job.table(output, ["event_date"] if output == HISTORY else [])
+    return Quarantine(table, job.table(PREDICTIONS)) if output == REJECTS else table
 
 
 def table_routes(job: StreamJob, outputs: Sequence[str], threshold: float = ALERT_THRESHOLD) -> list[Route]:
     """Routes of the named ``OUTPUTS`` to their tables in a job's folder."""
-    return [Route(selection(output, threshold), output_table(job, output)) for output in outputs]
 
+    def sink(output: str) -> Sink:
+        return Numbered(job, output_table(job, output)) if output == HISTORY else output_table(job, output)
+
+    return [Route(selection(output, threshold), sink(output)) for output in outputs]
 
-def _address(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
-    """Per message one column for each route, null if it is not for that route. Only this much is cached."""
-    return messages.select(
-        *(
-            F.when(F.expr(condition), F.struct(*columns)).alias(f"route{number}")
-            for number, ((condition, columns), _) in enumerate(routes)
-        )
-    )
+
+def _addressed(routes: Sequence[Route]) -> list[Column]:
+    """One column for each route, null in a message that is not for that route. Only this much is cached."""
+    return [
+        F.when(F.expr(wanted.condition), F.struct(*wanted.columns)).alias(f"route{number}")
+        for number, (wanted, _) in enumerate(routes)
+    ]
 
 
 def _deliver(routes: Sequence[Route], addressed: DataFrame, batch_id: int) -> None:
-    for number, route in enumerate(routes):
-        route.sink.write(addressed.where(f"route{number} IS NOT NULL").select(f"route{number}.*"), batch_id)
+    for number, (wanted, sink) in enumerate(routes):
+        rows = addressed.where(f"route{number} IS NOT NULL").select(f"route{number}.*")
+        sink.write(rows.withColumn(wanted.stamp, F.current_timestamp()) if wanted.stamp else rows, batch_id)
 
 
-def run_archiver(
-    records: DataFrame, job: StreamJob, routes: Sequence[Route], subscription: Subscription = PAYMENTS
-) -> None:
+def feed_routes(messages: DataFrame, routes: Sequence[Route], batch_id: int) -> None:
+    """Compute a batch of messages once, and give each route its part."""
+    with cached(messages.select(*_addressed(routes))) as addressed:
+        _deliver(routes, addressed, batch_id)
+
+
+def run_archiver(records: DataFrame, job: StreamJob, routes: Sequence[Route], topic: str = PAYMENTS_TOPIC) -> None:
     """Feed the outputs that need no model: raw messages, history and rejects."""
-    job.run(_address(triage_messages(records, subscription), routes), partial(_deliver, routes))
+    consume(job, triage_messages(records, topic), _addressed(routes), partial(_deliver, routes))
 
 
 def run_scorer(
@@ -94,23 +141,21 @@ def run_scorer(
     bundle: ModelBundle,
     job: StreamJob,
     routes: Sequence[Route],
-    subscription: Subscription = PAYMENTS,
+    topic: str = PAYMENTS_TOPIC,
 ) -> None:
     """Score each message of a topic once and feed all routes from that."""
     model = bundle.model
-    messages = triage_messages(records, subscription, model.required_fields)
+    messages = triage_messages(records, topic, model.required_fields)
     if bundle.account_totals is None:
-        job.run(_address(model.transform(messages), routes), partial(_deliver, routes))
+        consume(job, model.transform(messages), _addressed(routes), partial(_deliver, routes))
         return
 
     profiles = profiles_from_totals(bundle.account_totals)
 
     def enrich_and_score(batch: DataFrame, batch_id: int) -> None:
-        scored = model.transform(attach_profiles_to_batch(batch, profiles, MESSAGE_KEY))
-        with cached(_address(scored, routes)) as addressed:
-            _deliver(routes, addressed, batch_id)
+        feed_routes(model.transform(attach_profiles_to_batch(batch, profiles, MESSAGE_KEY)), routes, batch_id)
 
-    job.run(messages, enrich_and_score)
+    consume(job, messages, messages.columns, enrich_and_score)
 
 
 def run_through_deployments(
@@ -118,14 +163,14 @@ def run_through_deployments(
     terms: Sequence[Term],
     job: StreamJob,
     routes: Sequence[Route],
-    subscription: Subscription = PAYMENTS,
+    topic: str = PAYMENTS_TOPIC,
 ) -> None:
     """Score stored records as they were scored live: each by the model in force at its ``msg_time``.
 
     The scorer loads a model only when it starts. So the records of one term are delivered, the scorer works
     them off and stops, and it is started again on the same checkpoint with the next model.
     """
-    ours = records.where(F.col("topic") == subscription.topic)
+    ours = records.where(F.col("topic") == topic)
     instant = F.unix_micros("msg_time")
     first, last = ours.agg(F.zeroifnull(F.min(instant)), F.zeroifnull(F.max(instant))).first()
     inbox = BatchTable(job.spark, f"{job.folder}/inbox")
@@ -135,4 +180,4 @@ def run_through_deployments(
         if number >= resume_at and term.start <= last and first < term.end:
             inbox.write(ours.where((instant >= term.start) & (instant < term.end)), number)
             delivered = FolderTopic(job.spark, str(inbox.path)).stream()
-            run_scorer(delivered, ModelBundle(term.model), job, routes, subscription)
+            run_scorer(delivered, ModelBundle(term.model), job, routes, topic)
