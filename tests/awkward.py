@@ -6,7 +6,7 @@ import random
 from pathlib import Path
 
 from riskloom.schema import MONEY_FIELDS, PAYMENT_FIELDS
-from tests.support import HEADER, at, csv_line, export, payment, record, registered, write_tables
+from tests.support import HEADER, at, csv_line, export, payment, record, registered, verdict, write_tables
 
 # The last two sort one way by code point and the other way in UTF-16.
 NAMES = [None, "", " C1", "C1 ", "c1", "C1", "C2", "it's", "x" * 2000, "Ｃ", "\U0001d402"]
@@ -94,9 +94,18 @@ def write_awkward_tables(folder: Path) -> str:
         registered(5, at(hours=10)),
     ]
     history, records = _history(chance), _records(chance)
-    return write_tables(
-        folder, txn_history=history, txn_csv_lines=_lines(), txn_messages=records, scoring_models=models
-    )
+    verdicts = [
+        verdict(
+            label_id,
+            judged["msg_offset"],
+            chance.choice([0, 0, 1, 1, 2, None]),
+            msg_partition=judged["msg_partition"],
+            labelled_at=at(days=chance.randrange(-1, 4)),
+        )
+        for label_id, judged in enumerate(chance.choices(records, k=700))
+    ]
+    sources = {"txn_history": history, "txn_csv_lines": _lines(), "txn_messages": records}
+    return write_tables(folder, **sources, scoring_models=models, label_events=verdicts)
 
 
 def write_empty_tables(folder: Path) -> str:

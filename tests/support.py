@@ -2,7 +2,9 @@
 
 import json
 import math
+import os
 import random
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -16,7 +18,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from riskloom.schema import HISTORY_SCHEMA, LINE_SCHEMA, PAYMENT_FIELDS, RECORD_SCHEMA, REGISTRY_SCHEMA
+from riskloom.schema import (
+    CONSUMER_LOG_SCHEMA,
+    HISTORY_SCHEMA,
+    LABEL_EVENT_SCHEMA,
+    LINE_SCHEMA,
+    PAYMENT_FIELDS,
+    RECORD_SCHEMA,
+    REGISTRY_SCHEMA,
+)
+from riskloom.sources.datasets import stream_parquet
 from riskloom.sources.files import StoragePath
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -26,6 +37,8 @@ TABLES = {
     "txn_csv_lines": LINE_SCHEMA,
     "txn_messages": RECORD_SCHEMA,
     "scoring_models": REGISTRY_SCHEMA,
+    "label_events": LABEL_EVENT_SCHEMA,
+    "consumer_log": CONSUMER_LOG_SCHEMA,
 }
 
 
@@ -61,6 +74,11 @@ def record(offset: int, value: dict | bytes | None = None, **changes) -> dict:
     return {**position, "msg_time": START, "msg_value": body, **changes}
 
 
+def verdict(label_id: int, offset: int, label: int | None, **changes) -> dict:
+    place = {"label_id": label_id, "msg_partition": 0, "msg_offset": offset}
+    return {**place, "labelled_at": START, "isFraud": label, **changes}
+
+
 def registered(model_id: int, deployed_at: datetime = START, **changes) -> dict:
     """A model that alerts on amounts above 100."""
     weights = {"intercept": -12.5, "w_amount": 0.125, "w_orig": 0.0, "w_dest": 0.0}
@@ -95,6 +113,21 @@ def write_parquet(path: Path, rows: list[dict], schema) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), path)
 
 
+class Inbox:
+    """A folder that rows are delivered to, a file at a time."""
+
+    def __init__(self, spark, folder: Path, schema):
+        self.spark, self.folder, self.schema, self.deliveries = spark, folder, schema, 0
+
+    def deliver(self, rows: list[dict], days_old: int = 0) -> DataFrame:
+        self.deliveries += 1
+        draft, modified = self.folder / "_draft", time.time() - 86400 * days_old
+        write_parquet(draft, rows, self.schema)
+        os.utime(draft, (modified, modified))
+        draft.rename(self.folder / f"{self.deliveries}.parquet")
+        return stream_parquet(self.spark, str(self.folder), self.schema)
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     for name, schema in TABLES.items():
         write_parquet(folder / f"{name}.parquet", tables.get(name, []), schema)

@@ -64,6 +64,27 @@ def test_a_loaded_history_can_be_trained_on_and_rescored(spark, riskloom, csv_fo
     assert KeyedTable(spark, f"{tmp_path}/predictions", ["txn_id"]).read().count() == count(GOOD_LINES, small_data)
 
 
+def test_a_behaviour_model_is_trained_on_the_history_that_a_scorer_kept(spark, riskloom, small_data, tmp_path):
+    topic, registry = f"--topic {small_data}/txn_messages.parquet", f"--registry {small_data}/scoring_models.parquet"
+    riskloom(f"score {topic} {registry} --output {tmp_path}/first --tables history")
+    shown = riskloom(f"train-from-history --history {tmp_path}/first/history --kind behaviour --output {tmp_path}/model")
+    assert "orig_freq_24h" in shown and "has converged" in shown
+    riskloom(f"score {topic} --model {tmp_path}/model --output {tmp_path}/second")
+    riskloom(f"rescore --history {tmp_path}/first/history --model {tmp_path}/model --output {tmp_path}")
+    for predictions in (f"{tmp_path}/second/predictions", f"{tmp_path}/predictions"):
+        assert spark.read.parquet(predictions).count() == count(SCORED_MESSAGES, small_data)
+
+
+def test_verdicts_and_logs_can_be_followed_up(spark, riskloom, small_data, tmp_path):
+    topic, registry = f"--topic {small_data}/txn_messages.parquet", f"--registry {small_data}/scoring_models.parquet"
+    judged = f"{topic} {registry} --verdicts {small_data}/label_events.parquet"
+    assert "fraud_recall" in riskloom(f"accuracy {judged} --output {tmp_path}/accuracy")
+    riskloom(f"promote {judged} --history {small_data}/txn_history.parquet --holdout 2024-02-05 --output {tmp_path}")
+    riskloom(f"export --registry {tmp_path}/registry --output {tmp_path}/deployed")
+    riskloom(f"latency {topic} --log {small_data}/consumer_log.parquet --report {tmp_path}/latency --rows 1")
+    assert (tmp_path / "deployed/spark_ml").is_dir() and spark.read.parquet(f"{tmp_path}/latency").count() >= 6
+
+
 def test_rescoring_twice_leaves_one_row_per_payment(spark, riskloom, small_data, tmp_path):
     sources = f"--history {small_data}/txn_history.parquet --registry {small_data}/scoring_models.parquet"
     for _ in range(2):

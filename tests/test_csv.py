@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from riskloom.functions.cells import split_cells
 from riskloom.jobs.ingest import load_history, load_strictly, publish_exports
-from riskloom.jobs.loads import BAD_LINES
+from riskloom.jobs.loads import BAD_LINES, ChangedFileError, load_new_files
 from riskloom.jobs.profiles import merge_exports, store_profiles
 from riskloom.operators.accounts import totals_to_means
 from riskloom.operators.csv_lines import bad_lines, good_lines, parse_lines
@@ -176,3 +176,29 @@ def test_a_stopped_or_repeated_profile_merge_counts_no_file_twice(spark, tmp_pat
         ("sender", "C2", 1, 20.0),
         ("sender", "C9", 1, 10.0),
     ]
+
+
+def test_a_file_that_changed_under_its_path_stops_the_load(spark, tmp_path):
+    def load(*texts):
+        (tmp_path / "export.csv").write_text("\n".join([HEADER, *texts]))
+        return load_history(read_csv_files(spark, str(tmp_path / "export.csv")), str(tmp_path / "loaded"))
+
+    history = load(csv_line())
+    with pytest.raises(ChangedFileError, match="has changed"):
+        load(csv_line(), csv_line(), csv_line(step=2))
+    assert history.read().count() == 1
+
+
+def test_a_large_delivery_is_committed_in_parts_and_a_crash_undoes_only_one(spark, tmp_path):
+    delivery, loads = lines(spark, *(export(file_id, HEADER, csv_line()) for file_id in range(5))), []
+
+    def load(parsed, load_id):
+        loads.append((load_id, sorted(row.file_id for row in parsed.collect())))
+        if len(loads) == 2:
+            raise Stop
+
+    two_files = 2 * (len(HEADER + csv_line()) + 2)
+    with pytest.raises(Stop):
+        load_new_files(delivery, str(tmp_path), load, two_files)
+    load_new_files(delivery, str(tmp_path), load, two_files)
+    assert loads == [(0, [0, 1]), (1, [2, 3]), (1, [2, 3]), (2, [4])]

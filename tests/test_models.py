@@ -7,26 +7,27 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 
 from riskloom.jobs.training import train_from_exports, train_full_model
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.experiments import choose_penalty, recalibrate
-from riskloom.models.fitting import fit_logistic
+from riskloom.models.fitting import Objective, fit_logistic, fit_many
 from riskloom.models.logistic import SERVING, LogisticModel
 from riskloom.models.registry import current_model
 from riskloom.operators.cleaning import labelled_scorable
 from riskloom.operators.encoding import FeatureSet, Vocabulary
 from riskloom.operators.features import with_balance_changes
 from riskloom.operators.sampling import MissingLabelError, with_folds
-from riskloom.plans import training
+from riskloom.plans import exploration, features, scoring, training
 from riskloom.plans.common_sql import FINITE_MONEY, GOOD_LINES, TRAINABLE_HISTORY, WELL_FORMED_MESSAGES, look_back
 from riskloom.plans.streams_sql import ENRICHED_MESSAGES
-from riskloom.schema import FULL_FEATURES, HISTORY_KEY, HISTORY_SCHEMA, LINE_KEY, MESSAGE_KEY, ROLES
+from riskloom.schema import FULL_FEATURES, HISTORY_KEY, HISTORY_SCHEMA, LINE_KEY, LINE_SCHEMA, MESSAGE_KEY, ROLES
 from riskloom.sources.datasets import read_csv_lines, read_history, read_registry, stream_records
 from riskloom.streaming.runner import StreamJob
 from riskloom.streaming.scoring import PREDICTIONS, output_table, run_scorer, table_routes
-from tests.support import HEADER, csv_line, duck, export, frame, stored, write_tables
+from tests.support import HEADER, csv_line, duck, export, frame, payment, record, registered, stored, write_tables
 
 LABELLED = f"SELECT * FROM txn_history WHERE isFraud IN (0, 1) AND {FINITE_MONEY}"
 
@@ -98,6 +99,64 @@ def test_scores_at_the_extremes(spark):
     assert scores == [(0.5, 0), (1, 1), (0, 0), (None, None), (None, None)]
 
 
+def test_balance_changes_beyond_the_range_of_doubles_give_a_probability(spark):
+    rising, falling = (-1e308, 1e308), (1e308, -1e308)
+    balances = [(*rising, *rising), (*falling, *falling), (*rising, 0.0, 0.0)]
+    names = ("oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest")
+    payments = frame(spark, [stored(n, **dict(zip(names, each))) for n, each in enumerate(balances)], HISTORY_SCHEMA)
+
+    def scores(*weights):
+        return [row.probability for row in LogisticModel(SERVING, 0.0, weights).transform(payments).collect()]
+
+    assert scores(0.0, -3.0, 2.0) == [0, 1, 0]
+    assert scores(0.0, 1e300, -1e300) == [0.5, 0.5, 1]
+    assert scores(0.0, 0.0, 0.0) == [0.5] * 3
+
+
+def test_an_exported_model_scores_alike_with_spark_ml_alone(spark, awkward_data, tmp_path):
+    types = Vocabulary("type", ("PAYMENT", "__THIS__", "it's ${odd}\\"))
+    model = LogisticModel(FeatureSet(SERVING.numeric, types), -1.0, (0.01, -0.02, 0.03, 1.0, 2.0, 3.0))
+    model.export(spark, str(tmp_path))
+    payments, columns = read_history(spark, awkward_data), ("txn_id", "probability", "prediction")
+    theirs = PipelineModel.load(str(tmp_path / "spark_ml")).transform(payments).select(*columns)
+    assert theirs.collect() == model.transform(payments).select(*columns).collect()
+
+
+def test_a_fit_that_gives_up_says_so(spark, small_data, tmp_path):
+    payments = labelled_scorable(read_history(spark, small_data))
+    fit_many(payments, [Objective(SERVING)], max_iterations=2)[0].save(spark, str(tmp_path))
+    assert LogisticModel.load(spark, str(tmp_path)).converged is False
+    assert fit_logistic(payments, SERVING).converged is True
+
+
+def test_five_thousand_types_are_encoded_and_fitted(spark, tmp_path):
+    history = [stored(n, type=f"T{n % 5000:04}", isFraud=n % 2) for n in range(10_000)]
+    data_dir = write_tables(tmp_path, txn_history=history, txn_messages=[record(1, payment(type="T4999"))])
+    (encoded,) = features.one_hot_type(spark, data_dir).collect()
+    assert (encoded.type_index, encoded.type_flags) == (4999, [0] * 4999 + [1])
+    assert features.full_feature_table(spark, data_dir).where("txn_id = 1").first().type_flags == [0, 1] + [0] * 4998
+    assert exploration.sample_vs_population(spark, data_dir).count() == 2 * (5000 + len(FULL_FEATURES))
+    weights = dict(training.train_weighted_logistic(spark, data_dir).collect())
+    # At the minimum, a type's weight equals what its two rows still lack in probability.
+    assert weights["type_T0001"] == pytest.approx(2 * probability(-weights["type_T0001"]), rel=1e-4)
+
+
+def test_ten_thousand_and_one_models_can_be_registered(spark, tmp_path):
+    models = [registered(n, intercept=n - 10_001.0) for n in range(10_001)]
+    data_dir = write_tables(tmp_path, txn_history=[stored(1, isFraud=1)], scoring_models=models)
+    assert current_model(read_registry(spark, data_dir)).model_id == 10_000
+    caught = {row.model_id: row.tp for row in scoring.model_accuracy(spark, data_dir).collect()}
+    assert caught == {n: int(n == 10_000) for n in range(10_001)}
+
+
+def test_fitting_on_a_fraction_leaves_profiles_and_types_whole(spark, tmp_path):
+    lines = export(1, HEADER, *(csv_line(isFraud=n % 2, nameOrig=f"C{n}", type=f"T{n}") for n in range(200)))
+    run = train_from_exports(frame(spark, lines, LINE_SCHEMA), str(tmp_path / "model"), fraction=0.2)
+    bundle = ModelBundle.load(spark, str(tmp_path / "model"))
+    assert run.summary["balanced"].rows < 80
+    assert (bundle.account_totals.count(), len(bundle.model.features.category.levels)) == (201, 200)
+
+
 def test_a_saved_model_loads_unchanged_and_is_never_replaced(spark, tmp_path):
     model = LogisticModel(FeatureSet(("amount",), Vocabulary("type", ("", "DÉBIT"))), 0.1 + 0.2, (1e-300, -2.0, 3.5), 7)
     model.save(spark, str(tmp_path))

@@ -87,6 +87,7 @@ STATED_IN_SQL = {
     streams.stream_profile_enrichment: streams_sql.ENRICHED_MESSAGES,
     streams.stream_account_profiles: streams_sql.RUNNING_PROFILES,
     streams.stream_frequency_spike: streams_sql.LIVE_SPIKES,
+    streams.delayed_label_accuracy: streams_sql.ACCURACY_BY_DAY,
 }
 
 

@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.frames import collect_bounded, small_table
-from riskloom.operators.joins import MAX_HOT_KEYS, HotKeys, fits_broadcast, lookup, narrowed_to, salted_lookup
+from riskloom.operators.joins import HotKeys, fits_broadcast, hot_keys_tracked, lookup, narrowed_to, salted_lookup
 from riskloom.operators.ordering import maxima_before, rank_rows, sums_before
 from riskloom.operators.selection import order_statistics
 from riskloom.operators.timeline import point_in_time_features, trailing_features
-from riskloom.plans import exploration, exploration_sql, ingest, ingest_sql, scoring, scoring_sql
+from riskloom.plans import estimates, exploration, exploration_sql, features, ingest, ingest_sql, scoring, scoring_sql
 from riskloom.schema import HISTORY_KEY, HISTORY_SCHEMA, ROLES, SENDER
 from riskloom.sources.datasets import read_history
+from riskloom.workspace import materialize
 from tests.support import assert_same_rows, at, duck, final_plan, frame, rows_of, stored
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -48,10 +49,10 @@ def test_hot_and_null_keys_are_spread_over_all_tasks(lopsided, doubles):
 
 def test_salting_stays_bounded_and_exact_with_more_hot_keys_than_are_tracked(spark, doubles):
     rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS key")
-    hot = HotKeys.find(rows, ["key"], min_rows=5)
-    assert len(hot.estimated_rows) == MAX_HOT_KEYS
+    hot, tracked = HotKeys.find(rows, ["key"], min_rows=5), hot_keys_tracked(spark)
+    assert len(hot.estimated_rows) == tracked
     salts = Counter(count for (count,) in rows.select("key").distinct().select(hot.salts(["key"], 10**6)).collect())
-    assert salts == {64: 1, 4: MAX_HOT_KEYS - 1, 1: 5000 - MAX_HOT_KEYS}
+    assert salts == {64: 1, 4: tracked - 1, 1: 5000 - tracked}
     assert_same_rows(salted_lookup(rows, doubles, ["key"], hot, ["id"]), rows.join(doubles, "key", "left"))
 
 
@@ -63,10 +64,31 @@ def test_a_table_is_broadcast_only_if_it_measures_small(spark, lopsided, doubles
     assert small.collect() == large.collect()
 
 
-def test_a_table_is_narrowed_only_for_a_small_batch(spark, doubles):
-    batch = spark.range(10).selectExpr("id % 5 AS key")
-    assert narrowed_to(doubles, batch, ["key"]).count() == 5
-    assert narrowed_to(doubles, batch, ["key"], limit=8).count() == 4000
+def test_nested_columns_are_measured_by_their_content(spark):
+    nested = spark.range(1).selectExpr("array(named_struct('words', array(repeat('x', 600), repeat('y', 600)))) AS a")
+    assert fits_broadcast(nested, limit=1400) and not fits_broadcast(nested, limit=1200)
+
+
+def test_each_key_has_hot_values_of_its_own(lopsided):
+    assert [len(hot.estimated_rows) for hot in HotKeys.find_each(lopsided, ["id"], ["key"])] == [0, 2]
+
+
+@pytest.mark.parametrize(("keys", "limit"), [(5, 10**6), (1500, 10**6), (1500, 5000)])
+def test_a_table_is_narrowed_to_a_batch_of_any_size_without_being_shuffled(spark, doubles, keys, limit):
+    table = materialize(doubles, "doubles")
+    narrowed = narrowed_to(table, spark.range(50_000).selectExpr(f"id % {keys} AS key"), ["key"], limit)
+    plan = final_plan(narrowed)
+    assert narrowed.count() == keys
+    assert "Exchange hashpartitioning(key" not in plan and "SortMergeJoin" not in plan
+    assert ("PushedFilters: [In(key" in plan) == (keys == 5)
+
+
+@pytest.mark.parametrize(
+    "query", [features.one_hot_type, exploration.feature_drift, estimates.approx_receiver_frequency]
+)
+def test_payloads_are_decoded_before_copies_are_dropped(spark, small_data, query):
+    lines = final_plan(query(spark, small_data)).splitlines()
+    assert not [line for line in lines if "msg_value" in line and ("Exchange" in line or "Aggregate" in line)]
 
 
 def test_fetching_more_than_the_bound_fails(spark):
@@ -118,11 +140,11 @@ def test_point_in_time_features_match_brute_force(spark, awkward_data, hot_rows)
 
 @pytest.mark.parametrize("hot_rows", [NOTHING_HOT, EVERYTHING_HOT])
 def test_a_huge_amount_leaves_no_trace_after_its_window(spark, hot_rows):
-    amounts = {0: 1e30, 90: 0.25, 100: 1.0}
+    amounts = {0: 1e30, 5: 1e22, 90: 100_000.25, 100: 1.0}
     rows = [stored(minute, amount=amount, event_time=at(minutes=minute)) for minute, amount in amounts.items()]
     payments = frame(spark, rows, HISTORY_SCHEMA)
     found = trailing_features(payments, HISTORY_KEY, {"1h": 3600}, roles=[SENDER], hot_rows=hot_rows)
-    assert sorted(found.collect()) == [(0, 0, 0.0), (90, 0, 0.0), (100, 1, 0.25)]
+    assert sorted(found.collect()) == [(0, 0, 0.0), (5, 1, 1e30), (90, 0, 0.0), (100, 1, 100_000.25)]
 
 
 def test_ranks_and_running_totals_carry_across_ranges(spark):

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from riskloom.jobs.history import PaymentHistory
 from riskloom.operators.frames import small_table
-from riskloom.schema import RECORD_SCHEMA
+from riskloom.schema import LINE_SCHEMA, ORIGIN_KEY, RECORD_SCHEMA, SOURCED_HISTORY_SCHEMA
 from riskloom.sources.sinks import CASSANDRA_FORMAT, CassandraTable
 from riskloom.sources.tables import BatchTable, CarryOverTable, KeyedTable
 from riskloom.sources.topics import FolderTopic, open_topic
 from riskloom.workspace import materialize, shared_folder
-from tests.support import rows_of
+from tests.support import HEADER, csv_line, export, frame, rows_of
 
 
 def pairs(spark, *rows):
@@ -84,6 +85,7 @@ def connector(spark, monkeypatch):
     as_kafka_gives_it = spark.range(1).selectExpr(
         "binary(NULL) AS key", "binary('{}') AS value", "'payments' AS topic", "3 AS partition",
         "id AS offset", "current_timestamp() AS timestamp", "0 AS timestampType",
+        "array(('origin' AS key, binary('-5') AS value), ('line_no' AS key, binary('2') AS value)) AS headers",
     )
 
     def note(self, source=None, **options):
@@ -101,19 +103,23 @@ def connector(spark, monkeypatch):
 
 def test_kafka_is_read_as_the_same_records_as_a_folder(spark, connector):
     topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/payments?maxOffsetsPerTrigger=500")
-    assert topic.stream().schema.simpleString() == RECORD_SCHEMA.simpleString()
+    assert topic.stream().drop(*ORIGIN_KEY).schema.simpleString() == RECORD_SCHEMA.simpleString()
+    assert topic.read().select(*ORIGIN_KEY).collect() == [(-5, 2)]
     assert connector == {
         "format": "kafka",
         "kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092",
         "subscribe": "payments",
         "startingOffsets": "earliest",
+        "includeHeaders": "true",
         "maxOffsetsPerTrigger": "500",
     }
 
 
-def test_kafka_is_given_unkeyed_bytes(spark, connector):
-    open_topic(spark, "kafka://one.invalid:9092").publish(spark.sql("SELECT binary('{}') AS msg_value"), "first")
-    assert (connector["topic"], connector["columns"]) == ("transactions", [("value", "binary")])
+def test_kafka_is_given_unkeyed_bytes_with_headers_that_name_their_line(spark, connector):
+    messages = spark.sql("SELECT 1L AS file_id, 2L AS line_no, binary('{}') AS msg_value")
+    open_topic(spark, "kafka://one.invalid:9092").publish(messages, "first")
+    columns = [("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
+    assert (connector["topic"], connector["columns"]) == ("transactions", columns)
     assert open_topic(spark, "hdfs://storage.invalid/topic") == FolderTopic(spark, "hdfs://storage.invalid/topic")
 
 
@@ -124,3 +130,9 @@ def test_cassandra_is_addressed_by_keyspace_and_table(spark, connector):
     assert table.create_statement(rows.schema, ["key"]) == (
         'CREATE TABLE IF NOT EXISTS risk.predictions ("key" text, "value" int, PRIMARY KEY (("key")));'
     )
+
+
+def test_a_history_can_be_mirrored_to_cassandra(spark, connector, tmp_path):
+    history = PaymentHistory(spark, str(tmp_path), CassandraTable(spark, "risk", "history"))
+    history.load_exports(frame(spark, export(1, HEADER, csv_line()), LINE_SCHEMA))
+    assert (connector["table"], connector["columns"]) == ("history", frame(spark, [], SOURCED_HISTORY_SCHEMA).dtypes)

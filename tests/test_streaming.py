@@ -1,6 +1,5 @@
 """Streams end with the same tables however they are cut into batches, stopped and started again."""
 
-import time
 from datetime import timedelta
 from functools import partial
 
@@ -15,16 +14,25 @@ from riskloom.models.registry import current_model, terms_in_force
 from riskloom.operators.accounts import account_totals, profiles_from_totals, totals_to_means
 from riskloom.operators.frames import small_table
 from riskloom.operators.latency import latency_by_partition
-from riskloom.operators.messages import Subscription, each_message_once, well_formed_payments
+from riskloom.operators.messages import of_topic, well_formed_deliveries
 from riskloom.plans import streams, streams_sql
 from riskloom.plans.common_sql import MEAN_FINITE_AMOUNT, in_utc
-from riskloom.schema import ACCOUNT_FEATURES, HISTORY_SCHEMA, LINE_SCHEMA, MESSAGE_KEY, RECORD_SCHEMA
-from riskloom.sources.datasets import read_history, read_records, read_registry, stream_parquet
-from riskloom.streaming import accounts, monitoring, scoring, windows
+from riskloom.schema import (
+    ACCOUNT_FEATURES,
+    HISTORY_SCHEMA,
+    LABEL_EVENT_SCHEMA,
+    LINE_SCHEMA,
+    MESSAGE_KEY,
+    RECORD_SCHEMA,
+)
+from riskloom.sources.datasets import read_history, read_records, read_registry
+from riskloom.streaming import accounts, monitoring, outcomes, scoring, windows
+from riskloom.streaming.consumer import consume, consume_into_aggregate
 from riskloom.streaming.replay import replay_in_order
 from riskloom.streaming.runner import StreamJob
 from tests.support import (
     HEADER,
+    Inbox,
     assert_same_rows,
     at,
     csv_line,
@@ -34,28 +42,16 @@ from tests.support import (
     frame,
     payment,
     record,
+    registered,
     rows_of,
     stop_after_writing,
     stored,
-    write_parquet,
     write_tables,
 )
 
 ABOVE_100 = ModelBundle(LogisticModel(SERVING, -12.5, (0.125, 0.0, 0.0)))
 
 
-class Inbox:
-    """A folder that rows are delivered to, a file at a time."""
-
-    def __init__(self, spark, folder, schema):
-        self.spark, self.folder, self.schema, self.deliveries = spark, folder, schema, 0
-
-    def deliver(self, rows):
-        self.deliveries += 1
-        write_parquet(self.folder / f"{self.deliveries}.parquet", rows, self.schema)
-        return stream_parquet(self.spark, str(self.folder), self.schema)
-
-
 @pytest.fixture
 def job(spark, tmp_path):
     return StreamJob(spark, str(tmp_path / "job"))
@@ -113,7 +109,7 @@ def test_the_dashboard_survives_a_stop(spark, awkward_data, job, topic):
 
 def test_running_profiles_survive_a_stop(awkward_data, job, topic):
     def run(records):
-        return accounts.maintain_profiles(well_formed_payments(records), job)
+        return accounts.maintain_profiles(well_formed_deliveries(records), job)
 
     table = run_with_a_stop(run, topic, all_rows(awkward_data, "txn_messages"), "profiles")
     assert_same_rows(totals_to_means(table.read(), "last_seen"), duck(streams_sql.RUNNING_PROFILES, awkward_data))
@@ -123,7 +119,7 @@ def test_enrichment_survives_a_stop(spark, awkward_data, job, topic):
     profiles = profiles_from_totals(account_totals(read_history(spark, awkward_data)))
 
     def run(records):
-        return accounts.enrich_with_profiles(well_formed_payments(records), profiles, job)
+        return accounts.enrich_with_profiles(well_formed_deliveries(records), profiles, job)
 
     enriched = run_with_a_stop(run, topic, all_rows(awkward_data, "txn_messages"), "enriched").read()
     expected = duck(streams_sql.ENRICHED_MESSAGES, awkward_data)
@@ -136,7 +132,7 @@ def test_a_spike_is_found_across_batches(spark, job, topic):
     records = [record(offset, payment(nameOrig=name)) for offset, name in enumerate(names)]
 
     def run(stream):
-        return accounts.watch_for_spikes(well_formed_payments(stream), accounts.SenderBaseline(senders, 10), job)
+        return accounts.watch_for_spikes(well_formed_deliveries(stream), accounts.SenderBaseline(senders, 10), job)
 
     table = run_with_a_stop(run, topic, records + records[-2:], "spikes")
     assert rows_of(table.read()) == [("new", 1, 6, 0), ("quiet", 1, 6, 6)]
@@ -216,12 +212,84 @@ def test_the_whole_chain_resumes_and_takes_in_new_files(spark, tmp_path):
     assert rows_of(report) == [(1, 3, 2, 300.0, 2, 2), (2, 1, 0, 0.0, 1, 0)]
 
 
-def test_offsets_are_forgotten_after_the_horizon_but_old_messages_are_not_dropped(job, topic):
-    table = job.table("seen")
-    for offset, age in ((1, 0), (2, 400), (3, 800), (1, 0)):
-        delivered = topic.deliver([record(offset, msg_time=at(days=-age))])
-        job.run(each_message_once(delivered, Subscription(horizon="1 millisecond")), table.write)
-    assert sorted(row.msg_offset for row in table.read().collect()) == [1, 1, 2, 3]
+def test_old_files_and_messages_are_taken_and_no_later_redelivery_is(job, topic):
+    routes = scoring.table_routes(job, [scoring.PREDICTIONS, scoring.ALERTS])
+    for offset, age in ((1, 0), (2, 30), (3, 800), (1, 0)):
+        delivered = topic.deliver([record(offset, payment(amount=500.0), msg_time=at(days=-age))], days_old=age)
+        scoring.run_scorer(delivered, ABOVE_100, job, routes)
+    for _, table in routes:
+        assert sorted(row.msg_offset for row in table.read().collect()) == [1, 2, 3]
+
+
+def test_seen_offsets_take_a_row_per_block_and_tell_neighbours_apart(job, topic):
+    table, edges = job.table("messages"), [-(2**63), -1, 2**15 - 1, 2**15, 2**63 - 1]
+    for offsets in ([*range(0, 2000, 2), *edges], [*range(2000), *edges]):
+        consume(job, topic.deliver([record(offset) for offset in offsets]), ["msg_offset"], table.write)
+    assert sorted(row.msg_offset for row in table.read_batch(1).collect()) == list(range(1, 2000, 2))
+    assert job.keyed_table("seen_offsets", ["_source", "_block"]).read().count() == 5
+
+
+def test_copies_of_a_message_are_merged_before_they_are_shuffled(job, topic):
+    plans = []
+    consume(job, topic.deliver([record(1)] * 50), ["msg_value"], lambda batch, _: plans.append(final_plan(batch)))
+    assert "partial_first" in plans[0].partition("Exchange hashpartitioning")[2]
+
+
+def test_a_line_that_was_published_again_at_a_new_offset_is_taken_once(job, topic):
+    table = job.table("messages")
+    for offsets in ([2, 102], [3, 202, 203]):
+        records = of_topic(topic.deliver([record(offset) for offset in offsets]))
+        named = records.selectExpr("*", "if(msg_offset > 100, 77L, NULL) AS origin", "msg_offset % 100 AS line_no")
+        consume(job, named, ["msg_offset"], table.write)
+    assert sorted(row.msg_offset for row in table.read().collect()) == [2, 3, 102, 203]
+
+
+def test_an_aggregate_follows_a_running_consumer_and_its_failure_stops_both(spark, tmp_path, topic):
+    job, counts = StreamJob(spark, str(tmp_path / "job"), "100 milliseconds"), []
+
+    def note(changes, batch_id):
+        counts.append(changes.first()["count"])
+        if batch_id == 1:
+            raise RuntimeError("enough")
+        topic.deliver([record(1), record(2)])
+
+    with pytest.raises(StreamingQueryException, match="enough"):
+        consume_into_aggregate(job, topic.deliver([record(1)]), ["topic"], lambda rows: rows.groupBy().count(), note)
+    assert counts == [1, 2] and not spark.streams.active
+
+
+def test_accuracy_follows_early_late_and_corrected_verdicts_across_a_stop(spark, awkward_data, job, topic, tmp_path):
+    model = current_model(read_registry(spark, awkward_data))
+    feed = Inbox(spark, tmp_path / "labels", LABEL_EVENT_SCHEMA)
+    records, verdicts = all_rows(awkward_data, "txn_messages"), all_rows(awkward_data, "label_events")
+
+    def run(some_records, some_verdicts):
+        return outcomes.track_accuracy(topic.deliver(some_records), feed.deliver(some_verdicts), model, job)
+
+    assert run([], verdicts[:200]).read().isEmpty()
+    with stop_after_writing("outcomes"), pytest.raises(StreamingQueryException, match="Stop"):
+        run(records[:300], verdicts[200:400])
+    table = run(records[200:], verdicts[300:])
+    assert_same_rows(table.read().drop("delay_micros"), duck(streams_sql.ACCURACY_BY_DAY, awkward_data))
+
+
+def test_windows_before_1970_close_like_any_others(spark, tmp_path):
+    december_1969 = [at(days=-19_740, hours=hour) for hour in range(15)]
+    history = [stored(n, event_time=time, arrived_at=time) for n, time in enumerate(december_1969)]
+    closed = streams.late_data_watermark(spark, write_tables(tmp_path, txn_history=history)).toArrow()
+    assert sorted(closed["window_start"].to_pylist()) == december_1969[:12]
+
+
+@pytest.mark.parametrize("query", [streams.late_data_watermark, streams.stream_trailing_features])
+def test_ordered_queries_take_several_batches(spark, small_data, query):
+    assert len({path.split("/")[-2] for path in query(spark, small_data).inputFiles()}) >= 3
+
+
+def test_batches_can_be_shown_on_the_console(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, txn_messages=[record(4711, payment())], scoring_models=[registered(1)])
+    assert streams.score_message_stream(spark, data_dir, console=True).count() == 1
+    shown = capsys.readouterr().out
+    assert "Batch 0" in shown and "4711" in shown
 
 
 def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_path, topic):
@@ -246,7 +314,7 @@ def test_a_stateful_batch_is_computed_once_even_if_joined_with_itself(job, topic
     def write_batch(batch, batch_id):
         plans.append(final_plan(batch.join(batch.select("msg_time").distinct(), "msg_time")))
 
-    job.run(each_message_once(topic.deliver([record(1)])), write_batch)
+    job.run(topic.deliver([record(1)]).dropDuplicates(list(MESSAGE_KEY)), write_batch)
     assert plans[0].count("InMemoryTableScan") == 2
 
 
@@ -259,7 +327,7 @@ def test_losing_the_cached_batch_between_two_writes_changes_nothing(spark, job,
         after.write(batch, batch_id)
 
     for offsets in ([1, 2, 2], [2, 3], [1, 3, 4]):
-        job.run(each_message_once(topic.deliver([record(offset) for offset in offsets])), write_batch)
+        consume(job, topic.deliver([record(offset) for offset in offsets]), MESSAGE_KEY, write_batch)
     assert_same_rows(after.read(), before.read())
     assert rows_of(after.read().select("msg_offset")) == [(1,), (2,), (3,), (4,)]
 
@@ -274,7 +342,8 @@ def test_a_replay_comes_in_several_ordered_batches_and_resumes(spark, job):
     table = job.table("numbers")
 
     def run():
-        job.run(replay_in_order(spark.range(900).repartition(7), ["id"], f"{job.folder}/replay"), table.write)
+        numbers, fed_job = replay_in_order(spark.range(900).repartition(7), ["id"], job)
+        fed_job.run(numbers, table.write)
 
     with stop_after_writing("numbers", batch_id=1), pytest.raises(StreamingQueryException):
         run()
@@ -315,11 +384,34 @@ def test_waits_and_backlog_by_hand(spark):
     assert (stalled.backlog, stalled.scored, stalled.p50_wait_seconds) == (1, 0, None)
 
 
+def test_what_is_published_after_the_scorer_has_stopped_is_its_backlog(spark, job, topic):
+    first = [record(1, payment()), record(2), record(1, payment(), msg_partition=1)]
+    scoring.run_scorer(topic.deliver(first), ABOVE_100, job, scoring.table_routes(job, scoring.OUTPUTS[2:]))
+    topic.deliver([*first, record(3), *(record(n, msg_partition=1) for n in (2, 3, 3, 4)), record(9, msg_partition=2)])
+    report = monitoring.scorer_latency(spark.read.parquet(str(topic.folder)), job)
+    counts = report.select("msg_partition", "messages", "scored", "rejected", "backlog")
+    assert rows_of(counts) == [(0, 3, 1, 1, 1), (1, 4, 1, 0, 3), (2, 1, 0, 0, 1)]
+
+
+def test_a_logged_message_waits_for_its_first_attempt_that_stored_something(spark, tmp_path):
+    def attempt(offset, seconds, topic="transactions"):
+        stored_at = None if seconds is None else at(seconds=seconds)
+        return {"topic": topic, "msg_partition": 0, "msg_offset": offset, "received_at": at(), "stored_at": stored_at}
+
+    records = [record(1, payment()), record(1, payment()), record(2), record(3, payment()), record(4)]
+    log = [attempt(1, None), attempt(1, 30), attempt(1, 90), attempt(2, 10), attempt(3, None), attempt(5, 1)]
+    data_dir = write_tables(tmp_path, txn_messages=records, consumer_log=[*log, attempt(4, 1, "other")])
+    report = streams.scoring_latency_report(spark, data_dir)
+    assert rows_of(report.select("scored", "rejected", "backlog", "mean_wait_seconds")) == [(1, 1, 2, 20.0)]
+
+
 def test_the_latency_report_accounts_for_every_message(spark, small_data):
-    started = time.monotonic()
+    sql = f"""
+        SELECT msg_partition, count(*), count(*) - count(stored_at),
+               greatest(max(epoch_us(stored_at) - epoch_us(msg_time)), 0) / 1e6
+        FROM ({streams_sql.RAW_MESSAGES}) LEFT JOIN (
+            SELECT msg_partition, msg_offset, min(stored_at) AS stored_at
+            FROM consumer_log WHERE topic = 'transactions' GROUP BY ALL
+        ) USING (msg_partition, msg_offset) GROUP BY ALL"""
     report = streams.scoring_latency_report(spark, small_data)
-    elapsed = time.monotonic() - started
-    sql = f"SELECT msg_partition, raw_rows, prediction_rows, reject_rows, 0 FROM ({streams_sql.RECONCILED_OUTPUTS})"
-    assert_same_rows(report.select("msg_partition", "messages", "scored", "rejected", "backlog"), duck(sql, small_data))
-    for row in report.collect():
-        assert 0 < row.p50_wait_seconds <= row.p99_wait_seconds <= row.max_wait_seconds < elapsed
+    assert_same_rows(report.select("msg_partition", "messages", "backlog", "max_wait_seconds"), duck(sql, small_data))
