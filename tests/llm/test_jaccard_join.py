@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,9 @@ def smallest_reachable(links):
 def brute_force(rows, similarity):
     sets = {doc_id: shingles(text, similarity.words) for doc_id, text in rows if doc_id is not None}
     links = [(a, b) for a, b in itertools.combinations(sets, 2) if is_link(sets[a], sets[b], similarity.percent)]
-    component = smallest_reachable(links)
+    component, degree = smallest_reachable(links), Counter(itertools.chain(*links))
     return [
-        (doc_id, len(shingles(text, similarity.words)), component.get(doc_id, doc_id), sum(doc_id in l for l in links))
+        (doc_id, len(shingles(text, similarity.words)), component.get(doc_id, doc_id), degree[doc_id])
         for doc_id, text in rows
     ]
 
@@ -54,7 +55,8 @@ def edited(text, chance, edits):
 def families(sizes=(1, 2, 4, 7, 12, 18, 33, 66, 130, 260), members=12):
     """Texts whose similarities lie on both sides of the usual thresholds, and whose sizes cross size classes."""
     chance = random.Random(5)
-    return [edited(prose(size, size), chance, chance.randint(0, 1 + size // 30)) for size in sizes for _ in range(members)]
+    lengths = [size for size in sizes for _ in range(members)]
+    return [edited(prose(size, size), chance, chance.randint(0, 1 + size // 30)) for size in lengths]
 
 
 def corpus():

@@ -83,8 +83,8 @@ def test_the_automaton_accepts_just_what_merging_in_order_produces():
 
 def test_the_queries_give_the_checksums_and_counts_of_the_library(spark, data, tmp_path):
     rows = stored_rows(data, "documents", "doc_id", "text") + ODD_ROWS
-    data_dir, library = write_corpus(spark, tmp_path, documents=document_rows(rows)), Tokenizer.from_file(tokenizer_path())
-    checksums, counts = [], []
+    data_dir = write_corpus(spark, tmp_path, documents=document_rows(rows))
+    library, checksums, counts = Tokenizer.from_file(tokenizer_path()), [], []
     for doc_id, text in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
         contents = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, skip_special_tokens=False).encode()

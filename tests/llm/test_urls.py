@@ -36,7 +36,8 @@ def test_repeated_rows_missing_ids_and_incomplete_rules(spark):
     rules = [(BLOCK, "A.test", None), (ALLOW, "a.test", ""), (None, "a.test", "/x"), (BLOCK, None, "/")]
     judged = judge_urls(pages(spark, rows), small_table(spark, rules, RULE_SCHEMA)).select("page_id", "rule", "verdict")
     assert counted(judged) == {(1, "a.test", BLOCK): 2, (None, None, ALLOW): 2, (2, "a.test", BLOCK): 1}
-    assert counted(judge_urls(pages(spark, rows), small_table(spark, [], RULE_SCHEMA)).select("verdict")) == {(ALLOW,): 5}
+    without_rules = judge_urls(pages(spark, rows), small_table(spark, [], RULE_SCHEMA))
+    assert counted(without_rules.select("verdict")) == {(ALLOW,): 5}
 
 
 @pytest.mark.parametrize("rule", [("deny", "a.test", "/"), (BLOCK, "a.test", "x")])

@@ -32,8 +32,8 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def archive(spark, folder):
-    written = WarcArchive(spark, str(folder))
-    written.write(pages(spark, ROWS), min_revisit_bytes=1, captured_at=datetime(2024, 1, 2, tzinfo=UTC), file_bytes=3000)
+    written, captured_at = WarcArchive(spark, str(folder)), datetime(2024, 1, 2, tzinfo=UTC)
+    written.write(pages(spark, ROWS), min_revisit_bytes=1, captured_at=captured_at, file_bytes=3000)
     return written
 
 
