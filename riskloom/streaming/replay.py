@@ -1,6 +1,5 @@
 """Feeding stored rows to a streaming job in the order in which they first arrived, as for a backfill."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 

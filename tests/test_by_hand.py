@@ -57,7 +57,8 @@ def test_lateness_audit(spark, tmp_path):
         for n, (event, arrival, label) in enumerate(rows)
     ]
     found = sorted(ingest.late_arrival_audit(spark, write_tables(tmp_path, txn_history=history)).collect())
-    assert found == [(1, 3, 1, 0.6), (10, 2, 1, 0.4), (60, 1, 0, 0.2), (120, 1, 0, 0.2), (360, 0, 0, 0), (1440, 0, 0, 0)]
+    assert found[:3] == [(1, 3, 1, 0.6), (10, 2, 1, 0.4), (60, 1, 0, 0.2)]
+    assert found[3:] == [(120, 1, 0, 0.2), (360, 0, 0, 0), (1440, 0, 0, 0)]
 
 
 @pytest.mark.parametrize("level", [1e7, 1e8, 1e15])

@@ -67,10 +67,11 @@ def test_a_loaded_history_can_be_trained_on_and_rescored(spark, riskloom, csv_fo
 def test_a_behaviour_model_is_trained_on_the_history_that_a_scorer_kept(spark, riskloom, small_data, tmp_path):
     topic, registry = f"--topic {small_data}/txn_messages.parquet", f"--registry {small_data}/scoring_models.parquet"
     riskloom(f"score {topic} {registry} --output {tmp_path}/first --tables history")
-    shown = riskloom(f"train-from-history --history {tmp_path}/first/history --kind behaviour --output {tmp_path}/model")
+    history = f"--history {tmp_path}/first/history"
+    shown = riskloom(f"train-from-history {history} --kind behaviour --output {tmp_path}/model")
     assert "orig_freq_24h" in shown and "has converged" in shown
     riskloom(f"score {topic} --model {tmp_path}/model --output {tmp_path}/second")
-    riskloom(f"rescore --history {tmp_path}/first/history --model {tmp_path}/model --output {tmp_path}")
+    riskloom(f"rescore {history} --model {tmp_path}/model --output {tmp_path}")
     for predictions in (f"{tmp_path}/second/predictions", f"{tmp_path}/predictions"):
         assert spark.read.parquet(predictions).count() == count(SCORED_MESSAGES, small_data)
 

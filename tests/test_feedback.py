@@ -51,7 +51,8 @@ ABOVE_100 = ModelBundle(LogisticModel(SERVING, -12.5, (0.125, 0.0, 0.0)))
 
 
 def test_only_numbers_that_an_export_could_hold_are_recovered(spark, tmp_path):
-    repairable = [payment(step="+7", amount=" 1e2 "), payment(isFraud="1", amount=100), payment(step=None, amount="100.")]
+    repairable = [payment(step="+7", amount=" 1e2 "), payment(isFraud="1", amount=100)]
+    repairable += [payment(step=None, amount="100.")]
     hopeless = [payment(step="7.0"), payment(step="7", isFraud=True), payment(step="7", isFraud=1.0), payment(step="")]
     hopeless += [payment(amount="NaN"), payment(amount="1e999"), payment(step="7", amount=None), payment(amount="12,5")]
     hopeless += [payment(step="2147483648"), json.dumps(payment(step="7")).encode() + b"x", None]
@@ -102,7 +103,8 @@ def earlier(rows: pd.DataFrame, time: pd.Series, span) -> np.ndarray:
 
 def test_the_stored_history_is_rescored_as_at_the_minimum(spark, small_data):
     sql = f"""
-        SELECT 'csv' AS source, file_id AS source_id, line_no AS source_pos, * REPLACE (nullif(nameOrig, '') AS nameOrig)
+        SELECT 'csv' AS source, file_id AS source_id, line_no AS source_pos,
+               * REPLACE (nullif(nameOrig, '') AS nameOrig)
         FROM {GOOD_LINES} UNION ALL BY NAME
         SELECT 'topic' AS source, msg_partition AS source_id, msg_offset AS source_pos, * FROM {WELL_FORMED_MESSAGES}"""
     found = local(training.retrain_from_stored_history(spark, small_data))
@@ -142,14 +144,16 @@ def test_the_topic_is_scored_with_window_features_as_at_the_minimum(spark, small
 
 
 def test_stream_scores_equal_batch_scores_across_a_restart(spark, awkward_data, tmp_path):
-    model = LogisticModel(behaviour.BEHAVIOUR, -1.0, (0.0, 0.0, 0.0, 0.3, -0.02, 0.001, *np.linspace(-1, 1, 24).tolist()))
+    by_hour = np.linspace(-1, 1, 24).tolist()
+    model = LogisticModel(behaviour.BEHAVIOUR, -1.0, (0.0, 0.0, 0.0, 0.3, -0.02, 0.001, *by_hour))
     job, topic = StreamJob(spark, str(tmp_path / "job")), Inbox(spark, tmp_path / "topic", RECORD_SCHEMA)
     records = pq.read_table(f"{awkward_data}/txn_messages.parquet").sort_by("msg_time").to_pylist()
     with stop_after_writing("recent_payments"), pytest.raises(StreamingQueryException, match="Stop"):
         behaviour.run_behaviour_scorer(topic.deliver(records[:300]), model, job, table_routes(job, [PREDICTIONS]))
     behaviour.run_behaviour_scorer(topic.deliver(records[250:]), model, job, table_routes(job, [PREDICTIONS]))
 
-    payments = behaviour.with_behaviour(well_formed_payments(read_records(spark, awkward_data)), MESSAGE_KEY, "msg_time")
+    payments = well_formed_payments(read_records(spark, awkward_data))
+    payments = behaviour.with_behaviour(payments, MESSAGE_KEY, "msg_time")
     expected = model.transform(payments).select(*MESSAGE_KEY, "probability").dropna()
     assert_same_rows(output_table(job, PREDICTIONS).read().select(*expected.columns), expected)
 
