@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -30,7 +30,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _GROUPS_PER_DIFFERENCE = 1.5
 _MIN_GROUPS = 32
 _TEXT_BYTES_PER_BUCKET = 12 * 1024 * 1024
-_HOLDING = {"signature": "bigint", "doc_id": "bigint", "size_class": "tinyint", "spare": "int"}
+# A signature is hot if it comes more often than this in one batch of documents.
+_HOT_IN_BATCH = 4
+_HOLDING = {"signature": "bigint", "doc_id": "bigint", "size_class": "tinyint", "spare": "int", "weight": "int"}
 
 
 @dataclass(frozen=True)
@@ -72,13 +74,11 @@ def _starts_run(values: np.ndarray) -> np.ndarray:
     return first
 
 
-def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each value comes more than once, and the positions of all but one of each such value."""
-    by_value = np.argsort(values)
-    again = np.flatnonzero(~_starts_run(values[by_value]))
-    repeated = np.zeros(len(values), bool)
-    repeated[by_value[again]] = repeated[by_value[again - 1]] = True
-    return repeated, by_value[again]
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts some values, and in that order the start and the length of each run of equal ones."""
+    order = np.argsort(values)
+    starts = np.flatnonzero(_starts_run(values[order]))
+    return order, starts, np.diff(starts, append=len(values))
 
 
 def _signatures(tokens: np.ndarray, similarity: Similarity) -> Iterator[tuple[np.ndarray, int, int]]:
@@ -103,8 +103,8 @@ def _deal_signatures(
 ) -> Iterator[pa.RecordBatch]:
     """Pack the signatures of each batch of documents into one row per bucket.
 
-    A signature that comes twice in a batch is marked as shared already. Only one holder goes to its bucket, as a
-    witness for other batches. The rest go anywhere, so a common signature cannot overload a bucket.
+    Of the holders of a hot signature only one goes to its bucket, with the weight of them all. The rest have no
+    weight and go anywhere, so a common signature cannot overload a bucket.
     """
     for batch in slices(batches):
         sets = ((doc_id, similarity.shingles(text)) for doc_id, text in rows_of(batch))
@@ -114,9 +114,11 @@ def _deal_signatures(
         doc_ids, parts, size_classes, spares = zip(*found, strict=True)
         signatures = np.concatenate(parts)
         holder = np.repeat(np.arange(len(found)), [len(part) for part in parts])
-        shared, surplus = _repeats(signatures)
-        bucket = signatures % buckets
-        bucket[surplus] = (holder[surplus] + doc_ids[0] % buckets) % buckets
+        by_value, starts, lengths = _runs(signatures)
+        weight, hot = np.ones(len(signatures), np.int32), lengths > _HOT_IN_BATCH
+        weight[by_value[np.repeat(hot, lengths)]] = 0
+        weight[by_value[starts[hot]]] = lengths[hot]
+        bucket = np.where(weight, signatures, holder + doc_ids[0] % buckets) % buckets
 
         order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
         sizes = np.bincount(bucket)
@@ -126,39 +128,57 @@ def _deal_signatures(
             "doc_id": np.array(doc_ids, np.int64)[holder[order]],
             "size_class": np.array(size_classes, np.int8)[holder[order]],
             "spare": np.array(spares, np.int32)[holder[order]],
-            "shared": shared[order],
+            "weight": weight[order],
         }
         offsets = offsets_of(sizes[filled])
         packed = {name: pa.ListArray.from_arrays(offsets, pa.array(values)) for name, values in columns.items()}
         yield pa.record_batch({"bucket": filled, **packed})
 
 
-def _keep_shared(bucket: pa.Table) -> pa.Table:
-    def unpacked(name: str) -> pa.ChunkedArray:
-        return pa.chunked_array([chunk.flatten() for chunk in bucket[name].chunks])
+def _count_holders(bucket: pa.Table) -> pa.Table:
+    """The entries whose signature is shared, with its number of ``holders`` and one of them as its ``hub``.
 
-    shared = unpacked("shared").to_numpy() | _repeats(unpacked("signature").to_numpy())[0]
-    return pa.table({name: unpacked(name) for name in _HOLDING}).filter(shared).combine_chunks()
+    An entry that is away from its bucket counts no holders. Only hot entries still need their signature.
+    """
+    entries = pa.table({name: pa.concat_arrays([part.flatten() for part in bucket[name].chunks]) for name in _HOLDING})
+    order, starts, lengths = _runs(entries["signature"].to_numpy())
+    weights, doc_ids = (entries[name].to_numpy()[order] for name in ("weight", "doc_id"))
+    holders = np.repeat(np.add.reduceat(weights, starts, dtype=np.int64), lengths)
+    shared = holders != 1
+    kept = entries.take(order[shared])
+    return (
+        kept.set_column(0, "signature", pa.array(kept["signature"].to_numpy(), mask=weights[shared] == 1))
+        .append_column("holders", pa.array(holders[shared]))
+        .append_column("hub", pa.array(np.repeat(np.minimum.reduceat(doc_ids, starts), lengths)[shared]))
+    )
 
 
 def find_neighbourhoods(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For (``doc_id``, binary ``text``), the ``neighbourhood`` of each ``doc_id`` that may be similar to another."""
+    """For (``doc_id``, binary ``text``), the ``neighbourhood`` of each ``doc_id`` that may be similar to another.
+
+    A task that is run again must get its rows in the same order, as it does from a stored table.
+    """
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     buckets = max(4 * shuffle_partitions(texts.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
-    packed = ", ".join(f"{name} array<{kind}>" for name, kind in {**_HOLDING, "shared": "boolean"}.items())
+    packed, flat = (", ".join(each.format(*field) for field in _HOLDING.items()) for each in ("{} array<{}>", "{} {}"))
     holdings = materialize(
         texts.mapInArrow(partial(_deal_signatures, similarity, buckets), f"bucket bigint, {packed}")
         .groupBy("bucket")
-        .applyInArrow(_keep_shared, ", ".join(f"{name} {kind}" for name, kind in _HOLDING.items())),
+        .applyInArrow(_count_holders, f"{flat}, holders bigint, hub bigint"),
         "shared-groups",
     )
-    holders = holdings.groupBy("signature").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_holder"))
-    rarest_first = F.sort_array(F.collect_set(F.struct("holders", "signature", "first_holder")))
-    taken = F.slice("groups.first_holder", 1, F.greatest(F.size("groups") - F.col("spare"), F.lit(0)))
+    hot = materialize(holdings.where("weight > 1").select("signature", "holders", "hub").distinct(), "hot-groups")
+    away = attach_shared(holdings.where("holders = 0").drop("holders", "hub"), hot, "signature", "doc_id")
+
+    # Groups are ranked by their holders and then their hub, so all that lead to one hub can be counted together.
+    document = ["doc_id", "size_class", "spare"]
+    this_or_commoner = Window.partitionBy(*document).orderBy(F.desc("holders"), F.desc("hub"))
     edges = (
-        attach_shared(holdings, materialize(holders, "group-holders"), "signature", "doc_id")
-        .groupBy("doc_id", "size_class", "spare")
-        .agg(rarest_first.alias("groups"))
-        .select("doc_id", F.explode(F.array_distinct(taken)))
+        holdings.where("holders > 0")
+        .unionByName(away)
+        .groupBy(*document, "holders", "hub")
+        .count()
+        .withColumn("groups", F.sum("count").over(this_or_commoner))
+        .where("groups > spare")
     )
-    return connected_components(edges).toDF("doc_id", "neighbourhood")
+    return connected_components(edges.select("doc_id", "hub")).toDF("doc_id", "neighbourhood")
