@@ -35,6 +35,12 @@ class BatchTable:
     def next_batch_id(self) -> int:
         return max(self.batch_ids(), default=-1) + 1
 
+    def previous(self, batch_id: int) -> int | None:
+        """The last stored batch before that one. Those of a stream follow one another, which saves a listing."""
+        if self.folder(batch_id - 1).exists():
+            return batch_id - 1
+        return max((each for each in self.batch_ids() if each < batch_id), default=None)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless it is stored already."""
         if not self.folder(batch_id).exists():
@@ -112,9 +118,7 @@ class KeyedTable(BatchTable):
         """Upsert a batch that has one row per key, unless it is stored already."""
         if self.folder(batch_id).exists():
             return
-        # A stream's batches follow one another, which saves listing a folder that keeps growing.
-        previous = batch_id - 1 if self.folder(batch_id - 1).exists() else max(self.batch_ids(), default=None)
-        if previous is None:
+        if (previous := self.previous(batch_id)) is None:
             self._commit(rows, batch_id, snapshot=batch_id, earlier_bytes=0)
             return
 
@@ -140,14 +144,14 @@ class KeyedTable(BatchTable):
 
         ``narrow`` picks the keys that are wanted, before any row is shuffled.
         """
-        earlier = [each for each in self.batch_ids() if each < batch_id]
-        if not earlier:
+        if (previous := self.previous(batch_id)) is None:
             return None
-        versions = self._scan(self._live_ids(earlier))
+        since_snapshot = range(self._manifest(previous)["snapshot"], previous + 1)
+        versions = self._scan([each for each in since_snapshot if self.folder(each).exists()])
         return self._newest(narrow(versions) if narrow else versions)
 
-    def _live_ids(self, stored: list[int] | None = None) -> list[int]:
-        stored = stored or self._stored_ids()
+    def _live_ids(self) -> list[int]:
+        stored = self._stored_ids()
         return stored[stored.index(self._manifest(stored[-1])["snapshot"]) :]
 
     def _newest(self, versions: DataFrame) -> DataFrame:

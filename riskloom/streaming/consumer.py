@@ -6,6 +6,7 @@ blocks that it touches.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from riskloom.operators.messages import message_identity
 from riskloom.sources.datasets import stream_parquet
 from riskloom.sources.tables import KeyedTable
 from riskloom.streaming.runner import BatchWriter, StreamJob
+from riskloom.workspace import cached
 
 _BLOCK_BITS = 15
 _BITMAP_BYTES = 2**_BLOCK_BITS // 8
@@ -23,35 +25,32 @@ _BYTE_OF_BIT = "int(conv(hex(substring(_seen, int(_bit DIV 8) + 1, 1)), 16, 10))
 _UNSEEN = f"_seen IS NULL OR getbit({_BYTE_OF_BIT}, int(_bit % 8)) = 0"
 
 
-class _SeenOffsets:
-    """Filters one batch after another, and notes what each has added."""
+def _write_unseen(seen: KeyedTable, write_batch: BatchWriter, batch: DataFrame, batch_id: int) -> None:
+    """Hand on the messages that no earlier batch had, and then note them as seen."""
 
-    def __init__(self, table: KeyedTable):
-        self._table = table
-        self._known: DataFrame | None = None
+    def write_and_note(fresh: DataFrame, known: DataFrame | None = None) -> None:
+        write_batch(fresh.drop(*_BLOCK, "_bit"), batch_id)
+        bitmaps = fresh.groupBy(*_BLOCK).agg(F.bitmap_construct_agg("_bit").alias("_seen"))
+        if known is not None:
+            bitmaps = bitmaps.unionByName(known).groupBy(*_BLOCK).agg(F.bitmap_or_agg("_seen").alias("_seen"))
+        seen.write(bitmaps, batch_id)
 
-    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        # Copies within the batch are merged where they are read, so they never all reach one task.
-        distinct = batch.dropDuplicates([*_BLOCK, "_bit"])
-        if batch_id == 0:
-            return distinct
-        touched = batch.select(*_BLOCK).distinct()
-        blocks, first, last = touched.agg(F.count("*"), F.min("_block"), F.max("_block")).first()
+    if seen.previous(batch_id) is None:
+        write_and_note(batch)
+        return
 
-        def sized(table: DataFrame) -> DataFrame:
-            return F.broadcast(table) if blocks * _BITMAP_BYTES <= BROADCAST_BYTES else table
+    touched = batch.select(*_BLOCK).distinct()
+    blocks, first, last = touched.agg(F.count("*"), F.min("_block"), F.max("_block")).first()
 
-        def narrow(stored: DataFrame) -> DataFrame:
-            return stored.where(F.col("_block").between(first, last)).join(sized(touched), _BLOCK, "left_semi")
+    def sized(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if blocks * _BITMAP_BYTES <= BROADCAST_BYTES else table
 
-        self._known = self._table.read_before(batch_id, narrow)
-        return distinct.join(sized(self._known), _BLOCK, "left").where(_UNSEEN).drop("_seen")
+    def narrow(stored: DataFrame) -> DataFrame:
+        return stored.where(F.col("_block").between(first, last)).join(sized(touched), _BLOCK, "left_semi")
 
-    def note(self, fresh: DataFrame, batch_id: int) -> None:
-        bitmaps = fresh.groupBy(*_BLOCK).agg(F.bitmap_construct_agg("_bit").alias("_seen"))
-        if self._known is not None:
-            bitmaps = bitmaps.unionByName(self._known).groupBy(*_BLOCK).agg(F.bitmap_or_agg("_seen").alias("_seen"))
-        self._table.write(bitmaps, batch_id)
+    known = seen.read_before(batch_id, narrow)
+    with cached(batch.join(sized(known), _BLOCK, "left").where(_UNSEEN).drop("_seen")) as unseen:
+        write_and_note(unseen, known)
 
 
 def consume(
@@ -60,13 +59,13 @@ def consume(
     """Hand some columns of a stream of messages to ``write_batch``, leaving out every copy of an earlier one."""
     source, position = message_identity(messages)
     place = F.shiftright(position, _BLOCK_BITS).alias("_block"), position.bitwiseAND(2**_BLOCK_BITS - 1).alias("_bit")
-    seen = _SeenOffsets(job.keyed_table("seen_offsets", _BLOCK))
-
-    def write_and_note(fresh: DataFrame, batch_id: int) -> None:
-        write_batch(fresh.drop(*_BLOCK, "_bit"), batch_id)
-        seen.note(fresh, batch_id)
-
-    job.run(messages.select(source.alias("_source"), *place, *columns), write_and_note, refine=seen.unseen, **options)
+    job.run(
+        messages.select(source.alias("_source"), *place, *columns),
+        partial(_write_unseen, job.keyed_table("seen_offsets", _BLOCK), write_batch),
+        # Copies within a batch are merged where they are read, so they never all reach one task.
+        refine=lambda batch: batch.dropDuplicates([*_BLOCK, "_bit"]),
+        **options,
+    )
 
 
 def consume_into_aggregate(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from riskloom.models.logistic import LogisticModel
 from riskloom.operators.latency import latency_by_partition
-from riskloom.operators.messages import each_message_once, of_topic, triage_messages
+from riskloom.operators.messages import each_message_once, message_identity, of_topic, triage_messages
 from riskloom.operators.reports import hourly_dashboard
-from riskloom.schema import LABEL, MESSAGE_KEY, PAYMENTS_TOPIC
+from riskloom.schema import LABEL, MESSAGE_KEY, ORIGIN_KEY, PAYMENTS_TOPIC
 from riskloom.sources.tables import KeyedTable
 from riskloom.streaming.consumer import consume_into_aggregate
 from riskloom.streaming.runner import StreamJob
@@ -52,7 +52,12 @@ def reconcile_outputs(job: StreamJob) -> DataFrame:
 def scorer_latency(records: DataFrame, job: StreamJob, topic: str = PAYMENTS_TOPIC) -> DataFrame:
     """Per partition, how long messages waited to be stored and how many still do. The scorer may be running."""
     stored = _stored_messages(job, [PREDICTIONS, REJECTS], "stored_at")
-    messages = each_message_once(of_topic(records, topic))
+    messages = of_topic(records, topic).dropDuplicates(list(MESSAGE_KEY))
+    if set(ORIGIN_KEY) <= set(messages.columns):
+        # A line that was published at several offsets is one message: the copy that the scorer took, if it took one.
+        taken = F.max(F.struct("stored_at", *MESSAGE_KEY, "msg_time")).alias("taken")
+        copies = messages.join(stored, list(MESSAGE_KEY), "left").groupBy(*message_identity(messages))
+        messages = copies.agg(taken).select("taken.*").drop("stored_at")
     return latency_by_partition(messages, stored.withColumn("rejected", F.col("output") == REJECTS))
 
 

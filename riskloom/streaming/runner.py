@@ -108,7 +108,7 @@ class StreamJob:
         write_batch: BatchWriter,
         output_mode: str = "append",
         closes_windows: bool = False,
-        refine: Callable[[DataFrame, int], DataFrame] | None = None,
+        refine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> Iterator[StreamingQuery]:
         """For the length of a ``with`` block, hand each batch, computed once and cached, to ``write_batch``.
 
@@ -119,7 +119,7 @@ class StreamJob:
 
         def compute_then_write(packed: DataFrame, batch_id: int) -> None:
             rows = packed.select("row.*")
-            with cached(refine(rows, batch_id) if refine else rows) as batch:
+            with cached(refine(rows) if refine else rows) as batch:
                 # Measuring runs the whole batch, so its state is saved even if every table has it already.
                 size = measure_bytes(batch)
                 log.info("Batch %d of %s has %d bytes.", batch_id, self.folder, size)

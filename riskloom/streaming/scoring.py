@@ -89,8 +89,8 @@ class Numbered(NamedTuple):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         counter = self.job.table("ids_taken")
-        earlier = [each for each in counter.batch_ids() if each < batch_id]
-        taken = counter.read_batch(earlier[-1]).first()[0] if earlier else 0
+        previous = counter.previous(batch_id)
+        taken = 0 if previous is None else counter.read_batch(previous).first()[0]
         ranked = rank_rows(rows, [], MESSAGE_KEY, "txn_id")
         self.sink.write(ranked.withColumn("txn_id", -(F.col("txn_id") + taken)), batch_id)
         counter.write(rows.agg((F.count("*") + taken).alias("taken")), batch_id)

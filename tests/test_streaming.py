@@ -14,7 +14,7 @@ from riskloom.models.registry import current_model, terms_in_force
 from riskloom.operators.accounts import account_totals, profiles_from_totals, totals_to_means
 from riskloom.operators.frames import small_table
 from riskloom.operators.latency import latency_by_partition
-from riskloom.operators.messages import of_topic, well_formed_deliveries
+from riskloom.operators.messages import well_formed_deliveries
 from riskloom.plans import streams, streams_sql
 from riskloom.plans.common_sql import MEAN_FINITE_AMOUNT, in_utc
 from riskloom.schema import (
@@ -235,13 +235,17 @@ def test_copies_of_a_message_are_merged_before_they_are_shuffled(job, topic):
     assert "partial_first" in plans[0].partition("Exchange hashpartitioning")[2]
 
 
-def test_a_line_that_was_published_again_at_a_new_offset_is_taken_once(job, topic):
-    table = job.table("messages")
+def test_a_line_that_was_published_again_at_a_new_offset_is_taken_once(spark, job, topic):
+    def with_headers(records):
+        return records.selectExpr("*", "if(msg_offset > 100, 77L, NULL) AS origin", "msg_offset % 100 AS line_no")
+
+    routes = scoring.table_routes(job, [scoring.PREDICTIONS, scoring.REJECTS])
     for offsets in ([2, 102], [3, 202, 203]):
-        records = of_topic(topic.deliver([record(offset) for offset in offsets]))
-        named = records.selectExpr("*", "if(msg_offset > 100, 77L, NULL) AS origin", "msg_offset % 100 AS line_no")
-        consume(job, named, ["msg_offset"], table.write)
-    assert sorted(row.msg_offset for row in table.read().collect()) == [2, 3, 102, 203]
+        delivered = topic.deliver([record(offset, payment()) for offset in offsets])
+        scoring.run_scorer(with_headers(delivered), ABOVE_100, job, routes)
+    assert sorted(row.msg_offset for row in routes[0].sink.read().collect()) == [2, 3, 102, 203]
+    report = monitoring.scorer_latency(with_headers(spark.read.parquet(str(topic.folder))), job)
+    assert rows_of(report.select("messages", "backlog")) == [(4, 0)]
 
 
 def test_an_aggregate_follows_a_running_consumer_and_its_failure_stops_both(spark, tmp_path, topic):
