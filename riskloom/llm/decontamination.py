@@ -17,8 +17,8 @@ from riskloom.operators.joins import BROADCAST_BYTES, row_bytes
 from riskloom.workspace import materialize
 
 WINDOW_WORDS = 10
-# All of ASCII but digits and letters separates words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but digits and letters separates words. Java tests ranges one by one, but a list with one lookup.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 WORD = f"[^{_SEPARATORS}]+"
 
 
