@@ -58,6 +58,7 @@ class Branch:
 
     node: int
     parent: int | None
+    name: str = ""
     role: str | None = None
     has_title: bool = False
     children: list[str] = field(default_factory=list)
@@ -151,8 +152,8 @@ class Outline:
         if container or name != tag:
             self._siblings[position, name] += container
             node = fingerprint(f"{name} {self._siblings[position, name]}", parent.node)
-            self.branches.append(Branch(node, position, role))
+            self.branches.append(Branch(node, position, name, role))
             position = len(self.branches) - 1
-        self.branches[position].has_title |= tag == "h1" and in_article
+        self.branches[position].has_title |= tag == "h1"
         self._open.append((tag, position, in_article or role == ARTICLE, in_hidden or hidden))
         self._open_tags[tag] += 1

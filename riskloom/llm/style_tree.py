@@ -5,10 +5,12 @@ page to page is content. The tree is a table of nodes, built by aggregation, so
 pages. Each page is then pruned by the importance of its own nodes.
 
 Variety cannot expose reader comments, which differ on every page, nor anything on a host with a single page. So a
-branch also loses its importance if its markup declares it as clutter or places it outside the article.
+branch also loses its importance if its markup declares it as clutter or places it outside the article. Where
+the markup declares no article, that is the branch which holds the page's title and its most important text.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -83,28 +85,52 @@ def build_style_tree(pages: DataFrame) -> DataFrame:
     )
 
 
+def _at_or_below(branches: Sequence[Branch], marked: Iterable[bool]) -> list[bool]:
+    spread = list(marked)
+    for position in range(1, len(branches)):
+        spread[position] |= spread[branches[position].parent]
+    return spread
+
+
+def _at_or_above(branches: Sequence[Branch], marked: Iterable[bool]) -> list[bool]:
+    spread = list(marked)
+    for position in range(len(branches) - 1, 0, -1):
+        spread[branches[position].parent] |= spread[position]
+    return spread
+
+
 def _declared(branches: Sequence[Branch], trusted: bool) -> tuple[list[bool], list[bool]]:
     """Per branch, whether its markup lets it be main text, and whether it lies in an article."""
     if not trusted:
         return [True] * len(branches), [False] * len(branches)
+    in_article, in_main = (_at_or_below(branches, (each.role == role for each in branches)) for role in (ARTICLE, MAIN))
     # Whatever wraps the main part or an article's title is no clutter, even if its name says so.
-    wraps_main = [branch.role == MAIN or branch.has_title for branch in branches]
-    for position in range(len(branches) - 1, 0, -1):
-        wraps_main[branches[position].parent] |= wraps_main[position]
-    roles: list[frozenset] = [frozenset()]
-    for position, branch in enumerate(branches[1:], start=1):
-        overruled = branch.role == CLUTTER and wraps_main[position]
-        roles.append(roles[branch.parent] if overruled else roles[branch.parent] | {branch.role})
+    anchors = (each.role == MAIN or (each.has_title and inside) for each, inside in zip(branches, in_article))
+    wrappers = _at_or_above(branches, anchors)
+    clutter = _at_or_below(branches, (each.role == CLUTTER and not wraps for each, wraps in zip(branches, wrappers)))
+    for part in (in_article, in_main, [True] * len(branches)):
+        eligible = [inside and not cluttered for inside, cluttered in zip(part, clutter)]
+        if any(each.chars for each in itertools.compress(branches, eligible)):
+            break
+    return eligible, in_article
+
 
-    with_text = [above for branch, above in zip(branches, roles, strict=True) if branch.chars and CLUTTER not in above]
-    needed = next(({role} for role in (ARTICLE, MAIN) if any(role in above for above in with_text)), set())
-    return [CLUTTER not in above and needed <= above for above in roles], [ARTICLE in above for above in roles]
+def _titled_part(branches: Sequence[Branch], above_core: Sequence[bool], titles: Iterable[bool]) -> list[bool]:
+    """Where no article is declared, the smallest branch with both the core and a title, or else the whole page.
+
+    Siblings of that branch with the same class, or that are sections like it, continue it.
+    """
+    above_title = _at_or_above(branches, titles)
+    top = max((position for position, above in enumerate(above_title) if above and above_core[position]), default=0)
+    first = branches[top]
+    sequel = (first.parent, first.name) if first.name == "section" or "." in first.name else None
+    return _at_or_below(branches, (each is first or (each.parent, each.name) == sequel for each in branches))
 
 
 def prune(page: Outline, tree: Mapping[int, tuple[float, float]], pruning: Pruning) -> str:
-    """The text of a page without its branches of low importance."""
+    """The text of a page without its branches of low importance. Its core is the one with the most important text."""
     branches, everyone = page.branches, range(len(page.branches))
-    eligible, within = _declared(branches, pruning.trust_markup)
+    eligible, in_article = _declared(branches, pruning.trust_markup)
     presentation, content = zip(*(tree.get(branch.node, _SEEN_ONCE) for branch in branches), strict=True)
 
     def importance(position: int, informative_chars: float, all_chars: int) -> float:
@@ -118,22 +144,20 @@ def prune(page: Outline, tree: Mapping[int, tuple[float, float]], pruning: Pruni
     if not own[core]:
         return ""
 
-    composite, above_core = [0.0] * len(branches), {core}
+    composite = [0.0] * len(branches)
     for position in reversed(everyone[1:]):
-        parent = branches[position].parent
         composite[position] = importance(position, informative[position], chars[position])
-        informative[parent] += composite[position] * chars[position]
-        chars[parent] += chars[position]
-        if position in above_core:
-            above_core.add(parent)
-
-    stays, shown = [], []
-    for position, branch in enumerate(branches):
-        within[position] |= position == core or (position > 0 and within[branch.parent])
-        least = own[core] * (pruning.within if within[position] else pruning.beside)
-        stays.append(position in above_core or (stays[branch.parent] and composite[position] >= least))
-        shown.append(stays[position] and own[position] >= least)
-    return "\n".join(text for position, text in page.blocks if shown[position])
+        informative[branches[position].parent] += composite[position] * chars[position]
+        chars[branches[position].parent] += chars[position]
+
+    above_core = _at_or_above(branches, (position == core for position in everyone))
+    within = _at_or_below(branches, (in_article[position] or position == core for position in everyone))
+    least = [own[core] * (pruning.within if inside else pruning.beside) for inside in within]
+    noise = _at_or_below(branches, (composite[each] < least[each] and not above_core[each] for each in everyone))
+    shown = [own[position] >= least[position] and not noise[position] for position in everyone]
+    titles = (branch.has_title and visible and not in_article[core] for branch, visible in zip(branches, shown))
+    in_scope = _titled_part(branches, above_core, titles)
+    return "\n".join(text for position, text in page.blocks if shown[position] and in_scope[position])
 
 
 def _list_nodes(rows: Iterator[tuple]) -> Iterator[tuple]:

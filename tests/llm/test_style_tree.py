@@ -18,7 +18,7 @@ def unmarked_page(number):
     article = [prose(number, 6), prose(number + 100), "Shared closing line.", prose(number + 200, 4)]
     markup = (
         f"<div class=a>Welcome to our site. {prose(1, 150)}</div><div class=b><div>Offer {number % 2} of the day</div>"
-        f"<div class=c><h1>{article[0]}</h1><p>{article[1]}<p>{article[2]}</p><div>Pass it on!</div>"
+        f"<div class=c><h2>{article[0]}</h2><p>{article[1]}<p>{article[2]}</p><div>Pass it on!</div>"
         f"<ul><li>{article[3]}</ul></div><div>{prose(2, 40)}<div>Visitor {number}</div></div></div>Small print"
     )
     return markup, "\n".join(article)
@@ -56,6 +56,8 @@ def test_importance_by_hand(spark):
         ("<p>text<button>Go</button><span hidden>x</span><p style='display: none'>y", "text"),
         ("<ul><li><a href=/>Home</a><li><a href=/x>More</a></ul><p>See <a href=/y>it</a> now.", "See it now."),
         ("<article><table><tr><td>1<td>2<tr><td>3</table></div>4</article><p", "1\n2\n3\n4"),
+        ("<div>Buy now</div><div><div><h1>Title</h1></div><div>Longest text</div></div>Nice!", "Title\nLongest text"),
+        ("<section><h1>Title</h1>Longest text</section><section>More</section>Nice!", "Title\nLongest text\nMore"),
         ("<nav>only a menu</nav>", ""),
         ("text<script>never closed", "text"),
     ],
