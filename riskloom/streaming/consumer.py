@@ -18,6 +18,7 @@ from riskloom.sources.tables import KeyedTable
 from riskloom.streaming.runner import BatchWriter, StreamJob
 from riskloom.workspace import cached
 
+_FOLLOW_INTERVAL = "200 milliseconds"
 _BLOCK_BITS = 15
 _BITMAP_BYTES = 2**_BLOCK_BITS // 8
 _BLOCK = ["_source", "_block"]
@@ -78,15 +79,12 @@ def consume_into_aggregate(
     """Keep an aggregate of a stream of messages current, counting each once, and hand on the groups that change.
 
     Copies must be gone before Spark's state sees them. So one stream stores the columns of new messages, and a
-    second follows that table and aggregates it.
+    second, which runs beside it, follows that table and aggregates it.
     """
     accepted = job.table("accepted")
     accepted.path.make_folder()
     totals = aggregate(stream_parquet(job.spark, str(accepted.path), messages.select(*columns).schema))
-    follower = StreamJob(job.spark, f"{job.folder}/aggregate", job.interval)
-    if job.interval:
-        with follower.started(totals, write_changes, "update") as following:
-            consume(job, messages, columns, accepted.write, beside=following)
-    else:
-        consume(job, messages, columns, accepted.write)
-        follower.run(totals, write_changes, "update")
+    follower = StreamJob(job.spark, f"{job.folder}/aggregate", job.interval or _FOLLOW_INTERVAL)
+    with follower.started(totals, write_changes, "update") as following:
+        consume(job, messages, columns, accepted.write, beside=following)
+        following.processAllAvailable()
