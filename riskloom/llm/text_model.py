@@ -24,6 +24,7 @@ _MIN_G_STATISTIC = 15
 _MIN_ODDS_RATIO = 20
 _FORM_PENALTY, _CUE_PENALTY = 1.0, 0.1
 _NEWTON_STEPS = 100
+_BLOCK_ROWS = 1024
 
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _BYTE_CLASSES = np.array(
@@ -63,16 +64,22 @@ def describe(text: str) -> tuple[list[float], set[bytes]]:
 
 
 def _minimise_log_loss(features: np.ndarray, faulty: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Newton's method. The features are widened to doubles a block at a time, so that they are never copied whole."""
+    blocks = [slice(start, start + _BLOCK_ROWS) for start in range(0, len(features), _BLOCK_ROWS)]
+
     def loss(weights: np.ndarray) -> float:
-        margins = features @ weights
+        margins = np.concatenate([features[block] @ weights for block in blocks])
         return (np.logaddexp(0, margins) - faulty * margins).sum() + penalties @ weights**2 / 2
 
     weights = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
-        probability = (1 + np.tanh(features @ weights / 2)) / 2
-        gradient = features.T @ (probability - faulty) + penalties * weights
-        scaled = features * np.sqrt(probability * (1 - probability))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(penalties), gradient)
+        gradient, hessian = penalties * weights, np.diag(penalties)
+        for block in blocks:
+            probability = (1 + np.tanh(features[block] @ weights / 2)) / 2
+            gradient += (probability - faulty[block]) @ features[block]
+            scaled = features[block] * np.sqrt(probability * (1 - probability))[:, None]
+            hessian += scaled.T @ scaled
+        step = np.linalg.solve(hessian, gradient)
         if gradient @ step < 1e-6:
             break
         while loss(weights - step) > loss(weights):
@@ -105,7 +112,7 @@ class TextModel:
         forms = np.array(forms)
         centre, scale, measures = forms.mean(axis=0), np.maximum(forms.std(axis=0), 0.01), forms.shape[1]
         columns = {word: column for column, word in enumerate(sorted(set().union(*cues)), start=1 + measures)}
-        features = np.zeros((len(forms), 1 + measures + len(columns)))
+        features = np.zeros((len(forms), 1 + measures + len(columns)), np.float32)
         features[:, 0], features[:, 1 : 1 + measures] = 1, (forms - centre) / scale
         for row, words in enumerate(cues):
             features[row, [columns[word] for word in words]] = 1
