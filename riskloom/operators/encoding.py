@@ -9,13 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.constants import constant_array_sql
+from riskloom.operators.frames import small_table
 from riskloom.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup
 from riskloom.operators.ordering import rank_rows
 
-# So few levels are fetched without being measured first.
 _FEW_LEVELS = 1000
 
 
+def _sorted_if_few(values: DataFrame) -> list[str] | None:
+    """The values in code point order, if they are so few that fetching them costs less than measuring them."""
+    fetched = values.limit(_FEW_LEVELS).collect()
+    return sorted(value for (value,) in fetched) if len(fetched) < _FEW_LEVELS else None
+
+
 def _indicators(index: Column, width: int) -> Column:
     """One 0/1 indicator per level, as an array.
 
@@ -35,7 +41,11 @@ class LevelTable:
     @classmethod
     def learn(cls, rows: DataFrame, path: str, column: str = "type") -> Self:
         """Store every distinct value of a column with its position in code point order, from 0."""
-        ranked = rank_rows(rows.select(column).dropna().distinct(), [], [column], "rank")
+        values = rows.select(column).dropna().distinct()
+        if (few := _sorted_if_few(values)) is None:
+            ranked = rank_rows(values, [], [column], "rank")
+        else:
+            ranked = small_table(rows.sparkSession, enumerate(few, start=1), f"rank int, {column} string").coalesce(1)
         ranked.selectExpr(column, f"int(rank - 1) AS {column}_index").write.parquet(path)
         return cls.load(rows.sparkSession, path, column)
 
@@ -63,12 +73,11 @@ class Vocabulary:
         A model travels whole to every task, so its levels must measure no more than ``limit`` bytes.
         """
         values = rows.select(column).dropna().distinct()
-        levels = values.limit(_FEW_LEVELS).collect()
-        if len(levels) == _FEW_LEVELS:
+        if (levels := _sorted_if_few(values)) is None:
             if not fits_broadcast(values, limit):
                 raise ValueError(f"The distinct values of {column} take more than the {limit:,} bytes of a model.")
-            levels = values.collect()
-        return cls(column, tuple(sorted(level for (level,) in levels)))
+            levels = sorted(level for (level,) in values.collect())
+        return cls(column, tuple(levels))
 
     @classmethod
     def from_dict(cls, stored: dict) -> Self:
