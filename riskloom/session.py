@@ -1,7 +1,9 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -36,3 +38,11 @@ def planned_parallelism(spark: SparkSession) -> int:
     """How many tasks to plan for at a time. A cluster may not have all of its executors yet."""
     cores = spark.sparkContext.defaultParallelism
     return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Run independent Spark actions at once, in the caller's job group. A failure is raised when all have ended."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for each in started:
+        each.result()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.joins import BROADCAST_BYTES
 from riskloom.operators.messages import message_identity
+from riskloom.session import side_by_side
 from riskloom.sources.datasets import stream_parquet
 from riskloom.sources.tables import KeyedTable
 from riskloom.streaming.runner import BatchWriter, StreamJob
@@ -27,14 +28,17 @@ _UNSEEN = f"_seen IS NULL OR getbit({_BYTE_OF_BIT}, int(_bit % 8)) = 0"
 
 
 def _write_unseen(seen: KeyedTable, write_batch: BatchWriter, batch: DataFrame, batch_id: int) -> None:
-    """Hand on the messages that no earlier batch had, and then note them as seen."""
+    """Hand on the messages that no earlier batch had, and note them as seen.
+
+    Either may end first: a batch that is run again looks only at what the batches before it noted.
+    """
 
     def write_and_note(fresh: DataFrame, known: DataFrame | None = None) -> None:
-        write_batch(fresh.drop(*_BLOCK, "_bit"), batch_id)
         bitmaps = fresh.groupBy(*_BLOCK).agg(F.bitmap_construct_agg("_bit").alias("_seen"))
         if known is not None:
             bitmaps = bitmaps.unionByName(known).groupBy(*_BLOCK).agg(F.bitmap_or_agg("_seen").alias("_seen"))
-        seen.write(bitmaps, batch_id)
+        hand_on = partial(write_batch, fresh.drop(*_BLOCK, "_bit"), batch_id)
+        side_by_side(batch.sparkSession, hand_on, partial(seen.write, bitmaps, batch_id))
 
     if seen.previous(batch_id) is None:
         write_and_note(batch)
@@ -50,7 +54,7 @@ def _write_unseen(seen: KeyedTable, write_batch: BatchWriter, batch: DataFrame,
         return stored.where(F.col("_block").between(first, last)).join(sized(touched), _BLOCK, "left_semi")
 
     known = seen.read_before(batch_id, narrow)
-    with cached(batch.join(sized(known), _BLOCK, "left").where(_UNSEEN).drop("_seen")) as unseen:
+    with cached(batch.join(sized(known), _BLOCK, "left").where(_UNSEEN).drop("_seen"), eager=True) as unseen:
         write_and_note(unseen, known)
 
 

@@ -1,6 +1,6 @@
 """The live scorer: one stream of broker records, decoded and scored once, feeding any number of tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ from riskloom.operators.messages import triage_messages
 from riskloom.operators.ordering import rank_rows
 from riskloom.operators.reports import prediction_columns
 from riskloom.schema import MESSAGE_KEY, PAYMENTS_TOPIC
+from riskloom.session import side_by_side
 from riskloom.sources.sinks import Sink
 from riskloom.sources.tables import BatchTable
 from riskloom.sources.topics import FolderTopic
@@ -119,15 +120,21 @@ def _addressed(routes: Sequence[Route]) -> list[Column]:
     ]
 
 
-def _deliver(routes: Sequence[Route], addressed: DataFrame, batch_id: int) -> None:
+def _writes(routes: Sequence[Route], addressed: DataFrame, batch_id: int) -> Iterator[Callable[[], None]]:
     for number, (wanted, sink) in enumerate(routes):
         rows = addressed.where(f"route{number} IS NOT NULL").select(f"route{number}.*")
-        sink.write(rows.withColumn(wanted.stamp, F.current_timestamp()) if wanted.stamp else rows, batch_id)
+        stamped = rows.withColumn(wanted.stamp, F.current_timestamp()) if wanted.stamp else rows
+        yield partial(sink.write, stamped, batch_id)
+
+
+def _deliver(routes: Sequence[Route], addressed: DataFrame, batch_id: int) -> None:
+    """Write a cached batch to all routes at once, so that an alert never waits for a slower table."""
+    side_by_side(addressed.sparkSession, *_writes(routes, addressed, batch_id))
 
 
 def feed_routes(messages: DataFrame, routes: Sequence[Route], batch_id: int) -> None:
     """Compute a batch of messages once, and give each route its part."""
-    with cached(messages.select(*_addressed(routes))) as addressed:
+    with cached(messages.select(*_addressed(routes)), eager=True) as addressed:
         _deliver(routes, addressed, batch_id)
 
 

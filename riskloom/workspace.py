@@ -45,10 +45,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a ``with`` block."""
+def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a ``with`` block.
+
+    If ``eager`` they are computed first, so that actions which start together do not each compute them.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

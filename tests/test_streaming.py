@@ -1,7 +1,9 @@
 """Streams end with the same tables however they are cut into batches, stopped and started again."""
 
+import threading
 from datetime import timedelta
 from functools import partial
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -33,6 +35,7 @@ from riskloom.streaming.runner import StreamJob
 from tests.support import (
     HEADER,
     Inbox,
+    Stop,
     assert_same_rows,
     at,
     csv_line,
@@ -97,6 +100,38 @@ def test_a_stop_between_two_tables_loses_and_doubles_nothing(spark, awkward_data
         assert_same_rows(scoring.output_table(job, output).read().select(expected.column_names), expected)
 
 
+def test_a_sink_that_was_down_gets_its_batch_although_the_offsets_were_noted(job, topic):
+    predictions, alerts = scoring.table_routes(job, [scoring.PREDICTIONS, scoring.ALERTS])
+
+    def run(offsets, route):
+        records = topic.deliver([record(offset, payment(amount=500.0)) for offset in offsets])
+        scoring.run_scorer(records, ABOVE_100, job, [route, predictions])
+
+    def refuse(rows, batch_id):
+        raise Stop
+
+    run([1], alerts)
+    with pytest.raises(StreamingQueryException, match="Stop"):
+        run([1, 2], alerts._replace(sink=SimpleNamespace(write=refuse)))
+    assert job.table("seen_offsets").batch_ids() == predictions.sink.batch_ids() == [0, 1]
+    assert alerts.sink.batch_ids() == [0]
+    run([2, 3], alerts)
+    for route in (predictions, alerts):
+        assert rows_of(route.sink.read().select("msg_offset")) == [(1,), (2,), (3,)]
+
+
+def test_routes_are_written_at_once_and_in_the_job_group_of_their_stream(spark, job, topic):
+    both_started, groups = threading.Barrier(2), []
+
+    def write(rows, batch_id):
+        both_started.wait(timeout=60)
+        groups.append(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+
+    route = scoring.Route(scoring.selection(scoring.PREDICTIONS), SimpleNamespace(write=write))
+    scoring.run_scorer(topic.deliver([record(1, payment())]), ABOVE_100, job, [route, route])
+    assert groups[0] and groups[0] == groups[1]
+
+
 def test_the_dashboard_survives_a_stop(spark, awkward_data, job, topic):
     model = current_model(read_registry(spark, awkward_data))
 
