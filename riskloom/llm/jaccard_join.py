@@ -2,7 +2,8 @@
 
 Documents are sorted into neighbourhoods that no link leaves, and equal sets become one point. Each neighbourhood is
 cut into blocks of bounded size. A task takes one block or two, indexes their count vectors in R-trees, verifies the
-pairs that the bound leaves, and returns one row per point: no pair ever leaves a task.
+pairs that the bound leaves, and returns one row per point: no pair ever leaves a task. Where a neighbourhood fills
+several blocks, points that are known to be linked with one another are compared only with the rest.
 """
 
 import itertools
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from riskloom.llm.batches import map_rows
+from riskloom.llm.cliques import central_sets
 from riskloom.llm.components import connected_components, merge_classes
 from riskloom.llm.count_tree import similar_pairs
 from riskloom.llm.keys import attach, attach_shared, without
@@ -70,6 +72,10 @@ class _Join:
         load = F.when(among, F.greatest("n_shingles", F.lit(_LEAST_LOAD))).otherwise(0)
         return F.ceil(F.sum(load) / self.block_shingles)
 
+    def _large_neighbourhoods(self) -> DataFrame:
+        sizes = self._blocks(F.lit(True)).alias("blocks"), F.count("*").alias("sets")
+        return materialize(self.points.groupBy("neighbourhood").agg(*sizes).where("blocks > 1"), "large-neighbourhoods")
+
     def links_of(self, points: DataFrame) -> DataFrame:
         """Compare the points marked as ``probe`` with all points of their neighbourhood.
 
@@ -99,14 +105,26 @@ class _Join:
         schema = "digest binary, point bigint, root bigint, links bigint"
         return materialize(map_rows(dealt, partial(_join_blocks, self.percent), schema), "links")
 
+    def all_links(self) -> DataFrame:
+        """All links, as from ``links_of``. Those among the central points of a large neighbourhood are a sum."""
+        large = self._large_neighbourhoods()
+        if large.isEmpty():
+            return self.links_of(self.points.withColumn("probe", F.lit(True)))
+
+        points = attach(self.points, central_sets(self.members, large, self.percent), "digest")
+        central = points.where("central")
+        cliques = central.groupBy("neighbourhood").agg(F.min("point").alias("root"), F.sum("copies").alias("documents"))
+        within = attach_shared(central, materialize(cliques, "cliques"), "neighbourhood", "point")
+        compared = self.links_of(points.withColumn("probe", F.isnull("central")))
+        return compared.union(within.selectExpr("digest", "point", "root", "documents - copies"))
+
     def spanning_links(self) -> DataFrame:
         """Enough links to connect all that can be, at a cost linear in the size of a group of near copies.
 
         One block's worth of each neighbourhood is compared with all of it. In a large neighbourhood, that joins
         most points into one main component. Pairs within it can add nothing, so only the rest probe again.
         """
-        sizes = self.points.groupBy("neighbourhood").agg(self._blocks(F.lit(True)).alias("blocks"))
-        large = materialize(sizes.where("blocks > 1"), "large-neighbourhoods")
+        large = self._large_neighbourhoods()
         points = attach_shared(self.points, large, "neighbourhood", "point")
         links = self.links_of(points.withColumn("probe", F.expr("pmod(hash(digest), coalesce(blocks, 1)) = 0")))
         if large.isEmpty():
@@ -139,11 +157,11 @@ def link_similar(
 
     Words are split at ASCII white space, with A to Z in lower case. A null text or one without words has no
     shingles and no links. A row without an id has no links and no component. Rows with one id share a component,
-    and repeated rows count as one document. Counting links has to compare all distinct texts within a group of
-    near copies; ``drop_near_duplicates`` does not.
+    and repeated rows count as one document. To count links, each text that is far from the centre of its group of
+    near copies is compared with the whole group; ``drop_near_duplicates`` does without that.
     """
     join = _Join(_with_neighbourhoods(docs, similarity), similarity, block_shingles)
-    links = join.links_of(join.points.withColumn("probe", F.lit(True)))
+    links = join.all_links()
     degrees = (
         links.select("digest", "links")
         .union(join.points.select("digest", F.col("copies") - 1))

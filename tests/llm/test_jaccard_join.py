@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskloom.llm.cliques import is_central
 from riskloom.llm.components import connected_components
 from riskloom.llm.count_tree import build_tree, close_leaves, count_vectors, similar_pairs
-from riskloom.llm.jaccard_join import drop_near_duplicates, link_similar
+from riskloom.llm.jaccard_join import _Join, drop_near_duplicates, link_similar
 from riskloom.llm.neighbourhoods import Similarity, _deal_signatures, _signatures, find_neighbourhoods
 from riskloom.operators.frames import small_table
 from tests.llm.support import LONG_TEXT, ODD_ROWS, counted, documents, prose
@@ -87,6 +88,31 @@ def test_small_blocks_and_shuffled_joins_change_nothing(spark, no_broadcasts):
     assert counted(found) == counted(brute_force(rows, similarity))
 
 
+def test_only_the_fringe_of_a_large_group_is_compared_with_the_rest(spark, monkeypatch):
+    page, similarity, probes, links_of = prose(3, 120), Similarity(3, 90), [], _Join.links_of
+    stamped = [f"{page} visit{number % 300}" for number in range(400)]
+    fringe = [f"{page} {prose(length, length)}" for length in range(9, 15)]
+    rows = [*enumerate(stamped + fringe), (0, stamped[0])]
+
+    def note_probes(join, points):
+        probes.extend(row.point for row in points.where("probe").collect())
+        return links_of(join, points)
+
+    monkeypatch.setattr(_Join, "links_of", note_probes)
+    found = link_similar(documents(spark, rows), similarity, block_shingles=10_000)
+    assert counted(found) == counted(brute_force(rows, similarity))
+    assert probes and min(probes) >= len(stamped)
+
+
+@pytest.mark.parametrize("percent", [30, 50, 80, 100])
+def test_central_sets_are_linked_whatever_the_centre(percent):
+    sets = [np.array(tokens, np.uint64) for size in range(9) for tokens in itertools.combinations(range(8), size)]
+    for centre in sets[::5]:
+        central = [set(tokens) for tokens in sets[1:] if is_central(tokens, centre, percent)]
+        assert bool(central) == bool(len(centre))
+        assert all(is_link(one, other, percent) for one, other in itertools.combinations(central, 2))
+
+
 def test_one_row_of_each_component_stays_without_comparing_all_blocks(spark):
     rows, docs = corpus(), documents(spark, corpus())
     kept = drop_near_duplicates(docs, block_shingles=1_500)
