@@ -3,10 +3,12 @@
 A sliding window frame would add up its rows again for every payment, and would put an account with a third of
 all rows into one task. Here time is cut into blocks as long as the window, so a window is the end of one block and
 the beginning of the next. Both are running totals, which cost the same for every payment, and as nothing is ever
-subtracted, a huge amount leaves no trace once its window has passed. Ordinary accounts take one shuffle. Hot
-accounts are first reduced to a row per instant and cut into ranges of equal size that different tasks work on.
+subtracted, a huge amount leaves no trace once its window has passed. Ordinary accounts take one shuffle, into
+more tasks the more payments there are. Hot accounts are first reduced to a row per instant and cut into ranges of
+equal size that different tasks work on.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -18,12 +20,15 @@ from riskloom.functions.numbers import finite_or_null
 from riskloom.operators.joins import HOT_KEY_ROWS, HotKeys, salted_lookup
 from riskloom.operators.ordering import maxima_before, sums_before
 from riskloom.schema import ROLES, SENDER, Role
+from riskloom.session import planned_parallelism
 from riskloom.workspace import materialize
 
 SPIKE_MIN_PAYMENTS = 5
 SPIKE_FACTOR = 10
 
 _MICROS = 1_000_000
+# A task holds each payment four times per span: in two blocks, each sorted both ways.
+_PAYMENTS_PER_TASK = 100_000
 _MEASURES = {"payments": "1L", "amounts": "bigint(amount IS NOT NULL)", "money": "amount"}
 
 # Per suffix of the feature names, how many microseconds to look back. None is all the way.
@@ -64,13 +69,14 @@ def _look_back(
     timed = payments.withColumns({"instant": F.unix_micros(time), "amount": finite_or_null("amount")})
     keys = [key for role in roles for key in ([role.account], [role.account, "instant"])]
     found = HotKeys.find_each(timed, *keys, min_rows=hot_rows)
+    tasks = math.ceil(payments.count() / _PAYMENTS_PER_TASK)
 
     def of_role(role: Role, hot_accounts: HotKeys, hot_instants: HotKeys) -> DataFrame:
         events = timed.selectExpr(*row_id, f"if(instant IS NULL, NULL, {role.account}) AS account", "instant", "amount")
         if not hot_accounts:
-            return _of_ordinary_accounts(events, row_id, role, spans)
+            return _of_ordinary_accounts(events, row_id, role, spans, tasks)
         is_hot = hot_accounts.holds(["account"]) & F.col("account").isNotNull()
-        ordinary = _of_ordinary_accounts(events.where(~is_hot), row_id, role, spans)
+        ordinary = _of_ordinary_accounts(events.where(~is_hot), row_id, role, spans, tasks)
         hot_events = materialize(events.where(is_hot), "hot-payments")
         per_instant = _of_hot_instants(hot_events, role, spans)
         busy = salted_lookup(hot_events, per_instant, ["account", "instant"], hot_instants, row_id)
@@ -115,10 +121,17 @@ def _as_features(totals: DataFrame, key: Sequence[str], role: Role, spans: Spans
     return totals.selectExpr(*key, *features)
 
 
-def _of_ordinary_accounts(events: DataFrame, row_id: Sequence[str], role: Role, spans: Spans) -> DataFrame:
+def _by_account(events: DataFrame, tasks: int) -> DataFrame:
+    """Shuffle into ``tasks`` partitions at least. Spark would size them by their packed bytes, not by their sorts."""
+    if tasks <= 1:
+        return events.repartition("account", "scatter")
+    return events.repartition(max(tasks, planned_parallelism(events.sparkSession)), "account", "scatter")
+
+
+def _of_ordinary_accounts(events: DataFrame, row_id: Sequence[str], role: Role, spans: Spans, tasks: int) -> DataFrame:
     # Rows without an account or a time see nothing; their id scatters them over the tasks.
     scattered = events.selectExpr("*", f"if(account IS NULL, hash({', '.join(row_id)}), 0) AS scatter")
-    rows = _with_measures(scattered.repartition("account", "scatter"))
+    rows = _with_measures(_by_account(scattered, tasks))
 
     def sums(prefix: str, window: str) -> list[str]:
         return [f"sum({prefix}{name}) OVER ({window}) AS {prefix}{name}_before" for name in _MEASURES]

@@ -10,6 +10,8 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.jobs import behaviour
+from riskloom.operators import timeline
 from riskloom.operators.frames import collect_bounded, small_table
 from riskloom.operators.joins import HotKeys, fits_broadcast, hot_keys_tracked, lookup, narrowed_to, salted_lookup
 from riskloom.operators.ordering import maxima_before, rank_rows, sums_before
@@ -147,6 +149,23 @@ def test_a_huge_amount_leaves_no_trace_after_its_window(spark, hot_rows):
     assert sorted(found.collect()) == [(0, 0, 0.0), (5, 1, 1e30), (90, 0, 0.0), (100, 1, 100_000.25)]
 
 
+@pytest.fixture
+def payments_per_task(monkeypatch):
+    monkeypatch.setattr(timeline, "_PAYMENTS_PER_TASK", 100, raising=False)
+    return 100
+
+
+@pytest.mark.parametrize("size", [2000, 6000])
+def test_more_payments_make_more_look_back_tasks_and_no_larger_ones(spark, payments_per_task, size):
+    payments = spark.range(size).selectExpr(
+        "id AS txn_id", "string(id div 2) AS nameOrig", "1d AS amount", "timestamp_seconds(id) AS msg_time"
+    )
+    found = trailing_features(payments, HISTORY_KEY, behaviour.SPANS, "msg_time", [SENDER])
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.txn_id, row.orig_freq_1h) for row in rows) == [(n, n % 2) for n in range(size)]
+    assert max(Counter(row.task for row in rows).values()) < 2 * payments_per_task
+
+
 def test_ranks_and_running_totals_carry_across_ranges(spark):
     chance = random.Random(1)
     rows = [(chance.choice("aab"), position, chance.randrange(-9, position + 1)) for position in range(500)]
