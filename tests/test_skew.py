@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 import statistics
 from collections import Counter
 from datetime import timedelta
@@ -166,6 +167,15 @@ def test_more_payments_make_more_look_back_tasks_and_no_larger_ones(spark, payme
     assert max(Counter(row.task for row in rows).values()) < 2 * payments_per_task
 
 
+def tasks_by_account(rows):
+    return [int(tasks) for tasks in re.findall(r"scatter#\d+, (\d+)\), REPARTITION_BY_NUM", final_plan(rows))]
+
+
+def test_the_features_for_training_take_as_many_tasks_as_the_history_needs(spark, small_data, payments_per_task):
+    history = read_history(spark, small_data)
+    assert tasks_by_account(behaviour.with_behaviour(history)) == [math.ceil(history.count() / payments_per_task)]
+
+
 def test_ranks_and_running_totals_carry_across_ranges(spark):
     chance = random.Random(1)
     rows = [(chance.choice("aab"), position, chance.randrange(-9, position + 1)) for position in range(500)]
