@@ -19,6 +19,7 @@ from riskloom.operators.ordering import maxima_before, rank_rows, sums_before
 from riskloom.operators.selection import order_statistics
 from riskloom.operators.timeline import point_in_time_features, trailing_features
 from riskloom.plans import estimates, exploration, exploration_sql, features, ingest, ingest_sql, scoring, scoring_sql
+from riskloom.plans.features_sql import TRAILING_DAY_FEATURES
 from riskloom.schema import HISTORY_KEY, HISTORY_SCHEMA, ROLES, SENDER
 from riskloom.sources.datasets import read_history
 from riskloom.workspace import materialize
@@ -176,6 +177,12 @@ def test_the_features_for_training_take_as_many_tasks_as_the_history_needs(spark
     assert tasks_by_account(behaviour.with_behaviour(history)) == [math.ceil(history.count() / payments_per_task)]
 
 
+def test_both_roles_are_spread_over_more_tasks_with_the_same_features(spark, small_data, payments_per_task):
+    found = features.trailing_window_features(spark, small_data)
+    assert tasks_by_account(found) == [math.ceil(read_history(spark, small_data).count() / payments_per_task)] * 2
+    assert_same_rows(found, duck(TRAILING_DAY_FEATURES, small_data))
+
+
 def test_ranks_and_running_totals_carry_across_ranges(spark):
     chance = random.Random(1)
     rows = [(chance.choice("aab"), position, chance.randrange(-9, position + 1)) for position in range(500)]
