@@ -32,8 +32,9 @@ _LEAST_LOAD = 250
 
 
 def _to_sets(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for doc_id, text, neighbourhood in rows:
-        tokens = similarity.shingles(text)
+    rows, ahead = itertools.tee(rows)
+    sets = similarity.shingle_sets(text for _, text, _ in ahead)
+    for (doc_id, _, neighbourhood), tokens in zip(rows, sets, strict=True):
         if neighbourhood is None or not len(tokens):
             yield doc_id, len(tokens), None, None, None
         else:

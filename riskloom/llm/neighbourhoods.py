@@ -4,23 +4,28 @@ Two similar sets differ in at most ``k`` tokens, and so in at most ``k`` of thei
 Feng, 2015). Each document therefore takes the ``k + 1`` of its groups whose exact content is rarest in the corpus:
 any document similar to it takes one of the same. A neighbourhood is a connected set of documents that do. No link
 leaves a neighbourhood, and lines or passages that many documents share do not create one.
+
+In a large corpus, unrelated documents also share a rare group now and then, and such ties would chain ever more of
+them into one neighbourhood. So a document takes ``2 * d`` groups more, and then gives up the ``d`` that tie it most
+weakly to others. Two similar documents take ``2 * d + 1`` of the same groups, of which both keep one at least.
 """
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from riskloom.llm.batches import offsets_of, rows_of, slices
+from riskloom.llm.batches import offsets_of, slices
 from riskloom.llm.components import connected_components
 from riskloom.llm.count_tree import group_of
 from riskloom.llm.keys import attach_shared
+from riskloom.llm.word_hashes import hash_words, in_chunks
 from riskloom.session import shuffle_partitions
 from riskloom.workspace import materialize
 
@@ -32,7 +37,13 @@ _MIN_GROUPS = 32
 _TEXT_BYTES_PER_BUCKET = 12 * 1024 * 1024
 # A signature is hot if it comes more often than this in one batch of documents.
 _HOT_IN_BATCH = 4
-_HOLDING = {"signature": "bigint", "doc_id": "bigint", "size_class": "tinyint", "spare": "int", "weight": "int"}
+# For every so many groups that a document could pass over, it may give up one of its own choice.
+_SPARE_PER_WEAK_GROUP = 8
+
+_NUMPY_TYPES = {"bigint": np.int64, "int": np.int32, "tinyint": np.int8}
+_DOCUMENT = {"doc_id": "bigint", "size_class": "tinyint", "spare": "int"}
+_HOLDING = _DOCUMENT | {"signature": "bigint", "weight": "int"}
+_TIE = _DOCUMENT | {"holders": "bigint", "hub": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -51,23 +62,33 @@ class Similarity:
 
     def shingles(self, text: bytes | None) -> np.ndarray:
         """The sorted, distinct 64-bit hashes of a text's shingles. A text of too few words is one shingle."""
-        words = (text or b"").lower().split()
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        if not words:
-            return hashes
-        width = min(self.words, len(words))
-        combined = hashes[: len(words) - width + 1].copy()
-        for offset in range(1, width):
-            combined *= _MULTIPLIER
-            combined += hashes[offset : offset + len(combined)]
-        combined.sort()
-        return combined[_starts_run(combined)]
+        return next(self.shingle_sets([text]))
+
+    def shingle_sets(self, texts: Iterable[bytes | None]) -> Iterator[np.ndarray]:
+        """The ``shingles`` of each text in turn. Many texts are hashed at a time."""
+        for chunk in in_chunks(texts):
+            hashes, bounds = hash_words(chunk)
+            windows = _window_hashes(hashes, self.words)
+            for start, end in itertools.pairwise(bounds.tolist()):
+                if end - start < self.words:
+                    yield _window_hashes(hashes[start:end], end - start)
+                else:
+                    tokens = np.sort(windows[start : end - self.words + 1])
+                    yield tokens[_starts_run(tokens)]
 
     def most_different(self, size: int, other_size: int) -> int:
         """How many tokens two similar sets of at most these sizes can have that are not in both."""
         return (size + other_size) * (100 - self.percent) // (100 + self.percent)
 
 
+def _window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    combined = hashes[: max(len(hashes) - width + 1, 0)].copy()
+    for offset in range(1, width):
+        combined *= _MULTIPLIER
+        combined += hashes[offset : offset + len(combined)]
+    return combined
+
+
 def _starts_run(values: np.ndarray) -> np.ndarray:
     first = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=first[1:])
@@ -98,6 +119,39 @@ def _signatures(tokens: np.ndarray, similarity: Similarity) -> Iterator[tuple[np
         yield (sums + size_class).view(np.int64), size_class, max(spare, 0)
 
 
+def _flat_schema(fields: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in fields.items())
+
+
+def _packed_schema(fields: Mapping[str, str]) -> str:
+    return _flat_schema({"bucket": "bigint", **dict.fromkeys(fields, "binary"), "doc_id": "array<bigint>"})
+
+
+def _pack(entries: Mapping[str, np.ndarray], bucket: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket: the ids of its entries, and their other fields as bytes, which Spark copies in one piece."""
+    sizes = np.bincount(bucket)
+    order, filled = np.argsort(bucket.astype(np.min_scalar_type(len(sizes))), kind="stable"), np.flatnonzero(sizes)
+    offsets = offsets_of(sizes[filled])
+
+    def packed(name: str) -> pa.Array:
+        values = entries[name][order]
+        if name == "doc_id":
+            return pa.ListArray.from_arrays(offsets, pa.array(values))
+        bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+        return pa.Array.from_buffers(pa.binary(), len(filled), [None, bounds, pa.py_buffer(values)])
+
+    return pa.record_batch({"bucket": filled, **{name: packed(name) for name in entries}})
+
+
+def _unpack(rows: pa.Table, fields: Mapping[str, str]) -> dict[str, np.ndarray]:
+    def unpacked(name: str) -> np.ndarray:
+        if name == "doc_id":
+            return np.concatenate([part.flatten().to_numpy() for part in rows[name].chunks])
+        return np.frombuffer(b"".join(rows[name].to_numpy()), _NUMPY_TYPES[fields[name]])
+
+    return {name: unpacked(name) for name in fields}
+
+
 def _deal_signatures(
     similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -107,7 +161,7 @@ def _deal_signatures(
     weight and go anywhere, so a common signature cannot overload a bucket.
     """
     for batch in slices(batches):
-        sets = ((doc_id, similarity.shingles(text)) for doc_id, text in rows_of(batch))
+        sets = zip(batch["doc_id"].to_pylist(), similarity.shingle_sets(batch["text"].to_pylist()), strict=True)
         found = [(doc_id, *each) for doc_id, tokens in sets if len(tokens) for each in _signatures(tokens, similarity)]
         if not found:
             continue
@@ -120,36 +174,63 @@ def _deal_signatures(
         weight[by_value[starts[hot]]] = lengths[hot]
         bucket = np.where(weight, signatures, holder + doc_ids[0] % buckets) % buckets
 
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        sizes = np.bincount(bucket)
-        filled = np.flatnonzero(sizes)
-        columns = {
-            "signature": signatures[order],
-            "doc_id": np.array(doc_ids, np.int64)[holder[order]],
-            "size_class": np.array(size_classes, np.int8)[holder[order]],
-            "spare": np.array(spares, np.int32)[holder[order]],
-            "weight": weight[order],
+        entries = {
+            "doc_id": np.array(doc_ids, np.int64)[holder],
+            "size_class": np.array(size_classes, np.int8)[holder],
+            "spare": np.array(spares, np.int32)[holder],
+            "signature": signatures,
+            "weight": weight,
         }
-        offsets = offsets_of(sizes[filled])
-        packed = {name: pa.ListArray.from_arrays(offsets, pa.array(values)) for name, values in columns.items()}
-        yield pa.record_batch({"bucket": filled, **packed})
+        yield _pack(entries, bucket)
+
+
+def _pack_ties(ties: Mapping[str, np.ndarray] | pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    """Pack entries so that all of one document come to the same bucket."""
+    entries = {name: np.asarray(ties[name]) for name in _TIE}
+    return _pack(entries, group_of(entries["doc_id"].view(np.uint64) * _MULTIPLIER, buckets))
 
 
-def _count_holders(bucket: pa.Table) -> pa.Table:
+def _count_holders(tie_buckets: int, bucket: pa.Table) -> pa.Table:
     """The entries whose signature is shared, with its number of ``holders`` and one of them as its ``hub``.
 
-    An entry that is away from its bucket counts no holders. Only hot entries still need their signature.
+    They are packed by document. A ``hot`` entry is a row of its own, as away from its bucket it counts no holders.
     """
-    entries = pa.table({name: pa.concat_arrays([part.flatten() for part in bucket[name].chunks]) for name in _HOLDING})
-    order, starts, lengths = _runs(entries["signature"].to_numpy())
-    weights, doc_ids = (entries[name].to_numpy()[order] for name in ("weight", "doc_id"))
-    holders = np.repeat(np.add.reduceat(weights, starts, dtype=np.int64), lengths)
+    entries = _unpack(bucket, _HOLDING)
+    order, starts, lengths = _runs(entries["signature"])
+    holders = np.repeat(np.add.reduceat(entries["weight"][order], starts, dtype=np.int64), lengths)
     shared = holders != 1
-    kept = entries.take(order[shared])
+    hubs, positions = np.repeat(np.minimum.reduceat(entries["doc_id"][order], starts), lengths)[shared], order[shared]
+    kept = {name: values[positions] for name, values in entries.items()} | {"holders": holders[shared], "hub": hubs}
+
+    is_hot = kept["weight"] != 1
+    counted = _pack_ties({name: kept[name][~is_hot] for name in _TIE}, tie_buckets)
+    hot = pa.StructArray.from_arrays([values[is_hot] for values in kept.values()], list(kept))
+    return pa.concat_tables([pa.table(counted), pa.table({"hot": hot})], promote_options="default")
+
+
+def _count_ties(bucket: pa.Table) -> pa.Table:
+    """Merge the equal entries of a bucket into rows with a ``count``."""
+    entries = _unpack(bucket, _TIE)
+    order = np.argsort(reduce(lambda key, values: (key + values.astype(np.uint64)) * _MULTIPLIER, entries.values(), 0))
+    starts = np.flatnonzero(np.any([_starts_run(values[order]) for values in entries.values()], axis=0))
+    ties = {name: values[order[starts]] for name, values in entries.items()}
+    return pa.table(ties | {"count": np.diff(starts, append=len(order))})
+
+
+def _strong_ties(ties: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with the ``hub`` of each group that is neither among its commonest nor among its weakest."""
+    # Groups are ranked by their holders and then their hub, so all that lead to one hub can be counted together.
+    this_or_commoner = Window.partitionBy(*_DOCUMENT).orderBy(F.desc("holders"), F.desc("hub"))
+    this_or_weaker = Window.partitionBy(*_DOCUMENT).orderBy("count", "hub")
+    weak = f"(spare div {_SPARE_PER_WEAK_GROUP})"
     return (
-        kept.set_column(0, "signature", pa.array(kept["signature"].to_numpy(), mask=weights[shared] == 1))
-        .append_column("holders", pa.array(holders[shared]))
-        .append_column("hub", pa.array(np.repeat(np.minimum.reduceat(doc_ids, starts), lengths)[shared]))
+        ties.withColumn("groups", F.sum("count").over(this_or_commoner))
+        .where(f"groups > spare - 2 * {weak} AND hub != doc_id")
+        .groupBy(*_DOCUMENT, "hub")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("groups", F.sum("count").over(this_or_weaker))
+        .where(f"groups > {weak}")
+        .select("doc_id", "hub")
     )
 
 
@@ -159,26 +240,26 @@ def find_neighbourhoods(texts: DataFrame, similarity: Similarity) -> DataFrame:
     A task that is run again must get its rows in the same order, as it does from a stored table.
     """
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    buckets = max(4 * shuffle_partitions(texts.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
-    packed, flat = (", ".join(each.format(*field) for field in _HOLDING.items()) for each in ("{} array<{}>", "{} {}"))
+    partitions, needed = shuffle_partitions(texts.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET)
+    buckets, tie_buckets = max(4 * partitions, needed), max(partitions, needed)
+    packed_ties = _packed_schema(_TIE)
     holdings = materialize(
-        texts.mapInArrow(partial(_deal_signatures, similarity, buckets), f"bucket bigint, {packed}")
+        texts.mapInArrow(partial(_deal_signatures, similarity, buckets), _packed_schema(_HOLDING))
         .groupBy("bucket")
-        .applyInArrow(_count_holders, f"{flat}, holders bigint, hub bigint"),
+        .applyInArrow(
+            lambda bucket: _count_holders(tie_buckets, bucket),
+            f"{packed_ties}, hot struct<{_flat_schema(_HOLDING | _TIE)}>",
+        ),
         "shared-groups",
     )
-    hot = materialize(holdings.where("weight > 1").select("signature", "holders", "hub").distinct(), "hot-groups")
-    away = attach_shared(holdings.where("holders = 0").drop("holders", "hub"), hot, "signature", "doc_id")
-
-    # Groups are ranked by their holders and then their hub, so all that lead to one hub can be counted together.
-    document = ["doc_id", "size_class", "spare"]
-    this_or_commoner = Window.partitionBy(*document).orderBy(F.desc("holders"), F.desc("hub"))
-    edges = (
-        holdings.where("holders > 0")
-        .unionByName(away)
-        .groupBy(*document, "holders", "hub")
-        .count()
-        .withColumn("groups", F.sum("count").over(this_or_commoner))
-        .where("groups > spare")
+    hot = holdings.where("hot IS NOT NULL").select("hot.*")
+    hot_groups = materialize(hot.where("weight > 1").select("signature", "holders", "hub").distinct(), "hot-groups")
+    ties = (
+        attach_shared(hot.drop("holders", "hub"), hot_groups, "signature", "doc_id")
+        .select(*_TIE)
+        .mapInArrow(lambda batches: (_pack_ties(batch, tie_buckets) for batch in batches), packed_ties)
+        .unionByName(holdings.drop("hot").where("bucket IS NOT NULL"))
+        .groupBy("bucket")
+        .applyInArrow(_count_ties, f"{_flat_schema(_TIE)}, count bigint")
     )
-    return connected_components(edges.select("doc_id", "hub")).toDF("doc_id", "neighbourhood")
+    return connected_components(_strong_ties(ties)).toDF("doc_id", "neighbourhood")

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskloom.llm import neighbourhoods
 from riskloom.llm.cliques import is_central
 from riskloom.llm.components import connected_components
 from riskloom.llm.count_tree import build_tree, close_leaves, count_vectors, similar_pairs
@@ -154,6 +155,37 @@ def test_a_shared_passage_makes_no_neighbourhood(spark):
     assert find_neighbourhoods(small_table(spark, rows, "doc_id long, text binary"), Similarity()).isEmpty()
 
 
+def test_quotations_do_not_chain_pairs_of_near_copies_into_one_neighbourhood(spark):
+    pairs = [(prose(n, 2000), f"{prose(100 + n, 150)} {prose(n, 2000)} {prose(101 + n, 150)}") for n in range(20)]
+    rows = enumerate(text.encode() for pair in pairs for text in pair)
+    found = find_neighbourhoods(small_table(spark, rows, "doc_id long, text binary"), Similarity())
+    assert dict(found.collect()) == {doc_id: doc_id - doc_id % 2 for doc_id in range(40)}
+
+
+def test_giving_up_weak_ties_parts_no_pair_with_the_fewest_groups_in_common(spark):
+    chance, ties = random.Random(3), []
+    for spare in range(100):
+        common = [(chance.randint(2, 9), -1 - hub, 1) for hub in range(spare + 1)]
+        for doc_id, own_spare in ((2 * spare, spare), (2 * spare + 1, chance.randint(spare * 3 // 4, spare))):
+            others = [(10 * chance.randint(0, 1), hub, 1) for _, hub, _ in chance.sample(common, spare // 2)]
+            ties += [(doc_id, 9, own_spare, *tie) for tie in common + others]
+    schema = "doc_id long, size_class int, spare int, holders long, hub long, count long"
+    kept = set(neighbourhoods._strong_ties(small_table(spark, ties, schema)).collect())
+    assert {doc_id // 2 for doc_id, hub in kept if (doc_id ^ 1, hub) in kept} == set(range(100))
+
+
+@pytest.mark.parametrize("width", [1, 3, 5])
+def test_texts_hashed_together_have_the_shingles_of_each_alone(width):
+    # Made up for the test: words that differ only in length, in one byte or in a control character.
+    words = ["x" * length + end for length in range(42) for end in ("a", "A", "b", "\0", "\x1c", "\x85", "é", "É")]
+    texts = [None, "", " \t", LONG_TEXT, *words[::5], LONG_TEXT, *(gap.join(words) for gap in " \t\n\v\f\r\b\x0e")]
+    similarity, encoded = Similarity(width), [text and text.encode() for text in texts]
+    sets = [tokens.tolist() for tokens in similarity.shingle_sets(encoded)]
+    assert sets == [similarity.shingles(text).tolist() for text in encoded]
+    both = [(set(tokens), shingles(text, width)) for tokens, text in zip(sets, texts)]
+    assert all(len(a & c) == len(b & d) for (a, b), (c, d) in itertools.combinations_with_replacement(both, 2))
+
+
 def test_the_signature_of_many_copies_is_spread_over_all_buckets():
     copies = pa.record_batch({"doc_id": list(range(1600)), "text": [b"same"] * 1600})
     (dealt,) = _deal_signatures(Similarity(), 16, iter([copies]))
