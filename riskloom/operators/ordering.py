@@ -2,7 +2,7 @@
 
 A window over a whole table, or over a handful of groups, runs in as few tasks. Here the rows are cut into
 consecutive ranges of their order. Each range is worked on by itself and then offset by the totals of the
-ranges before it. Those totals are broadcast: they have no more rows than shuffle partitions plus groups.
+ranges before it. Those totals are broadcast: they have no more rows than ranges plus groups.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,20 +10,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.session import shuffle_partitions
+from riskloom.session import exceeds_cores, shuffle_partitions
 from riskloom.workspace import materialize
 
 # monotonically_increasing_id() keeps the partition above bit 33 and the position within it below.
 _POSITION_BITS = 33
 
 
-def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort rows and number them by ``_range`` and ``_position`` within it.
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str], tasks: int = 1) -> DataFrame:
+    """Sort rows and number them by ``_range`` and ``_position`` within it. Many ``tasks`` get a range each.
 
     Range bounds come from a sample and differ between evaluations, so the result is stored before use.
     """
+    ranges = [tasks] if exceeds_cores(rows.sparkSession, tasks) else []
     numbered = (
-        rows.repartitionByRange(*order)
+        rows.repartitionByRange(*ranges, *order)
         .sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
         .selectExpr(
@@ -53,17 +54,17 @@ def rank_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str],
 
 
 def sums_before(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str], tasks: int = 1
 ) -> DataFrame:
     """Add ``<column>_before``: its sum over the earlier rows of the group, 0 for the first."""
-    return _running(rows, by, order, columns, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    return _running(rows, by, order, columns, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), tasks)
 
 
 def maxima_before(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str]
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], columns: Sequence[str], tasks: int = 1
 ) -> DataFrame:
     """Add ``<column>_before``: its maximum over the earlier rows of the group, null for the first."""
-    return _running(rows, by, order, columns, F.max, F.greatest)
+    return _running(rows, by, order, columns, F.max, F.greatest, tasks)
 
 
 def _running(
@@ -73,8 +74,9 @@ def _running(
     columns: Sequence[str],
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
+    tasks: int,
 ) -> DataFrame:
-    ranged = _in_ranges(rows, [*by, *order])
+    ranged = _in_ranges(rows, [*by, *order], tasks)
     range_key = [*by, "_range"]
     carried = (
         ranged.groupBy(*range_key)
@@ -85,7 +87,7 @@ def _running(
     carried = carried.dropna("all", subset=[f"_{name}" for name in columns])
     within_range = _earlier(range_key, "_position")
     # Each range gets a task of its own. Hashing would give some tasks three ranges and others none.
-    spread = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range")
+    spread = ranged.repartitionById(max(tasks, shuffle_partitions(rows.sparkSession)), "_range")
     return spread.join(F.broadcast(carried), range_key, "left").select(
         *rows.columns,
         *(

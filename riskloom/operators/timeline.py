@@ -5,7 +5,7 @@ all rows into one task. Here time is cut into blocks as long as the window, so a
 the beginning of the next. Both are running totals, which cost the same for every payment, and as nothing is ever
 subtracted, a huge amount leaves no trace once its window has passed. Ordinary accounts take one shuffle, into
 more tasks the more payments there are. Hot accounts are first reduced to a row per instant and cut into ranges of
-equal size that different tasks work on.
+equal size that different tasks work on. Those ranges and the joins back to the payments grow in number likewise.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.clock import HOUR_SECONDS, epoch_hour
 from riskloom.functions.numbers import finite_or_null
-from riskloom.operators.joins import HOT_KEY_ROWS, HotKeys, salted_lookup
+from riskloom.operators.joins import HOT_KEY_ROWS, HotKeys, join_in_tasks, salted_lookup
 from riskloom.operators.ordering import maxima_before, sums_before
 from riskloom.schema import ROLES, SENDER, Role
 from riskloom.session import planned_parallelism
@@ -63,13 +63,18 @@ def trailing_features(
     return _look_back(payments, row_id, time, roles, suffixed, hot_rows)
 
 
+def tasks_for(payments: DataFrame) -> int:
+    """Over how many tasks to spread the payments, so that none holds more as they grow. This counts them."""
+    return math.ceil(payments.count() / _PAYMENTS_PER_TASK)
+
+
 def _look_back(
     payments: DataFrame, row_id: Sequence[str], time: str, roles: Sequence[Role], spans: Spans, hot_rows: int
 ) -> DataFrame:
     timed = payments.withColumns({"instant": F.unix_micros(time), "amount": finite_or_null("amount")})
     keys = [key for role in roles for key in ([role.account], [role.account, "instant"])]
     found = HotKeys.find_each(timed, *keys, min_rows=hot_rows)
-    tasks = math.ceil(payments.count() / _PAYMENTS_PER_TASK)
+    tasks = tasks_for(payments)
 
     def of_role(role: Role, hot_accounts: HotKeys, hot_instants: HotKeys) -> DataFrame:
         events = timed.selectExpr(*row_id, f"if(instant IS NULL, NULL, {role.account}) AS account", "instant", "amount")
@@ -78,11 +83,13 @@ def _look_back(
         is_hot = hot_accounts.holds(["account"]) & F.col("account").isNotNull()
         ordinary = _of_ordinary_accounts(events.where(~is_hot), row_id, role, spans, tasks)
         hot_events = materialize(events.where(is_hot), "hot-payments")
-        per_instant = _of_hot_instants(hot_events, role, spans)
-        busy = salted_lookup(hot_events, per_instant, ["account", "instant"], hot_instants, row_id)
+        hot_tasks = math.ceil(sum(hot_accounts.estimated_rows.values()) / _PAYMENTS_PER_TASK)
+        per_instant = _of_hot_instants(hot_events, role, spans, hot_tasks)
+        busy = salted_lookup(hot_events, per_instant, ["account", "instant"], hot_instants, row_id, hot_tasks)
         return ordinary.unionByName(busy.select(ordinary.columns))
 
-    return reduce(lambda left, right: left.join(right, list(row_id)), map(of_role, roles, found[::2], found[1::2]))
+    per_role = map(of_role, roles, found[::2], found[1::2])
+    return reduce(lambda left, right: join_in_tasks(left, right, row_id, tasks), per_role)
 
 
 def _with_measures(events: DataFrame) -> DataFrame:
@@ -149,18 +156,18 @@ def _of_ordinary_accounts(events: DataFrame, row_id: Sequence[str], role: Role,
     return _as_features(rows, row_id, role, spans)
 
 
-def _of_hot_instants(events: DataFrame, role: Role, spans: Spans) -> DataFrame:
+def _of_hot_instants(events: DataFrame, role: Role, spans: Spans, tasks: int) -> DataFrame:
     """The features per account and instant."""
     key, block = ["account", "instant"], ["account", "block"]
     rows = _with_measures(events).groupBy(*key).agg(*(F.sum(name).alias(name) for name in _MEASURES))
     for suffix, span in spans.items():
         if span is None:
-            rows = sums_before(rows, ["account"], ["instant"], list(_MEASURES))
-            rows = maxima_before(rows, ["account"], ["instant"], ["instant"])
+            rows = sums_before(rows, ["account"], ["instant"], list(_MEASURES), tasks)
+            rows = maxima_before(rows, ["account"], ["instant"], ["instant"], tasks)
         else:
             own, carried = ([f"{prefix}_{name}" for name in _MEASURES] for prefix in ("own", "carried"))
-            summed = sums_before(_in_blocks(rows, span), block, [F.desc("phase"), F.desc("carried")], carried)
-            summed = sums_before(summed.where("NOT carried"), block, ["phase"], own)
+            summed = sums_before(_in_blocks(rows, span), block, [F.desc("phase"), F.desc("carried")], carried, tasks)
+            summed = sums_before(summed.where("NOT carried"), block, ["phase"], own, tasks)
             rows = _both_blocks(summed, rows.columns, suffix)
     return _as_features(rows, key, role, spans)
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.jobs import behaviour
-from riskloom.operators import timeline
+from riskloom.operators import ordering, timeline
 from riskloom.operators.frames import collect_bounded, small_table
 from riskloom.operators.joins import HotKeys, fits_broadcast, hot_keys_tracked, lookup, narrowed_to, salted_lookup
 from riskloom.operators.ordering import maxima_before, rank_rows, sums_before
@@ -183,6 +183,42 @@ def test_both_roles_are_spread_over_more_tasks_with_the_same_features(spark, sma
     assert_same_rows(found, duck(TRAILING_DAY_FEATURES, small_data))
 
 
+@pytest.fixture
+def merged_partitions(spark, many_partitions):
+    """Let Spark merge shuffle partitions by their bytes, as it does by default."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def payments_in_pairs(spark, size):
+    """A payment a second. Each sender makes two, and one receiver gets them all."""
+    return spark.range(size).selectExpr(
+        "id AS txn_id",
+        "string(id div 2) AS nameOrig",
+        "'shop' AS nameDest",
+        "1d AS amount",
+        "timestamp_seconds(id) AS event_time",
+    )
+
+
+def test_roles_are_joined_and_a_hot_account_is_summed_in_bounded_tasks(
+    spark, payments_per_task, merged_partitions, monkeypatch
+):
+    size, largest_ranges = 10_000, []
+
+    def note_ranges(rows, purpose):
+        ranged = materialize(rows, purpose)
+        largest_ranges.append(ranged.groupBy("_range").count().agg(F.max("count")).first()[0])
+        return ranged
+
+    monkeypatch.setattr(ordering, "materialize", note_ranges)
+    found = trailing_features(payments_in_pairs(spark, size), HISTORY_KEY, {"1h": 3600}, hot_rows=BUSIEST_HOT)
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    expected = [(n, n % 2, min(n, 3600)) for n in range(size)]
+    assert sorted((row.txn_id, row.orig_freq_1h, row.dest_freq_1h) for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) < 2 * payments_per_task
+    assert max(largest_ranges) < 4 * payments_per_task
+
+
 def test_ranks_and_running_totals_carry_across_ranges(spark):
     chance = random.Random(1)
     rows = [(chance.choice("aab"), position, chance.randrange(-9, position + 1)) for position in range(500)]
