@@ -11,8 +11,9 @@ from riskloom.models.fitting import fit_logistic
 from riskloom.models.logistic import LogisticModel
 from riskloom.operators.cleaning import labelled_scorable
 from riskloom.operators.encoding import FeatureSet, Vocabulary
+from riskloom.operators.joins import join_in_tasks
 from riskloom.operators.messages import triage_messages
-from riskloom.operators.timeline import trailing_features
+from riskloom.operators.timeline import tasks_for, trailing_features
 from riskloom.schema import HISTORY_KEY, LABEL, MESSAGE_KEY, MONEY_FIELDS, PAYMENTS_TOPIC, SENDER, SERVING_FEATURES
 from riskloom.streaming.accounts import SenderWindows
 from riskloom.streaming.consumer import consume
@@ -37,7 +38,7 @@ def looks_back(model: LogisticModel) -> bool:
 def with_behaviour(payments: DataFrame, row_id: Sequence[str] = HISTORY_KEY, time: str = "event_time") -> DataFrame:
     """Add the hour of the day and the ``WINDOW_FEATURES``, for which all the payments count."""
     activity = trailing_features(payments, row_id, SPANS, time, [SENDER]).select(*row_id, *WINDOW_FEATURES)
-    return payments.withColumn("hour_of_day", hour_of_day(time)).join(activity, list(row_id))
+    return join_in_tasks(payments.withColumn("hour_of_day", hour_of_day(time)), activity, row_id, tasks_for(payments))
 
 
 def _training_rows(history: DataFrame) -> DataFrame:
@@ -65,7 +66,8 @@ def retrain_and_rescore(history: DataFrame, path: str) -> DataFrame:
     Every payment is returned. One that cannot be scored has null scores.
     """
     activity = trailing_features(history, HISTORY_KEY, {"24h": DAY_SECONDS}, roles=[SENDER])
-    rows = history.join(materialize(activity.select(*HISTORY_KEY, "orig_freq_24h"), "activity"), list(HISTORY_KEY))
+    activity = materialize(activity.select(*HISTORY_KEY, "orig_freq_24h"), "activity")
+    rows = join_in_tasks(history, activity, HISTORY_KEY, tasks_for(history))
     model = fit_logistic(labelled_scorable(rows), DAILY_FREQUENCY, balanced=True)
     model.save(history.sparkSession, path)
     return model.transform(rows)

@@ -200,6 +200,14 @@ def payments_in_pairs(spark, size):
     )
 
 
+@pytest.mark.parametrize("size", [10_000, 20_000])
+def test_activity_is_joined_to_more_payments_in_no_larger_tasks(spark, payments_per_task, merged_partitions, size):
+    found = behaviour.with_behaviour(payments_in_pairs(spark, size))
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.txn_id, row.orig_freq_24h) for row in rows) == [(n, n % 2) for n in range(size)]
+    assert max(Counter(row.task for row in rows).values()) < 2 * payments_per_task
+
+
 def test_roles_are_joined_and_a_hot_account_is_summed_in_bounded_tasks(
     spark, payments_per_task, merged_partitions, monkeypatch
 ):
