@@ -9,10 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import slices, text_or_empty
+from riskloom.llm.batches import map_batches, slices, text_or_empty
 from riskloom.llm.pretokens import substitute
 from riskloom.llm.vocabulary import load_tokenizer
 
+# Splitting and encoding take some thirty times a text's size in memory.
+_TEXT_BYTES = 1024 * 1024
+
 
 def _packed(ids: pa.ListArray) -> pa.BinaryArray:
     offsets, values = ids.offsets.to_numpy() * 4, ids.values.to_numpy().astype("<u4")
@@ -34,7 +37,7 @@ def encode(docs: DataFrame, tokenizer: str, packed: bool = False, decoded: bool
     shared_codec = codec.broadcast(docs.sparkSession)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, _TEXT_BYTES):
             words, sequences = splitter.split(batch["text"])
             ids = substitute(sequences, shared_codec().encode(words))
             columns = {
@@ -47,8 +50,8 @@ def encode(docs: DataFrame, tokenizer: str, packed: bool = False, decoded: bool
     schema = f"doc_id bigint, n_tokens bigint, token_ids {'binary' if packed else 'array<int>'}"
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text"))
     if decoded:
-        return _as_text(texts.mapInArrow(encode_batches, f"{schema}, decoded binary"))
-    return texts.mapInArrow(encode_batches, schema)
+        return _as_text(map_batches(texts, encode_batches, f"{schema}, decoded binary"))
+    return map_batches(texts, encode_batches, schema)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -63,4 +66,4 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": shared_codec().decode(batch["token_ids"])})
 
     ids = encoded.select(F.col("doc_id").cast("bigint"), "token_ids")
-    return _as_text(ids.mapInArrow(decode_batches, "doc_id bigint, decoded binary"))
+    return _as_text(map_batches(ids, decode_batches, "doc_id bigint, decoded binary"))
