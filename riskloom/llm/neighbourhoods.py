@@ -15,19 +15,19 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.batches import offsets_of, slices
+from riskloom.llm.batches import map_batches, map_groups, offsets_of, slices
 from riskloom.llm.components import connected_components
 from riskloom.llm.count_tree import group_of
-from riskloom.llm.keys import attach_shared
 from riskloom.llm.word_hashes import hash_words, in_chunks
 from riskloom.session import shuffle_partitions
-from riskloom.workspace import materialize
 
 # 2^64 divided by the golden ratio, the usual odd multiplier for combining hashes.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -44,6 +44,7 @@ _NUMPY_TYPES = {"bigint": np.int64, "int": np.int32, "tinyint": np.int8}
 _DOCUMENT = {"doc_id": "bigint", "size_class": "tinyint", "spare": "int"}
 _HOLDING = _DOCUMENT | {"signature": "bigint", "weight": "int"}
 _TIE = _DOCUMENT | {"holders": "bigint", "hub": "bigint"}
+_COUNTED = _HOLDING | _TIE
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,8 @@ def _flat_schema(fields: Mapping[str, str]) -> str:
 
 
 def _packed_schema(fields: Mapping[str, str]) -> str:
-    return _flat_schema({"bucket": "bigint", **dict.fromkeys(fields, "binary"), "doc_id": "array<bigint>"})
+    packed = dict.fromkeys(fields, "binary") | {"doc_id": "array<bigint>"}
+    return _flat_schema({"bucket": "bigint", **packed, "batch": "bigint"})
 
 
 def _pack(entries: Mapping[str, np.ndarray], bucket: np.ndarray) -> pa.RecordBatch:
@@ -155,23 +157,24 @@ def _unpack(rows: pa.Table, fields: Mapping[str, str]) -> dict[str, np.ndarray]:
 def _deal_signatures(
     similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pack the signatures of each batch of documents into one row per bucket.
+    """Pack the signatures of each batch of documents into one row per bucket. A ``batch`` is named by its least id.
 
-    Of the holders of a hot signature only one goes to its bucket, with the weight of them all. The rest have no
-    weight and go anywhere, so a common signature cannot overload a bucket.
+    Of the holders of a hot signature only one goes to its bucket, with the weight of them all. It is the one with
+    the least id, so that all groups of a copy lead to the same hub. The rest have no weight and go anywhere, so a
+    common signature cannot overload a bucket.
     """
     for batch in slices(batches):
         sets = zip(batch["doc_id"].to_pylist(), similarity.shingle_sets(batch["text"].to_pylist()), strict=True)
         found = [(doc_id, *each) for doc_id, tokens in sets if len(tokens) for each in _signatures(tokens, similarity)]
         if not found:
             continue
-        doc_ids, parts, size_classes, spares = zip(*found, strict=True)
+        doc_ids, parts, size_classes, spares = zip(*sorted(found, key=itemgetter(0)), strict=True)
         signatures = np.concatenate(parts)
         holder = np.repeat(np.arange(len(found)), [len(part) for part in parts])
         by_value, starts, lengths = _runs(signatures)
         weight, hot = np.ones(len(signatures), np.int32), lengths > _HOT_IN_BATCH
         weight[by_value[np.repeat(hot, lengths)]] = 0
-        weight[by_value[starts[hot]]] = lengths[hot]
+        weight[np.minimum.reduceat(by_value, starts)[hot]] = lengths[hot]
         bucket = np.where(weight, signatures, holder + doc_ids[0] % buckets) % buckets
 
         entries = {
@@ -181,19 +184,15 @@ def _deal_signatures(
             "signature": signatures,
             "weight": weight,
         }
-        yield _pack(entries, bucket)
+        packed = _pack(entries, bucket)
+        yield packed.append_column("batch", pa.array(np.full(packed.num_rows, doc_ids[0], np.int64)))
 
 
-def _pack_ties(ties: Mapping[str, np.ndarray] | pa.RecordBatch, buckets: int) -> pa.RecordBatch:
-    """Pack entries so that all of one document come to the same bucket."""
-    entries = {name: np.asarray(ties[name]) for name in _TIE}
-    return _pack(entries, group_of(entries["doc_id"].view(np.uint64) * _MULTIPLIER, buckets))
+def _count_holders(bucket: pa.Table) -> pa.Table:
+    """The entries whose signature is shared, with its number of ``holders`` and the least of them as its ``hub``.
 
-
-def _count_holders(tie_buckets: int, bucket: pa.Table) -> pa.Table:
-    """The entries whose signature is shared, with its number of ``holders`` and one of them as its ``hub``.
-
-    They are packed by document. A ``hot`` entry is a row of its own, as away from its bucket it counts no holders.
+    They stay packed as they came, so there are never more rows than before, however many documents are alike.
+    An entry without weight counts no holders here, as it is away from its signature's bucket.
     """
     entries = _unpack(bucket, _HOLDING)
     order, starts, lengths = _runs(entries["signature"])
@@ -201,16 +200,27 @@ def _count_holders(tie_buckets: int, bucket: pa.Table) -> pa.Table:
     shared = holders != 1
     hubs, positions = np.repeat(np.minimum.reduceat(entries["doc_id"][order], starts), lengths)[shared], order[shared]
     kept = {name: values[positions] for name, values in entries.items()} | {"holders": holders[shared], "hub": hubs}
+    # Only hot signatures are looked up again, and zeros take next to no room in a shuffle.
+    kept["signature"][kept["weight"] == 1] = 0
 
-    is_hot = kept["weight"] != 1
-    counted = _pack_ties({name: kept[name][~is_hot] for name in _TIE}, tie_buckets)
-    hot = pa.StructArray.from_arrays([values[is_hot] for values in kept.values()], list(kept))
-    return pa.concat_tables([pa.table(counted), pa.table({"hot": hot})], promote_options="default")
+    row = np.repeat(np.arange(bucket.num_rows), pc.list_value_length(bucket["doc_id"]).to_numpy())
+    packed = pa.table(_pack(kept, row[positions]))
+    origin = bucket.select(["bucket", "batch"]).take(packed["bucket"])
+    return packed.set_column(0, "bucket", origin["bucket"]).append_column("batch", origin["batch"])
 
 
-def _count_ties(bucket: pa.Table) -> pa.Table:
-    """Merge the equal entries of a bucket into rows with a ``count``."""
-    entries = _unpack(bucket, _TIE)
+def _count_ties(batch: pa.Table) -> pa.Table:
+    """Merge the equal entries of a batch of documents into rows with a ``count``.
+
+    An entry without weight takes its holders and its hub from the one that stood for it.
+    """
+    entries = _unpack(batch, _COUNTED)
+    signature, weight = entries.pop("signature"), entries.pop("weight")
+    hot, first = np.unique(signature[weight > 1], return_index=True)
+    source = np.arange(len(weight))
+    source[weight == 0] = np.flatnonzero(weight > 1)[first[np.searchsorted(hot, signature[weight == 0])]]
+    entries |= {name: entries[name][source] for name in ("holders", "hub")}
+
     order = np.argsort(reduce(lambda key, values: (key + values.astype(np.uint64)) * _MULTIPLIER, entries.values(), 0))
     starts = np.flatnonzero(np.any([_starts_run(values[order]) for values in entries.values()], axis=0))
     ties = {name: values[order[starts]] for name, values in entries.items()}
@@ -240,26 +250,8 @@ def find_neighbourhoods(texts: DataFrame, similarity: Similarity) -> DataFrame:
     A task that is run again must get its rows in the same order, as it does from a stored table.
     """
     text_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    partitions, needed = shuffle_partitions(texts.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET)
-    buckets, tie_buckets = max(4 * partitions, needed), max(partitions, needed)
-    packed_ties = _packed_schema(_TIE)
-    holdings = materialize(
-        texts.mapInArrow(partial(_deal_signatures, similarity, buckets), _packed_schema(_HOLDING))
-        .groupBy("bucket")
-        .applyInArrow(
-            lambda bucket: _count_holders(tie_buckets, bucket),
-            f"{packed_ties}, hot struct<{_flat_schema(_HOLDING | _TIE)}>",
-        ),
-        "shared-groups",
-    )
-    hot = holdings.where("hot IS NOT NULL").select("hot.*")
-    hot_groups = materialize(hot.where("weight > 1").select("signature", "holders", "hub").distinct(), "hot-groups")
-    ties = (
-        attach_shared(hot.drop("holders", "hub"), hot_groups, "signature", "doc_id")
-        .select(*_TIE)
-        .mapInArrow(lambda batches: (_pack_ties(batch, tie_buckets) for batch in batches), packed_ties)
-        .unionByName(holdings.drop("hot").where("bucket IS NOT NULL"))
-        .groupBy("bucket")
-        .applyInArrow(_count_ties, f"{_flat_schema(_TIE)}, count bigint")
-    )
+    buckets = max(4 * shuffle_partitions(texts.sparkSession), math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET))
+    dealt = map_batches(texts, partial(_deal_signatures, similarity, buckets), _packed_schema(_HOLDING))
+    counted = map_groups(dealt, "bucket", _count_holders, _packed_schema(_COUNTED))
+    ties = map_groups(counted, "batch", _count_ties, f"{_flat_schema(_TIE)}, count bigint")
     return connected_components(_strong_ties(ties)).toDF("doc_id", "neighbourhood")

@@ -7,6 +7,8 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
 from riskloom.llm import neighbourhoods
 from riskloom.llm.cliques import is_central
@@ -192,6 +194,23 @@ def test_the_signature_of_many_copies_is_spread_over_all_buckets():
     assert max(dealt["doc_id"].value_lengths().to_pylist()) <= 101
 
 
+def test_copies_in_several_batches_are_counted_without_a_row_for_each_of_their_groups(spark, monkeypatch):
+    made, apply_in_arrow = [], GroupedData.applyInArrow
+
+    def note_rows(groups, function, schema):
+        made.append(apply_in_arrow(groups, function, schema))
+        return made[-1]
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", note_rows)
+    # The first text is common in both batches, the second in only one of them.
+    seeds = [0] * 200 + [1] * 102 + [0] * 298
+    text = F.lit([prose(0, 200), prose(1, 200)])[F.lit(seeds)[F.col("id")]]
+    texts = spark.range(0, 600, numPartitions=2).select(F.col("id").alias("doc_id"), text.cast("binary").alias("text"))
+    found = find_neighbourhoods(texts, Similarity())
+    assert dict(found.collect()) == {doc_id: seeds.index(seed) for doc_id, seed in enumerate(seeds)}
+    assert made and max(rows.count() for rows in made) <= len(seeds)
+
+
 def test_contraction_handles_long_paths_and_large_stars(spark):
     chance = random.Random(2)
     links = [(n, n + 1) for n in range(200)] + [(1000, n) for n in range(700, 1000)]
